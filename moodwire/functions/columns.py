@@ -1,5 +1,7 @@
 """General-purpose column helpers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(value: Column) -> Column:
     exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Return `body(value)` with `value` computed once, however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)

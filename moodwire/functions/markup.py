@@ -6,8 +6,9 @@ expressions do not have.
 
 import html
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,6 +27,7 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that group blocks of text, and so may be the one that holds the article.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_BREAKS = _BLOCKS | _CONTAINERS
 # Elements, and words leading a class, id or role, that mark page furniture.
 _FURNITURE = frozenset("aside button dialog footer nav noscript select svg template title".split())
 _FURNITURE_NAME = re.compile(
@@ -35,20 +37,20 @@ _FURNITURE_NAME = re.compile(
     re.IGNORECASE,
 )
 
+# How the attributes of a tag like `<p/>` end, as opposed to an unquoted value like `href=/a/`.
+_SELF_CLOSED = ("/", " /", '"/', "'/")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # Every alternative also ends with the page, which keeps cut-off markup out of the text.
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
         | (script|style)(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))?
-        | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
+        | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)
         | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
-_OPEN, _TEXT, _CLOSE = "open", "text", "close"
-
 _ARTICLE_TYPE = pa.struct({"rule": pa.string(), "text": pa.string()})
 _BLOCK_TYPE = pa.struct(
     {
@@ -61,6 +63,17 @@ _BLOCK_TYPE = pa.struct(
 )
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element spanning the runs from `start` up to `end`; `parent` is its parent's start."""
+
+    name: str
+    attributes: str
+    parent: int
+    start: int
+    end: int
+
+
 def article_text(page: Column) -> Column:
     """Return (`rule`, `text`) for a page, by the first rule that fits.
 
@@ -85,106 +98,97 @@ def text_blocks(page: Column) -> Column:
 
 def read_article(page: str) -> tuple[str, str]:
     """Apply the rules of `article_text` to one page."""
-    pieces: list[str] = []
-    # For each element of interest, the range of pieces that it spans.
-    spans: dict[str, list[list[int]]] = {"article": [], "main": [], "p": []}
-    unfinished: list[list[int]] = []
-    for event, value, _ in _events(page):
-        if event == _TEXT:
-            if piece := value.strip():
-                pieces.append(piece)
-        elif value in spans and event == _OPEN:
-            unfinished.append([len(pieces)])
-            spans[value].append(unfinished[-1])
-        elif value in spans:
-            unfinished.pop().append(len(pieces))
+    runs, _, elements = _parse(page)
+
+    def pieces(element: _Element) -> list[str]:
+        decoded = (html.unescape(run).strip() for run in runs[element.start : element.end] if run)
+        return [piece for piece in decoded if piece]
 
     for rule in ("article", "main"):
-        for start, end in spans[rule][:1]:
-            if start < end:
-                return rule, "\n".join(pieces[start:end])
-    if len(spans["p"]) < MIN_PARAGRAPHS:
+        first = next((element for element in elements if element.name == rule), None)
+        if first and (found := pieces(first)):
+            return rule, "\n".join(found)
+    paragraphs = ["".join(pieces(element)) for element in elements if element.name == "p"]
+    if len(paragraphs) < MIN_PARAGRAPHS:
         return "none", ""
-    return "paragraphs", "\n\n".join("".join(pieces[start:end]) for start, end in spans["p"])
+    return "paragraphs", "\n\n".join(paragraphs)
 
 
 def read_blocks(page: str) -> list[tuple[str, int, bool, int, int]]:
     """Split one page into the blocks that `text_blocks` describes."""
+    runs, owners, elements = _parse(page)
+    # By an element's start: whether it is in a link and in furniture, and its two containers.
+    contexts = {0: (False, False, 0, 0)}
+    breaks = {0, len(runs)}
+    for element in elements:
+        in_link, furniture, container, outer = contexts[element.parent]
+        if element.name in _CONTAINERS:
+            container, outer = element.start, container
+        if element.name == "br":
+            runs[element.start] = " " + runs[element.start]
+        is_furniture = _is_furniture(element)
+        if is_furniture or element.name in _BREAKS:
+            breaks.update((element.start, element.end))
+        in_link = in_link or element.name == "a"
+        contexts[element.start] = (in_link, furniture or is_furniture, container, outer)
+
     blocks = []
-    runs: list[str] = []
-    link_chars = 0
-    # For each open element: inside a link, inside furniture, container, outer container.
-    contexts = [(False, False, 0, 0)]
-    for number, (event, value, attributes) in enumerate(_events(page), start=1):
-        in_link, furniture, container, outer = contexts[-1]
-        if event == _TEXT:
-            runs.append(value)
-            link_chars += len(" ".join(value.split())) if in_link else 0
-            continue
-        if value == "br":
-            runs.append(" ")
-        if value in _BLOCKS or value in _CONTAINERS or value in _FURNITURE or "-" in value:
-            if text := " ".join("".join(runs).split()):
-                blocks.append((text, link_chars, furniture, container, outer))
-            runs, link_chars = [], 0
-        if event == _CLOSE:
-            contexts.pop()
-            continue
-        if value in _CONTAINERS:
-            container, outer = number, container
-        furniture = furniture or _is_furniture(value, attributes)
-        contexts.append((in_link or value == "a", furniture, container, outer))
+    for start, end in pairwise(sorted(breaks)):
+        filled = [at for at in range(start, end) if runs[at].strip()]
+        if filled and (text := _visible("".join(runs[start:end]))):
+            link_chars = sum(len(_visible(runs[at])) for at in filled if contexts[owners[at]][0])
+            blocks.append((text, link_chars, *contexts[owners[filled[0]]][1:]))
     return blocks
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in ("html", "body", "main"):
-        return False
-    return name in _FURNITURE or bool(attributes and _FURNITURE_NAME.search(attributes))
-
+def _parse(page: str) -> tuple[list[str], list[int], list[_Element]]:
+    """Return the runs of text between markup, the start of each run's element, and the elements."""
+    parts = _MARKUP.split(page)
+    runs, _, slashes, names, attributes, brackets = (parts[group::6] for group in range(6))
+    stack = [_Element("", "", 0, 0, len(runs))]
+    open_count: dict[str, int] = {}
+    owners, elements = [0], []
 
-def _events(page: str) -> Iterator[tuple[str, str, str]]:
-    """Yield (event, tag name or text, attributes) so that every opened element is closed."""
-    stack: list[str] = []
-    open_count: Counter[str] = Counter()
-
-    def close_through(name: str) -> Iterator[tuple[str, str, str]]:
+    def close_through(name: str, end: int) -> None:
         closed = None
         while closed != name:
-            closed = stack.pop()
+            element = stack.pop()
+            closed, element.end = element.name, end
             open_count[closed] -= 1
-            yield _CLOSE, closed, ""
-
-    position = 0
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            yield _TEXT, html.unescape(page[position : markup.start()]), ""
-        position = markup.end()
-        _, is_end_tag, name, attributes = markup.groups()
-        if name is None or markup.end(4) == position:
-            continue
-        name = name.lower()
-        if is_end_tag:
-            if open_count[name]:
-                yield from close_through(name)
-            continue
-        if open_count["p"] and name in _BLOCKS:
-            yield from close_through("p")
-        yield _OPEN, name, attributes
-        if name in _VOID:
-            yield _CLOSE, name, ""
-        else:
-            stack.append(name)
-            open_count[name] += 1
-    if position < len(page):
-        yield _TEXT, html.unescape(page[position:]), ""
-    for name in reversed(stack):
-        yield _CLOSE, name, ""
+
+    tags = zip(slashes, names, attributes, brackets)
+    for at, (is_end_tag, name, attribute_text, is_whole_tag) in enumerate(tags, start=1):
+        if is_whole_tag and is_end_tag:
+            if open_count.get(name := name.lower()):
+                close_through(name, at)
+        elif is_whole_tag:
+            name = name.lower()
+            if open_count.get("p") and name in _BLOCKS:
+                close_through("p", at)
+            is_void = name in _VOID or attribute_text[-2:] in _SELF_CLOSED
+            end = at if is_void else len(runs)
+            elements.append(_Element(name, attribute_text, stack[-1].start, at, end))
+            if not is_void:
+                stack.append(elements[-1])
+                open_count[name] = open_count.get(name, 0) + 1
+        owners.append(stack[-1].start)
+    return runs, owners, elements
+
+
+def _visible(run: str) -> str:
+    return " ".join(html.unescape(run).split())
+
+
+def _is_furniture(element: _Element) -> bool:
+    if element.name in _FURNITURE:
+        return True
+    may_be_named = element.attributes and element.name not in ("html", "body", "main")
+    return bool(may_be_named and _FURNITURE_NAME.search(element.attributes))
 
 
 def _for_each_page(read: Callable[[str], object], result: pa.DataType) -> Callable[..., Column]:
     def parse_pages(pages: pa.Array) -> pa.Array:
-        texts = (page.as_py() for page in pages)
-        return pa.array([None if text is None else read(text) for text in texts], result)
+        return pa.array([None if page is None else read(page) for page in pages.to_pylist()], result)
 
-    return F.arrow_udf(parse_pages, from_arrow_type(result))
+    # Declared nondeterministic so that Spark never copies the call into a later filter.
+    return F.arrow_udf(parse_pages, from_arrow_type(result)).asNondeterministic()

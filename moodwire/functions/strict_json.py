@@ -7,6 +7,7 @@ explicit null from an absent field. Fields declared as `variant` keep that diffe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodwire.functions.columns import let
 from moodwire.functions.encoding import parse_integer
 
 _STRICT = {
@@ -34,7 +35,7 @@ def parse_object(text: Column, fields: str) -> Column:
         whole = parsed["corrupt"].isNull() & (parsed["checksum"] == checksum)
         return F.when(whole & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
-    return F.get(F.transform(F.array(F.from_json(envelope, schema, _STRICT)), unwrap), 0)
+    return let(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
 def parse_integer_array(text: Column) -> Column:
@@ -43,42 +44,36 @@ def parse_integer_array(text: Column) -> Column:
     return F.from_json(F.when(flat_array, text), "array<bigint>", _STRICT)
 
 
-def field_types(text: Column) -> Column:
-    """List (`field_name`, `json_type`) for the top-level fields of a valid JSON object.
+def field_outlines(text: Column) -> Column:
+    """Map the top-level fields of a valid JSON object to a text from which `json_type` can be told.
 
     Of a name that occurs twice, the last value counts.
     """
-    # With every string value emptied, the text of a value is enough to tell its type.
+    # Emptying the string values keeps them apart from the numbers or lists they may look like.
     content = r'(?:[^"\\]++|\\.)*+'
     outline = F.regexp_replace(text, rf'("{content}"\s*+:)|("){content}(")', "$1$2$3")
 
-    def describe(fields: Column) -> Column:
+    def last_of_each_name(fields: Column) -> Column:
         names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                name.alias("field_name"),
-                F.element_at(values, F.array_position(names, name).cast("int")).alias("value"),
-            ),
+        distinct = F.array_distinct(names)
+        last = F.transform(
+            distinct, lambda name: F.element_at(values, F.array_position(names, name).cast("int"))
         )
+        no_repeats = F.size(distinct) == F.size(fields)
+        return F.when(no_repeats, fields).otherwise(F.map_from_arrays(distinct, last))
 
-    parsed = F.from_json(outline, "map<string,string>", _STRICT)
-    return F.transform(
-        F.get(F.transform(F.array(parsed), describe), 0),
-        lambda field: F.struct(
-            field["field_name"].alias("field_name"), _type_name(field["value"]).alias("json_type")
-        ),
-    )
+    return let(F.from_json(outline, "map<string,string>", _STRICT), last_of_each_name)
 
 
-def _type_name(outlined_value: Column) -> Column:
+def json_type(outline: Column) -> Column:
+    """Name the JSON type of a value of `field_outlines`, telling integers from other numbers."""
     return (
-        F.when(outlined_value.isNull(), "null")
-        .when(outlined_value == "", "string")
-        .when(outlined_value.startswith("["), "array")
-        .when(outlined_value.startswith("{"), "object")
-        .when(outlined_value.isin("true", "false"), "boolean")
-        .when(outlined_value.rlike(r"\A-?[0-9]+\z"), "integer")
+        F.when(outline.isNull(), "null")
+        .when(outline == "", "string")
+        .when(outline.startswith("["), "array")
+        .when(outline.startswith("{"), "object")
+        .when(outline.isin("true", "false"), "boolean")
+        .when(outline.rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("decimal")
     )
 

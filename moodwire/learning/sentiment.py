@@ -3,13 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import words
 from moodwire.operators.engagement import mood_counts
 from moodwire.operators.rankings import rows_per_word
 from moodwire.schemas import MOODS, OPTIMISTIC, PESSIMISTIC
@@ -43,9 +43,13 @@ def distill(classified: DataFrame, model_folder: str) -> Distillation:
     stories = classified.select("id", "text", "sentiment_label", _role().alias("role"))
     training = stories.where(F.col("role") == "train")
     label_rows = training.agg(*mood_counts()).first().asDict()
-    _fit(training, _telling_words(training, label_rows)).save(model_folder)
+    vocabulary = _telling_words(training, label_rows) or [""]
+    marker = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    examples = materialize(_with_features(stories, marker).drop("text"), "word-features")
+    marker.save(f"{model_folder}/vocabulary")
+    _fit(examples, marker).save(f"{model_folder}/classifier")
 
-    predictions = materialize(predict(model_folder, stories).drop("text"), "distilled-labels")
+    predictions = _with_verdict(examples, model_folder)
     stored, commoner = F.col("sentiment_label"), max(MOODS, key=label_rows.get)
     matches = (stored == F.col("predicted_label"), stored == commoner)
     held_out = predictions.where(F.col("role") == "test")
@@ -56,12 +60,21 @@ def distill(classified: DataFrame, model_folder: str) -> Distillation:
 
 def predict(model_folder: str, stories: DataFrame) -> DataFrame:
     """Label each `text` with a saved model, adding `predicted_label` and the chance `optimism`."""
-    model = PipelineModel.load(model_folder)
+    marker = CountVectorizerModel.load(f"{model_folder}/vocabulary")
+    return _with_verdict(_with_features(stories, marker), model_folder)
+
+
+def _with_features(stories: DataFrame, marker: CountVectorizerModel) -> DataFrame:
+    worded = stories.withColumn("words", words(F.coalesce("text", F.lit(""))))
+    return marker.transform(worded).drop("words")
+
+
+def _with_verdict(examples: DataFrame, model_folder: str) -> DataFrame:
+    classifier = LogisticRegressionModel.load(f"{model_folder}/classifier")
     optimism = vector_to_array(F.col("probability"))[1]
     label = F.when(optimism >= 0.5, OPTIMISTIC).otherwise(PESSIMISTIC)
-    return model.transform(stories.fillna({"text": ""})).select(
-        *stories.columns, label.alias("predicted_label"), optimism.alias("optimism")
-    )
+    verdict = [label.alias("predicted_label"), optimism.alias("optimism")]
+    return classifier.transform(examples).select(*examples.columns, *verdict).drop("features")
 
 
 def _role() -> Column:
@@ -87,14 +100,10 @@ def _telling_words(training: DataFrame, label_rows: dict[str, int]) -> list[str]
     return [row.word for row in ranked[: max(significant, MIN_WORDS)]]
 
 
-def _fit(training: DataFrame, vocabulary: list[str]) -> PipelineModel:
-    features = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="[a-z]+", gaps=False),
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=True),
-    ]
+def _fit(examples: DataFrame, marker: CountVectorizerModel) -> LogisticRegressionModel:
     is_optimistic = (F.col("sentiment_label") == OPTIMISTIC).cast("bigint").alias("label")
-    # Laplace smoothing of the prior, which keeps the fit defined when a label has no rows.
-    prior = training.sparkSession.range(0, 2, 1, 1).select(F.lit(""), "id")
-    examples = PipelineModel(features).transform(training.select("text", is_optimistic).union(prior))
-    classifier = LogisticRegression(regParam=REGULARISATION, maxIter=30, tol=1e-4)
-    return PipelineModel([*features, classifier.fit(examples)])
+    training = examples.where(F.col("role") == "train").select(is_optimistic, "features")
+    # One empty text per label smooths the prior, and keeps the fit defined if a label has no rows.
+    empty_texts = examples.sparkSession.range(2, numPartitions=1).withColumn("text", F.lit(""))
+    prior = _with_features(empty_texts, marker).select("id", "features")
+    return LogisticRegression(regParam=REGULARISATION, maxIter=15, tol=1e-3).fit(training.union(prior))

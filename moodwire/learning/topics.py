@@ -5,7 +5,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -16,7 +15,7 @@ from moodwire.functions.text import words
 from moodwire.operators.skew import first_per_key
 from moodwire.workspace import materialize
 
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE = 4096
 TELLING_WORDS = 10
 # Added to every text with next to no weight, so that a text of rare words still has a direction.
 _ANCHOR, _ANCHOR_WEIGHT = "_", 1e-6
@@ -43,23 +42,25 @@ class TopicDiscovery:
 
 def discover_topics(classified: DataFrame, topic_count: int = 8, seed: int = 0) -> TopicDiscovery:
     """Group the stories into at most `topic_count` subjects. An id counts once, by one text."""
-    texts = first_per_key(classified, ["id"], [F.desc("text")])
-    worded = texts.where(F.col("text").rlike("[A-Za-z]")).select(
+    texts = first_per_key(classified, ["id"], [F.desc("text")]).select("id", "text")
+    stories = texts.where(F.col("text").rlike("[A-Za-z]")).select(
         "id", F.array_append(words(F.col("text")), _ANCHOR).alias("words")
     )
-    stories = materialize(worded, "story-words")
-    story_count = stories.count()
     word_count = (F.size("words") - 1).cast("bigint").alias("word_count")
-    if not story_count:
+    rarity = _word_rarity(stories)
+    if not rarity:
         return TopicDiscovery(stories.select("id", word_count, F.lit(0).alias("topic")), [])
 
-    rarity = _word_rarity(stories, story_count)
-    vectors = _vectoriser(rarity).transform(stories)
+    counter = CountVectorizerModel.from_vocabulary([*rarity, _ANCHOR], "words", "counts")
+    vectorised = counter.transform(stories).select("id", word_count, "counts")
+    weights = Vectors.dense([*rarity.values(), _ANCHOR_WEIGHT])
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = weigher.transform(materialize(vectorised, "word-counts"))
     k_means = KMeans(
-        k=topic_count, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="topic"
+        k=topic_count, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic"
     )
     model = k_means.fit(vectors)
-    assignments = materialize(model.transform(vectors).select("id", word_count, "topic"), "topics")
+    assignments = materialize(model.transform(vectors).select("id", "word_count", "topic"), "topics")
 
     vocabulary, centres = list(rarity), np.array(model.clusterCenters())[:, : len(rarity)]
     topics = []
@@ -70,24 +71,14 @@ def discover_topics(classified: DataFrame, topic_count: int = 8, seed: int = 0)
     return TopicDiscovery(assignments, topics)
 
 
-def _word_rarity(stories: DataFrame, story_count: int) -> dict[str, float]:
+def _word_rarity(stories: DataFrame) -> dict[str, float]:
     """Return the inverse document frequency of the most widely used words."""
-    commonest = (
+    commonest = dict(
         stories.select(F.explode(F.array_distinct("words")).alias("word"))
-        .where(F.col("word") != _ANCHOR)
         .groupBy("word")
         .count()
         .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    return {word: math.log(story_count / count) for word, count in commonest}
-
-
-def _vectoriser(rarity: dict[str, float]) -> PipelineModel:
-    weights = Vectors.dense([*rarity.values(), _ANCHOR_WEIGHT])
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary([*rarity, _ANCHOR], "words", "counts"),
-            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features"),
-        ]
+        .take(VOCABULARY_SIZE + 1)
     )
+    story_count = commonest.pop(_ANCHOR, 0)
+    return {word: math.log(story_count / count) for word, count in commonest.items()}

@@ -1,26 +1,29 @@
 """Predicting a story's upvotes from what is known when it is submitted.
 
-A ridge regression on the logarithm learns one effect for each site, submitter, title word, hour,
-weekday and sentiment. Features are hashed, so the model's size does not grow with the data, and a
-value never seen before simply has no effect.
+Each site, submitter, title word, hour, weekday and sentiment gets an effect: how far its stories'
+log upvotes lie from the mean, shrunk toward zero when they are few (Micci-Barreca, SIGKDD
+Explorations 2001). A linear regression then learns how far to trust each kind of effect. It sees
+each story with effects computed from other days only, so neither the story nor its copies can
+vouch for themselves. The effects stay in a table, however many there are.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.dates import epoch_hour, utc_date
 from moodwire.functions.text import url_host, words
+from moodwire.operators.skew import lookup
 from moodwire.workspace import materialize
 
-MAX_FEATURES = 2**20
-# Each effect is shrunk as if this many average stories had been seen with the feature as well.
-PRIOR_STORIES = 8.0
+FOLDS = 5
+# Each effect is shrunk as if this many average stories had shared the trait.
+PRIOR_STORIES = {"host": 3, "author": 5, "hour": 50, "weekday": 50, "sentiment": 50, "word": 50}
 
 log = logging.getLogger(__name__)
 
@@ -39,48 +42,83 @@ class Forecast:
 
 def predict_upvotes(classified: DataFrame, train_before: datetime) -> Forecast:
     """Learn from the stories published before `train_before` and predict all later ones."""
-    stories = classified.where(F.col("score") >= 0).select(
+    published = F.col("date_published")
+    # The newer stories form one more fold, from which nothing is learned.
+    fold = F.when(published < train_before, F.pmod(F.unix_date(utc_date(published)), FOLDS))
+    usable = classified.where((F.col("score") >= 0) & published.isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"),
         "id",
-        "date_published",
         F.col("score").alias("upvotes"),
-        F.log1p("score").alias("label"),
+        fold.otherwise(FOLDS).alias("fold"),
         _traits().alias("traits"),
     )
-    is_earlier = F.col("date_published") < train_before
-    training, newer = stories.where(is_earlier), stories.where(~is_earlier)
-    rows, mean = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    if rows:
-        hasher = HashingTF(
-            inputCol="traits", outputCol="features", numFeatures=min(MAX_FEATURES, 16 * rows)
-        )
-        ridge = LinearRegression(
-            regParam=PRIOR_STORIES / rows, standardization=False, solver="l-bfgs", tol=1e-3
-        )
-        predicted = ridge.fit(hasher.transform(training)).transform(hasher.transform(newer))
-    else:
-        predicted = newer.withColumn("prediction", F.lit(mean))
-
-    predictions = materialize(
-        predicted.select("id", "upvotes", F.col("prediction").alias("predicted_log")), "upvotes"
-    )
+    stories, is_training = materialize(usable, "story-traits"), F.col("fold") < FOLDS
+    rows, mean = stories.where(is_training).agg(F.count("*"), F.avg(_log_upvotes())).first()
+    mean = mean or 0.0
+
+    encoded = materialize(_with_effects(stories, mean), "story-effects")
+    prediction = _fit(encoded.where(is_training)) if rows else F.lit(mean)
+    predictions = encoded.where(~is_training).select("id", "upvotes", prediction.alias("predicted_log"))
     error, baseline = predictions.agg(_error(F.col("predicted_log")), _error(F.lit(mean))).first()
     log.info("held-out error %s, against %s for the training mean", error, baseline)
     return Forecast(predictions, error, baseline)
 
 
 def _traits() -> Column:
-    named = {
-        "host": url_host(F.col("url")),
-        "author": F.col("author"),
-        "hour": F.pmod(epoch_hour("date_published"), 24),
-        "weekday": F.weekday(utc_date("date_published")),
-        "sentiment": F.col("sentiment_label"),
-        "confidence": F.floor(F.col("sentiment_score") * 10),
-    }
-    tagged = (F.concat_ws("=", F.lit(name), value, F.lit("")) for name, value in named.items())
+    """List a story's traits as (`kind`, `trait`), the latter a hash of the kind and its value."""
+
+    def trait(kind: str, *values: Column | str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *values).alias("trait"))
+
     title_words = F.array_distinct(words(F.coalesce("title", F.lit(""))))
-    return F.concat(F.array(*tagged), title_words)
+    return F.concat(
+        F.array(
+            trait("host", url_host(F.col("url"))),
+            trait("author", "author"),
+            trait("hour", F.pmod(epoch_hour("date_published"), 24)),
+            trait("weekday", F.weekday(utc_date("date_published"))),
+            trait("sentiment", "sentiment_label", F.floor(F.col("sentiment_score") * 10)),
+        ),
+        F.transform(title_words, lambda word: trait("word", word)),
+    )
+
+
+def _with_effects(stories: DataFrame, mean: float) -> DataFrame:
+    """Replace `traits` by one column per kind, with the summed effects learned from other folds."""
+    story = ["row", "id", "upvotes", "fold"]
+    traits = stories.select(*story, F.inline("traits"))
+    prior = F.create_map(*(F.lit(part) for entry in PRIOR_STORIES.items() for part in entry))
+
+    def effect_without(fold: int) -> Column:
+        deviation = F.when(F.col("fold") != fold, _log_upvotes() - mean)
+        return F.sum(deviation) / (F.count(deviation) + prior[F.col("kind")])
+
+    effects = (
+        traits.where(F.col("fold") < FOLDS)
+        .groupBy("trait", "kind")
+        .agg(F.array(*map(effect_without, range(FOLDS + 1))).alias("effects"))
+    )
+    effect = F.get("effects", F.col("fold"))
+    return (
+        lookup(traits, effects, ["trait", "kind"])
+        .groupBy(*story)
+        .agg(*(F.sum(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in PRIOR_STORIES))
+        .fillna(0.0, list(PRIOR_STORIES))
+    )
+
+
+def _fit(training: DataFrame) -> Column:
+    """Return the best linear combination of the effects, as an expression."""
+    features = array_to_vector(F.array(*PRIOR_STORIES)).alias("features")
+    examples = training.select(_log_upvotes().alias("label"), features)
+    model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
+    weighted = (F.col(kind) * float(weight) for kind, weight in zip(PRIOR_STORIES, model.coefficients))
+    return sum(weighted, F.lit(model.intercept))
+
+
+def _log_upvotes() -> Column:
+    return F.log1p("upvotes")
 
 
 def _error(prediction: Column) -> Column:
-    return F.sqrt(F.avg((prediction - F.log1p("upvotes")) ** 2))
+    return F.sqrt(F.avg((prediction - _log_upvotes()) ** 2))

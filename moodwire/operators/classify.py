@@ -47,7 +47,7 @@ def with_weights(
 def heaviest_label(weights: Column, labels: Sequence[Label]) -> Column:
     """Return the text of the label with the greatest weight, the earliest on a tie."""
     position = F.array_position(weights, F.array_max(weights)).cast("int")
-    return F.element_at(F.lit([label.text for label in labels]), position)
+    return F.when(weights.isNotNull(), F.element_at(_texts_of(labels), position))
 
 
 def with_top_label(
@@ -80,27 +80,34 @@ def zero_shot_scores(
 
     The scores of one text and set sum to 1. Where the scorer failed, rank and score are null.
     """
+    weights = F.col("weights")
     label_sets = dict.fromkeys(label.label_set for label in labels)
-    rankings = F.concat(*(_ranking(F.col("weights"), labels, name) for name in label_sets))
+    contests = F.inline(F.array(*(_contest(weights, labels, name) for name in label_sets)))
     texts = rows.where(F.col("text").isNotNull())
-    return with_weights(texts, labels, scorer, unless=F.lit(False)).select("id", F.inline(rankings))
-
-
-def _ranking(weights: Column, labels: Sequence[Label], label_set: str) -> Column:
-    members = [(at, label) for at, label in enumerate(labels) if label.label_set == label_set]
-    total = _total(F.array(*(weights[at] for at, _ in members)))
-    entries = [
-        F.struct((-weights[at]).alias("rival"), F.lit(at).alias("at"), F.lit(label.text).alias("text"))
-        for at, label in members
-    ]
-    return F.transform(
-        F.sort_array(F.array(*entries)),
-        lambda entry, position: F.struct(
-            F.lit(label_set).alias("label_set"),
-            F.when(weights.isNotNull(), position + 1).alias("label_rank"),
-            entry["text"].alias("label_text"),
-            F.try_divide(-entry["rival"], total).alias("label_score"),
-        ),
+    return (
+        with_weights(texts, labels, scorer, unless=F.lit(False))
+        .select("id", contests)
+        .select("id", "label_set", "total", F.posexplode("ranking").alias("position", "entry"))
+        .select(
+            "id",
+            "label_set",
+            F.when(F.col("total").isNotNull(), F.col("position") + 1).alias("label_rank"),
+            F.get(_texts_of(labels), F.col("entry.at")).alias("label_text"),
+            F.try_divide(-F.col("entry.negated_weight"), "total").alias("label_score"),
+        )
+    )
+
+
+def _contest(weights: Column, labels: Sequence[Label], label_set: str) -> Column:
+    """Describe one set: its `total` weight, and its labels' positions from heaviest to lightest."""
+    members = [at for at, label in enumerate(labels) if label.label_set == label_set]
+    entries = (
+        F.struct((-weights[at]).alias("negated_weight"), F.lit(at).alias("at")) for at in members
+    )
+    return F.struct(
+        F.lit(label_set).alias("label_set"),
+        _total(F.array(*(weights[at] for at in members))).alias("total"),
+        F.sort_array(F.array(*entries)).alias("ranking"),
     )
 
 
@@ -165,5 +172,9 @@ def scorer_agreement(
     )
 
 
+def _texts_of(labels: Sequence[Label]) -> Column:
+    return F.lit([label.text for label in labels])
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

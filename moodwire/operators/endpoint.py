@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.columns import evaluated_once
+from moodwire.functions.columns import evaluated_once, let
 from moodwire.functions.dates import utc_date
 from moodwire.functions.strict_json import as_number, as_string, parse_object
 from moodwire.functions.text import is_blank
@@ -20,18 +20,18 @@ def top_of_reply(body: Column) -> Column:
     The result is null unless `scores` holds numbers only and `labels` a string at that position.
     """
 
-    def pick(reply: Column) -> Column:
-        scores = reply["scores"]
+    def pick(labels: Column, scores: Column) -> Column:
         best = F.array_max(scores)
-        label = as_string(F.get(reply["labels"], F.array_position(scores, best).cast("int") - 1))
+        label = as_string(F.try_element_at(labels, F.array_position(scores, best).cast("int")))
         usable = F.forall(scores, Column.isNotNull) & label.isNotNull()
         return F.when(usable, F.struct(label.alias("label"), best.alias("score")))
 
-    parsed = F.array(parse_object(body, "labels array<variant>, scores array<variant>"))
-    numeric = F.transform(
-        parsed, lambda reply: reply.withField("scores", F.transform(reply["scores"], as_number))
+    return let(
+        parse_object(body, "labels array<variant>, scores array<variant>"),
+        lambda reply: let(
+            F.transform(reply["scores"], as_number), lambda scores: pick(reply["labels"], scores)
+        ),
     )
-    return F.get(F.transform(numeric, pick), 0)
 
 
 def remote_scores(

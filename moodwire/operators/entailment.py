@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from moodwire.operators.scorers import ModelScorer
 
-# The sentence that zero-shot pipelines customarily build around a label.
+# The sentence that zero-shot classifiers customarily build around a label.
 HYPOTHESIS_TEMPLATE = "This example is {}."
 
 

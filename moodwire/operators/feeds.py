@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.columns import let
 from moodwire.functions.strict_json import parse_integer_array
 from moodwire.operators.skew import as_of_join, first_per_key, lookup
 
@@ -39,18 +40,18 @@ def feed_head(snapshots: DataFrame, feed: str, length: int = DEFAULT_FEED_LENGTH
 
 def feed_sightings(snapshots: DataFrame) -> DataFrame:
     """List each id once per snapshot, at its best rank there. Needs no shuffle, so it streams."""
-    ranked = F.transform(
-        parse_integer_array(F.col("body")),
-        lambda entry, position: F.struct(entry.alias("id"), position.alias("feed_rank")),
-    )
-    by_id = F.col("by_id")
+    ids = F.col("ids")
+    entries = F.arrays_zip(ids.alias("id"), F.sequence(F.lit(0), F.size(ids) - 1).alias("feed_rank"))
 
-    def is_first_of_its_id(entry: Column, position: Column) -> Column:
-        # Nulls sort to the front, where they equal the missing predecessor and drop out.
-        return ~entry["id"].eqNullSafe(F.get(by_id, position - 1)["id"])
+    def first_of_each_id(by_id: Column) -> Column:
+        return F.filter(by_id, lambda entry, at: ~entry["id"].eqNullSafe(F.get(by_id, at - 1)["id"]))
 
-    return snapshots.withColumn("by_id", F.sort_array(ranked)).select(
-        "snapshot_id", "feed", "fetched_at", F.inline(F.filter(by_id, is_first_of_its_id))
+    has_repeats = F.size(F.array_distinct(ids)) < F.size(ids)
+    sighted = F.when(has_repeats, let(F.sort_array(entries), first_of_each_id)).otherwise(entries)
+    return (
+        snapshots.withColumn("ids", parse_integer_array(F.col("body")))
+        .select("snapshot_id", "feed", "fetched_at", F.inline(sighted))
+        .dropna(subset="id")
     )
 
 

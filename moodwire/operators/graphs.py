@@ -5,7 +5,7 @@ executor cost no more than the tasks it was running.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -18,6 +18,8 @@ from moodwire.workspace import materialize
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
+# Ids that differ only in this many low bits are sent to the same task.
+NEARBY_BITS = 18
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -31,9 +33,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     merges: list[DataFrame] = []
     for seed in itertools.count():
-        joined = edges.select("source", "target").mapInArrow(
-            partial(_join_up_chunks, seed=seed, edges_per_chunk=edges_per_chunk),
+        joined = _in_chunks(
+            edges.select("source", "target"),
+            partial(_join_up, seed=seed),
             "node bigint, component bigint, priority bigint",
+            edges_per_chunk,
         )
         first = F.min_by("component", "priority").alias("component")
         merges.append(materialize(joined.groupBy("node").agg(first), "component-merges"))
@@ -56,17 +60,22 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def _join_up_chunks(
-    batches: Iterator[pa.RecordBatch], seed: int, edges_per_chunk: int
-) -> Iterator[pa.RecordBatch]:
-    pending = np.empty((2, 0), dtype=np.int64)
-    for batch in batches:
-        pending = np.hstack([pending, [column.to_numpy() for column in batch.columns]])
-        while pending.shape[1] >= edges_per_chunk:
-            yield _join_up(pending[:, :edges_per_chunk], seed)
-            pending = pending[:, edges_per_chunk:]
-    if pending.size:
-        yield _join_up(pending, seed)
+def _in_chunks(
+    edges: DataFrame, process: Callable[[np.ndarray], pa.RecordBatch], schema: str, size: int
+) -> DataFrame:
+    """Apply `process` to two columns of ids without nulls, as arrays of at most `size` pairs."""
+
+    def process_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = np.empty((2, 0), dtype=np.int64)
+        for batch in batches:
+            pending = np.hstack([pending, [column.to_numpy() for column in batch.columns]])
+            while pending.shape[1] >= size:
+                yield process(pending[:, :size])
+                pending = pending[:, size:]
+        if pending.size:
+            yield process(pending)
+
+    return edges.mapInArrow(process_partition, schema)
 
 
 def _join_up(edges: np.ndarray, seed: int) -> pa.RecordBatch:
@@ -96,18 +105,24 @@ def _priority(nodes: np.ndarray, seed: int) -> np.ndarray:
     return scrambled.view(np.int64)
 
 
-def trace_ancestors(links: DataFrame) -> DataFrame:
+def trace_ancestors(links: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Follow (`id`, `parent`) links, one per id, to the first parent that has no link itself.
 
-    Returns `id`, that `ancestor` and the `depth` in links; both are null for an id that leads
-    into a cycle. Each pass doubles the distance covered. `links` is read more than once.
+    Returns `id`, that `ancestor` and the `depth` in links; both are null for an id that leads to
+    a null parent or into a cycle. Chains are first cut short within chunks of nearby ids, which
+    settles most of them when ids are handed out in order. Each pass then doubles the distance
+    covered.
     """
-    moving = links.select(
-        "id",
-        F.col("parent").alias("ancestor"),
-        F.lit(1).cast("bigint").alias("depth"),
-        F.lit(False).alias("arrived"),
+    # A dead end is treated as the smallest cycle, an id that is its own parent.
+    nearby = (
+        links.select("id", F.coalesce("parent", "id"))
+        .repartition(F.shiftright("id", NEARBY_BITS))
+        .sortWithinPartitions("id")
+    )
+    shortened = _in_chunks(
+        nearby, _cut_short, "id bigint, ancestor bigint, depth bigint", edges_per_chunk
     )
+    moving = materialize(shortened.withColumn("arrived", F.lit(False)), "ancestors")
     arrived: list[DataFrame] = []
     before, still_moving = None, moving.count()
     # While any chain has an end, each pass brings some id to it. What then remains is cyclic.
@@ -128,3 +143,17 @@ def trace_ancestors(links: DataFrame) -> DataFrame:
         before, still_moving = still_moving, moving.count()
     cyclic = moving.withColumns(dict.fromkeys(["ancestor", "depth"], F.lit(None).cast("bigint")))
     return reduce(DataFrame.unionByName, arrived, cyclic).drop("arrived")
+
+
+def _cut_short(links: np.ndarray) -> pa.RecordBatch:
+    """Follow links, sorted by id, as far as they stay within their chunk."""
+    ids, ancestors = links[0], links[1].copy()
+    depths = np.ones_like(ids)
+    moving = np.arange(len(ids))
+    # Enough doublings for the longest possible chain; only ids on their way into a cycle go on.
+    for _ in range(len(ids).bit_length()):
+        above = np.searchsorted(ids, ancestors[moving]).clip(max=len(ids) - 1)
+        found = ids[above] == ancestors[moving]
+        moving, above = moving[found], above[found]
+        ancestors[moving], depths[moving] = ancestors[above], depths[moving] + depths[above]
+    return pa.record_batch({"id": ids, "ancestor": ancestors, "depth": depths})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.dates import MICROS_PER_HOUR, floor_div, from_epoch, utc_date
 from moodwire.functions.text import is_filled
-from moodwire.operators.skew import first_per_key, lookup, with_previous
+from moodwire.operators.skew import first_per_key, with_previous
 
 
 def is_story() -> Column:
@@ -35,7 +35,7 @@ def linked_stories(api_items: DataFrame) -> DataFrame:
 
 def resolve_items(ids: DataFrame, api_items: DataFrame) -> DataFrame:
     """Return the current item of each distinct `id`; ids without one are dropped."""
-    return lookup(current_items(api_items), ids, ["id"], "left_semi")
+    return current_items(api_items).join(ids, "id", "left_semi")
 
 
 def article_events(api_items: DataFrame) -> DataFrame:

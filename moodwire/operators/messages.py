@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.columns import evaluated_once
+from moodwire.functions.columns import evaluated_once, let
 from moodwire.functions.dates import parse_day, utc_date
 from moodwire.functions.strict_json import as_string, as_whole_number, parse_object
 from moodwire.operators.daily import METRICS
@@ -12,6 +12,11 @@ EVENT, SKIPPED, REJECTED = "event", "skipped", "rejected"
 # Deliveries that agree in these columns are the same message.
 MESSAGE_KEY = ["partition_no", "msg_offset"]
 
+# The layout in which producers write nearly every message. Matching it is several times cheaper
+# than parsing JSON, which is left for the rest.
+_COUNT = "(0|[1-9][0-9]{0,17})"
+_USUAL_LAYOUT = rf'\A\{{"day": ?"([-0-9]+)", ?"upvotes": ?{_COUNT}, ?"comments": ?{_COUNT}\}}\z'
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add each message's `status` and, for an event, its `day`, `upvotes` and `comments`.
@@ -20,26 +25,11 @@ def decode(messages: DataFrame) -> DataFrame:
     without a day is `skipped`. One that is not a JSON object in valid UTF-8, or has any other
     metric or a day that is not a string, is `rejected`. Works on streams and tables alike.
     """
-    fields = _payload_fields("day variant, upvotes variant, comments variant")
-    raw_day = F.col("fields.day")
-    values = {"day": as_string(raw_day)}
-    for metric in METRICS:
-        raw = F.col("fields")[metric]
-        values[metric] = F.when(raw.isNull(), 0).otherwise(as_whole_number(raw))
-    unreadable = F.col("fields").isNull() | F.col("upvotes").isNull() | F.col("comments").isNull()
-    status = (
-        F.when(unreadable, REJECTED)
-        .when(raw_day.isNull() | F.is_variant_null(raw_day) | (F.col("day") == ""), SKIPPED)
-        .when(F.col("day").isNull(), REJECTED)
-        .otherwise(EVENT)
-    )
-    return (
-        messages.withColumn("fields", fields)
-        .withColumns(values)
-        .withColumn("status", evaluated_once(status))
-        .withColumns({name: F.when(F.col("status") == EVENT, F.col(name)) for name in values})
-        .drop("fields")
-    )
+    content = F.col("content")
+    unreadable = content["day"].isNull() | content["upvotes"].isNull() | content["comments"].isNull()
+    status = F.when(unreadable, REJECTED).when(content["day"] == "", SKIPPED).otherwise(EVENT)
+    values = {name: F.when(status == EVENT, content[name]) for name in ("day", *METRICS)}
+    return _with_content(messages).withColumns({**values, "status": status}).drop("content")
 
 
 def events(messages: DataFrame) -> DataFrame:
@@ -49,9 +39,9 @@ def events(messages: DataFrame) -> DataFrame:
 
 def lateness(messages: DataFrame) -> DataFrame:
     """Count the messages, each once, by how many days after their own day they arrived."""
-    day = parse_day(_payload_fields("day string")["day"])
     dated = (
-        messages.select(*MESSAGE_KEY, "arrived_at", evaluated_once(day).alias("day"))
+        _with_content(messages)
+        .select(*MESSAGE_KEY, "arrived_at", parse_day(F.col("content.day")).alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()
     )
@@ -65,6 +55,25 @@ def lateness(messages: DataFrame) -> DataFrame:
     return counted.withColumn("cumulative_share", total.over(so_far) / total.over(overall))
 
 
-def _payload_fields(fields: str) -> Column:
+def _with_content(messages: DataFrame) -> DataFrame:
+    """Add the struct `content`, where what cannot be read is null and a missing day is empty."""
     text = F.col("payload").cast("string")
-    return F.when(F.is_valid_utf8(text), parse_object(text, fields))
+    day, upvotes, comments = (F.regexp_extract(text, _USUAL_LAYOUT, group) for group in (1, 2, 3))
+    parsed = parse_object(text, "day variant, upvotes variant, comments variant")
+    content = F.when(
+        text.rlike(_USUAL_LAYOUT), _content(day, upvotes.cast("bigint"), comments.cast("bigint"))
+    ).when(F.is_valid_utf8(text), let(parsed, _content_of_fields))
+    return messages.withColumn("content", evaluated_once(content))
+
+
+def _content_of_fields(fields: Column) -> Column:
+    no_day = fields["day"].isNull() | F.is_variant_null(fields["day"])
+    day = F.when(no_day, "").otherwise(as_string(fields["day"]))
+    metrics = (
+        F.when(fields[name].isNull(), 0).otherwise(as_whole_number(fields[name])) for name in METRICS
+    )
+    return F.when(fields.isNotNull(), _content(day, *metrics))
+
+
+def _content(day: Column, upvotes: Column, comments: Column) -> Column:
+    return F.struct(day.alias("day"), upvotes.alias("upvotes"), comments.alias("comments"))

@@ -17,7 +17,8 @@ def top_per_key(
     `count` rows per key into the shuffle, however many the key has.
     """
     # Sorting compares eight-byte prefixes first. Those of urls are all alike; a hash's are not.
-    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    lead = [F.xxhash64(*keys)] if dict(rows.dtypes)[keys[0]] != "bigint" else []
+    ranking = Window.partitionBy(*lead, *keys).orderBy(*order)
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
 
 
@@ -78,29 +79,25 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, time: str) -> D
     and readings are merged hour by hour. A summary with one row per key and hour supplies the
     reading with which each hour opens, so no task sees a key's whole history.
     """
-    events = (
+    probes, readings = (side.withColumn("_hour", epoch_hour(time)) for side in (probes, readings))
+    probed_hours = probes.select(key, "_hour").distinct()
+    closings = readings.groupBy(key, "_hour").agg(F.max("reading").alias("reading"))
+    # An hour's probes come before its closing reading, and so pick up that of an earlier hour.
+    openings = _carry_forward(probed_hours, closings, [key], ["_hour", F.desc("_is_probe")])
+    known = readings.unionByName(openings.dropna(subset="reading"), allowMissingColumns=True)
+    in_time_order = [F.asc_nulls_first(time), "_is_probe", "reading"]
+    return _carry_forward(probes, known, [key, "_hour"], in_time_order).drop("_hour")
+
+
+def _carry_forward(
+    probes: DataFrame, readings: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Sort both kinds of rows together, and give each probe the last `reading` before it."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
         probes.withColumn("_is_probe", F.lit(True))
         .unionByName(readings.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True)
-        .withColumn("_hour", epoch_hour(time))
-    )
-    earlier_hours = (
-        Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    openings = (
-        events.groupBy(key, "_hour")
-        .agg(F.max("reading").alias("reading"), F.bool_or("_is_probe").alias("_probed"))
-        .withColumn("reading", F.max("reading").over(earlier_hours))
-        .where(F.col("_probed") & F.col("reading").isNotNull())
-        .drop("_probed")
-    )
-    so_far = (
-        Window.partitionBy(key, "_hour")
-        .orderBy(F.asc_nulls_first(time), "_is_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        events.unionByName(openings, allowMissingColumns=True)
-        .withColumn("reading", F.max("reading").over(so_far))
+        .withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
         .where("_is_probe")
-        .drop("_is_probe", "_hour")
+        .drop("_is_probe")
     )

@@ -85,6 +85,8 @@ def classify_new_stories(
     raw_stories: DataFrame, labels: Sequence[Label], table: Target, scorer: Scorer = cue_word_scorer
 ) -> str:
     """Label the eligible stories whose id the table lacks, and add them in one step."""
+    if not table.exists():
+        return replace_table(classify(eligible_stories(raw_stories), labels, scorer), table)
     run_id, stored = _new_run_id(), table.read()
     new = without_keys_in(eligible_stories(raw_stories), stored, ["id"])
     labelled = classify(new, labels, scorer).withColumn("run_id", F.lit(run_id))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.operators.pages import NO_PAGE, has_page
-from moodwire.operators.skew import lookup
 from moodwire.sources.targets import Target
 from moodwire.sources.transports import ItemTransport, PageTransport
 from moodwire.workspace import materialize
@@ -30,17 +29,20 @@ def call_with_retry(
         raise ValueError("at least one attempt is needed")
     keys, failed = requests.columns, F.col("fetch_error").isNotNull()
     pending = requests.distinct()
-    waves: list[DataFrame] = []
+    settled: list[DataFrame] = []
+    failing = None
     for attempt in range(1, attempts + 1):
         answers = transport(pending, attempt).withColumn("attempts", F.lit(attempt))
         wave = materialize(answers, "attempt")
-        if waves:
-            waves[-1] = lookup(waves[-1], wave.select(*keys), keys, "left_anti")
-        waves.append(wave)
-        pending = wave.where(failed).select(*keys)
-        if pending.isEmpty():
+        if failing is not None:
+            # A request that the transport did not answer again keeps its last failure.
+            settled.append(failing.join(wave, keys, "left_anti"))
+        settled.append(wave.where(~failed))
+        failing = wave.where(failed)
+        pending = failing.select(*keys)
+        if attempt == attempts or pending.isEmpty():
             break
-    return reduce(DataFrame.unionByName, waves).withColumn("succeeded", ~failed)
+    return reduce(DataFrame.unionByName, settled, failing).withColumn("succeeded", ~failed)
 
 
 def fetch_items(

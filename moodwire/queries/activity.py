@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import feeds, items, reposts, threads
 from moodwire.queries import sql_parts as sql
-from moodwire.sources.dataset import read_table
+from moodwire.sources.dataset import read_spread, read_table
 
 
 def feed_tenure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise when each story appeared on each feed, how high it climbed and when it left."""
-    return feeds.feed_tenure(read_table(spark, sf_dir, "feed_snapshots"))
+    return feeds.feed_tenure(read_spread(spark, sf_dir, "feed_snapshots"))
 
 
 FEED_TENURE_SQL = f"""

@@ -48,13 +48,11 @@ LINKED_STORIES_SQL = f"""
 
 def fetch_items_with_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fetch every item with up to three attempts and land the outcomes as a table."""
-    recorded = read_table(spark, sf_dir, "api_items")
+    wanted = ("item_type", "title", "url", "score")
+    recorded = read_table(spark, sf_dir, "api_items").select("fetch_id", "id", "fetch_error", *wanted)
     target = scratch.table(spark, "item-outcomes", ["id"])
     outcomes = fetch.fetch_items(recorded, RecordedItems(recorded), target)
-    fields = (
-        F.when(F.col("succeeded"), F.col(name)).alias(name)
-        for name in ("item_type", "title", "url", "score")
-    )
+    fields = (F.when(F.col("succeeded"), F.col(name)).alias(name) for name in wanted)
     return outcomes.select("id", "attempts", "succeeded", "fetch_id", "fetch_error", *fields)
 
 

@@ -9,7 +9,7 @@ from moodwire.plans import announce
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import CLASSIFY_STORIES_SQL, sentiment_labels
-from moodwire.sources.dataset import read_table, stream_table
+from moodwire.sources.dataset import read_spread, read_table, stream_table
 from moodwire.sources.messages import MessageFolder
 from moodwire.streaming import decode, feed_stays, item_stats, live_listing, page_pairs, speed_layer
 from moodwire.streaming.runs import await_all
@@ -38,7 +38,7 @@ EMIT_ARTICLE_EVENTS_SQL = f"""
 
 def message_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many days late messages arrive, to tell when a day's figures have settled."""
-    return messages.lateness(read_table(spark, sf_dir, "article_messages"))
+    return messages.lateness(read_spread(spark, sf_dir, "article_messages"))
 
 
 MESSAGE_LATENESS_SQL = f"""

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column costs more than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a task would repeat its network calls.
     "spark.speculation": "false",
 }

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.schemas import TABLES
 from moodwire.session import task_slots
-from moodwire.sources.files import qualified, row_group_count
+from moodwire.sources.files import qualified, scan_tasks
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,16 +14,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table for work that costs far more per row than reading it.
-
-    A row group is read by one task, so a file with too few of them is dealt out over the cluster
-    first. Folders and files that split well by themselves are not shuffled.
-    """
-    rows = read_table(spark, folder, name)
-    row_groups = row_group_count(spark, f"{folder}/{name}.parquet")
-    if row_groups is None or 2 * row_groups >= task_slots(spark):
-        return rows
-    return rows.repartition(task_slots(spark))
+    """Scan a table for work that costs far more per row than reading it."""
+    return _spread(read_table(spark, folder, name), f"{folder}/{name}.parquet")
 
 
 def register_table(spark: SparkSession, folder: str, name: str, catalog_name: str) -> None:
@@ -35,4 +27,17 @@ def register_table(spark: SparkSession, folder: str, name: str, catalog_name: st
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream, including the files that are added to it later."""
     # The file source insists on a folder unless it is given a pattern, which may match a file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread(stream, f"{folder}/{name}.parquet")
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a single file that splits too coarsely to keep the cluster busy.
+
+    Folders, and files that split well by themselves, are not shuffled.
+    """
+    spark = rows.sparkSession
+    tasks = scan_tasks(spark, path)
+    if tasks is None or 2 * tasks >= task_slots(spark):
+        return rows
+    return rows.repartition(task_slots(spark))

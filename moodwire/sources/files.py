@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default Spark cuts a file into pieces of no fewer bytes than this, and never within a row group.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -23,8 +26,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def row_group_count(spark: SparkSession, path: str) -> int | None:
-    """Count the row groups of a single Parquet file; None if the path is not a single file."""
+def scan_tasks(spark: SparkSession, path: str) -> int | None:
+    """Tell how many tasks at most can share one Parquet file; None if the path is not a file."""
     file_system, location = locate(spark, path)
     if not file_system.isFile(location):
         return None
@@ -32,7 +35,7 @@ def row_group_count(spark: SparkSession, path: str) -> int | None:
     source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
     reader = parquet.ParquetFileReader.open(source)
     try:
-        return reader.getRowGroups().size()
+        return min(reader.getRowGroups().size(), source.getLength() // _SMALLEST_SPLIT + 1)
     finally:
         reader.close()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.columns import evaluated_once
-from moodwire.functions.strict_json import field_types, parse_object
+from moodwire.functions.strict_json import field_outlines, json_type, parse_object
 from moodwire.schemas import COLUMN_OF_FIELD
 
 RECORDS_PER_FILE = 100
@@ -65,10 +65,11 @@ def field_census(story_lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     is_object = parse_object(line, "id string").isNotNull()
+    fields = F.explode(F.when(is_object, field_outlines(line))).alias("field_name", "outline")
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_name"))
     return (
-        story_lines.select("line_id", "file_name", F.inline(F.when(is_object, field_types(line))))
-        .groupBy("field_name", "json_type")
+        story_lines.select("line_id", "file_name", fields)
+        .groupBy("field_name", json_type(F.col("outline")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("file_name").alias("file_count"),

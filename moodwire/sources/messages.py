@@ -1,6 +1,7 @@
 """Sources of new-article messages, all in the shape of `schemas.ARTICLE_MESSAGES`."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,17 @@ from moodwire.schemas import ARTICLE_MESSAGES
 from moodwire.sources import files
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Subscribe to a topic, from its latest offset unless progress has been saved.
+def stream_kafka(
+    spark: SparkSession, servers: str, topic: str, since: datetime | None = None, **options: str
+) -> DataFrame:
+    """Subscribe to a topic. Without saved progress, start at `since` or else the latest offset.
 
     Needs Spark's Kafka connector on the class path; `options` are passed on to it.
     """
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    if since is not None:
+        settings["startingTimestamp"] = str(int(since.timestamp() * 1000))
+        settings["startingOffsetsByTimestampStrategy"] = "latest"
     records = spark.readStream.load(format="kafka", **{**settings, **options})
     return records.select(
         F.col("offset").alias("msg_offset"),

@@ -1,6 +1,7 @@
 """Tables that jobs write to: ORC tables in the catalog, and keyed Parquet folders.
 
-Both assume one writer at a time. Any other table format can stand in by offering `Target`.
+Both assume one writer at a time, and leave superseded files in place for running readers; expiring
+those is left to the storage's retention rules. Any other format can stand in by offering `Target`.
 """
 
 import re
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.operators.skew import lookup, without_keys_in
 from moodwire.sources import files
+from moodwire.workspace import materialize
 
 
 class Target(Protocol):
@@ -38,8 +40,8 @@ class Target(Protocol):
 class CatalogTable:
     """An ORC table in the session's catalog, where SQL users can find it.
 
-    An upsert rewrites the whole table, so a table that changes often is better kept as a
-    `KeyedFolder`.
+    Every write goes to a new folder, and the catalog is pointed at it only once it is complete. An
+    upsert thus rewrites the whole table; one that changes often is better kept as a `KeyedFolder`.
     """
 
     def __init__(
@@ -62,35 +64,41 @@ class CatalogTable:
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Store `rows` as a new table, refusing to replace an existing one unless told to."""
-        rows.write.saveAsTable(
-            self.name,
-            format="orc",
-            mode="overwrite" if replace else "errorifexists",
-            partitionBy=self.partition_by or None,
+        if self.exists() and not replace:
+            raise FileExistsError(f"the table {self.name} already exists")
+        location = self._write(rows)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
+        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING orc {partitions} LOCATION :location",
+            {"name": self.name, "location": location},
         )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         self.create(rows, replace=True)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Write the merged table beside the old files, then point the catalog at it."""
         if not self.key or self.partition_by:
             raise ValueError(f"{self.name} needs a key and no partitions to take upserts")
         if not self.exists():
             self.create(rows)
             return
-        merged = without_keys_in(self.read(), rows, self.key).unionByName(rows)
-        stem = re.sub(r"-[0-9a-f]{32}$", "", self._location())
-        location = f"{stem}-{uuid.uuid4().hex}"
-        merged.write.orc(location)
+        rows = materialize(rows, "upserted-rows")
+        location = self._write(without_keys_in(self.read(), rows, self.key).unionByName(rows))
         self.spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
             {"name": self.name, "location": location},
         )
 
-    def _location(self) -> str:
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
-        return details.where(F.col("col_name") == "Location").tail(1)[0]["data_type"]
+    def _write(self, rows: DataFrame) -> str:
+        database, _, table = self.name.rpartition(".")
+        home = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase())
+        location = f"{home.locationUri}/{table}-{uuid.uuid4().hex}"
+        rows.write.orc(location, partitionBy=self.partition_by or None)
+        return location
 
 
 class KeyedFolder:
@@ -99,7 +107,6 @@ class KeyedFolder:
     `version=V/change=0` holds a full copy and each later `change=N` the rows of one upsert. A
     folder counts once Spark has marked it complete, so a stopped write is never seen and a reader
     keeps the state it started with. After `max_changes` upserts a new full copy is written.
-    Nothing is ever deleted; older versions can be expired once their readers have finished.
     """
 
     def __init__(

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators import listing
 from moodwire.operators.classify import classify
-from moodwire.operators.scorers import Label, Scorer, cue_word_scorer
 from moodwire.operators.items import is_linked_story
+from moodwire.operators.scorers import Label, Scorer, cue_word_scorer
 from moodwire.operators.stories import eligible_stories
 from moodwire.sources.targets import Target
 from moodwire.streaming.runs import StreamRun
-from moodwire.workspace import materialize
 
 
 def start_classify_publish(
@@ -30,10 +29,14 @@ def start_classify_publish(
     articles = listing.daily_articles(classify(listable, labels, scorer))
 
     def publish(candidates: DataFrame, _: int) -> None:
-        # Stored first, because it is used twice and scoring is the costly part.
-        rivals = materialize(listing.best_per_url(candidates), "listing-batch")
-        if published_articles.exists():
-            rivals = published_articles.read().join(rivals, "url", "left_semi").unionByName(rivals)
-        published_articles.upsert(listing.best_per_url(rivals))
+        # Cached because it is used twice, and scoring is the costly part.
+        rivals = arrived = listing.best_per_url(candidates).persist()
+        try:
+            if published_articles.exists():
+                stored = published_articles.read().join(arrived, "url", "left_semi")
+                rivals = stored.unionByName(arrived)
+            published_articles.upsert(listing.best_per_url(rivals))
+        finally:
+            arrived.unpersist()
 
     return run.for_each_batch(listing.listing_candidates(articles), publish)

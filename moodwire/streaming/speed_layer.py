@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators import daily
 from moodwire.operators.messages import EVENT, MESSAGE_KEY, decode, events
+from moodwire.schemas import PUBLISHED_DAYS
 from moodwire.sources.targets import KeyedFolder, Target
 from moodwire.streaming.decode import start_keeping_rejects
 from moodwire.streaming.runs import StreamRun, with_horizon
@@ -41,20 +42,21 @@ def start_speed_layer(
     """Continue the published figures with each message, and keep undecodable ones in `rejects`.
 
     The figures that the table holds at the first start are saved with the progress, and remain
-    the base on which every later batch builds.
+    the base on which every later batch builds. Rejects go below the progress folder by default.
     """
     base = _saved_base(messages, run)
     if not base.exists():
-        base.replace(published_days.read())
+        nothing = messages.sparkSession.createDataFrame([], PUBLISHED_DAYS)
+        base.replace(published_days.read() if published_days.exists() else nothing)
     base_figures = base.read()
 
     def publish(sums: DataFrame, _: int) -> None:
         published_days.upsert(daily.continue_stats(base_figures, sums))
 
-    queries = [run.part("figures").for_each_batch(daily.daily_sums(events(messages)), publish)]
-    if rejects is not None:
-        queries.append(start_keeping_rejects(messages, rejects, run.part("rejects")))
-    return queries
+    return [
+        run.part("figures").for_each_batch(daily.daily_sums(events(messages)), publish),
+        start_keeping_rejects(messages, rejects or f"{run.progress}/rejects", run.part("rejecting")),
+    ]
 
 
 def start_after_cutover(
@@ -63,12 +65,12 @@ def start_after_cutover(
     cutover: datetime,
     published_days: Target,
     run: StreamRun,
-    rejects: str | None = None,
 ) -> list[StreamingQuery]:
     """Serve figures rebuilt from the stories before `cutover`, plus the messages since.
 
     Each cut-over has progress of its own, so sums streamed before it are left behind, while
-    starting the same cut-over again resumes it. Stop the previous speed layer first.
+    starting the same cut-over again resumes it. Stop the previous speed layer first, and let
+    `messages` reach back at least to the cut-over.
     """
     if cutover.tzinfo is None:
         raise ValueError("the cut-over needs a time zone")
@@ -77,7 +79,7 @@ def start_after_cutover(
         rebuilt = daily.daily_stats(classified.where(F.col("date_published") < cutover))
         published_days.replace(daily.with_day_as_text(rebuilt))
     since = messages.where(F.col("arrived_at") >= cutover)
-    return start_speed_layer(since, published_days, run, rejects)
+    return start_speed_layer(since, published_days, run)
 
 
 def start_sliding_activity(

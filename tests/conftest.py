@@ -1,13 +1,18 @@
 import os
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from moodwire.schemas import TABLES
 from moodwire.session import build_session
 from tests import awkward
 from tests.support import arrow_table
 
+# Lets the fake clients and models that tests define run in Python workers.
+cloudpickle.register_pickle_by_value(sys.modules["tests"])
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,23 +1,16 @@
 """Each query that has a DuckDB statement beside it must return what that statement does."""
 
+import inspect
+
 import pytest
 
-from moodwire.queries import (
-    activity,
-    classification,
-    collection,
-    estimates,
-    reports,
-    serving,
-    streams,
-)
+from moodwire.queries.catalogue import QUERIES
 from tests.support import assert_same_rows, run_duckdb
 
 STATED_QUERIES = [
-    pytest.param(getattr(module, name[:-4].lower()), statement, id=name[:-4].lower())
-    for module in (activity, classification, collection, estimates, reports, serving, streams)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and hasattr(module, name[:-4].lower())
+    pytest.param(query, statement, id=name)
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 
