@@ -54,6 +54,5 @@ def parse_day(text: Column) -> Column:
 def periods_of(date: Column) -> Column:
     """Generate the three (`grain`, `period`) rows a date belongs to: day, month and all time."""
     periods = {"day": date.cast("string"), "month": month_of(date), "all": F.lit("all")}
-    return F.explode(
-        F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
-    ).alias("grain", "period")
+    by_grain = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
+    return F.explode(by_grain).alias("grain", "period")

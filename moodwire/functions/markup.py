@@ -188,7 +188,8 @@ def _is_furniture(element: _Element) -> bool:
 
 def _for_each_page(read: Callable[[str], object], result: pa.DataType) -> Callable[..., Column]:
     def parse_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([None if page is None else read(page) for page in pages.to_pylist()], result)
+        results = [None if page is None else read(page) for page in pages.to_pylist()]
+        return pa.array(results, result)
 
     # Declared nondeterministic so that Spark never copies the call into a later filter.
     return F.arrow_udf(parse_pages, from_arrow_type(result)).asNondeterministic()

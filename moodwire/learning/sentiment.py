@@ -106,4 +106,5 @@ def _fit(examples: DataFrame, marker: CountVectorizerModel) -> LogisticRegressio
     # One empty text per label smooths the prior, and keeps the fit defined if a label has no rows.
     empty_texts = examples.sparkSession.range(2, numPartitions=1).withColumn("text", F.lit(""))
     prior = _with_features(empty_texts, marker).select("id", "features")
-    return LogisticRegression(regParam=REGULARISATION, maxIter=15, tol=1e-3).fit(training.union(prior))
+    regression = LogisticRegression(regParam=REGULARISATION, maxIter=15, tol=1e-3)
+    return regression.fit(training.union(prior))

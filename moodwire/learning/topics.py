@@ -60,7 +60,9 @@ def discover_topics(classified: DataFrame, topic_count: int = 8, seed: int = 0)
         k=topic_count, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic"
     )
     model = k_means.fit(vectors)
-    assignments = materialize(model.transform(vectors).select("id", "word_count", "topic"), "topics")
+    assignments = materialize(
+        model.transform(vectors).select("id", "word_count", "topic"), "topics"
+    )
 
     vocabulary, centres = list(rarity), np.array(model.clusterCenters())[:, : len(rarity)]
     topics = []

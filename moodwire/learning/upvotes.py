@@ -58,7 +58,9 @@ def predict_upvotes(classified: DataFrame, train_before: datetime) -> Forecast:
 
     encoded = materialize(_with_effects(stories, mean), "story-effects")
     prediction = _fit(encoded.where(is_training)) if rows else F.lit(mean)
-    predictions = encoded.where(~is_training).select("id", "upvotes", prediction.alias("predicted_log"))
+    predictions = encoded.where(~is_training).select(
+        "id", "upvotes", prediction.alias("predicted_log")
+    )
     error, baseline = predictions.agg(_error(F.col("predicted_log")), _error(F.lit(mean))).first()
     log.info("held-out error %s, against %s for the training mean", error, baseline)
     return Forecast(predictions, error, baseline)
@@ -112,7 +114,9 @@ def _fit(training: DataFrame) -> Column:
     features = array_to_vector(F.array(*PRIOR_STORIES)).alias("features")
     examples = training.select(_log_upvotes().alias("label"), features)
     model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
-    weighted = (F.col(kind) * float(weight) for kind, weight in zip(PRIOR_STORIES, model.coefficients))
+    weighted = (
+        F.col(kind) * float(weight) for kind, weight in zip(PRIOR_STORIES, model.coefficients)
+    )
     return sum(weighted, F.lit(model.intercept))
 
 

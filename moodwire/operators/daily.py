@@ -26,7 +26,8 @@ def article_metrics(stories: DataFrame) -> DataFrame:
 def daily_stats(classified: DataFrame) -> DataFrame:
     """Compute the figures over all dated rows, of any label; the means skip nulls."""
     means = (F.avg(metric).alias(f"avg_{metric}") for metric in METRICS)
-    return article_metrics(classified).groupBy("day").agg(F.count("*").alias("article_count"), *means)
+    per_day = article_metrics(classified).groupBy("day")
+    return per_day.agg(F.count("*").alias("article_count"), *means)
 
 
 def with_day_as_text(rows: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def add_sums(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def means_of_sums() -> list[Column]:
     """Return `avg_upvotes` and `avg_comments` for a row of sums."""
     return [
-        F.try_divide(F.col(f"{metric}_sum").cast("double"), f"{metric}_count").alias(f"avg_{metric}")
-        for metric in METRICS
+        F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count").alias(f"avg_{name}")
+        for name in METRICS
     ]
 
 

@@ -46,7 +46,7 @@ def by_metric(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def most_upvoted() -> Column:
-    """Return a struct with `id` and `score` whose minimum is the top story, ties to the lowest id."""
+    """Return a struct of `id` and `score` that is least for the top story, then the lowest id."""
     score = F.col("score")
     return F.struct(score.isNull(), F.bitwise_not(score), "id", score)
 

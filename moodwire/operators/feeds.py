@@ -41,10 +41,14 @@ def feed_head(snapshots: DataFrame, feed: str, length: int = DEFAULT_FEED_LENGTH
 def feed_sightings(snapshots: DataFrame) -> DataFrame:
     """List each id once per snapshot, at its best rank there. Needs no shuffle, so it streams."""
     ids = F.col("ids")
-    entries = F.arrays_zip(ids.alias("id"), F.sequence(F.lit(0), F.size(ids) - 1).alias("feed_rank"))
+    entries = F.arrays_zip(
+        ids.alias("id"), F.sequence(F.lit(0), F.size(ids) - 1).alias("feed_rank")
+    )
 
     def first_of_each_id(by_id: Column) -> Column:
-        return F.filter(by_id, lambda entry, at: ~entry["id"].eqNullSafe(F.get(by_id, at - 1)["id"]))
+        return F.filter(
+            by_id, lambda entry, at: ~entry["id"].eqNullSafe(F.get(by_id, at - 1)["id"])
+        )
 
     has_repeats = F.size(F.array_distinct(ids)) < F.size(ids)
     sighted = F.when(has_repeats, let(F.sort_array(entries), first_of_each_id)).otherwise(entries)
@@ -79,7 +83,9 @@ def exposure_by_sentiment(snapshots: DataFrame, classified: DataFrame) -> DataFr
     """
     page_no = (F.floor(F.col("feed_rank") / STORIES_PER_PAGE) + 1).cast("int").alias("page_no")
     per_story = feed_entries(snapshots).groupBy("feed", page_no, "id").count()
-    surest = first_per_key(classified, ["id"], [F.desc("sentiment_score"), F.asc("sentiment_label")])
+    surest = first_per_key(
+        classified, ["id"], [F.desc("sentiment_score"), F.asc("sentiment_label")]
+    )
     page_total = F.sum("placements").over(Window.partitionBy("feed", "page_no"))
     return (
         lookup(per_story, surest.select("id", "sentiment_label"), ["id"])

@@ -62,7 +62,10 @@ def _parse(page_fetches: DataFrame) -> DataFrame:
         page_fetches.where(has_page())
         .withColumn("blocks", text_blocks(F.col("html")))
         .select(
-            *_PAGE, "fetched_at", F.col("blocks.text").alias("texts"), candidates.alias("candidates")
+            *_PAGE,
+            "fetched_at",
+            F.col("blocks.text").alias("texts"),
+            candidates.alias("candidates"),
         )
     )
 

@@ -25,10 +25,11 @@ def decode(messages: DataFrame) -> DataFrame:
     without a day is `skipped`. One that is not a JSON object in valid UTF-8, or has any other
     metric or a day that is not a string, is `rejected`. Works on streams and tables alike.
     """
-    content = F.col("content")
-    unreadable = content["day"].isNull() | content["upvotes"].isNull() | content["comments"].isNull()
-    status = F.when(unreadable, REJECTED).when(content["day"] == "", SKIPPED).otherwise(EVENT)
-    values = {name: F.when(status == EVENT, content[name]) for name in ("day", *METRICS)}
+    content = {name: F.col("content")[name] for name in ("day", *METRICS)}
+    day, upvotes, comments = content.values()
+    unreadable = day.isNull() | upvotes.isNull() | comments.isNull()
+    status = F.when(unreadable, REJECTED).when(day == "", SKIPPED).otherwise(EVENT)
+    values = {name: F.when(status == EVENT, value) for name, value in content.items()}
     return _with_content(messages).withColumns({**values, "status": status}).drop("content")
 
 
@@ -69,9 +70,8 @@ def _with_content(messages: DataFrame) -> DataFrame:
 def _content_of_fields(fields: Column) -> Column:
     no_day = fields["day"].isNull() | F.is_variant_null(fields["day"])
     day = F.when(no_day, "").otherwise(as_string(fields["day"]))
-    metrics = (
-        F.when(fields[name].isNull(), 0).otherwise(as_whole_number(fields[name])) for name in METRICS
-    )
+    given = (fields[name] for name in METRICS)
+    metrics = (F.when(value.isNull(), 0).otherwise(as_whole_number(value)) for value in given)
     return F.when(fields.isNotNull(), _content(day, *metrics))
 
 

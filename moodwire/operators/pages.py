@@ -13,7 +13,7 @@ from moodwire.operators.skew import first_per_key, lookup
 MAX_TEXT_LENGTH = 100_000
 NO_PAGE = "no page was received"
 
-# Turns page downloads into one row per usable page, with `fetch_id`, `url`, `fetched_at` and `text`.
+# Turns downloads into one row per usable page, with `fetch_id`, `url`, `fetched_at` and `text`.
 Extractor = Callable[[DataFrame], DataFrame]
 
 

@@ -63,7 +63,8 @@ def trending_title_words(classified: DataFrame, count: int = 10, min_stories: in
     )
     surge = LOOKBACK_DAYS * F.col("stories") / (F.col("prior_stories") + LOOKBACK_DAYS)
     candidates = (
-        per_day.withColumn("prior_stories", F.coalesce(F.sum("stories").over(week_before), F.lit(0)))
+        per_day.withColumn("prior_stories", F.sum("stories").over(week_before))
+        .fillna({"prior_stories": 0})
         .where(F.col("stories") >= min_stories)
         .withColumn("surge", surge)
     )

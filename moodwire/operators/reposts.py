@@ -69,5 +69,7 @@ def repost_clusters(classified: DataFrame) -> DataFrame:
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Return the keys that occur with more than one id, and the `lowest_id` of each."""
-    ranges = rows.groupBy(*keys).agg(F.min("id").alias("lowest_id"), F.max("id").alias("highest_id"))
+    ranges = rows.groupBy(*keys).agg(
+        F.min("id").alias("lowest_id"), F.max("id").alias("highest_id")
+    )
     return ranges.where(F.col("lowest_id") < F.col("highest_id")).drop("highest_id")

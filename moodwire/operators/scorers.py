@@ -52,7 +52,9 @@ def load_labels(candidate_labels: DataFrame, label_set: str | None = None) -> li
     rows = candidate_labels.orderBy("label_id").take(MAX_LABELS + 1)
     if not 0 < len(rows) <= MAX_LABELS:
         raise ValueError(f"expected between 1 and {MAX_LABELS} candidate labels")
-    return [Label(row.label_id, row.label_set, row.label_text, tuple(row.cue_words)) for row in rows]
+    return [
+        Label(row.label_id, row.label_set, row.label_text, tuple(row.cue_words)) for row in rows
+    ]
 
 
 def cue_word_scorer(texts: Column, labels: Sequence[Label]) -> Column:

@@ -78,7 +78,8 @@ def classify_stories(
 
     The text stays in the raw folder, and leaving it out makes the table many times smaller.
     """
-    return replace_table(classify(eligible_stories(raw_stories), labels, scorer).drop("text"), table)
+    labelled = classify(eligible_stories(raw_stories), labels, scorer)
+    return replace_table(labelled.drop("text"), table)
 
 
 def classify_new_stories(
@@ -121,10 +122,12 @@ def refresh_engagement(table: Target, api_items: DataFrame) -> str:
     latest = current_items(api_items).select(
         "id", F.col("score").alias("new_score"), F.col("descendants").alias("new_descendants")
     )
-    score, descendants = F.coalesce("new_score", "score"), F.coalesce("new_descendants", "descendants")
+    score = F.coalesce("new_score", "score")
+    descendants = F.coalesce("new_descendants", "descendants")
     differs = ~(score.eqNullSafe(F.col("score")) & descendants.eqNullSafe(F.col("descendants")))
     # Stale ids are found on three narrow columns, so only their article text is written again.
-    stale = lookup(stored, latest, ["id"], "inner").where(differs).select(*latest.columns).distinct()
+    stale_rows = lookup(stored, latest, ["id"], "inner").where(differs)
+    stale = stale_rows.select(*latest.columns).distinct()
     refreshed = lookup(stored, stale, ["id"], "inner").withColumns(
         {
             "score": score,

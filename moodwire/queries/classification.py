@@ -16,6 +16,8 @@ from moodwire.sources.dataset import read_spread, read_table
 from moodwire.sources.transports import RecordedEndpoint
 from moodwire.workspace import materialize
 
+_SENTIMENT = ("sentiment_label", "sentiment_score")
+
 
 def sentiment_labels(spark: SparkSession, sf_dir: str) -> list[Label]:
     """Read the statements that the dataset tests each article's mood against."""
@@ -35,7 +37,9 @@ def classifiable_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
 CLASSIFIABLE_STORIES_SQL = f"SELECT * FROM {sql.ELIGIBLE_STORIES}"
 
 
-def zero_shot_scores(spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer) -> DataFrame:
+def zero_shot_scores(
+    spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
+) -> DataFrame:
     """Score every text against every set of candidate labels, best label first."""
     labels = load_labels(read_table(spark, sf_dir, "candidate_labels"))
     return classify.zero_shot_scores(read_spread(spark, sf_dir, "raw_stories"), labels, scorer)
@@ -47,7 +51,9 @@ ZERO_SHOT_SCORES_SQL = f"""
 """
 
 
-def classify_stories(spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer) -> DataFrame:
+def classify_stories(
+    spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
+) -> DataFrame:
     """Label the eligible stories with an in-job scorer and store them without their text."""
     table = scratch.table(spark, "classified-stories", ["id"])
     raw_stories = read_spread(spark, sf_dir, "raw_stories")
@@ -97,9 +103,8 @@ CLASSIFY_LONG_ARTICLES_SQL = f"""
 def remote_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score texts through the endpoint, storing for each call the top label or why it failed."""
     texts = read_table(spark, sf_dir, "raw_stories").where(~is_blank(F.col("text")))
-    scored = endpoint.remote_scores(
-        texts.select("id", "text"), recorded_endpoint(spark, sf_dir), sentiment_labels(spark, sf_dir)
-    )
+    service, labels = recorded_endpoint(spark, sf_dir), sentiment_labels(spark, sf_dir)
+    scored = endpoint.remote_scores(texts.select("id", "text"), service, labels)
     return materialize(scored.drop("text"), "remote-scores")
 
 
@@ -114,7 +119,7 @@ REMOTE_SCORES_SQL = f"""
 
 
 def batch_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read the raw folder, label each story through the endpoint and replace the classified table."""
+    """Label each story of the raw folder through the endpoint and replace the classified table."""
     table = scratch.warehouse(spark).classified
     folder = scratch.raw_folder(spark, sf_dir)
     classified.classify_folder(spark, folder, recorded_endpoint(spark, sf_dir), table)
@@ -133,9 +138,11 @@ BATCH_CLASSIFY_SQL = f"""
 
 
 def feed_to_daily_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Go from feeds and raw pages, by way of both stored tables, to engagement per day and label."""
+    """Collect, classify and store stories, and report their engagement per day and label."""
     table = scratch.table(spark, "classified-stories", ["id"])
-    classified.classify_stories(collect_stories(spark, sf_dir), sentiment_labels(spark, sf_dir), table)
+    classified.classify_stories(
+        collect_stories(spark, sf_dir), sentiment_labels(spark, sf_dir), table
+    )
     return engagement.daily_sentiment(table.read())
 
 
@@ -144,10 +151,8 @@ def classify_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = scratch.classified_stories(spark, sf_dir)
     raw_stories = read_spread(spark, sf_dir, "raw_stories")
     run_id = classified.classify_new_stories(raw_stories, sentiment_labels(spark, sf_dir), table)
-    is_new = (F.col("run_id") == run_id).alias("is_new")
-    return table.read().select(
-        "id", "author", "date_published", "url", "score", "sentiment_label", "sentiment_score", is_new
-    )
+    new = (F.col("run_id") == run_id).alias("is_new")
+    return table.read().select("id", "author", "date_published", "url", "score", *_SENTIMENT, new)
 
 
 CLASSIFY_INCREMENTAL_SQL = f"""
@@ -164,9 +169,7 @@ def retry_failed_classifications(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = scratch.classified_stories(spark, sf_dir)
     run_id = classified.retry_failures(table, recorded_endpoint(spark, sf_dir))
     retried = (F.col("run_id") == run_id).alias("retried")
-    return table.read().select(
-        "id", "date_published", "url", "score", "sentiment_label", "sentiment_score", retried
-    )
+    return table.read().select("id", "date_published", "url", "score", *_SENTIMENT, retried)
 
 
 RETRY_FAILED_CLASSIFICATIONS_SQL = f"""
@@ -186,9 +189,7 @@ def refresh_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = scratch.classified_stories(spark, sf_dir)
     run_id = classified.refresh_engagement(table, read_table(spark, sf_dir, "api_items"))
     changed = (F.col("run_id") == run_id).alias("changed")
-    return table.read().select(
-        "id", "date_published", "score", "descendants", "sentiment_label", "sentiment_score", changed
-    )
+    return table.read().select("id", "date_published", "score", "descendants", *_SENTIMENT, changed)
 
 
 REFRESH_ENGAGEMENT_SQL = f"""
@@ -200,7 +201,9 @@ REFRESH_ENGAGEMENT_SQL = f"""
 """
 
 
-def scorer_agreement(spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer) -> DataFrame:
+def scorer_agreement(
+    spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
+) -> DataFrame:
     """Before switching models, rescore the classified table and compare with the stored labels."""
     stored = read_spread(spark, sf_dir, "classified_stories")
     return classify.scorer_agreement(stored, sentiment_labels(spark, sf_dir), scorer)

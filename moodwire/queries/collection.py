@@ -15,7 +15,8 @@ from moodwire.workspace import new_folder
 
 def feed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn feed snapshots into ranked story ids, cut to the collector's default length."""
-    return feeds.feed_entries(read_table(spark, sf_dir, "feed_snapshots"), feeds.DEFAULT_FEED_LENGTH)
+    snapshots = read_table(spark, sf_dir, "feed_snapshots")
+    return feeds.feed_entries(snapshots, feeds.DEFAULT_FEED_LENGTH)
 
 
 FEED_SCAN_SQL = f"SELECT * FROM {sql.FEED_ENTRIES} WHERE feed_rank < 1000"
@@ -49,7 +50,9 @@ LINKED_STORIES_SQL = f"""
 def fetch_items_with_retry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fetch every item with up to three attempts and land the outcomes as a table."""
     wanted = ("item_type", "title", "url", "score")
-    recorded = read_table(spark, sf_dir, "api_items").select("fetch_id", "id", "fetch_error", *wanted)
+    recorded = read_table(spark, sf_dir, "api_items").select(
+        "fetch_id", "id", "fetch_error", *wanted
+    )
     target = scratch.table(spark, "item-outcomes", ["id"])
     outcomes = fetch.fetch_items(recorded, RecordedItems(recorded), target)
     fields = (F.when(F.col("succeeded"), F.col(name)).alias(name) for name in wanted)
@@ -110,7 +113,9 @@ def attach_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach article text to every linked story, keeping failed fetches with their error."""
     linked = items.linked_stories(read_table(spark, sf_dir, "api_items"))
     attached = pages.attach_pages(linked, read_spread(spark, sf_dir, "page_fetches"))
-    return attached.select("id", "title", "url", "text", "text_length", "scraped_at", "scrape_error")
+    return attached.select(
+        "id", "title", "url", "text", "text_length", "scraped_at", "scrape_error"
+    )
 
 
 def collect_stories(
@@ -132,10 +137,13 @@ def collect_stories(
     return jsonl.read_stories(spark, folder)
 
 
-def jsonl_append(spark: SparkSession, sf_dir: str, second_run_from: str = "2025-11-27") -> DataFrame:
+def jsonl_append(
+    spark: SparkSession, sf_dir: str, second_run_from: str = "2025-11-27"
+) -> DataFrame:
     """Land two successive collection runs in one raw folder, and return the folder read back."""
     folder = new_folder(spark, "raw-stories")
-    for run in stories.split_by_scrape_time(read_table(spark, sf_dir, "raw_stories"), second_run_from):
+    raw_stories = read_table(spark, sf_dir, "raw_stories")
+    for run in stories.split_by_scrape_time(raw_stories, second_run_from):
         jsonl.append_stories(run, folder)
     return jsonl.read_stories(spark, folder)
 

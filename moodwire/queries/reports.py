@@ -45,7 +45,8 @@ def engagement_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 ENGAGEMENT_ROLLUP_SQL = f"""
     SELECT CASE WHEN day IS NOT NULL THEN 'day' WHEN month IS NOT NULL THEN 'month'
                 ELSE 'all' END AS grain,
-           coalesce(day::VARCHAR, month, 'all') AS period, coalesce(mood, 'both') AS sentiment_label,
+           coalesce(day::VARCHAR, month, 'all') AS period,
+           coalesce(mood, 'both') AS sentiment_label,
            {_SUMMARY}, sum(score)::BIGINT AS total_upvotes
     FROM (SELECT *, strftime(day, '%Y-%m') AS month, sentiment_label AS mood FROM {_DECIDED})
     WHERE day IS NOT NULL GROUP BY ROLLUP (month, day), ROLLUP (mood) HAVING count(*) > 0

@@ -73,7 +73,8 @@ PUBLISH_ARTICLES_SQL = f"""
 
 def batch_layer_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all batch stages from the raw folder to both published tables; show what readers see."""
-    days, articles = scratch.published_days(spark, sf_dir), scratch.published_articles(spark, sf_dir)
+    days = scratch.published_days(spark, sf_dir)
+    articles = scratch.published_articles(spark, sf_dir)
     serving.rebuild_batch_layer(
         scratch.raw_folder(spark, sf_dir),
         recorded_endpoint(spark, sf_dir),
@@ -148,7 +149,9 @@ def preview_articles(
 ) -> DataFrame:
     """Spot-check the published articles: the first few of one day, in key order."""
     published = read_table(spark, sf_dir, "published_articles")
-    return listing.preview(published, "url", limit, ["url", "title", "author", "upvotes"], {"day": day})
+    return listing.preview(
+        published, "url", limit, ["url", "title", "author", "upvotes"], {"day": day}
+    )
 
 
 PREVIEW_ARTICLES_SQL = f"""

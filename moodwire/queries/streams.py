@@ -71,7 +71,8 @@ def stream_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
-_FIGURES = "day, count(*) AS article_count, avg(upvotes) AS avg_upvotes, avg(comments) AS avg_comments"
+_FIGURES = """day, count(*) AS article_count, avg(upvotes) AS avg_upvotes,
+    avg(comments) AS avg_comments"""
 
 STREAM_DAILY_STATS_SQL = f"SELECT {_FIGURES} FROM {sql.EVENTS} GROUP BY day"
 
@@ -99,7 +100,9 @@ def speed_layer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 SPEED_LAYER_UPSERT_SQL = sql.continued_figures("published_days", sql.EVENTS)
 
 
-def stream_cutover(spark: SparkSession, sf_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
+def stream_cutover(
+    spark: SparkSession, sf_dir: str, cutover: datetime = DEFAULT_CUTOVER
+) -> DataFrame:
     """After a rebuild, serve the new batch figures plus only the messages since the cut-over."""
     target, run = scratch.table(spark, "published-days", ["day"]), scratch.stream_run(spark)
     classified, stream = read_table(spark, sf_dir, "classified_stories"), _messages(spark, sf_dir)
@@ -193,7 +196,8 @@ STREAM_FEED_STAYS_SQL = f"""
     SELECT feed, id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
            count(*) AS sightings, min(feed_rank) AS best_rank
     FROM (
-        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY feed, id ORDER BY fetched_at) AS stay
+        SELECT *,
+               count(*) FILTER (after_gap) OVER (PARTITION BY feed, id ORDER BY fetched_at) AS stay
         FROM (
             SELECT *, fetched_at - INTERVAL 60 MINUTES
                 > lag(fetched_at) OVER (PARTITION BY feed, id ORDER BY fetched_at) AS after_gap

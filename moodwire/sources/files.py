@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# By default Spark cuts a file into pieces of no fewer bytes than this, and never within a row group.
+# By default Spark cuts a file into pieces of at least this many bytes, never within a row group.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
 

@@ -38,7 +38,7 @@ class MessageFolder:
         self.path = path
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages. Each call has its own subfolder, so it adopts nothing a stopped one left."""
+        """Add messages in a new subfolder, where nothing that a stopped call left can join them."""
         messages.write.parquet(f"{self.path}/run-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:

@@ -25,7 +25,7 @@ def start_classify_publish(
 
     The best row wins whatever the order of arrival, so replaying a batch changes nothing.
     """
-    listable = eligible_stories(raw_stories.where(is_linked_story())).dropna(subset="date_published")
+    listable = eligible_stories(raw_stories.where(is_linked_story()).dropna(subset="unix_time"))
     articles = listing.daily_articles(classify(listable, labels, scorer))
 
     def publish(candidates: DataFrame, _: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodwire.session import fallback_settings
 
-# Keeps state off the heap and saves only what each batch changed, unless the session says otherwise.
+# Keeps state off the heap and saves only what each batch changed. The session can overrule it.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

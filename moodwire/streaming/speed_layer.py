@@ -53,9 +53,10 @@ def start_speed_layer(
     def publish(sums: DataFrame, _: int) -> None:
         published_days.upsert(daily.continue_stats(base_figures, sums))
 
+    rejects = rejects or f"{run.progress}/rejects"
     return [
         run.part("figures").for_each_batch(daily.daily_sums(events(messages)), publish),
-        start_keeping_rejects(messages, rejects or f"{run.progress}/rejects", run.part("rejecting")),
+        start_keeping_rejects(messages, rejects, run.part("rejecting")),
     ]
 
 

@@ -36,11 +36,11 @@ URLS = [
     "https://BÜCHER.example/ü",
     "no-scheme.example/3",
     "https://\U0001f680.example/",
-    "https://￮.example/",
+    "https://\uffee.example/",
     *(f"https://c.example/{number}" for number in range(12)),
 ]
-TITLES = [None, "", " ", "Chip news", " chip NEWS ", "\tchip news", "É", "é", "Code, code!", "K"]
-AUTHORS = [None, "", "ann", "Ann", "bo", "\U0001f680", "￮"]
+TITLES = [None, "", " ", "Chip news", " chip NEWS ", "\tchip news", "É", "é", "Go, go!", "\u212a"]
+AUTHORS = [None, "", "ann", "Ann", "bo", "\U0001f680", "\uffee"]
 COUNTS = [None, 0, 1, 1, 7, 7, 250, -3, 2**40]
 TYPES = ["story"] * 7 + ["Story", "job", None]
 TEXTS = [
@@ -50,9 +50,9 @@ TEXTS = [
     "\U0001f680" * 100,
     "\U0001f680" * 101,
     "\t\x00 \n" * 30,
-    " " * 101,
+    "\xa0" * 101,
     "GAIN,gain_gain2regain gains hopeful hope " * 4,
-    'risK RISK "fear" \\ gaiİn chip code\r\n' * 5,
+    'ris\u212a RISK "fear" \\ gai\u0130n chip\u2028code\r\n' * 5,
     "risk gain code chip " * 50,
     "fear " * 199 + "gain " * 2,
     "word " * 400 + "hope upper c++",
@@ -218,7 +218,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     chance = random.Random(seed)
 
     def rows(count: int, key: str | None = None, **choices: list) -> list[dict]:
-        made = [{name: chance.choice(values) for name, values in choices.items()} for _ in range(count)]
+        made = [
+            {name: chance.choice(values) for name, values in choices.items()} for _ in range(count)
+        ]
         if key is None:
             return made + made[:10]
         for number, row in zip(chance.sample(range(count), count), made):
@@ -249,10 +251,17 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     lines = BROKEN_LINES + [_story_line(chance, row) for row in raw_stories]
     listings = [json.dumps(chance.choices([None, 999, *IDS[:37]], k=35)) for _ in range(25)]
     cell_fields = ["day", "day", "upvotes", "url", "sentiment_label", "classification_confidence"]
+    family_columns = [f"metrics:{field}" for field in cell_fields]
+    older_columns = ["stats:article_count", "old_article_count", "daily:avg_upvotes"]
     cells = {"written_at": INSTANTS, "cell_value": CELL_VALUES}
     payloads = BROKEN_PAYLOADS + [_payload(chance) for _ in range(250)]
     messages = [
-        {"partition_no": n % 3, "msg_offset": n // 3, "arrived_at": chance.choice(INSTANTS), "payload": payload}
+        {
+            "partition_no": n % 3,
+            "msg_offset": n // 3,
+            "arrived_at": chance.choice(INSTANTS),
+            "payload": payload,
+        }
         for n, payload in enumerate(payloads)
     ]
     means = {"avg_upvotes": [None, 0.0, 84.5, 1 / 3], "avg_comments": [None, 12.0, 1234567.125]}
@@ -266,7 +275,12 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "api_items": _numbered(chance, "fetch_id", api_items),
         "page_fetches": rows(
-            70, "fetch_id", url=URLS[1:-2], fetched_at=INSTANTS, html=PAGES, fetch_error=[None] * 6 + errors
+            70,
+            "fetch_id",
+            url=URLS[1:-2],
+            fetched_at=INSTANTS,
+            html=PAGES,
+            fetch_error=[None] * 6 + errors,
         ),
         "story_lines": _numbered(
             chance, "line_id", [{"file_name": chance.choice("abc"), "line": line} for line in lines]
@@ -293,7 +307,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             sentiment_score=[0.0, 0.5, 0.55, 0.6, 0.6, 0.8, 1.0, 1.5],
         ),
         "published_days": [
-            {**row, "day": day} for day, row in zip(["", *DAYS], rows(8, article_count=[0, 3], **means))
+            {**row, "day": day}
+            for day, row in zip(["", *DAYS], rows(8, article_count=[0, 3], **means))
         ],
         "published_articles": [
             {**row, "url": url}
@@ -317,14 +332,14 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
                 700,
                 store_name=["articles"] * 9 + ["other"],
                 row_key=URLS,
-                column_name=[None, "author", *cell_fields, *(f"metrics:{f}" for f in cell_fields * 3)],
+                column_name=[None, "author", *cell_fields, *family_columns * 3],
                 **cells,
             )
             + rows(
                 60,
                 store_name=["days"],
                 row_key=DAYS[:2],
-                column_name=["stats:article_count", "old_article_count", "daily:avg_upvotes", "avg_upvotes"],
+                column_name=["avg_upvotes", *older_columns],
                 **cells,
             )
             + rows(

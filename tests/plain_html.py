@@ -45,7 +45,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         children = self.current.children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        children.append(
+            children.pop() + data if children and isinstance(children[-1], str) else data
+        )
 
 
 def extract(page):

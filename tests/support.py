@@ -42,7 +42,8 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -70,5 +71,7 @@ def _is_same(ours: object, theirs: object) -> bool:
 
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
-    exact = [str(value) if value is not None else "\0" for value in values if type(value) is not float]
+    exact = [
+        str(value) if value is not None else "\0" for value in values if type(value) is not float
+    ]
     return exact, [float(f"{value:.9g}") for value in values if type(value) is float]

@@ -41,7 +41,10 @@ def test_cells_to_rows(spark, dataset):
     expected = []
     for url, values in newest_values(dataset, "articles").items():
         raw = {field: values.get(f"metrics:{field}") for field in ARTICLE_FIELDS}
-        row = {field: None if value is None else shown(field, value, url) for field, value in raw.items()}
+        row = {
+            field: None if value is None else shown(field, value, url)
+            for field, value in raw.items()
+        }
         for field, pattern, kind in (
             ("upvotes", r"[+-]?\d+", int),
             ("classification_confidence", r"[+-]?\d+(\.\d*)?", float),
@@ -76,7 +79,8 @@ def test_resolve_fields(spark, dataset):
 
 def test_articles_for_day_come_in_key_order(spark, dataset):
     articles = [
-        {"row_key": key} | {f: shown(f, values.get(f"metrics:{f}", b""), key) for f in ARTICLE_FIELDS}
+        {"row_key": key}
+        | {f: shown(f, values.get(f"metrics:{f}", b""), key) for f in ARTICLE_FIELDS}
         for key, values in sorted(newest_values(dataset, "articles").items())
     ]
 
@@ -92,7 +96,8 @@ def test_stats_for_day(spark, dataset, day):
         row = {"day": day}
         for field in DAY_FIELDS:
             columns = [prefix + field for prefix in ("", "metrics:", "stats:", "daily:")]
-            row[field] = next((values[c] for c in columns if c in values), b"").decode(errors="replace")
+            first = next((values[column] for column in columns if column in values), b"")
+            row[field] = first.decode(errors="replace")
         for column, value in sorted(values.items(), reverse=True):
             if column.endswith("article_count") and len(value) >= 8:
                 row["article_count"] = str(counter(value))

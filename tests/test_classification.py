@@ -44,7 +44,9 @@ def texts_frame(spark, *texts):
 
 
 def reply(optimism):
-    return json.dumps({"labels": [label.text for label in LABELS], "scores": [optimism, 1 - optimism]})
+    return json.dumps(
+        {"labels": [label.text for label in LABELS], "scores": [optimism, 1 - optimism]}
+    )
 
 
 def test_a_model_failure_marks_only_its_own_row_and_blank_text_is_not_shown(spark, tmp_path):
@@ -60,7 +62,9 @@ def test_a_model_failure_marks_only_its_own_row_and_blank_text_is_not_shown(spar
 
 
 def test_a_filter_on_the_label_does_not_score_again(spark, tmp_path):
-    labelled = classify.classify(texts_frame(spark, "a", "b"), LABELS, noting_scorer(tmp_path / "n"))
+    labelled = classify.classify(
+        texts_frame(spark, "a", "b"), LABELS, noting_scorer(tmp_path / "n")
+    )
 
     assert len(labelled.where("sentiment_label = 'optimistic'").collect()) == 2
     assert noted(tmp_path / "n") == ["a", "b"]
@@ -80,7 +84,8 @@ def test_any_scorer_can_rank_labels(spark, tmp_path):
 
 
 def test_a_model_is_shown_each_passage_once(spark, tmp_path):
-    stories, scorer = texts_frame(spark, "1. One, two. Three four five!", "42"), noting_scorer(tmp_path / "n")
+    stories = texts_frame(spark, "1. One, two. Three four five!", "42")
+    scorer = noting_scorer(tmp_path / "n")
 
     scores = classify.score_by_passage(stories, LABELS, scorer, passage_words=2).collect()
 
@@ -92,7 +97,9 @@ def test_a_model_is_shown_each_passage_once(spark, tmp_path):
 
 
 def test_without_cue_words_the_first_label_wins(spark):
-    assert classify.classify(texts_frame(spark, "some text"), LABELS).first()[2:] == ("optimistic", 0.5)
+    labelled = classify.classify(texts_frame(spark, "some text"), LABELS)
+
+    assert labelled.first()[2:] == ("optimistic", 0.5)
 
 
 @pytest.mark.parametrize("count", [0, scorers.MAX_LABELS + 1])
@@ -116,7 +123,9 @@ def test_the_entailment_model_reads_a_long_text_window_by_window():
         downs = (inputs["input_ids"] == vocabulary["down"]).sum(axis=1)
         return [np.column_stack([-downs, downs])]
 
-    ports = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask", "token_type_ids")]
+    ports = [
+        SimpleNamespace(name=name) for name in ("input_ids", "attention_mask", "token_type_ids")
+    ]
     session = SimpleNamespace(run=run, get_inputs=lambda: ports)
     model = EntailmentModel(session, tokenizer, entailment_index=1, max_tokens=7, template="{}")
 
@@ -152,15 +161,19 @@ def test_the_live_endpoint_is_asked_once_per_row_and_never_about_blank_text(spar
 def test_a_batch_run_replaces_an_orc_table_and_reports_on_it(spark, tmp_path):
     hopeful, broken = "h" * 101, "b" * 101
     texts = [hopeful, hopeful, broken, "too short"]
-    lines = [json.dumps({"type": "story", "text": text, "score": n}) for n, text in enumerate(texts)]
+    lines = [
+        json.dumps({"type": "story", "text": text, "score": n}) for n, text in enumerate(texts)
+    ]
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "stories.jsonl").write_text("\n".join(lines))
     web, table = FakeWeb(tmp_path, {hopeful: [reply(0.75)]}), scratch.warehouse(spark).classified
     table.create(spark.range(9))
 
-    report = classified.classify_folder(spark, f"{tmp_path}/raw", LiveEndpoint(MODEL_URL, web), table)
+    report = classified.classify_folder(
+        spark, f"{tmp_path}/raw", LiveEndpoint(MODEL_URL, web), table
+    )
 
-    assert (report.eligible, report.classified, table.read().count(), len(web.calls())) == (3, 3, 3, 3)
+    assert report.eligible == report.classified == table.read().count() == len(web.calls()) == 3
     assert report.distribution == [("error", 1, 0.0, 2.0), ("optimistic", 2, 0.75, 0.5)]
     assert all(path.endswith(".orc") for path in table.read().inputFiles())
 
@@ -182,7 +195,8 @@ def stored(request, spark, awkward_data):
 
 
 def test_only_new_stories_are_scored_and_only_once(spark, awkward_data, stored, tmp_path):
-    raw_stories, scorer = read_table(spark, awkward_data, "raw_stories"), noting_scorer(tmp_path / "n")
+    raw_stories = read_table(spark, awkward_data, "raw_stories")
+    scorer = noting_scorer(tmp_path / "n")
 
     for _ in range(2):
         classified.classify_new_stories(raw_stories, LABELS, stored, scorer)

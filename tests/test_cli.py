@@ -33,10 +33,18 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "LiveEndpoint", partial(LiveEndpoint, client=web))
     fetches = [
         {"fetch_id": 1, "id": 1, "score": 20},
-        {"fetch_id": 2, "id": 2, "score": 40, "item_type": "story", "url": "v", "unix_time": posted},
+        {
+            "fetch_id": 2,
+            "id": 2,
+            "score": 40,
+            "item_type": "story",
+            "url": "v",
+            "unix_time": posted,
+        },
     ]
     frame(spark, "api_items", fetches).write.parquet(f"{tmp_path}/items")
-    database, published = f"--database {scratch.warehouse(spark).database}", f"--published {tmp_path}/p"
+    database = f"--database {scratch.warehouse(spark).database}"
+    published = f"--published {tmp_path}/p"
     endpoint = "--endpoint http://model.example/"
 
     run(f"rebuild --raw {tmp_path}/raw {endpoint} {database} {published}")
@@ -63,7 +71,13 @@ def test_a_named_query_is_written_whole(spark, run, sample_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line", ["", "classify --raw folder", "stats --published p", "collect-feed --api-url u --raw r --feed x"]
+    "line",
+    [
+        "",
+        "classify --raw folder",
+        "stats --published p",
+        "collect-feed --api-url u --raw r --feed x",
+    ],
 )
 def test_incomplete_commands_are_refused(line):
     with pytest.raises(SystemExit):

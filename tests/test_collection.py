@@ -8,6 +8,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.operators.main_content import extract_main_content
 from moodwire.operators.pages import NO_PAGE
@@ -28,7 +29,9 @@ class Site:
         self.linked = [
             item for item in self.items.values() if item["item_type"] == "story" and item["url"]
         ]
-        self.downloads = sorted(stored_records(dataset, "page_fetches"), key=lambda r: r["fetch_id"])
+        self.downloads = sorted(
+            stored_records(dataset, "page_fetches"), key=lambda r: r["fetch_id"]
+        )
         for page in self.downloads:
             if page["fetch_error"] is None and page["html"] is not None:
                 page["rule"], text = plain_html.extract(page["html"])
@@ -185,7 +188,9 @@ def test_the_feed_is_cut_before_items_are_filtered(spark, tmp_path):
     items = [{"fetch_id": n, "id": n, "item_type": kind, "url": "u"} for n, kind in kinds.items()]
     pages = frame(spark, "page_fetches", [{"fetch_id": 1, "url": "u", "html": "<main>text"}])
 
-    count = collect_stories(snapshots, frame(spark, "api_items", items), pages, str(tmp_path), "new", 2)
+    count = collect_stories(
+        snapshots, frame(spark, "api_items", items), pages, str(tmp_path), "new", 2
+    )
 
     assert count == 1
     assert [story.id for story in jsonl.read_stories(spark, str(tmp_path)).collect()] == [2]
@@ -259,15 +264,15 @@ def test_main_content_drops_a_sites_template_but_not_a_refetched_article(spark):
 
 def test_main_content_recovers_articles_whose_markup_is_hidden(spark, sample_data):
     pages = read_table(spark, sample_data, "page_fetches")
-    disguised = pages.selectExpr(
-        "* EXCEPT (html)",
-        "regexp_replace(html, '(?i)<(/?)(article|main|nav|footer|aside)( [^>]*)?>', '<$1div>') html",
-    )
+    telling_tag = "(?i)<(/?)(article|main|nav|footer|aside)( [^>]*)?>"
+    disguised = pages.withColumn("html", F.regexp_replace("html", telling_tag, "<$1div>"))
     found = {row["fetch_id"]: row["text"] for row in records(extract_main_content(disguised))}
     shared = wanted = returned = 0
     for page in Site(sample_data).downloads:
         if page.get("rule") in ("article", "main") and 0 < len(page["text"]) < 100_000:
-            ours, theirs = (Counter(re.findall(r"\w+", t)) for t in (found[page["fetch_id"]], page["text"]))
+            ours, theirs = (
+                Counter(re.findall(r"\w+", t)) for t in (found[page["fetch_id"]], page["text"])
+            )
             shared += (ours & theirs).total()
             wanted += theirs.total()
             returned += ours.total()

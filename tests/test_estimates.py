@@ -48,8 +48,9 @@ def test_any_range_of_days_is_answered_from_the_sketches(spark):
     rows = [{"date_published": at(f"2025-12-0{day}"), "author": author} for day, author in posts]
     sketches = estimates.daily_reach_sketches(frame(spark, "classified_stories", rows))
 
-    assert estimates.reach_between(sketches, date(2025, 12, 1), date(2025, 12, 3)).first() == (4, 2, 0)
-    assert estimates.reach_between(sketches, date(2026, 1, 1), date(2026, 1, 2)).first() == (0, 0, 0)
+    for first, last, expected in ((1, 3, (4, 2, 0)), (5, 9, (0, 0, 0))):
+        reach = estimates.reach_between(sketches, date(2025, 12, first), date(2025, 12, last))
+        assert reach.first() == expected
 
 
 def test_quantiles_lie_near_their_rank(spark, dataset):
@@ -64,7 +65,8 @@ def test_quantiles_lie_near_their_rank(spark, dataset):
     assert len(quantiles) == 5 * len(values)
     for row in quantiles:
         ordered = sorted(values[row["sentiment_label"], row["metric"]])
-        first, last = bisect_left(ordered, row["estimate"]) + 1, bisect_right(ordered, row["estimate"])
+        first = bisect_left(ordered, row["estimate"]) + 1
+        last = bisect_right(ordered, row["estimate"])
         slack = 0.001 * len(ordered) + 1
         assert row["value_count"] == len(ordered)
         assert first <= last
@@ -106,7 +108,9 @@ def test_sampled_share_is_close_to_the_whole_months(spark, dataset):
     months = defaultdict(list)
     for story in records(classify_stories(spark, dataset)):
         if story["date_published"] and story["sentiment_label"] in MOODS:
-            months[f"{story['date_published']:%Y-%m}"].append(story["sentiment_label"] == "optimistic")
+            months[f"{story['date_published']:%Y-%m}"].append(
+                story["sentiment_label"] == "optimistic"
+            )
 
     shares = records(queries.sampled_sentiment_share(spark, dataset))
 
@@ -166,7 +170,9 @@ def test_upvote_model_beats_the_mean(spark, larger_data):
 
 def test_upvote_model_is_not_misled_by_copies(spark, larger_data):
     classified = read_table(spark, larger_data, "classified_stories")
-    copied = classified.withColumn("id", F.explode(F.sequence(F.col("id") * 10, F.col("id") * 10 + 9)))
+    copied = classified.withColumn(
+        "id", F.explode(F.sequence(F.col("id") * 10, F.col("id") * 10 + 9))
+    )
 
     forecast = upvotes.predict_upvotes(copied, at("2025-11-27"))
 
@@ -220,7 +226,9 @@ def test_topics_tell_much_about_the_words(spark, larger_data):
 
 def test_equal_texts_share_a_topic(spark):
     texts = ["chip wafer", "court law", "chip wafer", "1234", "", "court law"]
-    stories = frame(spark, "classified_stories", [{"id": n, "text": t} for n, t in enumerate(texts)])
+    stories = frame(
+        spark, "classified_stories", [{"id": n, "text": t} for n, t in enumerate(texts)]
+    )
 
     topic = {row.id: row.topic for row in topics.discover_topics(stories).assignments.collect()}
 
@@ -230,7 +238,7 @@ def test_equal_texts_share_a_topic(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_models_cope_with_next_to_no_stories(spark, tmp_path, count):
-    story = {"text": "same words", "score": 4, "sentiment_label": "optimistic", "sentiment_score": 1}
+    story = {"text": "same words", "score": 4, "sentiment_label": "optimistic"}
     days = [at("2025-11-27") - timedelta(days=n) for n in range(count)]
     rows = [{"id": n, "date_published": day, **story} for n, day in enumerate(days)]
     stories = frame(spark, "classified_stories", rows)

@@ -75,7 +75,8 @@ def test_items_are_retried_with_growing_waits_and_called_no_more_when_read(spark
         ids, LiveSite(API, web, connections=1).items, scratch.table(spark, "items", ["id"])
     )
 
-    assert sorted(outcomes.select("id", "attempts", "succeeded", "fetch_error", "title").collect()) == [
+    shown = outcomes.select("id", "attempts", "succeeded", "fetch_error", "title")
+    assert sorted(shown.collect()) == [
         (1, 1, True, None, "at once"),
         (2, 3, True, None, "third time"),
         (3, 3, False, "HTTP 429", None),
@@ -107,11 +108,14 @@ def test_pages_are_fetched_once_and_each_host_is_given_a_rest(spark, tmp_path):
         "https://b.example/": [ConnectionError("reset")],
     }
     web = FakeWeb(tmp_path, scripts)
-    stories = spark.createDataFrame([(url,) for url in [*scripts, "https://a.example/1"]], "url string")
+    stories = spark.createDataFrame(
+        [(url,) for url in [*scripts, "https://a.example/1"]], "url string"
+    )
 
     outcomes = fetch.fetch_pages(stories, LivePages(web), scratch.table(spark, "pages", ["url"]))
 
-    assert sorted(outcomes.select("url", "stories", "succeeded", "html", "fetch_error").collect()) == [
+    shown = outcomes.select("url", "stories", "succeeded", "html", "fetch_error")
+    assert sorted(shown.collect()) == [
         ("https://WWW.a.example/2", 1, True, "", None),
         ("https://a.example/1", 2, True, "<p>one", None),
         ("https://a.example:8443/3", 1, False, None, "HTTP 503"),
@@ -137,7 +141,8 @@ def test_a_crawl_goes_from_the_feed_to_the_raw_folder(spark, tmp_path):
     count = collect.crawl(spark, site, LivePages(web), folder, "best", story_count=4)
 
     (story,) = jsonl.read_stories(spark, folder).collect()
-    assert (count, story.id, story.score, story.text, story.text_length) == (1, 1, 7, "The\npage", 8)
+    assert count == 1
+    assert (story.id, story.score, story.text, story.text_length) == (1, 7, "The\npage", 8)
     assert not web.times("item/5") + web.times("job.example")
 
 

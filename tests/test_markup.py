@@ -20,7 +20,7 @@ FRAGMENTS = [
     "<!-- <article>old</article> -->",
     "<script>if (a<b) write('<p>x</p>')</script>",
     "<STYLE>p>a{}</STYLE >",
-    *("word", " two words ", "\n", "&nbsp;", "&amp;lt;", "&#x2014;", "a < b", " é　"),
+    *("word", " two words ", "\n", "&nbsp;", "&amp;lt;", "&#x2014;", "a < b", "\u2028é\u3000"),
 ]
 
 
@@ -57,7 +57,8 @@ def test_any_tag_soup_reads_as_its_tree_does(fragments):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>", "<b></i>", "<", "<a ", "<a b='", "<!--", "<script></scrip", "&", "<p class='x "]
+    "unit",
+    ["<div>", "<b></i>", "<", "<a ", "<a b='", "<!--", "<script></scrip", "&", "<p class='x "],
 )
 def test_hostile_pages_take_linear_time(unit):
     page = "<article>" + unit * 100_000
@@ -70,7 +71,7 @@ def test_hostile_pages_take_linear_time(unit):
 
 
 def test_blocks_carry_link_text_and_furniture():
-    page = "<nav><a>Home</a></nav><div><p>See <a>this</a><br>page</p><p class='x share-bar'>Like</div>"
+    page = "<nav><a>Home</a></nav><p>See <a>this</a><br>page</p><p class='x share-bar'>Like"
 
     assert [block[:3] for block in read_blocks(page)] == [
         ("Home", 4, True),

@@ -22,7 +22,9 @@ def test_derived_tables_are_orc_newest_first_and_replaced_only_on_request(
     spark, awkward_data, build, table_name
 ):
     warehouse = scratch.warehouse(spark)
-    classified.replace_table(read_table(spark, awkward_data, "classified_stories"), warehouse.classified)
+    classified.replace_table(
+        read_table(spark, awkward_data, "classified_stories"), warehouse.classified
+    )
     table = getattr(warehouse, table_name)
 
     days = [row.day for row in build(warehouse.classified, table).collect()]
@@ -38,7 +40,8 @@ def test_a_rebuild_that_stopped_between_stages_is_cured_by_running_it_again(spar
     days = scratch.published_days(spark, awkward_data)
     articles = scratch.published_articles(spark, awkward_data)
     warehouse = scratch.warehouse(spark)
-    inputs = scratch.raw_folder(spark, awkward_data), recorded_endpoint(spark, awkward_data), warehouse
+    endpoint = recorded_endpoint(spark, awkward_data)
+    inputs = scratch.raw_folder(spark, awkward_data), endpoint, warehouse
 
     with pytest.raises(ValueError, match="has the columns"):
         serving.rebuild_batch_layer(*inputs, days, published_articles=days)
@@ -53,18 +56,25 @@ def test_a_rebuild_that_stopped_between_stages_is_cured_by_running_it_again(spar
 
 def test_a_url_that_moves_leaves_its_old_day(spark):
     target = scratch.table(spark, "articles", ["url"])
-    target.replace(frame(spark, "published_articles", [{"url": "u", "day": "2025-12-05", "author": "ann"}]))
+    target.replace(
+        frame(spark, "published_articles", [{"url": "u", "day": "2025-12-05", "author": "ann"}])
+    )
     story = {"url": "u", "date_published": at("2025-12-01")}
 
-    serving.publish_articles(listing.daily_articles(frame(spark, "classified_stories", [story])), target)
+    serving.publish_articles(
+        listing.daily_articles(frame(spark, "classified_stories", [story])), target
+    )
 
     assert listing.articles_on(target.read(), "2025-12-05").isEmpty()
     assert listing.articles_on(target.read(), "2025-12-01").first().author is None
 
 
 def test_a_late_load_writes_only_its_days_and_counts_once(spark):
-    stored = [{"id": day, "date_published": at(f"2025-12-0{day}"), "score": 10} for day in (1, 2, 3)]
-    story = {"item_type": "story", "text": "x" * 101, "unix_time": int(at("2025-12-02").timestamp())}
+    stored = [
+        {"id": day, "date_published": at(f"2025-12-0{day}"), "score": 10} for day in (1, 2, 3)
+    ]
+    posted = int(at("2025-12-02").timestamp())
+    story = {"item_type": "story", "text": "x" * 101, "unix_time": posted}
     load = frame(spark, "raw_stories", [{**story, "id": 9, "score": 4}, {**story, "id": 1}])
     known, table = frame(spark, "classified_stories", stored), scratch.table(spark, "days", ["day"])
     late_days.start_table(known, table)
@@ -72,8 +82,10 @@ def test_a_late_load_writes_only_its_days_and_counts_once(spark):
     for _ in range(2):
         late_days.apply_load("tuesday", load, known, table)
 
-    assert [spark.read.parquet(f"{table.path}/version=1/change={n}").count() for n in (1, 2)] == [1, 0]
-    assert sorted(late_days.read_figures(table).collect())[1] == (date(2025, 12, 2), 2, 1, 7.0, None)
+    writes = [spark.read.parquet(f"{table.path}/version=1/change={n}") for n in (1, 2)]
+    assert [rows.count() for rows in writes] == [1, 0]
+    figures = sorted(late_days.read_figures(table).collect())
+    assert figures[1] == (date(2025, 12, 2), 2, 1, 7.0, None)
 
 
 def test_merging_in_portions_equals_merging_at_once(spark, awkward_data):
@@ -99,6 +111,10 @@ def test_a_merge_weighs_the_published_mean_by_the_article_count(spark):
 
 def test_a_preview_filters_first_and_keeps_key_order(spark):
     authors = {"a": "bo", "d": "ann", "c": "ann", "B": "ann", "A": None}
-    table = frame(spark, "published_articles", [{"url": u, "author": a} for u, a in authors.items()])
+    table = frame(
+        spark, "published_articles", [{"url": u, "author": a} for u, a in authors.items()]
+    )
+
+    first_two = listing.preview(table, "url", 2, ["url"], {"author": "ann"})
 
-    assert listing.preview(table, "url", 2, ["url"], {"author": "ann"}).collect() == [("B",), ("c",)]
+    assert first_two.collect() == [("B",), ("c",)]

@@ -29,7 +29,8 @@ class Inbox:
         self.folder.mkdir()
 
     def add(self, rows):
-        frame(self.spark, self.name, rows).coalesce(1).write.parquet(str(self.folder), mode="append")
+        batch = frame(self.spark, self.name, rows).coalesce(1)
+        batch.write.parquet(str(self.folder), mode="append")
 
     def stream(self):
         return self.spark.readStream.schema(TABLES[self.name]).parquet(str(self.folder))
@@ -161,7 +162,9 @@ def test_decoding(spark, arrivals, run, check, tmp_path):
     for stream in arrivals("article_messages"):
         await_all(decode.start_decoding(stream, output, run))
 
-    check(decode.read_decoded(spark, output).drop("arrived_at", "payload"), queries.STREAM_DECODE_SQL)
+    check(
+        decode.read_decoded(spark, output).drop("arrived_at", "payload"), queries.STREAM_DECODE_SQL
+    )
     rejects = decode.read_decoded(spark, output, messages.REJECTED).collect()
     assert b'{"day": "2025-12-05"' in [row.payload for row in rejects]
 
@@ -212,7 +215,9 @@ def test_a_cutover_drops_what_was_streamed_before_it(spark, run, tmp_path):
 
     for offset, upvotes in ((3, 20), (4, 60)):
         inbox.add([message(offset, "2025-12-05T12:00", upvotes=upvotes)])
-        await_all(*speed_layer.start_after_cutover(classified, inbox.stream(), cutover, target, run))
+        await_all(
+            *speed_layer.start_after_cutover(classified, inbox.stream(), cutover, target, run)
+        )
 
     assert target.read().collect() == [("2025-12-05", 3, 30.0, 0.0)]
 
@@ -248,8 +253,11 @@ def test_a_continuous_run_publishes_as_messages_arrive(spark, tmp_path):
         query.stop()
 
 
-def test_announcements_are_made_once_and_feed_the_speed_layer(spark, awkward_data, run, check, tmp_path):
-    topic, fetches = MessageFolder(spark, f"{tmp_path}/topic"), read_table(spark, awkward_data, "api_items")
+def test_announcements_are_made_once_and_feed_the_speed_layer(
+    spark, awkward_data, run, check, tmp_path
+):
+    topic = MessageFolder(spark, f"{tmp_path}/topic")
+    fetches = read_table(spark, awkward_data, "api_items")
     for known in (fetches.where("id < 20"), fetches, fetches):
         announce_new_articles(known, topic)
     target = scratch.table(spark, "t", ["day"])
