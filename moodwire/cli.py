@@ -13,13 +13,13 @@ from moodwire.operators.entailment import entailment_scorer
 from moodwire.operators.scorers import DEFAULT_SENTIMENT_LABELS
 from moodwire.plans import announce, classified, collect, serving
 from moodwire.queries.catalogue import QUERIES
-from moodwire.schemas import API_ITEMS
 from moodwire.session import build_session
 from moodwire.sources import jsonl
+from moodwire.sources.dataset import read_table
 from moodwire.sources.messages import MessageFolder, stream_kafka
 from moodwire.sources.targets import KeyedFolder
 from moodwire.sources.transports import LiveEndpoint, LivePages, LiveSite
-from moodwire.streaming import speed_layer
+from moodwire.streaming import live_listing, speed_layer
 from moodwire.streaming.runs import StreamRun, await_all
 
 EXTRACTORS = {"markup": pages.extract_text, "main-content": main_content.extract_main_content}
@@ -28,7 +28,7 @@ EXTRACTORS = {"markup": pages.extract_text, "main-content": main_content.extract
 # requires those whose parameter has no default.
 OPTIONS = {
     "api_url": {"help": "base url of the news site's JSON API"},
-    "api_items": {"help": "Parquet folder of logged item fetches"},
+    "connections": {"help": "parallel calls to the model service", "type": int},
     "cutover": {"help": "instant of the last rebuild, with offset", "type": datetime.fromisoformat},
     "data": {"help": "dataset folder with one Parquet table per input"},
     "database": {"help": "catalog database of the batch tables"},
@@ -56,15 +56,23 @@ def collect_feed(
     feed: str = "top",
     stories: int = feeds.DEFAULT_FEED_LENGTH,
     extractor: str = "markup",
+    data: str | None = None,
 ) -> None:
     """Fetch a feed's stories and their pages, and add them to the raw folder."""
-    collect.crawl(spark, LiveSite(api_url), LivePages(), raw, feed, stories, EXTRACTORS[extractor])
+    site, extract = LiveSite(api_url), EXTRACTORS[extractor]
+    collect.crawl(spark, site, LivePages(), raw, feed, stories, extract, data)
 
 
-def classify(spark: SparkSession, raw: str, endpoint: str, database: str = "default") -> None:
+def classify(
+    spark: SparkSession,
+    raw: str,
+    endpoint: str,
+    connections: int | None = None,
+    database: str = "default",
+) -> None:
     """Label the raw folder through the model service and replace the classified table."""
     table = serving.Warehouse(spark, database).classified
-    classified.classify_folder(spark, raw, LiveEndpoint(endpoint), table)
+    classified.classify_folder(spark, raw, LiveEndpoint(endpoint, connections=connections), table)
 
 
 def classify_new(spark: SparkSession, raw: str, model: str, database: str = "default") -> None:
@@ -74,14 +82,17 @@ def classify_new(spark: SparkSession, raw: str, model: str, database: str = "def
     classified.classify_new_stories(raw_stories, DEFAULT_SENTIMENT_LABELS, table, scorer)
 
 
-def retry_failed(spark: SparkSession, endpoint: str, database: str = "default") -> None:
+def retry_failed(
+    spark: SparkSession, endpoint: str, connections: int | None = None, database: str = "default"
+) -> None:
     """Ask the model service again about the rows labelled error."""
-    classified.retry_failures(serving.Warehouse(spark, database).classified, LiveEndpoint(endpoint))
+    table = serving.Warehouse(spark, database).classified
+    classified.retry_failures(table, LiveEndpoint(endpoint, connections=connections))
 
 
-def refresh_votes(spark: SparkSession, api_items: str, database: str = "default") -> None:
+def refresh_votes(spark: SparkSession, data: str, database: str = "default") -> None:
     """Merge newer vote and comment counts into the classified table."""
-    fetches = spark.read.schema(API_ITEMS).parquet(api_items)
+    fetches = read_table(spark, data, "api_items")
     classified.refresh_engagement(serving.Warehouse(spark, database).classified, fetches)
 
 
@@ -93,17 +104,22 @@ def publish(spark: SparkSession, published: str, database: str = "default") -> N
 
 
 def rebuild(
-    spark: SparkSession, raw: str, endpoint: str, published: str, database: str = "default"
+    spark: SparkSession,
+    raw: str,
+    endpoint: str,
+    published: str,
+    connections: int | None = None,
+    database: str = "default",
 ) -> None:
     """Classify and publish in one run."""
     targets = _days(spark, published), _articles(spark, published)
-    warehouse = serving.Warehouse(spark, database)
-    serving.rebuild_batch_layer(raw, LiveEndpoint(endpoint), warehouse, *targets)
+    service = LiveEndpoint(endpoint, connections=connections)
+    serving.rebuild_batch_layer(raw, service, serving.Warehouse(spark, database), *targets)
 
 
-def announce_articles(spark: SparkSession, api_items: str, topic: str) -> None:
+def announce_articles(spark: SparkSession, data: str, topic: str) -> None:
     """Add a message to a topic folder for each linked story not announced yet."""
-    fetches = spark.read.schema(API_ITEMS).parquet(api_items)
+    fetches = read_table(spark, data, "api_items")
     announce.announce_new_articles(fetches, MessageFolder(spark, topic))
 
 
@@ -130,6 +146,23 @@ def follow(
         await_all(*speed_layer.start_after_cutover(stories, messages, cutover, days, run))
 
 
+def follow_stories(
+    spark: SparkSession,
+    raw: str,
+    model: str,
+    published: str,
+    progress: str,
+    every: str | None = None,
+) -> None:
+    """Label stories as they land in the raw folder and keep the published listing current."""
+    stories = jsonl.read_stories(spark, raw, as_stream=True)
+    scorer = entailment_scorer(spark, model)
+    target, run = _articles(spark, published), StreamRun(progress, every)
+    await_all(
+        live_listing.start_classify_publish(stories, DEFAULT_SENTIMENT_LABELS, target, run, scorer)
+    )
+
+
 def report(spark: SparkSession, database: str = "default") -> None:
     """Compare engagement between optimistic and pessimistic articles."""
     _print(engagement.sentiment_engagement(serving.Warehouse(spark, database).classified.read()))
@@ -160,6 +193,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     rebuild,
     announce_articles,
     follow,
+    follow_stories,
     report,
     stats,
     articles,

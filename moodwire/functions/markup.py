@@ -84,7 +84,7 @@ def article_text(page: Column) -> Column:
 
     A piece is a run of text between tags or comments, with entities decoded and both ends stripped.
     """
-    return _for_each_page(read_article, _ARTICLE_TYPE)(page)
+    return _for_each_page(read_article, _ARTICLE_TYPE, page)
 
 
 def text_blocks(page: Column) -> Column:
@@ -93,7 +93,7 @@ def text_blocks(page: Column) -> Column:
     `link_chars` is how much of the block is link text, `furniture` whether the markup calls it
     navigation or the like, and the two containers number the nearest elements that group it.
     """
-    return _for_each_page(read_blocks, pa.list_(_BLOCK_TYPE))(page)
+    return _for_each_page(read_blocks, pa.list_(_BLOCK_TYPE), page)
 
 
 def read_article(page: str) -> tuple[str, str]:
@@ -101,7 +101,7 @@ def read_article(page: str) -> tuple[str, str]:
     runs, _, elements = _parse(page)
 
     def pieces(element: _Element) -> list[str]:
-        decoded = (html.unescape(run).strip() for run in runs[element.start : element.end] if run)
+        decoded = (_decode(run).strip() for run in runs[element.start : element.end] if run)
         return [piece for piece in decoded if piece]
 
     for rule in ("article", "main"):
@@ -175,8 +175,16 @@ def _parse(page: str) -> tuple[list[str], list[int], list[_Element]]:
     return runs, owners, elements
 
 
+def _decode(run: str) -> str:
+    try:
+        return html.unescape(run)
+    except ValueError:
+        # Python refuses to read a number with thousands of digits. It names no character anyway.
+        return html.unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", run))
+
+
 def _visible(run: str) -> str:
-    return " ".join(html.unescape(run).split())
+    return " ".join(_decode(run).split())
 
 
 def _is_furniture(element: _Element) -> bool:
@@ -186,10 +194,11 @@ def _is_furniture(element: _Element) -> bool:
     return bool(may_be_named and _FURNITURE_NAME.search(element.attributes))
 
 
-def _for_each_page(read: Callable[[str], object], result: pa.DataType) -> Callable[..., Column]:
+def _for_each_page(read: Callable[[str], object], result: pa.DataType, page: Column) -> Column:
     def parse_pages(pages: pa.Array) -> pa.Array:
-        results = [None if page is None else read(page) for page in pages.to_pylist()]
+        results = [None if text is None else read(text) for text in pages.to_pylist()]
         return pa.array(results, result)
 
     # Declared nondeterministic so that Spark never copies the call into a later filter.
-    return F.arrow_udf(parse_pages, from_arrow_type(result)).asNondeterministic()
+    parse = F.arrow_udf(parse_pages, from_arrow_type(result)).asNondeterministic()
+    return parse(F.make_valid_utf8(page))

@@ -9,7 +9,7 @@ from moodwire.functions import encoding
 from moodwire.functions.dates import epoch_hour, parse_day
 from moodwire.functions.text import is_filled
 from moodwire.operators.listing import require_day
-from moodwire.operators.skew import first_per_key, with_keys_in
+from moodwire.operators.skew import first_per_key, lookup
 from moodwire.schemas import SENTIMENT_LABELS
 
 DAYS, ARTICLES = "days", "articles"
@@ -80,6 +80,24 @@ def compact(cells: DataFrame) -> DataFrame:
     )
 
 
+def pending_writes(wanted: DataFrame, cells: DataFrame) -> DataFrame:
+    """List the fewest writes that make the store show the `wanted` cells for their rows.
+
+    `action` is `put` for a cell that is missing or differs. It is `delete` for a cell of one of
+    those rows that is not wanted, which would otherwise shine through a null or, under a bare name,
+    hide the new value. Other rows are left alone.
+    """
+    stored = newest_cells(readable(cells)).select(*_CELL, F.col("cell_value").alias("stored"))
+    row = ["store_name", "row_key"]
+    of_wanted_rows = lookup(stored, wanted.select(*row).distinct(), row, "left_semi")
+    action = F.when(F.col("cell_value").isNull(), "delete").otherwise("put")
+    return (
+        wanted.join(of_wanted_rows, _CELL, "full")
+        .where(~F.col("cell_value").eqNullSafe(F.col("stored")))
+        .select(*_CELL, action.alias("action"), "cell_value")
+    )
+
+
 def article_rows(cells: DataFrame) -> DataFrame:
     """Rebuild the typed article listing from its cells; a missing or unreadable value is null."""
     upvotes = _value(FAMILY + "upvotes")
@@ -129,7 +147,8 @@ def articles_for_day(cells: DataFrame, day: str) -> DataFrame:
         & (encoding.decode_text(F.col("cell_value")) == day)
     )
     shown = (_shown(field, _value(FAMILY + field)).alias(field) for field in FIELDS[ARTICLES])
-    rows = _rows(with_keys_in(listed, ever_on_day, ["row_key"]), columns)
+    candidates = lookup(listed, ever_on_day.select("row_key").distinct(), ["row_key"], "left_semi")
+    rows = _rows(candidates, columns)
     return rows.select("row_key", *shown).where(F.col("day") == day).orderBy("row_key")
 
 

@@ -16,7 +16,7 @@ def stories_with_text(
     extractor: pages.Extractor = pages.extract_text,
 ) -> DataFrame:
     """Turn linked stories into raw stories, dropping those whose page gave no text at all."""
-    attached = pages.attach_text(linked_stories, page_fetches, extractor)
+    attached = pages.attach_pages(linked_stories, page_fetches, extractor)
     return attached.where(F.col("text_length") > 0).select(
         "id",
         "posted_by",
@@ -47,9 +47,7 @@ def backlog(
     pending = lookup(without_keys_in(listed, raw_stories, ["id"]), known, ["id"]).where(
         no_item | items.is_linked_story()
     )
-    downloads = page_fetches.groupBy("url").agg(
-        F.max_by(pages.has_page(), "fetch_id").alias("has_page")
-    )
+    downloads = pages.last_downloads(page_fetches).select("url", "has_page")
     next_step = (
         F.when(no_item, "fetch_item").when(F.col("has_page"), "extract").otherwise("fetch_page")
     )
@@ -73,7 +71,7 @@ def funnel(
     known = items.current_items(api_items).select(
         "id", "fetch_id", "item_type", F.when(items.is_story(), F.col("url")).alias("url")
     )
-    stories = pages.attach_text(known, page_fetches).drop("text")
+    stories = pages.attach_pages(known, page_fetches).drop("text")
     outcome = (
         F.when(F.col("best_rank") >= length, "beyond_limit")
         .when(F.col("fetch_id").isNull(), "no_item")

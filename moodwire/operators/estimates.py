@@ -11,8 +11,10 @@ from moodwire.functions.text import is_blank, url_host
 from moodwire.operators.classify import classify
 from moodwire.operators.engagement import by_metric, dated, decided
 from moodwire.operators.scorers import Label, Scorer, cue_word_scorer
-from moodwire.operators.skew import first_per_key, top_per_key
+from moodwire.operators.skew import first_per_key, lookup, top_per_key
 from moodwire.schemas import OPTIMISTIC
+from moodwire.session import task_slots
+from moodwire.workspace import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -98,17 +100,21 @@ def sampled_sentiment_share(
     population = dated(stories).where(~is_blank(F.col("text")))
     population = population.select(month_of(F.col("day")).alias("month"), "text")
     sizes = population.groupBy("month").agg(F.count("*").alias("population"))
-    lots = population.withColumn("lot", F.rand(seed))
-    sample = top_per_key(lots, ["month"], [F.asc("lot")], per_month)
-    shares = (
-        classify(sample.repartition("lot"), labels, scorer)
-        .groupBy("month")
+    # Every row draws a lot and the lowest win. Lots far above what a winner can have are discarded
+    # before the shuffle; the chance that this leaves too few is below one in 10^40.
+    lots = lookup(population, materialize(sizes, "month-sizes"), ["month"]).withColumn(
+        "lot", F.rand(seed)
+    )
+    contenders = lots.where(F.col("lot") * F.col("population") < 2 * per_month + 100)
+    sample = top_per_key(contenders, ["month"], [F.asc("lot")], per_month)
+    return (
+        classify(sample.repartition(task_slots(stories.sparkSession)), labels, scorer)
+        .groupBy("month", "population")
         .agg(
             F.count("*").alias("sampled"),
             F.avg((F.col("sentiment_label") == OPTIMISTIC).cast("int")).alias("optimistic_share"),
         )
     )
-    return sizes.join(shares, "month")
 
 
 def review_sample(classified: DataFrame, per_stratum: int = 25) -> DataFrame:

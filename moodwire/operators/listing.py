@@ -50,7 +50,7 @@ def best_per_url(candidates: DataFrame) -> DataFrame:
 
 def newest_first(rows: DataFrame) -> DataFrame:
     """Sort a stored table by `day`, descending. A busy day is shared among several tasks."""
-    salted = rows.withColumn("_salt", F.monotonically_increasing_id())
+    salted = rows.withColumn("_salt", F.spark_partition_id())
     return salted.orderBy(F.desc("day"), "_salt").drop("_salt")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.markup import article_text
 from moodwire.functions.text import url_host
-from moodwire.operators.skew import first_per_key, lookup
+from moodwire.operators.skew import first_per_key, lookup, pick_by_keys
 
 # A stored story holds at most this many characters of article text.
 MAX_TEXT_LENGTH = 100_000
@@ -22,14 +22,10 @@ def has_page() -> Column:
     return F.col("fetch_error").isNull() & F.col("html").isNotNull()
 
 
-def current_pages(page_fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Return the last download, good or not, of each `url` in `wanted`.
-
-    The choice is made on ids alone, so the many downloads of one url never meet in a task.
-    """
-    newest = page_fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
-    chosen = newest.join(wanted.select("url").distinct(), "url")
-    return lookup(page_fetches, chosen, ["fetch_id", "url"], "left_semi")
+def last_downloads(page_fetches: DataFrame) -> DataFrame:
+    """Describe each url's last download, good or not: `fetch_id`, `fetch_error` and `has_page`."""
+    described = page_fetches.select("url", "fetch_id", "fetch_error", has_page().alias("has_page"))
+    return first_per_key(described, ["url"], [F.desc("fetch_id")])
 
 
 def cap_text(rows: DataFrame) -> DataFrame:
@@ -45,30 +41,27 @@ def extract_text(page_fetches: DataFrame) -> DataFrame:
     return extracted.select("fetch_id", "url", "fetched_at", "article.*")
 
 
-def attach_text(
+def attach_pages(
     stories: DataFrame, page_fetches: DataFrame, extractor: Extractor = extract_text
 ) -> DataFrame:
     """Replace each story's `text` by that of its page, and add `text_length` and `scraped_at`.
 
     Each page is parsed once, however many stories link to it. A story whose last download brought
-    no page gets empty text and a null `scraped_at`.
+    no page gets empty text, a null `scraped_at` and the reason in `scrape_error`.
     """
-    texts = cap_text(extractor(current_pages(page_fetches, stories))).select(
-        "url", "text", "text_length", F.col("fetched_at").alias("scraped_at")
+    downloads, failed = last_downloads(page_fetches), F.col("fetch_error").isNotNull()
+    wanted = downloads.where(~failed).join(stories.select("url").distinct(), "url")
+    texts = cap_text(extractor(pick_by_keys(page_fetches, wanted.select("fetch_id", "url"))))
+    outcomes = texts.select("url", "text", "text_length", "fetched_at").unionByName(
+        downloads.where(failed).select("url", "fetch_error"), allowMissingColumns=True
     )
-    return lookup(stories.drop("text"), texts, ["url"]).fillna({"text": "", "text_length": 0})
-
-
-def attach_pages(
-    stories: DataFrame, page_fetches: DataFrame, extractor: Extractor = extract_text
-) -> DataFrame:
-    """Do as `attach_text`, and say in `scrape_error` why a story has no page."""
-    errors = first_per_key(page_fetches, ["url"], [F.desc("fetch_id")]).select(
-        "url", F.col("fetch_error").alias("scrape_error")
+    reason = F.when(F.col("fetched_at").isNull(), F.coalesce("fetch_error", F.lit(NO_PAGE)))
+    return (
+        lookup(stories.drop("text", "fetched_at", "fetch_error"), outcomes, ["url"])
+        .fillna({"text": "", "text_length": 0})
+        .withColumn("fetch_error", reason)
+        .withColumnsRenamed({"fetched_at": "scraped_at", "fetch_error": "scrape_error"})
     )
-    explained = lookup(stories, errors.where("scrape_error IS NOT NULL"), ["url"])
-    reason = F.when(F.col("scraped_at").isNull(), F.coalesce("scrape_error", F.lit(NO_PAGE)))
-    return attach_text(explained, page_fetches, extractor).withColumn("scrape_error", reason)
 
 
 def host_scrape_health(page_fetches: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.dates import epoch_hour
+from moodwire.workspace import materialize
 
 
 def top_per_key(
@@ -42,9 +43,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, [same_hash, *same_key], how).drop(*theirs)
 
 
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in `others`; it may be hot on either side."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+def pick_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the wide `rows` that match one of the distinct `keys` in all of its columns.
+
+    The keys are stored first, so that Spark knows their true size before it starts to move
+    anything. If they are few it broadcasts them, and the wide rows are never shuffled.
+    """
+    return lookup(rows, materialize(keys, "picked-keys"), keys.columns, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

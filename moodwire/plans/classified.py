@@ -17,12 +17,13 @@ from moodwire.operators.endpoint import classify_remotely, remote_scores
 from moodwire.operators.engagement import sentiment_distribution
 from moodwire.operators.items import current_items
 from moodwire.operators.scorers import DEFAULT_SENTIMENT_LABELS, Label, Scorer, cue_word_scorer
-from moodwire.operators.skew import lookup, with_keys_in, without_keys_in
+from moodwire.operators.skew import lookup, pick_by_keys, without_keys_in
 from moodwire.operators.stories import eligible_stories
 from moodwire.schemas import ERROR
 from moodwire.sources import jsonl
 from moodwire.sources.targets import Target
 from moodwire.sources.transports import ModelEndpoint
+from moodwire.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +112,8 @@ def retry_failures(
         }
     )
     # An upsert replaces all rows of an id, so the sound rows of these ids are written again too.
-    siblings = with_keys_in(stored.where(~has_failed), failed, ["id"])
+    mixed = stored.groupBy("id").agg((F.bool_or(has_failed) & F.bool_or(~has_failed)).alias("both"))
+    siblings = pick_by_keys(stored.where(~has_failed), mixed.where("both").select("id"))
     table.upsert(siblings.unionByName(retried.select(*stored.columns)))
     return run_id
 
@@ -127,7 +129,7 @@ def refresh_engagement(table: Target, api_items: DataFrame) -> str:
     differs = ~(score.eqNullSafe(F.col("score")) & descendants.eqNullSafe(F.col("descendants")))
     # Stale ids are found on three narrow columns, so only their article text is written again.
     stale_rows = lookup(stored, latest, ["id"], "inner").where(differs)
-    stale = stale_rows.select(*latest.columns).distinct()
+    stale = materialize(stale_rows.select(*latest.columns).distinct(), "stale-stories")
     refreshed = lookup(stored, stale, ["id"], "inner").withColumns(
         {
             "score": score,

@@ -9,6 +9,7 @@ from moodwire.operators import feeds, items, pages
 from moodwire.operators.collection import stories_with_text
 from moodwire.plans import fetch
 from moodwire.sources import jsonl
+from moodwire.sources.dataset import append_to_table
 from moodwire.sources.targets import KeyedFolder
 from moodwire.sources.transports import LiveSite, PageTransport
 from moodwire.workspace import materialize, new_folder
@@ -51,8 +52,12 @@ def crawl(
     feed: str = "top",
     story_count: int = feeds.DEFAULT_FEED_LENGTH,
     extractor: pages.Extractor = pages.extract_text,
+    dataset: str | None = None,
 ) -> int:
-    """Poll a feed now, fetch its items and their pages, and collect them; return how many."""
+    """Poll a feed now, fetch its items and their pages, and collect them; return how many.
+
+    If a `dataset` folder is given, the answers are added to its tables for the reports to use.
+    """
     feeds.check_feed(feed, story_count)
     snapshot = fetch.call_with_retry(spark.createDataFrame([(feed,)], "feed string"), site.feeds)
     if failure := snapshot.first()["fetch_error"]:
@@ -67,6 +72,10 @@ def crawl(
         download,
         KeyedFolder(spark, new_folder(spark, "pages"), ["url"]),
     )
+    if dataset is not None:
+        append_to_table(snapshot, dataset, "feed_snapshots")
+        append_to_table(api_items, dataset, "api_items")
+        append_to_table(page_fetches.dropna(subset="fetch_id"), dataset, "page_fetches")
     return collect_stories(
         snapshot, api_items, page_fetches, output_folder, feed, story_count, extractor
     )

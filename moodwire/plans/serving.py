@@ -42,11 +42,12 @@ def build_daily_articles(
 ) -> DataFrame:
     """Store the dated articles as a new table and return it, newest day first.
 
-    Rows are spread by ranges of days, so a quiet day gets one file and a busy one many.
+    Rows are spread by day and then by the partition they came from, so a quiet day gets one file
+    and a busy one many.
     """
     articles = listing.daily_articles(classified.read())
     tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = articles.withColumn("_salt", F.monotonically_increasing_id())
+    salted = articles.withColumn("_salt", F.spark_partition_id())
     table.create(salted.repartitionByRange(tasks, "day", "_salt").drop("_salt"), replace)
     return listing.newest_first(table.read().select(*articles.columns))
 

@@ -237,6 +237,23 @@ CELLS_EXPORT_SQL = """
 """
 
 
+def cell_store_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the puts and deletes that bring the store up to the published tables."""
+    stored = read_table(spark, sf_dir, "store_cells")
+    return cells.pending_writes(cells_export(spark, sf_dir), stored)
+
+
+CELL_STORE_SYNC_SQL = f"""
+    WITH wanted AS ({CELLS_EXPORT_SQL}), stored AS {_NEWEST_CELLS}
+    SELECT store_name, row_key, column_name, 'put' AS action, cell_value
+    FROM wanted ANTI JOIN stored USING (store_name, row_key, column_name, cell_value)
+    UNION ALL
+    SELECT store_name, row_key, column_name, 'delete', NULL
+    FROM (SELECT * FROM stored SEMI JOIN wanted USING (store_name, row_key))
+    ANTI JOIN wanted USING (store_name, row_key, column_name)
+"""
+
+
 def cells_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the typed article table from the store's versioned byte cells."""
     return cells.article_rows(read_table(spark, sf_dir, "store_cells"))

@@ -1,5 +1,6 @@
 """Creating a Spark session and adjusting one for the length of a block."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A speculative copy of a task would repeat its network calls.
@@ -43,3 +45,8 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def task_slots(spark: SparkSession) -> int:
     """Return how many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether Spark runs in local mode, without a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

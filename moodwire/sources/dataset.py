@@ -18,6 +18,12 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _spread(read_table(spark, folder, name), f"{folder}/{name}.parquet")
 
 
+def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a table that is kept as a folder, with its declared columns only."""
+    columns = StructType.fromDDL(TABLES[name]).fieldNames()
+    rows.select(*columns).write.parquet(f"{folder}/{name}.parquet", mode="append")
+
+
 def register_table(spark: SparkSession, folder: str, name: str, catalog_name: str) -> None:
     """Enter a table into the catalog as an external one, without copying it."""
     path = qualified(spark, f"{folder}/{name}.parquet")

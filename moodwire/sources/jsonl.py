@@ -24,9 +24,10 @@ def append_stories(
     records.write.option("maxRecordsPerFile", records_per_file).json(folder, mode="append")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """Return each `line` of every file in or below the folder; only a newline ends a line."""
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
+    reader = spark.readStream if as_stream else spark.read
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("story.*", rejected_line).withColumnsRenamed(COLUMN_OF_FIELD)
 
 
-def read_stories(spark: SparkSession, folder: str) -> DataFrame:
+def read_stories(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """Return the raw stories in the folder, passing over lines that are not valid."""
-    parsed = parse_lines(read_lines(spark, folder))
+    parsed = parse_lines(read_lines(spark, folder, as_stream))
     return parsed.where(F.col("rejected_line").isNull()).drop("rejected_line")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.columns import evaluated_once
 from moodwire.functions.strict_json import parse_integer_array, parse_object
 from moodwire.functions.text import url_host
-from moodwire.operators.skew import first_per_key, lookup, top_per_key
+from moodwire.operators.skew import first_per_key, lookup, pick_by_keys, top_per_key
 from moodwire.schemas import COLUMN_OF_FIELD
 from moodwire.session import task_slots
 from moodwire.sources.http import Client, call_each, send
@@ -31,6 +31,8 @@ ModelEndpoint = Callable[[DataFrame], DataFrame]
 
 PAUSE_SECONDS = 0.5
 FIRST_RETRY_WAIT_SECONDS = 1.0
+# The API belongs to someone else, so the load on it must not grow with the cluster unasked.
+SITE_CONNECTIONS = 8
 
 _ITEM_FIELDS = (
     "`by` string, `time` bigint, `type` string, title string, url string, text string, "
@@ -48,7 +50,7 @@ class LiveSite:
 
     base_url: str
     client: Client = send
-    connections: int | None = None
+    connections: int = SITE_CONNECTIONS
     pause: float = PAUSE_SECONDS
     first_retry_wait: float = FIRST_RETRY_WAIT_SECONDS
 
@@ -84,7 +86,7 @@ class LiveSite:
 
     def _get(self, rows: DataFrame, path: Column, attempt: int) -> DataFrame:
         return call_each(
-            rows.repartition(self.connections or task_slots(rows.sparkSession)),
+            rows.repartition(self.connections),
             self.client,
             F.concat(F.lit(self.base_url.rstrip("/") + "/"), path),
             host_pause=self.pause,
@@ -152,8 +154,7 @@ class RecordedPages:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         first = self.page_fetches.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
-        asked = urls.select("url").join(first, "url")
-        return lookup(self.page_fetches, asked, ["fetch_id", "url"], "left_semi")
+        return pick_by_keys(self.page_fetches, first.join(urls, "url", "left_semi"))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodwire.session import fallback_settings
+from moodwire.session import fallback_settings, is_single_machine, task_slots
 
 # Keeps state off the heap and saves only what each batch changed. The session can overrule it.
 STATE_SETTINGS = {
@@ -49,7 +49,11 @@ class StreamRun:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.progress}/checkpoint")
-        with fallback_settings(stream.sparkSession, STATE_SETTINGS):
+        spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+        if is_single_machine(spark):
+            # Each partition opens a state store, and adaptive execution cannot merge those.
+            settings["spark.sql.shuffle.partitions"] = str(task_slots(spark))
+        with fallback_settings(spark, settings):
             return writer.trigger(**trigger).start()
 
 

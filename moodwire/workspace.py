@@ -5,12 +5,12 @@ the loss of any executor. Each process makes a subfolder of its own and removes
 else, when it ends.
 """
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.session import is_single_machine
 from moodwire.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,11 +35,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 

@@ -42,7 +42,7 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
             "unix_time": posted,
         },
     ]
-    frame(spark, "api_items", fetches).write.parquet(f"{tmp_path}/items")
+    frame(spark, "api_items", fetches).write.parquet(f"{tmp_path}/api_items.parquet")
     database = f"--database {scratch.warehouse(spark).database}"
     published = f"--published {tmp_path}/p"
     endpoint = "--endpoint http://model.example/"
@@ -51,14 +51,14 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
     assert run(f"report {database}") == []
 
     run(f"retry-failed {endpoint} {database}")
-    run(f"refresh-votes --api-items {tmp_path}/items {database}")
+    run(f"refresh-votes --data {tmp_path} {database}")
     run(f"publish {database} {published}")
     assert run(f"report {database}") == [["optimistic", "1", "0.8", "20.0", "NULL", "20"]]
     assert run(f"articles {published} --day 2025-12-05") == [
         ["u", "2025-12-05", "NULL", "NULL", "20", "optimistic", "0.8"]
     ]
 
-    run(f"announce-articles --api-items {tmp_path}/items --topic {tmp_path}/topic")
+    run(f"announce-articles --data {tmp_path} --topic {tmp_path}/topic")
     run(f"follow --topic {tmp_path}/topic {published} --progress {tmp_path}/progress")
     assert run(f"stats {published} --day 2025-12-05") == [["2025-12-05", "2", "30.0", "0.0"]]
     assert run(f"stats {published} --day 2025-12-5") == []

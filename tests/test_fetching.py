@@ -12,6 +12,7 @@ import pytest
 
 from moodwire.plans import collect, fetch
 from moodwire.queries import scratch
+from moodwire.queries.collection import collection_funnel
 from moodwire.sources import http, jsonl
 from moodwire.sources.transports import LivePages, LiveSite
 from tests.fake_web import FakeWeb
@@ -138,12 +139,14 @@ def test_a_crawl_goes_from_the_feed_to_the_raw_folder(spark, tmp_path):
     )
     site, folder = LiveSite(API, web, pause=0, first_retry_wait=0), f"{tmp_path}/raw"
 
-    count = collect.crawl(spark, site, LivePages(web), folder, "best", story_count=4)
+    count = collect.crawl(spark, site, LivePages(web), folder, "best", 4, dataset=str(tmp_path))
 
     (story,) = jsonl.read_stories(spark, folder).collect()
     assert count == 1
     assert (story.id, story.score, story.text, story.text_length) == (1, 7, "The\npage", 8)
     assert not web.times("item/5") + web.times("job.example")
+    funnel = collection_funnel(spark, str(tmp_path)).select("outcome", "story_count").collect()
+    assert dict(funnel) == {"too_short": 1, "fetch_failed": 1, "not_story": 1, "no_item": 2}
 
 
 def test_a_crawl_stops_if_the_feed_cannot_be_read(spark, tmp_path):

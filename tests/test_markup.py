@@ -40,6 +40,7 @@ FRAGMENTS = [
         ("<article>a<a href='cut > off", "article", "a"),
         ("<article>a<!-- cut <b>off", "article", "a"),
         ("<article>a<script>cut <b>off", "article", "a"),
+        pytest.param(f"<main>&#{'9' * 5000};&amp;", "main", "\ufffd&", id="endless-entity"),
         ("<p>a<p>b<p", "none", ""),
         ("", "none", ""),
     ],
