@@ -70,6 +70,7 @@ def _with_features(stories: DataFrame, marker: CountVectorizerModel) -> DataFram
 
 
 def _with_verdict(examples: DataFrame, model_folder: str) -> DataFrame:
+    # A model fresh from `fit` holds on to the session, and cannot always be sent to the executors.
     classifier = LogisticRegressionModel.load(f"{model_folder}/classifier")
     optimism = vector_to_array(F.col("probability"))[1]
     label = F.when(optimism >= 0.5, OPTIMISTIC).otherwise(PESSIMISTIC)

@@ -35,11 +35,13 @@ COUNTERS = ("article_count", "upvotes")
 _CELL = ["store_name", "row_key", "column_name"]
 
 
-def export_cells(table: DataFrame, store_name: str, key: str) -> DataFrame:
-    """Turn a keyed table into one encoded cell for each non-null value outside its key."""
+def export_cells(
+    table: DataFrame, store_name: str, key: str, counters: Sequence[str] = COUNTERS
+) -> DataFrame:
+    """Turn a keyed table into one cell per non-null value: `counters` as bytes, others as text."""
 
     def encoded(name: str) -> Column:
-        if name in COUNTERS:
+        if name in counters:
             return encoding.encode_counter(F.col(name)).alias(name)
         return F.col(name).cast("string").cast("binary").alias(name)
 

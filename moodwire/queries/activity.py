@@ -24,7 +24,8 @@ FEED_TENURE_SQL = f"""
 def feed_exposure_by_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure whether feeds give optimistic or pessimistic articles more of their best places."""
     return feeds.exposure_by_sentiment(
-        read_table(spark, sf_dir, "feed_snapshots"), read_table(spark, sf_dir, "classified_stories")
+        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "classified_stories"),
     )
 
 
@@ -43,7 +44,7 @@ FEED_EXPOSURE_BY_SENTIMENT_SQL = f"""
 def votes_at_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each feed entry the votes and comments known when it was listed."""
     return feeds.votes_at_listing(
-        read_table(spark, sf_dir, "feed_snapshots"), read_table(spark, sf_dir, "api_items")
+        read_spread(spark, sf_dir, "feed_snapshots"), read_table(spark, sf_dir, "api_items")
     )
 
 

@@ -15,7 +15,7 @@ from moodwire.workspace import new_folder
 
 def feed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn feed snapshots into ranked story ids, cut to the collector's default length."""
-    snapshots = read_table(spark, sf_dir, "feed_snapshots")
+    snapshots = read_spread(spark, sf_dir, "feed_snapshots")
     return feeds.feed_entries(snapshots, feeds.DEFAULT_FEED_LENGTH)
 
 
@@ -24,7 +24,7 @@ FEED_SCAN_SQL = f"SELECT * FROM {sql.FEED_ENTRIES} WHERE feed_rank < 1000"
 
 def resolve_items(spark: SparkSession, sf_dir: str, feed: str = "top") -> DataFrame:
     """Show the current item, of any type, behind each id at the head of a feed."""
-    ids = feeds.feed_head(read_table(spark, sf_dir, "feed_snapshots"), feed)
+    ids = feeds.feed_head(read_spread(spark, sf_dir, "feed_snapshots"), feed)
     resolved = items.resolve_items(ids, read_table(spark, sf_dir, "api_items"))
     return resolved.select("id", "item_type", "title", "url", "score", "descendants")
 
@@ -127,7 +127,7 @@ def collect_stories(
     """Run the collector from feeds to JSON Lines files, and return the stories read back."""
     folder = new_folder(spark, "raw-stories")
     collect.collect_stories(
-        read_table(spark, sf_dir, "feed_snapshots"),
+        read_spread(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "api_items"),
         read_spread(spark, sf_dir, "page_fetches"),
         folder,
@@ -219,8 +219,12 @@ STAGE_COUNTS_SQL = f"""
 
 def collection_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the feed stories that are not stored yet, and what each needs next."""
-    tables = ("feed_snapshots", "api_items", "page_fetches", "raw_stories")
-    return collection.backlog(*(read_table(spark, sf_dir, name) for name in tables))
+    return collection.backlog(
+        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "api_items"),
+        read_table(spark, sf_dir, "page_fetches"),
+        read_table(spark, sf_dir, "raw_stories"),
+    )
 
 
 COLLECTION_BACKLOG_SQL = f"""
@@ -244,7 +248,7 @@ COLLECTION_BACKLOG_SQL = f"""
 def collection_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explain per feed why requested stories do not become stored articles."""
     return collection.funnel(
-        read_table(spark, sf_dir, "feed_snapshots"),
+        read_spread(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "api_items"),
         read_spread(spark, sf_dir, "page_fetches"),
     )

@@ -5,7 +5,11 @@ from pyspark.sql.types import StructType
 
 from moodwire.schemas import TABLES
 from moodwire.session import task_slots
-from moodwire.sources.files import qualified, scan_tasks
+from moodwire.sources import files
+
+_WORTH_SPREADING = 1024 * 1024
+# By default Spark cuts a file into pieces of at least this many bytes, never within a row group.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,7 +30,7 @@ def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
 
 def register_table(spark: SparkSession, folder: str, name: str, catalog_name: str) -> None:
     """Enter a table into the catalog as an external one, without copying it."""
-    path = qualified(spark, f"{folder}/{name}.parquet")
+    path = files.qualified(spark, f"{folder}/{name}.parquet")
     spark.catalog.createTable(catalog_name, path, "parquet", StructType.fromDDL(TABLES[name]))
 
 
@@ -40,10 +44,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file that splits too coarsely to keep the cluster busy.
 
-    Folders, and files that split well by themselves, are not shuffled.
+    Folders, tiny files and files that split well by themselves are not shuffled.
     """
     spark = rows.sparkSession
-    tasks = scan_tasks(spark, path)
-    if tasks is None or 2 * tasks >= task_slots(spark):
+    size = files.file_size(spark, path)
+    if size < _WORTH_SPREADING:
         return rows
-    return rows.repartition(task_slots(spark))
+    tasks = min(files.row_group_count(spark, path), size // _SMALLEST_SPLIT + 1)
+    return rows if 2 * tasks > task_slots(spark) else rows.repartition(task_slots(spark))

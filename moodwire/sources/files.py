@@ -1,9 +1,8 @@
 """Questions about paths on whichever file system the cluster uses."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
 
-# By default Spark cuts a file into pieces of at least this many bytes, never within a row group.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,18 +25,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def scan_tasks(spark: SparkSession, path: str) -> int | None:
-    """Tell how many tasks at most can share one Parquet file; None if the path is not a file."""
+def file_size(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a single file, or 0 if the path is anything else."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """Count the row groups of a single Parquet file."""
     file_system, location = locate(spark, path)
-    if not file_system.isFile(location):
-        return None
     parquet = spark._jvm.org.apache.parquet.hadoop
     source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
-    reader = parquet.ParquetFileReader.open(source)
-    try:
-        return min(reader.getRowGroups().size(), source.getLength() // _SMALLEST_SPLIT + 1)
-    finally:
-        reader.close()
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
 
 
 def locate(spark: SparkSession, path: str) -> tuple:

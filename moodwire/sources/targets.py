@@ -116,6 +116,7 @@ class KeyedFolder:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.max_changes = max_changes
+        self._highest_seen = 0
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -136,8 +137,7 @@ class KeyedFolder:
         return without_keys_in(full_copy, changes, self.key).unionByName(current.drop("change"))
 
     def replace(self, rows: DataFrame) -> None:
-        number = max(self._numbered(self.path, "version"), default=0) + 1
-        version = f"{self.path}/version={number}"
+        version = f"{self.path}/version={self._highest_version() + 1}"
         self._write(rows, f"{version}/change=0")
         self._schemas = {version: rows.schema}
 
@@ -153,8 +153,18 @@ class KeyedFolder:
         if len(self._complete_changes(version)) >= self.max_changes:
             self.replace(self.read())
 
+    def _highest_version(self) -> int:
+        """Count on from the last version seen, so that a long-running job lists them only once."""
+        number = self._highest_seen
+        if not files.exists(self.spark, f"{self.path}/version={number}"):
+            number = max(self._numbered(self.path, "version"), default=0)
+        while files.exists(self.spark, f"{self.path}/version={number + 1}"):
+            number += 1
+        self._highest_seen = number
+        return number
+
     def _current_version(self) -> str | None:
-        newest_first = sorted(self._numbered(self.path, "version"), reverse=True)
+        newest_first = range(self._highest_version(), 0, -1)
         versions = (f"{self.path}/version={number}" for number in newest_first)
         return next((version for version in versions if self._is_complete(version, 0)), None)
 

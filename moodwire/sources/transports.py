@@ -34,6 +34,9 @@ FIRST_RETRY_WAIT_SECONDS = 1.0
 # The API belongs to someone else, so the load on it must not grow with the cluster unasked.
 SITE_CONNECTIONS = 8
 
+# The paths of the site's API, and the fields of an item that are kept.
+_FEED_PATH = "%sstories.json"
+_ITEM_PATH = "item/%d.json"
 _ITEM_FIELDS = (
     "`by` string, `time` bigint, `type` string, title string, url string, text string, "
     "score bigint, descendants bigint, kids array<bigint>, parent bigint"
@@ -58,7 +61,7 @@ class LiveSite:
         """Poll each `feed`, returning snapshots with a `fetch_error`."""
         body = F.col("reply.body")
         unreadable = F.when(parse_integer_array(body).isNull(), "reply is not a list of ids")
-        return self._get(names, F.format_string("%sstories.json", "feed"), attempt).select(
+        return self._get(names, F.format_string(_FEED_PATH, "feed"), attempt).select(
             F.unix_micros("reply.received_at").alias("snapshot_id"),
             "feed",
             F.col("reply.received_at").alias("fetched_at"),
@@ -72,7 +75,7 @@ class LiveSite:
         understood = F.col("item").isNotNull() | body.rlike(r"\A\s*null\s*\z")
         unreadable = F.when(understood, None).otherwise("reply is not an item")
         return (
-            self._get(ids, F.format_string("item/%d.json", "id"), attempt)
+            self._get(ids, F.format_string(_ITEM_PATH, "id"), attempt)
             .withColumn("item", evaluated_once(parse_object(body, _ITEM_FIELDS)))
             .select(
                 F.unix_micros("reply.received_at").alias("fetch_id"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import skew
 from moodwire.queries.catalogue import QUERIES
-from moodwire.session import fallback_settings
+from moodwire.session import fallback_settings, task_slots
+from moodwire.sources.dataset import read_spread, read_table
 from tests.support import assert_same_rows, physical_plan
 
 ROWS = 90_000
@@ -73,6 +74,14 @@ def test_an_as_of_join_does_not_gather_the_hot_key(hot_rows):
     assert_same_rows(found, hot_rows.withColumn("reading", plain))
 
 
+def test_only_a_file_that_cannot_be_split_is_spread(spark, larger_data, tmp_path):
+    name = "classified_stories"
+    read_table(spark, larger_data, name).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    assert largest_share(read_spread(spark, larger_data, name)) <= 1.1 / task_slots(spark)
+    assert "Exchange" not in physical_plan(read_spread(spark, str(tmp_path), name))
+
+
 @pytest.mark.parametrize(
     "name", ["extract_text", "attach_pages", "collection_funnel", "host_scrape_health"]
 )

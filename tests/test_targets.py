@@ -85,6 +85,17 @@ def test_changes_are_folded_into_a_new_copy_without_disturbing_readers(spark, tm
     assert reader.collect() == [(0, "kept"), (1, "old")]
 
 
+def test_a_reader_keeps_up_with_the_writer(spark, tmp_path):
+    reader, writer = (KeyedFolder(spark, str(tmp_path), ["id"]) for _ in range(2))
+    writer.replace(rows(spark, (1, "a")))
+    assert content(reader) == [(1, "a")]
+
+    for value in "bc":
+        writer.replace(rows(spark, (1, value)))
+
+    assert content(reader) == [(1, "c")]
+
+
 def test_a_folder_refuses_other_columns_and_reads_before_any_write(spark, tmp_path):
     target = KeyedFolder(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
