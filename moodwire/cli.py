@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from moodwire.operators import engagement, feeds, listing, main_content, pages
 from moodwire.operators.entailment import entailment_scorer
 from moodwire.operators.scorers import DEFAULT_SENTIMENT_LABELS
 from moodwire.plans import announce, classified, collect, serving
+from moodwire.plans.serving import Warehouse
 from moodwire.queries.catalogue import QUERIES
 from moodwire.session import build_session
 from moodwire.sources import jsonl
@@ -25,9 +26,10 @@ from moodwire.streaming.runs import StreamRun, await_all
 EXTRACTORS = {"markup": pages.extract_text, "main-content": main_content.extract_main_content}
 
 # Every option of any command. A command takes those that its function has a parameter for, and
-# requires those whose parameter has no default.
+# requires those whose parameter has no default. A `warehouse` stands for that class's parameters.
 OPTIONS = {
     "api_url": {"help": "base url of the news site's JSON API"},
+    "classified_folder": {"help": "keep the classified table here instead of in the catalog"},
     "connections": {"help": "parallel calls to the model service", "type": int},
     "cutover": {"help": "instant of the last rebuild, with offset", "type": datetime.fromisoformat},
     "data": {"help": "dataset folder with one Parquet table per input"},
@@ -65,56 +67,51 @@ def collect_feed(
 
 def classify(
     spark: SparkSession,
+    warehouse: Warehouse,
     raw: str,
     endpoint: str,
     connections: int | None = None,
-    database: str = "default",
 ) -> None:
     """Label the raw folder through the model service and replace the classified table."""
-    table = serving.Warehouse(spark, database).classified
-    classified.classify_folder(spark, raw, LiveEndpoint(endpoint, connections=connections), table)
+    service = LiveEndpoint(endpoint, connections=connections)
+    classified.classify_folder(spark, raw, service, warehouse.classified)
 
 
-def classify_new(spark: SparkSession, raw: str, model: str, database: str = "default") -> None:
+def classify_new(spark: SparkSession, warehouse: Warehouse, raw: str, model: str) -> None:
     """Label the stories that the classified table lacks, with a model that the executors run."""
-    table, scorer = serving.Warehouse(spark, database).classified, entailment_scorer(spark, model)
-    raw_stories = jsonl.read_stories(spark, raw)
-    classified.classify_new_stories(raw_stories, DEFAULT_SENTIMENT_LABELS, table, scorer)
+    stories, scorer = jsonl.read_stories(spark, raw), entailment_scorer(spark, model)
+    classified.classify_new_stories(stories, DEFAULT_SENTIMENT_LABELS, warehouse.classified, scorer)
 
 
 def retry_failed(
-    spark: SparkSession, endpoint: str, connections: int | None = None, database: str = "default"
+    spark: SparkSession, warehouse: Warehouse, endpoint: str, connections: int | None = None
 ) -> None:
     """Ask the model service again about the rows labelled error."""
-    table = serving.Warehouse(spark, database).classified
-    classified.retry_failures(table, LiveEndpoint(endpoint, connections=connections))
+    classified.retry_failures(warehouse.classified, LiveEndpoint(endpoint, connections=connections))
 
 
-def refresh_votes(spark: SparkSession, data: str, database: str = "default") -> None:
+def refresh_votes(spark: SparkSession, warehouse: Warehouse, data: str) -> None:
     """Merge newer vote and comment counts into the classified table."""
-    fetches = read_table(spark, data, "api_items")
-    classified.refresh_engagement(serving.Warehouse(spark, database).classified, fetches)
+    classified.refresh_engagement(warehouse.classified, read_table(spark, data, "api_items"))
 
 
-def publish(spark: SparkSession, published: str, database: str = "default") -> None:
+def publish(spark: SparkSession, warehouse: Warehouse, published: str) -> None:
     """Derive the daily tables from the classified table and publish them."""
-    serving.refresh_serving_layer(
-        serving.Warehouse(spark, database), _days(spark, published), _articles(spark, published)
-    )
+    serving.refresh_serving_layer(warehouse, _days(spark, published), _articles(spark, published))
 
 
 def rebuild(
     spark: SparkSession,
+    warehouse: Warehouse,
     raw: str,
     endpoint: str,
     published: str,
     connections: int | None = None,
-    database: str = "default",
 ) -> None:
     """Classify and publish in one run."""
-    targets = _days(spark, published), _articles(spark, published)
     service = LiveEndpoint(endpoint, connections=connections)
-    serving.rebuild_batch_layer(raw, service, serving.Warehouse(spark, database), *targets)
+    targets = _days(spark, published), _articles(spark, published)
+    serving.rebuild_batch_layer(raw, service, warehouse, *targets)
 
 
 def announce_articles(spark: SparkSession, data: str, topic: str) -> None:
@@ -125,13 +122,13 @@ def announce_articles(spark: SparkSession, data: str, topic: str) -> None:
 
 def follow(
     spark: SparkSession,
+    warehouse: Warehouse,
     topic: str,
     published: str,
     progress: str,
     kafka: str | None = None,
     every: str | None = None,
     cutover: datetime | None = None,
-    database: str = "default",
 ) -> None:
     """Run the speed layer: keep the published daily figures current from article messages."""
     if kafka:
@@ -142,7 +139,7 @@ def follow(
     if cutover is None:
         await_all(*speed_layer.start_speed_layer(messages, days, run))
     else:
-        stories = serving.Warehouse(spark, database).classified.read()
+        stories = warehouse.classified.read()
         await_all(*speed_layer.start_after_cutover(stories, messages, cutover, days, run))
 
 
@@ -163,9 +160,9 @@ def follow_stories(
     )
 
 
-def report(spark: SparkSession, database: str = "default") -> None:
+def report(spark: SparkSession, warehouse: Warehouse) -> None:
     """Compare engagement between optimistic and pessimistic articles."""
-    _print(engagement.sentiment_engagement(serving.Warehouse(spark, database).classified.read()))
+    _print(engagement.sentiment_engagement(warehouse.classified.read()))
 
 
 def stats(spark: SparkSession, published: str, day: str) -> None:
@@ -206,8 +203,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodwire").setLevel(logging.INFO)
-    command = chosen.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **chosen)
+    spark, command = SparkSession.getActiveSession() or build_session(), chosen.pop("command")
+    if "database" in chosen:
+        location = {each.name: chosen.pop(each.name) for each in _parameters(Warehouse)}
+        chosen["warehouse"] = Warehouse(spark, **location)
+    command(spark, **chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
+        for parameter in _parameters(command):
             subparser.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
@@ -227,6 +227,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameters(command: Callable) -> Iterator[inspect.Parameter]:
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name == "warehouse":
+            yield from _parameters(Warehouse)
+        elif parameter.name != "spark":
+            yield parameter
+
+
 def _days(spark: SparkSession, published: str) -> KeyedFolder:
     return KeyedFolder(spark, f"{published}/days", ["day"])
 

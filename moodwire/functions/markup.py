@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -57,6 +58,7 @@ _BLOCK_TYPE = pa.struct(
         "text": pa.string(),
         "link_chars": pa.int32(),
         "furniture": pa.bool_(),
+        "verbatim": pa.bool_(),
         "container": pa.int32(),
         "outer_container": pa.int32(),
     }
@@ -74,6 +76,16 @@ class _Element:
     end: int
 
 
+class _Context(NamedTuple):
+    """What the elements around a run of text say about it."""
+
+    in_link: bool = False
+    furniture: bool = False
+    verbatim: bool = False
+    container: int = 0
+    outer_container: int = 0
+
+
 def article_text(page: Column) -> Column:
     """Return (`rule`, `text`) for a page, by the first rule that fits.
 
@@ -91,7 +103,8 @@ def text_blocks(page: Column) -> Column:
     """List a page's blocks of text with the features that tell content from boilerplate.
 
     `link_chars` is how much of the block is link text, `furniture` whether the markup calls it
-    navigation or the like, and the two containers number the nearest elements that group it.
+    navigation or the like, and `verbatim` whether it is preformatted. The two containers number the
+    nearest elements that group it.
     """
     return _for_each_page(read_blocks, pa.list_(_BLOCK_TYPE), page)
 
@@ -114,37 +127,42 @@ def read_article(page: str) -> tuple[str, str]:
     return "paragraphs", "\n\n".join(paragraphs)
 
 
-def read_blocks(page: str) -> list[tuple[str, int, bool, int, int]]:
+def read_blocks(page: str) -> list[tuple[str, int, bool, bool, int, int]]:
     """Split one page into the blocks that `text_blocks` describes."""
     runs, owners, elements = _parse(page)
-    # By an element's start: whether it is in a link and in furniture, and its two containers.
-    contexts = {0: (False, False, 0, 0)}
+    # Keyed by the start of the element that they apply to.
+    contexts = {0: _Context()}
     breaks = {0, len(runs)}
     for element in elements:
-        in_link, furniture, container, outer = contexts[element.parent]
-        if element.name in _CONTAINERS:
-            container, outer = element.start, container
-        if element.name == "br":
+        context, name = contexts[element.parent], element.name
+        if name in _CONTAINERS:
+            context = context._replace(container=element.start, outer_container=context.container)
+        elif name == "a":
+            context = context._replace(in_link=True)
+        elif name == "pre":
+            context = context._replace(verbatim=True)
+        elif name == "br":
             runs[element.start] = " " + runs[element.start]
-        is_furniture = _is_furniture(element)
-        if is_furniture or element.name in _BREAKS:
+        if is_furniture := _is_furniture(element):
+            context = context._replace(furniture=True)
+        if is_furniture or name in _BREAKS:
             breaks.update((element.start, element.end))
-        in_link = in_link or element.name == "a"
-        contexts[element.start] = (in_link, furniture or is_furniture, container, outer)
+        contexts[element.start] = context
 
     blocks = []
     for start, end in pairwise(sorted(breaks)):
-        filled = [at for at in range(start, end) if runs[at].strip()]
+        filled = [(runs[at], contexts[owners[at]]) for at in range(start, end) if runs[at].strip()]
         if filled and (text := _visible("".join(runs[start:end]))):
-            link_chars = sum(len(_visible(runs[at])) for at in filled if contexts[owners[at]][0])
-            blocks.append((text, link_chars, *contexts[owners[filled[0]]][1:]))
+            link_chars = sum(len(_visible(run)) for run, context in filled if context.in_link)
+            _, furniture, verbatim, container, outer_container = filled[0][1]
+            blocks.append((text, link_chars, furniture, verbatim, container, outer_container))
     return blocks
 
 
 def _parse(page: str) -> tuple[list[str], list[int], list[_Element]]:
     """Return the runs of text between markup, the start of each run's element, and the elements."""
-    parts = _MARKUP.split(page)
-    runs, _, slashes, names, attributes, brackets = (parts[group::6] for group in range(6))
+    parts, stride = _MARKUP.split(page), _MARKUP.groups + 1
+    runs, _, slashes, names, attributes, brackets = (parts[at::stride] for at in range(stride))
     stack = [_Element("", "", 0, 0, len(runs))]
     open_count: dict[str, int] = {}
     owners, elements = [0], []

@@ -61,9 +61,10 @@ def feed_sightings(snapshots: DataFrame) -> DataFrame:
 
 def feed_tenure(snapshots: DataFrame) -> DataFrame:
     """Summarise each story's time on each feed: when it came and left, and how high it got."""
-    return (
+    # This aggregate sorts its input, which goes far faster with the id as the leading key.
+    tenure = (
         feed_sightings(snapshots)
-        .groupBy("feed", "id")
+        .groupBy("id", "feed")
         .agg(
             F.count("*").alias("sightings"),
             F.min("fetched_at").alias("first_seen"),
@@ -74,6 +75,7 @@ def feed_tenure(snapshots: DataFrame) -> DataFrame:
             F.max_by("feed_rank", F.struct("fetched_at", "snapshot_id")).alias("last_rank"),
         )
     )
+    return tenure.select("feed", "id", *tenure.columns[2:])
 
 
 def exposure_by_sentiment(snapshots: DataFrame, classified: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ navigation (Kohlschütter et al., WSDM 2010). Comparing all pages of a site remo
 Of what is left, the container that holds the most text is taken, which sheds teasers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.markup import text_blocks
@@ -15,7 +15,10 @@ from moodwire.operators.skew import lookup
 from moodwire.workspace import materialize
 
 MAX_LINK_DENSITY = 0.5
+# Beyond this share of undecodable characters, a "page" is a binary file.
+MAX_UNDECODABLE_SHARE = 0.05
 # A short block is template once it recurs on this many of a site's pages, and on this share.
+# Code listings are exempt, since articles do repeat those.
 TEMPLATE_MIN_PAGES = 3
 TEMPLATE_MIN_SHARE = 0.3
 TEMPLATE_MAX_CHARS = 300
@@ -43,21 +46,22 @@ def extract_main_content(page_fetches: DataFrame) -> DataFrame:
 
 def _parse(page_fetches: DataFrame) -> DataFrame:
     """Hold each page's block texts and block features in separate columns."""
-    features = F.transform(
-        "blocks",
-        lambda block, position: F.struct(
-            (F.length(block["text"]) - block["link_chars"]).alias("own_chars"),
-            F.xxhash64(block["text"]).alias("text_hash"),
+
+    def features_if_candidate(block: Column, position: Column) -> Column:
+        text, chars = block["text"], F.length(block["text"])
+        undecodable = chars - F.length(F.replace(text, F.lit("\N{REPLACEMENT CHARACTER}")))
+        features = F.struct(
+            (chars - block["link_chars"]).alias("own_chars"),
+            F.xxhash64(text).alias("text_hash"),
             position.alias("position"),
-            block["container"].alias("container"),
-            block["outer_container"].alias("outer_container"),
-            (block["link_chars"] / F.length(block["text"])).alias("link_density"),
-            block["furniture"].alias("furniture"),
-        ),
-    )
-    candidates = F.filter(
-        features, lambda block: ~block["furniture"] & (block["link_density"] <= MAX_LINK_DENSITY)
-    )
+            *(block[name].alias(name) for name in ("verbatim", "container", "outer_container")),
+        )
+        is_prose = (block["link_chars"] <= MAX_LINK_DENSITY * chars) & (
+            undecodable <= MAX_UNDECODABLE_SHARE * chars
+        )
+        return F.when(is_prose & ~block["furniture"], features)
+
+    candidates = F.array_compact(F.transform("blocks", features_if_candidate))
     return (
         page_fetches.where(has_page())
         .withColumn("blocks", text_blocks(F.col("html")))
@@ -82,7 +86,7 @@ def _content_blocks(pages: DataFrame) -> DataFrame:
 def _without_template(blocks: DataFrame) -> DataFrame:
     site_sizes = blocks.groupBy("site").agg(F.count_distinct("article").alias("site_articles"))
     recurring = (
-        blocks.where(F.col("own_chars") <= TEMPLATE_MAX_CHARS)
+        blocks.where((F.col("own_chars") <= TEMPLATE_MAX_CHARS) & ~F.col("verbatim"))
         .groupBy("site", "text_hash")
         .agg(F.count_distinct("article").alias("articles"))
         .where(F.col("articles") >= TEMPLATE_MIN_PAGES)

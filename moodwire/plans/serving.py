@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import daily, listing
 from moodwire.plans.classified import BatchReport, classify_folder
-from moodwire.sources.targets import CatalogTable, Target
+from moodwire.sources.targets import CatalogTable, KeyedFolder, Target
 from moodwire.sources.transports import ModelEndpoint
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The batch layer's three catalog tables, in one database."""
+    """The batch layer's three tables, as ORC tables of one catalog database.
+
+    With a `classified_folder`, the classified table is kept there instead, so that adding or
+    repairing a few stories does not rewrite it.
+    """
 
     spark: SparkSession
     database: str = "default"
+    classified_folder: str | None = None
 
     @property
-    def classified(self) -> CatalogTable:
+    def classified(self) -> CatalogTable | KeyedFolder:
+        if self.classified_folder is not None:
+            return KeyedFolder(self.spark, self.classified_folder, key=["id"])
         return CatalogTable(self.spark, f"{self.database}.classified_stories", key=["id"])
 
     @property

@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ class Target(Protocol):
     def exists(self) -> bool:
         """Tell whether the table has been written."""
 
-    def read(self) -> DataFrame:
-        """Return the rows that the table holds now."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """Return the rows that the table holds now, or those whose key occurs in `matching`."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -59,8 +60,8 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return _narrowed(self.spark.table(self.name), matching, self.key)
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Store `rows` as a new table, refusing to replace an existing one unless told to."""
@@ -96,7 +97,7 @@ class CatalogTable:
     def _write(self, rows: DataFrame) -> str:
         database, _, table = self.name.rpartition(".")
         home = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase())
-        location = f"{home.locationUri}/{table}-{uuid.uuid4().hex}"
+        location = f"{unquote(home.locationUri)}/{table}-{uuid.uuid4().hex}"
         rows.write.orc(location, partitionBy=self.partition_by or None)
         return location
 
@@ -122,15 +123,15 @@ class KeyedFolder:
     def exists(self) -> bool:
         return self._current_version() is not None
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         version = self._current_version()
         if version is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        full_copy = self._scan(version, [0]).drop("change")
+        full_copy = _narrowed(self._scan(version, [0]).drop("change"), matching, self.key)
         numbers = self._complete_changes(version)
         if not numbers:
             return full_copy
-        changes = current = self._scan(version, numbers)
+        changes = current = _narrowed(self._scan(version, numbers), matching, self.key)
         if len(numbers) > 1:
             newest = changes.groupBy(*self.key).agg(F.max("change").alias("change"))
             current = lookup(changes, newest, [*self.key, "change"], "left_semi")
@@ -192,3 +193,9 @@ class KeyedFolder:
     @staticmethod
     def _write(rows: DataFrame, folder: str) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    if matching is None:
+        return rows
+    return lookup(rows, matching.select(*key).distinct(), key, "left_semi")

@@ -33,8 +33,7 @@ def start_classify_publish(
         rivals = arrived = listing.best_per_url(candidates).persist()
         try:
             if published_articles.exists():
-                stored = published_articles.read().join(arrived, "url", "left_semi")
-                rivals = stored.unionByName(arrived)
+                rivals = published_articles.read(matching=arrived).unionByName(arrived)
             published_articles.upsert(listing.best_per_url(rivals))
         finally:
             arrived.unpersist()

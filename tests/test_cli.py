@@ -43,7 +43,7 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
         },
     ]
     frame(spark, "api_items", fetches).write.parquet(f"{tmp_path}/api_items.parquet")
-    database = f"--database {scratch.warehouse(spark).database}"
+    database = f"--database {scratch.warehouse(spark).database} --classified-folder {tmp_path}/c"
     published = f"--published {tmp_path}/p"
     endpoint = "--endpoint http://model.example/"
 

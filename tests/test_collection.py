@@ -242,7 +242,8 @@ def test_main_content_needs_no_telling_markup(spark):
         f"<div>{''.join(f'<section><p>{text}</section>' for text in body)}</div>{teaser}",
         f"<title>Tab</title>{paragraphs}<aside>{'Long advertisement. ' * 50}</aside>",
     ]
-    textless = ["", menu, "<script>'<p>text</p>'</script>"]
+    # The last of these is a made-up binary file.
+    textless = ["", menu, "<script>'<p>text</p>'</script>", "%DOC \N{REPLACEMENT CHARACTER} stream"]
 
     texts = main_contents(spark, [(f"u{n}", html) for n, html in enumerate(layouts + textless)])
 
@@ -262,6 +263,12 @@ def test_main_content_drops_a_sites_template_but_not_a_refetched_article(spark):
     assert elsewhere.endswith("Subscribe today!")
 
 
+def test_main_content_keeps_a_code_listing_that_a_site_repeats(spark):
+    pages = [(f"https://a.example/{n}", f"<p>Lesson number {n}.<pre>make</pre>") for n in range(4)]
+
+    assert main_contents(spark, pages) == [f"Lesson number {n}.\nmake" for n in range(4)]
+
+
 def test_main_content_recovers_articles_whose_markup_is_hidden(spark, sample_data):
     pages = read_table(spark, sample_data, "page_fetches")
     telling_tag = "(?i)<(/?)(article|main|nav|footer|aside)( [^>]*)?>"

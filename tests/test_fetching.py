@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 import urllib.response
@@ -126,6 +127,25 @@ def test_pages_are_fetched_once_and_each_host_is_given_a_rest(spark, tmp_path):
     assert min(gaps(web.times("a.example"))) >= 0.5
 
 
+def test_a_worker_that_dies_midway_loses_and_doubles_no_page(spark, tmp_path):
+    urls = [f"https://host{n}.example/" for n in range(200)]
+    web, died = FakeWeb(tmp_path, dict.fromkeys(urls, ["page"])), tmp_path / "died"
+
+    def dies_once(url, payload):
+        if len(web.calls()) > 100 and not died.exists():
+            died.touch()
+            os._exit(1)
+        return web(url, payload)
+
+    stories = spark.createDataFrame([(url,) for url in urls], "url string")
+    target = scratch.table(spark, "pages", ["url"])
+
+    outcomes = fetch.fetch_pages(stories, LivePages(dies_once, connections=2), target)
+
+    assert died.exists()
+    assert sorted(row.url for row in outcomes.collect() if row.succeeded) == sorted(urls)
+
+
 def test_a_crawl_goes_from_the_feed_to_the_raw_folder(spark, tmp_path):
     web = FakeWeb(
         tmp_path,

@@ -4,14 +4,16 @@ from datetime import date
 
 import pytest
 
+from moodwire import workspace
 from moodwire.operators import daily, listing
 from moodwire.operators.stories import eligible_stories
 from moodwire.plans import classified, late_days, serving
 from moodwire.queries import scratch
 from moodwire.queries import serving as queries
+from moodwire.queries.catalogue import QUERIES
 from moodwire.queries.classification import recorded_endpoint
-from moodwire.sources.dataset import read_table
-from tests.support import assert_same_rows, at, frame, physical_plan, run_duckdb
+from moodwire.sources.dataset import append_to_table, read_table
+from tests.support import assert_same_rows, at, frame, physical_plan, records, run_duckdb
 
 
 @pytest.mark.parametrize(
@@ -118,3 +120,17 @@ def test_a_preview_filters_first_and_keeps_key_order(spark):
     first_two = listing.preview(table, "url", 2, ["url"], {"author": "ann"})
 
     assert first_two.collect() == [("B",), ("c",)]
+
+
+@pytest.mark.parametrize("name", ["build_daily_articles", "stream_cutover", "jsonl_scan"])
+def test_tables_may_be_folders_and_paths_may_have_spaces(
+    spark, awkward_data, tmp_path, monkeypatch, name
+):
+    expected = records(QUERIES[name](spark, awkward_data))
+    for table in ("classified_stories", "article_messages", "story_lines"):
+        rows = read_table(spark, awkward_data, table).repartition(3)
+        append_to_table(rows, f"{tmp_path}/data set", table)
+    monkeypatch.setattr(workspace, "_shared_root", lambda _: f"{tmp_path}/shared folder")
+
+    assert_same_rows(QUERIES[name](spark, f"{tmp_path}/data set"), expected)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["data set", "shared folder"]

@@ -36,6 +36,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, target):
     target.upsert(rows(spark, (3, "g"), (3, "g")).select("value", "id"))
 
     assert content(target) == [(1, None), (2, "c"), (3, "g"), (3, "g"), (None, "f")]
+    assert sorted(target.read(matching=spark.range(3)).collect()) == [(1, None), (2, "c")]
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, target):
