@@ -32,7 +32,7 @@ PREFIXES = {DAYS: ("", FAMILY, "stats:", "daily:"), ARTICLES: ("", FAMILY)}
 # Batch writers store these as eight bytes and others as decimal text; readers go by the length.
 COUNTERS = ("article_count", "upvotes")
 
-_CELL = ["store_name", "row_key", "column_name"]
+CELL_KEY = ["store_name", "row_key", "column_name"]
 
 
 def export_cells(
@@ -68,7 +68,7 @@ def readable(cells: DataFrame, store_name: str | None = None) -> DataFrame:
 
 def newest_cells(cells: DataFrame) -> DataFrame:
     """Keep the newest version of each cell; of equally new ones, the last to arrive."""
-    return first_per_key(cells, _CELL, [F.desc("written_at"), F.desc("cell_id")])
+    return first_per_key(cells, CELL_KEY, [F.desc("written_at"), F.desc("cell_id")])
 
 
 def compact(cells: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def compact(cells: DataFrame) -> DataFrame:
     newest = F.max(F.struct("written_at", "cell_id", "cell_value")).alias("newest")
     return (
         readable(cells)
-        .groupBy(F.xxhash64(*_CELL), *_CELL)
+        .groupBy(F.xxhash64(*CELL_KEY), *CELL_KEY)
         .agg(newest, F.count("*").alias("versions"))
-        .select(*_CELL, "newest.cell_id", "newest.written_at", "newest.cell_value", "versions")
+        .select(*CELL_KEY, "newest.cell_id", "newest.written_at", "newest.cell_value", "versions")
     )
 
 
@@ -89,14 +89,14 @@ def pending_writes(wanted: DataFrame, cells: DataFrame) -> DataFrame:
     those rows that is not wanted, which would otherwise shine through a null or, under a bare name,
     hide the new value. Other rows are left alone.
     """
-    stored = newest_cells(readable(cells)).select(*_CELL, F.col("cell_value").alias("stored"))
+    stored = newest_cells(readable(cells)).select(*CELL_KEY, F.col("cell_value").alias("stored"))
     row = ["store_name", "row_key"]
     of_wanted_rows = lookup(stored, wanted.select(*row).distinct(), row, "left_semi")
     action = F.when(F.col("cell_value").isNull(), "delete").otherwise("put")
     return (
-        wanted.join(of_wanted_rows, _CELL, "full")
+        wanted.join(of_wanted_rows, CELL_KEY, "full")
         .where(~F.col("cell_value").eqNullSafe(F.col("stored")))
-        .select(*_CELL, action.alias("action"), "cell_value")
+        .select(*CELL_KEY, action.alias("action"), "cell_value")
     )
 
 
@@ -209,8 +209,9 @@ def history(cells: DataFrame) -> DataFrame:
     Periods are first formed hour by hour. Only the first and last of each hour can be affected by
     other hours, so only those meet in one task, even for a cell that is rewritten constantly.
     """
-    versions = first_per_key(readable(cells), [*_CELL, "written_at"], [F.desc("cell_id")]).select(
-        *_CELL,
+    one_per_instant = first_per_key(readable(cells), [*CELL_KEY, "written_at"], [F.desc("cell_id")])
+    versions = one_per_instant.select(
+        *CELL_KEY,
         epoch_hour("written_at").alias("hour"),
         F.col("written_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
@@ -219,18 +220,19 @@ def history(cells: DataFrame) -> DataFrame:
     )
     inside_its_hour = (F.col("period") > 1) & F.col("valid_to").isNotNull()
     hourly = _merge_periods(versions).withColumn("hour", F.when(inside_its_hour, F.col("hour")))
-    return _merge_periods(hourly).select(*_CELL, "valid_from", "valid_to", "cell_value", "versions")
+    periods = _merge_periods(hourly)
+    return periods.select(*CELL_KEY, "valid_from", "valid_to", "cell_value", "versions")
 
 
 def _merge_periods(periods: DataFrame) -> DataFrame:
     """Within each cell and `hour`, end open periods at the next one, or merge them if equal."""
-    group = ["group_hash", *_CELL, "hour"]
+    group = ["group_hash", *CELL_KEY, "hour"]
     in_order = Window.partitionBy(*group).orderBy("valid_from")
     continues = F.lag("valid_to").over(in_order).isNull() & (
         F.lag("cell_value").over(in_order).eqNullSafe(F.col("cell_value"))
     )
     return (
-        periods.withColumn("group_hash", F.xxhash64(*_CELL, "hour"))
+        periods.withColumn("group_hash", F.xxhash64(*CELL_KEY, "hour"))
         .withColumns(
             {
                 "starts": ~continues,

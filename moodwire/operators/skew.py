@@ -1,7 +1,8 @@
 """Picks, joins and ordered scans that stay balanced when one key holds much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each batch of rows, without a shuffle.
+
+    On a stream, `dropDuplicates` has no map-side step, so all copies of a row would meet in a task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with at most one row per key.
 

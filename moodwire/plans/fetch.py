@@ -1,14 +1,17 @@
 """Calling the outside world and landing the answers as tables, so that reading calls nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.text import is_blank
+from moodwire.operators.endpoint import remote_scores
 from moodwire.operators.pages import NO_PAGE, has_page
+from moodwire.operators.scorers import Label
 from moodwire.sources.targets import Target
-from moodwire.sources.transports import ItemTransport, PageTransport
+from moodwire.sources.transports import ItemTransport, ModelEndpoint, PageTransport
 from moodwire.workspace import materialize
 
 API_ATTEMPTS = 3
@@ -68,3 +71,12 @@ def fetch_pages(linked_stories: DataFrame, transport: PageTransport, outcomes: T
     )
     outcomes.replace(downloads)
     return outcomes.read()
+
+
+def fetch_scores(
+    stories: DataFrame, endpoint: ModelEndpoint, labels: Sequence[Label], outcomes: Target
+) -> DataFrame:
+    """Ask the endpoint once about each non-blank text, into `outcomes`, and return that table."""
+    texts = stories.select("id", "text").where(~is_blank(F.col("text")))
+    outcomes.replace(remote_scores(texts, endpoint, labels).drop("text"))
+    return outcomes.read()

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.text import is_blank
 from moodwire.operators import classify, endpoint, engagement
 from moodwire.operators.entailment import entailment_scorer
 from moodwire.operators.scorers import Label, Scorer, cue_word_scorer, load_labels
 from moodwire.operators.stories import eligible_stories
-from moodwire.plans import classified
+from moodwire.plans import classified, fetch
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.collection import collect_stories
 from moodwire.sources.dataset import read_spread, read_table
 from moodwire.sources.transports import RecordedEndpoint
-from moodwire.workspace import materialize
 
 _SENTIMENT = ("sentiment_label", "sentiment_score")
 
@@ -102,10 +100,12 @@ CLASSIFY_LONG_ARTICLES_SQL = f"""
 
 def remote_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score texts through the endpoint, storing for each call the top label or why it failed."""
-    texts = read_table(spark, sf_dir, "raw_stories").where(~is_blank(F.col("text")))
-    service, labels = recorded_endpoint(spark, sf_dir), sentiment_labels(spark, sf_dir)
-    scored = endpoint.remote_scores(texts.select("id", "text"), service, labels)
-    return materialize(scored.drop("text"), "remote-scores")
+    return fetch.fetch_scores(
+        read_table(spark, sf_dir, "raw_stories"),
+        recorded_endpoint(spark, sf_dir),
+        sentiment_labels(spark, sf_dir),
+        scratch.table(spark, "remote-scores", ["id"]),
+    )
 
 
 REMOTE_SCORES_SQL = f"""

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.learning import sentiment, topics, upvotes
 from moodwire.operators import estimates
 from moodwire.operators.stories import eligible_stories
+from moodwire.plans.summaries import update_reach_sketches
+from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import sentiment_labels
 from moodwire.sources.dataset import read_spread, read_table
-from moodwire.workspace import materialize, new_folder
+from moodwire.workspace import new_folder
 
 DEFAULT_TRAIN_BEFORE = datetime(2025, 11, 27, tzinfo=UTC)
 
 
 def approx_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate distinct submitters and links per day, month and all time from stored sketches."""
-    sketches = estimates.daily_reach_sketches(read_table(spark, sf_dir, "classified_stories"))
-    return estimates.reach_by_period(materialize(sketches, "reach-sketches"))
+    classified = read_table(spark, sf_dir, "classified_stories")
+    sketches = update_reach_sketches(classified, scratch.table(spark, "reach-sketches", ["day"]))
+    return estimates.reach_by_period(sketches)
 
 
 def approx_engagement_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

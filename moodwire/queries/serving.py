@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import cells, daily, listing, stories
-from moodwire.plans import late_days, serving
+from moodwire.plans import late_days, serving, summaries
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import BATCH_CLASSIFY_SQL, recorded_endpoint
 from moodwire.sources.dataset import read_table, register_table
-from moodwire.workspace import materialize
 
 DEFAULT_DAY = "2025-12-05"
 
@@ -276,7 +275,8 @@ def resolve_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compact_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shrink the store's dump to the newest version of each cell, and store that."""
-    return materialize(cells.compact(read_table(spark, sf_dir, "store_cells")), "compacted-cells")
+    compacted = scratch.table(spark, "compacted-cells", cells.CELL_KEY)
+    return summaries.compact_store(read_table(spark, sf_dir, "store_cells"), compacted)
 
 
 COMPACT_CELLS_SQL = f"""

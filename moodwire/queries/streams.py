@@ -9,7 +9,7 @@ from moodwire.plans import announce
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import CLASSIFY_STORIES_SQL, sentiment_labels
-from moodwire.sources.dataset import read_spread, read_table, stream_table
+from moodwire.sources.dataset import read_spread, read_table, stream_spread, stream_table
 from moodwire.sources.messages import MessageFolder
 from moodwire.streaming import decode, feed_stays, item_stats, live_listing, page_pairs, speed_layer
 from moodwire.streaming.runs import await_all
@@ -137,7 +137,7 @@ STREAM_SLIDING_ACTIVITY_SQL = f"""
 def stream_classify_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify stories as they land and keep the url-keyed article listing current."""
     target, run = scratch.published_articles(spark, sf_dir), scratch.stream_run(spark)
-    stories, labels = stream_table(spark, sf_dir, "raw_stories"), sentiment_labels(spark, sf_dir)
+    stories, labels = stream_spread(spark, sf_dir, "raw_stories"), sentiment_labels(spark, sf_dir)
     await_all(live_listing.start_classify_publish(stories, labels, target, run))
     return target.read()
 
@@ -188,7 +188,8 @@ STREAM_ITEM_DAILY_STATS_SQL = f"""
 def stream_feed_stays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track live how long stories stay on each feed, as sessions of sightings."""
     slots, run = scratch.table(spark, "feed-slots", feed_stays.SLOT_KEY), scratch.stream_run(spark)
-    await_all(feed_stays.start_tracking(stream_table(spark, sf_dir, "feed_snapshots"), slots, run))
+    snapshots = stream_spread(spark, sf_dir, "feed_snapshots")
+    await_all(feed_stays.start_tracking(snapshots, slots, run))
     return feed_stays.read_stays(slots)
 
 
@@ -208,4 +209,4 @@ STREAM_FEED_STAYS_SQL = f"""
 
 
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_table(spark, sf_dir, "article_messages")
+    return stream_spread(spark, sf_dir, "article_messages")

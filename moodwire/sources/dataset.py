@@ -37,8 +37,12 @@ def register_table(spark: SparkSession, folder: str, name: str, catalog_name: st
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream, including the files that are added to it later."""
     # The file source insists on a folder unless it is given a pattern, which may match a file.
-    stream = spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
-    return _spread(stream, f"{folder}/{name}.parquet")
+    return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table as a stream, for work that costs far more per row than reading it."""
+    return _spread(stream_table(spark, folder, name), f"{folder}/{name}.parquet")
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators import daily
 from moodwire.operators.messages import EVENT, MESSAGE_KEY, decode, events
+from moodwire.operators.skew import thin_out_copies
 from moodwire.schemas import PUBLISHED_DAYS
 from moodwire.sources.targets import KeyedFolder, Target
 from moodwire.streaming.decode import start_keeping_rejects
@@ -32,8 +33,9 @@ def start_deduplicated_stats(
     retention, bounds that.
     """
     counted = events(messages).select(*MESSAGE_KEY, "arrived_at", "day", *daily.METRICS)
-    once = with_horizon(counted, "arrived_at", horizon).dropDuplicates([*MESSAGE_KEY, "arrived_at"])
-    return _start_counting(once, target, run)
+    recent = with_horizon(thin_out_copies(counted), "arrived_at", horizon)
+    # Copies share their arrival time; it is part of the key so that a horizon can expire the key.
+    return _start_counting(recent.dropDuplicates([*MESSAGE_KEY, "arrived_at"]), target, run)
 
 
 def start_speed_layer(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from moodwire.learning import sentiment, topics, upvotes
 from moodwire.operators import estimates
 from moodwire.operators.scorers import Label
+from moodwire.plans.summaries import update_reach_sketches
 from moodwire.queries import estimates as queries
+from moodwire.queries import scratch
 from moodwire.queries.classification import classify_stories
 from moodwire.schemas import MOODS
 from moodwire.sources.dataset import read_table
@@ -46,7 +48,10 @@ def test_reach_is_close_to_the_distinct_counts(spark, dataset):
 def test_any_range_of_days_is_answered_from_the_sketches(spark):
     posts = [(1, "ann"), (2, "ann"), (2, "bo"), (3, None), (4, "cy")]
     rows = [{"date_published": at(f"2025-12-0{day}"), "author": author} for day, author in posts]
-    sketches = estimates.daily_reach_sketches(frame(spark, "classified_stories", rows))
+    target = scratch.table(spark, "sketches", ["day"])
+
+    for portion in (rows[:2], rows[1:]):
+        sketches = update_reach_sketches(frame(spark, "classified_stories", portion), target)
 
     for first, last, expected in ((1, 3, (4, 2, 0)), (5, 9, (0, 0, 0))):
         reach = estimates.reach_between(sketches, date(2025, 12, first), date(2025, 12, last))

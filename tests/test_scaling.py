@@ -46,6 +46,15 @@ def test_picks_are_made_before_the_shuffle_too(hot_rows):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_copies_are_thinned_out_without_losing_a_row(hot_rows):
+    keys = hot_rows.select("key")
+
+    thinned = skew.thin_out_copies(keys)
+
+    assert thinned.where("key = 0").count() == keys.rdd.getNumPartitions()
+    assert_same_rows(thinned.distinct(), keys.distinct())
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_splits_the_hot_key_even_against_a_freshly_grouped_table(hot_rows, how):
     joined = skew.lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"], how)
