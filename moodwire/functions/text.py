@@ -1,4 +1,8 @@
-"""Expressions over article text, titles and urls. A word is a maximal run of ASCII letters."""
+"""Expressions over article text, titles and urls.
+
+A word is a maximal run of ASCII letters, which is all that the regex classes `Alpha` and `Lower`
+match.
+"""
 
 import string
 
@@ -29,7 +33,7 @@ def words(text: Column) -> Column:
     # On long texts `lower` is several times faster than `ascii_lower`.
     for character in _LOWER_INTO_ASCII:
         text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{Lower}++"), 0)
 
 
 def word_count(text: Column) -> Column:

@@ -123,9 +123,9 @@ def stats_for_day(cells: DataFrame, day: str) -> DataFrame:
     """
     of_day = readable(cells, DAYS).where(F.col("row_key") == require_day(day))
     is_count = F.col("column_name").endswith("article_count")
-    counter = F.when(is_count, encoding.decode_counter(F.col("cell_value")))
+    counter = F.when(is_count, encoding.decode_counter(F.col("cell_value")).cast("string"))
     first_counter = F.min_by(counter, F.when(counter.isNotNull(), F.col("column_name")))
-    row = _rows(of_day, _all_columns(DAYS), first_counter.cast("string").alias("counter"))
+    row = _rows(newest_cells(of_day), _all_columns(DAYS), first_counter.alias("counter"))
 
     def first_text(field: str) -> Column:
         values = (_value(prefix + field) for prefix in PREFIXES[DAYS])
@@ -189,7 +189,7 @@ def audit_articles(cells: DataFrame) -> DataFrame:
     checks = [
         F.struct(
             F.lit(FAMILY + field).alias("column_name"),
-            F.col("cells")[FAMILY + field]["cell_id"].alias("cell_id"),
+            F.col(FAMILY + field)["cell_id"].alias("cell_id"),
             F.coalesce(sound, F.lit(False)).alias("sound"),
         )
         for field, sound in is_sound.items()
@@ -250,14 +250,10 @@ def _merge_periods(periods: DataFrame) -> DataFrame:
 
 
 def _rows(cells: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Gather each key's newest cells into the map `cells`, which `columns` keeps small."""
-    entry = F.struct("column_name", F.struct("cell_id", "cell_value"))
-    wanted = F.collect_list(F.when(F.col("column_name").isin(*columns), entry))
-    return (
-        newest_cells(cells)
-        .groupBy(F.xxhash64("row_key"), "store_name", "row_key")
-        .agg(F.map_from_entries(wanted).alias("cells"), *aggregates)
-    )
+    """Pivot each key's cells into one row, with the newest version of each of the `columns`."""
+    version = F.struct("written_at", "cell_id", "cell_value")
+    newest = (F.max(F.when(F.col("column_name") == name, version)).alias(name) for name in columns)
+    return cells.groupBy(F.xxhash64("row_key"), "store_name", "row_key").agg(*newest, *aggregates)
 
 
 def _family_columns(store_name: str) -> list[str]:
@@ -269,7 +265,7 @@ def _all_columns(store_name: str) -> list[str]:
 
 
 def _value(column: str) -> Column:
-    return F.col("cells")[column]["cell_value"]
+    return F.col(column)["cell_value"]
 
 
 def _text(field: str) -> Column:

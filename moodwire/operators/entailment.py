@@ -24,7 +24,7 @@ HYPOTHESIS_TEMPLATE = "This example is {}."
 def entailment_scorer(
     spark: SparkSession, model_folder: str, template: str = HYPOTHESIS_TEMPLATE
 ) -> ModelScorer:
-    """Send the model to every executor, once each, and return a scorer that uses it."""
+    """Send the model from shared storage to each executor once, and return a scorer using it."""
     model_folder = model_folder.rstrip("/")
     spark.sparkContext.addFile(model_folder, recursive=True)
     name = os.path.basename(model_folder)

@@ -11,6 +11,7 @@ from moodwire.plans import classified, fetch
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.collection import collect_stories
+from moodwire.sources import jsonl
 from moodwire.sources.dataset import read_spread, read_table
 from moodwire.sources.transports import RecordedEndpoint
 
@@ -140,9 +141,8 @@ BATCH_CLASSIFY_SQL = f"""
 def feed_to_daily_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect, classify and store stories, and report their engagement per day and label."""
     table = scratch.table(spark, "classified-stories", ["id"])
-    classified.classify_stories(
-        collect_stories(spark, sf_dir), sentiment_labels(spark, sf_dir), table
-    )
+    raw_stories = collect_stories(spark, sf_dir, records_per_file=jsonl.ONE_FILE_PER_TASK)
+    classified.classify_stories(raw_stories, sentiment_labels(spark, sf_dir), table)
     return engagement.daily_sentiment(table.read())
 
 

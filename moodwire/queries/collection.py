@@ -123,6 +123,7 @@ def collect_stories(
     sf_dir: str,
     feed: str = "top",
     story_count: int = feeds.DEFAULT_FEED_LENGTH,
+    records_per_file: int = jsonl.RECORDS_PER_FILE,
 ) -> DataFrame:
     """Run the collector from feeds to JSON Lines files, and return the stories read back."""
     folder = new_folder(spark, "raw-stories")
@@ -133,6 +134,7 @@ def collect_stories(
         folder,
         feed,
         story_count,
+        records_per_file=records_per_file,
     )
     return jsonl.read_stories(spark, folder)
 

@@ -8,6 +8,8 @@ from moodwire.functions.strict_json import field_outlines, json_type, parse_obje
 from moodwire.schemas import COLUMN_OF_FIELD
 
 RECORDS_PER_FILE = 100
+# The value of `records_per_file` for runs so large that small files would swamp the storage.
+ONE_FILE_PER_TASK = 0
 
 _STORY_FIELDS = (
     "id bigint, `by` string, `time` bigint, `type` string, title string, url string, text string, "
@@ -48,6 +50,11 @@ def read_stories(spark: SparkSession, folder: str, as_stream: bool = False) -> D
     return parsed.where(F.col("rejected_line").isNull()).drop("rejected_line")
 
 
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the folder's records with every field they have, at the price of an extra pass."""
+    return spark.read.json(folder, lineSep="\n", recursiveFileLookup=True)
+
+
 def validate_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Parse the raw folder once into the new folder `output`, and return all that was stored.
 

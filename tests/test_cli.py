@@ -2,11 +2,13 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from moodwire import cli
 from moodwire.queries import scratch
+from moodwire.queries.catalogue import QUERIES
 from moodwire.sources.transports import LiveEndpoint
 from tests.fake_web import FakeWeb
 from tests.support import at, frame
@@ -70,6 +72,12 @@ def test_a_named_query_is_written_whole(spark, run, sample_data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []
+
+
 @pytest.mark.parametrize(
     "line",
     [

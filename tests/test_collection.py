@@ -225,6 +225,14 @@ def test_bad_lines_of_every_file_go_to_quarantine(spark, tmp_path):
     assert [row.rejected_line for row in quarantine.collect()] == ['{"id": ']
 
 
+def test_inference_shows_fields_that_the_schema_does_not_know(spark, tmp_path):
+    Path(tmp_path, "a.jsonl").write_text('{"id": 1}\n{"id": 2, "dead": true}')
+
+    inferred = jsonl.read_inferred(spark, str(tmp_path))
+
+    assert records(inferred) == [{"id": 1, "dead": None}, {"id": 2, "dead": True}]
+
+
 def main_contents(spark, pages):
     rows = [{"fetch_id": n, "url": url, "html": html} for n, (url, html) in enumerate(pages)]
     extracted = extract_main_content(frame(spark, "page_fetches", rows))
