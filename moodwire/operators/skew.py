@@ -51,6 +51,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     both sides come straight from a shuffle, which a table that was just grouped by the key would
     skip; joining on the key's hash as well gives each side a shuffle of its own.
     """
+    our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(our_types[key] != their_types[key] for key in keys):
+        raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
     theirs = [f"_lookup_{key}" for key in keys]
     same_key = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in zip(keys, theirs)]
     renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
@@ -99,13 +102,14 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, time: str) -> D
     and readings are merged hour by hour. A summary with one row per key and hour supplies the
     reading with which each hour opens, so no task sees a key's whole history.
     """
+    readings = first_per_key(readings, [key, time], [F.desc("reading")])
     probes, readings = (side.withColumn("_hour", epoch_hour(time)) for side in (probes, readings))
     probed_hours = probes.select(key, "_hour").distinct()
     closings = readings.groupBy(key, "_hour").agg(F.max("reading").alias("reading"))
     # An hour's probes come before its closing reading, and so pick up that of an earlier hour.
     openings = _carry_forward(probed_hours, closings, [key], ["_hour", F.desc("_is_probe")])
     known = readings.unionByName(openings.dropna(subset="reading"), allowMissingColumns=True)
-    in_time_order = [F.asc_nulls_first(time), "_is_probe", "reading"]
+    in_time_order = [F.asc_nulls_first(time), "_is_probe"]
     return _carry_forward(probes, known, [key, "_hour"], in_time_order).drop("_hour")
 
 

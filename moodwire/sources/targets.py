@@ -1,7 +1,7 @@
 """Tables that jobs write to: ORC tables in the catalog, and keyed Parquet folders.
 
-Both assume one writer at a time, and leave superseded files in place for running readers; expiring
-those is left to the storage's retention rules. Any other format can stand in by offering `Target`.
+Both assume one writer at a time, and leave superseded files in place for running readers. Any other
+table format can stand in by offering `Target`.
 """
 
 import re
@@ -107,7 +107,8 @@ class KeyedFolder:
 
     `version=V/change=0` holds a full copy and each later `change=N` the rows of one upsert. A
     folder counts once Spark has marked it complete, so a stopped write is never seen and a reader
-    keeps the state it started with. After `max_changes` upserts a new full copy is written.
+    keeps the state it started with. After `max_changes` upserts a new full copy is written. Only
+    the newest complete version is ever read, so older ones may be removed once readers are done.
     """
 
     def __init__(

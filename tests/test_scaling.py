@@ -63,6 +63,11 @@ def test_a_lookup_splits_the_hot_key_even_against_a_freshly_grouped_table(hot_ro
     assert joined.count() == ROWS
 
 
+def test_a_lookup_refuses_keys_of_different_types(hot_rows):
+    with pytest.raises(TypeError, match="same types"):
+        skew.lookup(hot_rows, hot_rows.select(F.col("key").cast("int")), ["key"])
+
+
 def test_previous_values_are_found_without_gathering_the_hot_key(hot_rows):
     found = skew.with_previous(hot_rows, "key", "time", F.col("value"))
 

@@ -1,22 +1,40 @@
 """Each query that has a DuckDB statement beside it must return what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from moodwire.queries.catalogue import QUERIES
 from tests.support import assert_same_rows, run_duckdb
 
-STATED_QUERIES = [
-    pytest.param(query, statement, id=name)
+STATEMENTS = {
+    name: statement
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_agrees_with_its_statement(spark, dataset, query, statement):
-    result, expected = query(spark, dataset), run_duckdb(dataset, statement)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected queries ahead, a few at a time, since one alone leaves most cores idle."""
 
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    def compute(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            chosen = test.callspec.params
+            case = chosen["name"], request.getfixturevalue(chosen["dataset"])
+            started[case] = pool.submit(compute, *case)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_statement(results, dataset, name):
+    result, expected = results[name, dataset].result(), run_duckdb(dataset, STATEMENTS[name])
+
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
