@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.columns import let
+from moodwire.functions.columns import evaluated_once, let
+from moodwire.functions.dates import MICROS_PER_SECOND
 from moodwire.functions.strict_json import parse_integer_array
-from moodwire.operators.skew import as_of_join, first_per_key, lookup
+from moodwire.operators.skew import as_of_join, first_per_key, lookup, with_previous
+from moodwire.operators.stories import surest_labels
 
 FEEDS = ("top", "new", "best")
 DEFAULT_FEED_LENGTH = 1000
 STORIES_PER_PAGE = 30
+# The polling intervals that `turnover` compares, in minutes.
+POLL_INTERVALS = (5, 15, 60, 360, 1440)
 
 
 def check_feed(feed: str, length: int) -> None:
@@ -78,6 +82,30 @@ def feed_tenure(snapshots: DataFrame) -> DataFrame:
     return tenure.select("feed", "id", *tenure.columns[2:])
 
 
+def turnover(snapshots: DataFrame) -> DataFrame:
+    """Measure how much of a feed is new since its previous poll, by the time between the two.
+
+    Gaps are grouped under the shortest of `POLL_INTERVALS` that covers them, or null if none does.
+    Polls that list nothing are ignored, and of simultaneous ones the last counts.
+    """
+    ids = F.array_distinct(F.array_compact(parse_integer_array(F.col("body"))))
+    listing = snapshots.withColumn("ids", evaluated_once(ids)).where(F.size("ids") > 0)
+    polls = first_per_key(listing, ["feed", "fetched_at"], [F.desc("snapshot_id")])
+    gap = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
+    covering = (F.when(gap <= limit * 60 * MICROS_PER_SECOND, limit) for limit in POLL_INTERVALS)
+    return (
+        with_previous(polls, "feed", "fetched_at", F.struct("fetched_at", "ids"))
+        .where(F.col("previous").isNotNull())
+        .groupBy("feed", F.coalesce(*covering).alias("within_minutes"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.sum(F.size("ids")).alias("listed"),
+            F.sum(F.size(F.array_except("ids", "previous.ids"))).alias("newly_listed"),
+        )
+        .withColumn("new_share", F.col("newly_listed") / F.col("listed"))
+    )
+
+
 def exposure_by_sentiment(snapshots: DataFrame, classified: DataFrame) -> DataFrame:
     """Split the places on each page of each feed by the sentiment of the stories that held them.
 
@@ -85,12 +113,9 @@ def exposure_by_sentiment(snapshots: DataFrame, classified: DataFrame) -> DataFr
     """
     page_no = (F.floor(F.col("feed_rank") / STORIES_PER_PAGE) + 1).cast("int").alias("page_no")
     per_story = feed_entries(snapshots).groupBy("feed", page_no, "id").count()
-    surest = first_per_key(
-        classified, ["id"], [F.desc("sentiment_score"), F.asc("sentiment_label")]
-    )
     page_total = F.sum("placements").over(Window.partitionBy("feed", "page_no"))
     return (
-        lookup(per_story, surest.select("id", "sentiment_label"), ["id"])
+        lookup(per_story, surest_labels(classified), ["id"])
         .fillna({"sentiment_label": "unclassified"})
         .groupBy("feed", "page_no", "sentiment_label")
         .agg(F.sum("count").alias("placements"), F.count("*").alias("stories"))

@@ -51,6 +51,12 @@ def latest_versions(raw_stories: DataFrame) -> DataFrame:
     return latest.join(raw_stories.groupBy("id").agg(F.count("*").alias("versions")), "id")
 
 
+def surest_labels(classified: DataFrame) -> DataFrame:
+    """Give each `id` the `sentiment_label` of its most confident row."""
+    order = [F.desc("sentiment_score"), F.asc("sentiment_label")]
+    return first_per_key(classified, ["id"], order).select("id", "sentiment_label")
+
+
 def stage_counts(raw_stories: DataFrame, classified: DataFrame) -> DataFrame:
     """Count the rows and distinct ids that were collected, are eligible and are classified."""
     per_story = raw_stories.groupBy("id").agg(

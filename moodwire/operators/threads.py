@@ -1,11 +1,16 @@
 """Discussion threads, rebuilt from the parent links of comments."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.operators.classify import classify
 from moodwire.operators.graphs import trace_ancestors
 from moodwire.operators.items import current_items, is_story
+from moodwire.operators.scorers import Label, Scorer, cue_word_scorer
 from moodwire.operators.skew import lookup
+from moodwire.operators.stories import surest_labels
 from moodwire.workspace import materialize
 
 
@@ -52,6 +57,35 @@ def thread_shapes(api_items: DataFrame) -> DataFrame:
     )
 
 
+def discussion_mood(
+    api_items: DataFrame,
+    classified: DataFrame,
+    labels: Sequence[Label],
+    scorer: Scorer = cue_word_scorer,
+) -> DataFrame:
+    """Cross-tabulate the label of each classified story with those of the comments below it.
+
+    Only comments under a classified story reach the scorer. Short ones often give no evidence
+    either way and are `undecided`. `share` is of all comments on stories with the same label.
+    """
+    articles = surest_labels(classified).toDF("ancestor", "article_label")
+    comments = current_items(api_items).where(_is_comment())
+    placed = lookup(trace_ancestors(comments), articles, ["ancestor"], "inner")
+    is_tie = F.col("sentiment_score") == 1 / len(labels)
+    mood = F.when(is_tie, "undecided").otherwise(F.col("sentiment_label"))
+    label_total = F.sum("comments").over(Window.partitionBy("article_label"))
+    return (
+        classify(comments.select("id", "text").join(placed, "id"), labels, scorer)
+        .groupBy("article_label", mood.alias("comment_label"))
+        .agg(
+            F.count("*").alias("comments"),
+            F.count_distinct("ancestor").alias("stories"),
+            F.avg("sentiment_score").alias("avg_confidence"),
+        )
+        .withColumn("share", F.col("comments") / label_total)
+    )
+
+
 def _is_comment() -> Column:
     return F.col("item_type").eqNullSafe("comment")
 

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import feeds, items, reposts, threads
 from moodwire.queries import sql_parts as sql
+from moodwire.queries.classification import sentiment_labels
 from moodwire.sources.dataset import read_spread, read_table
 
+_SUREST_LABELS = """(
+    SELECT id, first(sentiment_label ORDER BY sentiment_score DESC, sentiment_label) AS surest
+    FROM classified_stories GROUP BY id
+)"""
+
 
 def feed_tenure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise when each story appeared on each feed, how high it climbed and when it left."""
@@ -21,6 +27,29 @@ FEED_TENURE_SQL = f"""
 """
 
 
+def feed_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how much of each feed is new after a given wait, to choose how often to poll it."""
+    return feeds.turnover(read_spread(spark, sf_dir, "feed_snapshots"))
+
+
+FEED_TURNOVER_SQL = f"""
+    WITH polls AS (
+        SELECT feed, fetched_at, list(DISTINCT id) AS ids
+        FROM {sql.FEED_ENTRIES} GROUP BY snapshot_id, feed, fetched_at
+        QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY feed, fetched_at)
+    ), steps AS (
+        SELECT feed, ids, lag(ids) OVER own AS earlier,
+               (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER own)) / 60e6 AS gap
+        FROM polls WINDOW own AS (PARTITION BY feed ORDER BY fetched_at)
+    )
+    SELECT feed, list_filter([5, 15, 60, 360, 1440], lambda m: gap <= m)[1] AS within_minutes,
+           count(*) AS polls, sum(len(ids))::BIGINT AS listed,
+           sum(len(ids) - len(list_intersect(ids, earlier)))::BIGINT AS newly_listed,
+           newly_listed / listed AS new_share
+    FROM steps WHERE gap IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def feed_exposure_by_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure whether feeds give optimistic or pessimistic articles more of their best places."""
     return feeds.exposure_by_sentiment(
@@ -34,10 +63,7 @@ FEED_EXPOSURE_BY_SENTIMENT_SQL = f"""
            count(*) AS placements, count(DISTINCT id) AS stories,
            count(*) / sum(count(*)) OVER (PARTITION BY feed, page_no) AS share
     FROM (SELECT *, feed_rank // 30 + 1 AS page_no FROM {sql.FEED_ENTRIES})
-    LEFT JOIN (
-        SELECT id, first(sentiment_label ORDER BY sentiment_score DESC, sentiment_label) AS surest
-        FROM classified_stories GROUP BY id
-    ) USING (id) GROUP BY 1, 2, 3
+    LEFT JOIN {_SUREST_LABELS} USING (id) GROUP BY 1, 2, 3
 """
 
 
@@ -132,3 +158,33 @@ THREAD_SHAPES_SQL = f"""
     LEFT JOIN {sql.CURRENT_ITEMS} AS reply ON reply.id = rooted.id
     WHERE story.item_type = 'story' GROUP BY story.id, story.descendants
 """
+
+
+def discussion_mood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show whether the comments under an article share its mood."""
+    return threads.discussion_mood(
+        read_table(spark, sf_dir, "api_items"),
+        read_table(spark, sf_dir, "classified_stories"),
+        sentiment_labels(spark, sf_dir),
+    )
+
+
+_COMMENTS_ON_ARTICLES = f"""(
+    WITH RECURSIVE replies AS (
+        SELECT * FROM {sql.CURRENT_ITEMS} WHERE item_type = 'comment'
+    ), tree AS (
+        SELECT id, id AS root_id, surest FROM {_SUREST_LABELS} ANTI JOIN replies USING (id)
+        UNION ALL
+        SELECT replies.id, root_id, surest FROM replies JOIN tree ON parent = tree.id
+    )
+    SELECT root_id, surest, coalesce(text, '') AS text FROM tree JOIN replies USING (id)
+)"""
+
+DISCUSSION_MOOD_SQL = f"""
+    SELECT surest AS article_label,
+           CASE WHEN new_score = 0.5 THEN 'undecided' ELSE new_label END AS comment_label,
+           count(*) AS comments, count(DISTINCT root_id) AS stories,
+           avg(new_score) AS avg_confidence,
+           count(*) / sum(count(*)) OVER (PARTITION BY surest) AS share
+    FROM {sql.with_new_sentiment(_COMMENTS_ON_ARTICLES)} GROUP BY surest, comment_label
+"""
