@@ -12,10 +12,10 @@ EVENT, SKIPPED, REJECTED = "event", "skipped", "rejected"
 # Deliveries that agree in these columns are the same message.
 MESSAGE_KEY = ["partition_no", "msg_offset"]
 
-# The layout in which producers write nearly every message. Matching it is several times cheaper
-# than parsing JSON, which is left for the rest.
-_COUNT = "(0|[1-9][0-9]{0,17})"
-_USUAL_LAYOUT = rf'\A\{{"day": ?"([-0-9]+)", ?"upvotes": ?{_COUNT}, ?"comments": ?{_COUNT}\}}\z'
+# The layout in which producers write nearly every message. Cutting the values out of it is
+# several times cheaper than parsing JSON, which is left for the rest.
+_COUNT = "(?:0|[1-9][0-9]{0,17})"
+_USUAL_LAYOUT = rf'\A\{{"day": ?"[-0-9]+", ?"upvotes": ?{_COUNT}, ?"comments": ?{_COUNT}\}}\z'
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -59,11 +59,14 @@ def lateness(messages: DataFrame) -> DataFrame:
 def _with_content(messages: DataFrame) -> DataFrame:
     """Add the struct `content`, where what cannot be read is null and a missing day is empty."""
     text = F.col("payload").cast("string")
-    day, upvotes, comments = (F.regexp_extract(text, _USUAL_LAYOUT, group) for group in (1, 2, 3))
+
+    def cut(after: str, before: str, occurrence: int) -> Column:
+        return F.substring_index(F.substring_index(text, before, occurrence), after, -1)
+
+    upvotes, comments = cut(":", ",", 2).cast("bigint"), cut(":", "}", 1).cast("bigint")
+    usual = F.when(text.rlike(_USUAL_LAYOUT), _content(cut('"', '"', 4), upvotes, comments))
     parsed = parse_object(text, "day variant, upvotes variant, comments variant")
-    content = F.when(
-        text.rlike(_USUAL_LAYOUT), _content(day, upvotes.cast("bigint"), comments.cast("bigint"))
-    ).when(F.is_valid_utf8(text), let(parsed, _content_of_fields))
+    content = usual.when(F.is_valid_utf8(text), let(parsed, _content_of_fields))
     return messages.withColumn("content", evaluated_once(content))
 
 
