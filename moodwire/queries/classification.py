@@ -103,7 +103,7 @@ def remote_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score texts through the endpoint, storing for each call the top label or why it failed."""
     return fetch.fetch_scores(
         read_table(spark, sf_dir, "raw_stories"),
-        recorded_endpoint(spark, sf_dir),
+        RecordedEndpoint(read_table(spark, sf_dir, "model_replies"), spread=True),
         sentiment_labels(spark, sf_dir),
         scratch.table(spark, "remote-scores", ["id"]),
     )

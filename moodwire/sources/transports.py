@@ -162,10 +162,17 @@ class RecordedPages:
 
 @dataclass(frozen=True)
 class RecordedEndpoint:
-    """Answers each story with the last reply recorded for its `id`."""
+    """Answers each story with the last reply recorded for its `id`.
+
+    Spark judges skew by compressed size, and rows that hold little besides a hot id compress to
+    almost nothing. For such rows, `spread` deals the answers out evenly before they are parsed.
+    """
 
     model_replies: DataFrame
+    spread: bool = False
 
     def __call__(self, stories: DataFrame) -> DataFrame:
         last = first_per_key(self.model_replies, ["story_id"], [F.desc("reply_id")])
-        return lookup(stories, last.select(F.col("story_id").alias("id"), "status", "body"), ["id"])
+        replies = last.select(F.col("story_id").alias("id"), "status", "body")
+        answered = lookup(stories, replies, ["id"])
+        return answered.repartition(task_slots(stories.sparkSession)) if self.spread else answered

@@ -1,5 +1,6 @@
 """Target tables under reruns and failed writes, and the shared checkpoint folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -117,6 +118,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_
     assert list(Path(tmp_path).glob("moodwire-*/numbers-*/*.parquet"))
 
 
+def test_a_single_machine_falls_back_to_its_temporary_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+
+    assert workspace.new_folder(spark, "anything").startswith(f"file:{tmp_path}/moodwire-")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
