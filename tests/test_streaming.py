@@ -205,6 +205,30 @@ def test_a_horizon_bounds_the_remembered_messages(spark, run, tmp_path):
     assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
 
 
+def test_a_horizon_bounds_the_open_windows(spark, run, tmp_path):
+    inbox = Inbox(spark, tmp_path, "article_messages")
+    inbox.add([message(n, f"2025-12-0{n}") for n in (1, 2, 3)])
+    target = scratch.table(spark, "activity", ["window_start"])
+
+    query = speed_layer.start_sliding_activity(inbox.stream(), target, run, horizon="1 hour")
+    await_all(query)
+
+    assert target.read().count() == 12
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
+def test_a_horizon_bounds_the_open_slots(spark, run, tmp_path):
+    inbox = Inbox(spark, tmp_path, "feed_snapshots")
+    inbox.add({"feed": "top", "fetched_at": at(f"2025-12-0{n}"), "body": "[7]"} for n in (1, 2, 3))
+    slots = scratch.table(spark, "slots", feed_stays.SLOT_KEY)
+
+    query = feed_stays.start_tracking(inbox.stream(), slots, run, horizon="1 hour")
+    await_all(query)
+
+    assert feed_stays.read_stays(slots).count() == 3
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_a_cutover_drops_what_was_streamed_before_it(spark, run, tmp_path):
     inbox, target = Inbox(spark, tmp_path, "article_messages"), scratch.table(spark, "t", ["day"])
     inbox.add([message(1, "2025-12-05T01:00", upvotes=900), message(2, "2025-12-05", "stale")])
