@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.dates import epoch_hour
+from moodwire.session import shuffle_partitions
 from moodwire.workspace import materialize
 
+# Slices are hashed to partitions, and several small ones fill a partition more evenly than one.
+SLICES_PER_PARTITION = 4
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
@@ -61,6 +65,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, [same_hash, *same_key], how).drop(*theirs)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+    hint: str | None = None,
+) -> DataFrame:
+    """Join like `lookup`, but split hot keys by row count instead of waiting for Spark to see skew.
+
+    A first pass over the keys of `rows` finds the commonest ones and cuts each into slices in
+    proportion to its rows. A row picks its slice by the values of `spread_by`, and the table's row
+    is copied into every slice. No slice and no other key then exceeds a quarter of an average
+    partition. Only the list of those keys is broadcast: four for each shuffle partition at most.
+
+    `hint` names a join strategy, if Spark is not to choose one.
+    """
+    budget = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    commonest = counts.orderBy(F.desc("_rows"), *keys).limit(budget)
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    hot_keys = F.broadcast(commonest.select(*keys, F.ceil(share * budget).alias("_slices")))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot_keys, keys).withColumn("_salt", salt).drop("_slices")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    hinted = copies.hint(hint) if hint else copies
+    return lookup(salted, hinted, [*keys, "_salt"], how).drop("_salt")
+
+
 def pick_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the wide `rows` that match one of the distinct `keys` in all of its columns.
 

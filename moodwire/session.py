@@ -47,6 +47,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether Spark runs in local mode, without a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

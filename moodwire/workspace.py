@@ -7,14 +7,18 @@ else, when it ends.
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.session import is_single_machine
+from moodwire.session import fallback_settings, is_single_machine
 from moodwire.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[str, str] = {}
 
 
@@ -28,10 +32,32 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into a shared table and return a scan of that table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, name)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, name))
+
+
+class Scratch:
+    """Tables that are needed only inside a `with` block, and give their space back after it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute `rows` once and return a scan that is valid until the block ends."""
+        with fallback_settings(self._spark, _FREE_SHUFFLE_FILES):
+            return _store(rows, f"{self._folder}/{name}-{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:
