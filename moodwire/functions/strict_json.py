@@ -38,6 +38,18 @@ def parse_object(text: Column, fields: str) -> Column:
     return let(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
+def parse_value(text: Column) -> Column:
+    """Parse a text that is exactly one JSON value, without repeated names, into a variant."""
+    # As in `parse_object`, the checksum comes second only if nothing else follows the value.
+    checksum = F.xxhash64(text)
+    envelope = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+
+    def unwrap(values: Column) -> Column:
+        return F.when(F.get(values, 1).try_cast("bigint") == checksum, F.get(values, 0))
+
+    return let(F.try_parse_json(envelope).cast("array<variant>"), unwrap)
+
+
 def parse_integer_array(text: Column) -> Column:
     """Parse a text that is exactly one JSON array of integers and nulls; otherwise null."""
     flat_array = text.rlike(r"\A\s*+\[[-0-9,nul\s]*+\][ \t\r\n]*+\z")
