@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.columns import let
+from moodwire.functions.strict_json import parse_value
 from moodwire.llm.json_schema import violations
 from moodwire.operators.ordered import with_totals_before
 from moodwire.operators.skew import lookup, salted_lookup
@@ -39,7 +40,7 @@ def link_events(messages: DataFrame, tools: DataFrame) -> DataFrame:
       each `keyword:path` at which its arguments break the schema;
     * of a result: `orphan_result`, which stays at its own turn, and `duplicate_result`.
 
-    Canonical JSON has sorted keys, no spaces and no null fields, and spells numbers one way. Nothing
+    Canonical JSON has sorted keys, and no spaces, needless escapes, trailing zeros or empty fields. Nothing
     is dropped. A null conversation id is a conversation like any other, a null turn comes first,
     messages of one turn are ordered by a hash of their content, and repeated rows are each an
     event. Logs without the two tool columns are plain chats, and an empty table gives no events.
@@ -183,7 +184,7 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
         id=F.col("call_id"),
         name=F.col("tool"),
     )
-    return known.withColumn("parsed", F.try_parse_json("arguments")).select(event)
+    return known.withColumn("parsed", parse_value(F.col("arguments"))).select(event)
 
 
 def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
             "tool": F.col("first.tool"),
         }
     )
-    content = F.coalesce(F.try_parse_json("text"), F.col("text").cast("variant"))
+    content = F.coalesce(parse_value(F.col("text")), F.col("text").cast("variant"))
     fields = {"content": content, "id": F.col("call_id"), "name": F.col("tool")}
     return moved.select(*_event("tool_result", _raised(flags), **fields), "after")
 
