@@ -12,7 +12,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGE_COUNT = 240
+PAGE_COUNT = 600
 
 # For each part of a page, its element in semantic markup and its class name.
 _MARKS = {
@@ -44,7 +44,10 @@ class _Page:
         self.article_blocks: list[str] = []
         above = self._some(self._header, self._menu, self._notice, self._advert)
         below = self._some(self._sidebar, self._form, self._comments, self._advert, self._notice)
-        self.html = f"<body>{above}{self._article()}{below}{self._some(self._footer)}</body>"
+        middle = self._article() + below
+        if style < 2 and dice.random() < 0.2:
+            middle = f"<main>{middle}</main>"
+        self.html = f"<body>{above}{middle}{self._some(self._footer)}</body>"
 
     def _some(self, *parts: Callable[[], str]) -> str:
         chosen = [part() for part in parts if self._dice.random() < 0.7]
@@ -101,25 +104,34 @@ class _Page:
         headline = self._content("h1", 1, 14) if self._dice.random() < 0.85 else ""
         if self._style == 0 and self._dice.random() < 0.3:
             headline = f"<header>{headline}{self._line(2, 8)}</header>"
-        body = self._content("p", 15, 120) if self._style == 2 else ""
-        body += self._several(self._passage, self._dice.choice([2, 8, 16]))
-        return self._part("article", headline + body, forgotten=0)
+        roll = self._dice.random()
+        if roll < 0.05:
+            body = self._content("span", 40, 400)
+        elif roll < 0.2:
+            body = self._content("div", 40, 120) + self._several(lambda: self._content("div", 1, 90), 9)
+        else:
+            body = self._content("p", 40, 120) if self._style == 2 else ""
+            body += self._several(self._passage, self._dice.choice([2, 8, 16]))
+        if self._style < 2 and self._dice.random() < 0.2:
+            body = f"<div>{body}</div>"
+        return self._part("article", headline + body, forgotten=0.1 * (len(body) > 600))
 
     def _passage(self) -> str:
-        roll = self._dice.random()
-        if roll < 0.5:
-            return self._content("p", 10, 120, link_words=self._dice.choice([0, 0, 2, 6]))
-        if roll < 0.7:
-            return self._content("p", 1, 9, link_words=self._dice.choice([0, 0, 0, 1, 3]))
-        if roll < 0.82 or self._style == 2:
-            return self._content(self._dice.choice(["h2", "blockquote", "pre"]), 1, 20)
-        if roll < 0.87:
-            return f"<ul>{self._several(lambda: self._content('li', 1, 20), 4)}</ul>"
-        if roll < 0.92:
-            return self._content("div", 1, 90)
-        if roll < 0.97:
-            return self._part("advert", self._line(1, 60), forgotten=0)
-        return self._links(8)
+        """Return a piece of an article, or one of the things that interrupt it."""
+        dice, content = self._dice, self._content
+        weighted = [
+            (50, lambda: content("p", 10, 120, link_words=dice.choice([0, 0, 2, 6]))),
+            (18, lambda: content("p", 1, 9, link_words=dice.choice([0, 0, 0, 1, 6]))),
+            (8, lambda: content(dice.choice(["h2", "blockquote", "pre"]), 1, 20)),
+            (4, lambda: f"<ul>{self._several(lambda: content('li', 1, 20), 4)}</ul>"),
+            (4, lambda: f"<section>{self._several(lambda: content('p', 1, 40), 3)}</section>"),
+            (4, lambda: content("div", 1, 90)),
+            (4, lambda: f"<aside>{self._line(1, 60)}</aside>"),
+            (5, lambda: self._line(1, 60).replace(">", " class=ad>", 1)),
+            (3, lambda: self._links(8)),
+        ]
+        weights, kinds = zip(*weighted)
+        return dice.choices(kinds, weights)[0]()
 
     def _content(self, tag: str, least: int, most: int, link_words: int = 0) -> str:
         words, link = self._words(least, most), " link" * link_words

@@ -15,15 +15,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.page_blocks import text_blocks
+from moodwire.llm.page_blocks import BLOCK_TYPE, text_blocks
 from moodwire.workspace import Scratch
 
 SEPARATOR = "\n\n"
 MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 5
+MIN_LEAF_BLOCKS = 10
 
 _OF_NEIGHBOURS = ("words", "link_density")
-_OF_ITS_OWN = ("sibling_share", "is_prose", "is_headline", "in_article", "in_furniture")
+_OF_ITS_OWN = [name for name in BLOCK_TYPE.names if name not in ("text", *_OF_NEIGHBOURS)]
 
 
 @dataclass(frozen=True)

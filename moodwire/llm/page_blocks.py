@@ -42,6 +42,7 @@ BLOCK_TYPE = pa.struct(
         "words": pa.int32(),
         "link_density": pa.float64(),
         "sibling_share": pa.float64(),
+        "in_densest": pa.bool_(),
         "is_prose": pa.bool_(),
         "is_headline": pa.bool_(),
         "in_article": pa.bool_(),
@@ -54,8 +55,9 @@ def text_blocks(html: Column) -> Column:
     """List a page's blocks in order, with references decoded and white space collapsed.
 
     `link_density` is the share of a block's words inside links. `sibling_share` compares the words
-    outside links in the block and its siblings with the most that any siblings on the page have.
-    The other features repeat what the markup says of the block, which may well be nothing or wrong.
+    outside links in the block and its siblings with the most that any siblings on the page have,
+    and `in_densest` tells whether it lies among those, at whatever depth. The other features repeat
+    what the markup says of the block, which may well be nothing or wrong.
     """
 
     def read_pages(pages: pa.Array) -> pa.Array:
@@ -82,6 +84,8 @@ class _Element:
     in_link: bool = False
     is_unseen: bool = False
     has_title: bool = False
+    has_blocks: bool = False
+    in_densest: bool = False
     words: int = 0
     block: "_Element" = field(init=False)
 
@@ -90,7 +94,8 @@ class _Element:
 
     def family(self) -> "_Element":
         """Return the element whose blocks are siblings: paragraphs belong to what groups them."""
-        return self.parent.block if self.name in _PROSE else self
+        is_paragraph = self.name in _PROSE or (self.name == "div" and not self.has_blocks)
+        return self.parent.block if is_paragraph else self
 
 
 class _Flattener(HTMLParser):
@@ -111,6 +116,7 @@ class _Flattener(HTMLParser):
             current = self._open.block.name
             if current == "p" or (current == tag and tag in _PROSE and tag != "blockquote"):
                 self.handle_endtag(current)
+            self._open.block.has_blocks = True
         if tag in _VOID:
             return
         given, parent = dict(attrs), self._open
@@ -160,12 +166,16 @@ class _Flattener(HTMLParser):
         for _, words, link_words, element in self._blocks:
             families[element.family()] += 0 if element.is_furniture else words - link_words
         most = max([1, *families.values()])
+        for element in self._elements:
+            is_densest = families[element] == most and element.name != "body"
+            element.in_densest = is_densest or element.parent.in_densest
         return [
             (
                 text,
                 words,
                 link_words / words,
                 families[element.family()] / most,
+                element.in_densest,
                 element.name in _PROSE,
                 element.name == "h1",
                 element.in_article,
