@@ -1,26 +1,28 @@
-"""A fast text classifier distilled from the labels of the slow model."""
+"""A fast text classifier distilled from the labels of the slow model.
+
+Every word is hashed into the features, and an L1 penalty decides which of them matter.
+"""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
 from moodwire.operators.engagement import mood_counts
-from moodwire.operators.rankings import rows_per_word
 from moodwire.schemas import MOODS, OPTIMISTIC, PESSIMISTIC
 from moodwire.workspace import materialize
 
 # One story in this many is held out. Going by id keeps all rows of a story on one side.
 HOLD_OUT_EVERY = 5
-# Words are kept if their chi-squared is significant at 0.1%, within these limits on their number.
-MIN_CHI_SQUARED = 10.83
-MIN_WORDS, MAX_WORDS = 50, 20_000
-REGULARISATION = 0.01
+DIMENSIONS = 1 << 18
+# A word gets a weight only if its tie to the label is about this many standard errors from none.
+SIGNIFICANCE = 2.5
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +40,17 @@ class Distillation:
     baseline: float | None
 
 
-def distill(classified: DataFrame, model_folder: str) -> Distillation:
+def distill(classified: DataFrame, model_folder: str, dimensions: int = DIMENSIONS) -> Distillation:
     """Learn from the training rows, save the model to a new folder and predict all rows."""
     stories = classified.select("id", "text", "sentiment_label", _role().alias("role"))
     training = stories.where(F.col("role") == "train")
     label_rows = training.agg(*mood_counts()).first().asDict()
-    vocabulary = _telling_words(training, label_rows) or [""]
-    marker = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    examples = materialize(_with_features(stories, marker).drop("text"), "word-features")
-    marker.save(f"{model_folder}/vocabulary")
-    _fit(examples, marker).save(f"{model_folder}/classifier")
+    hasher = _hasher(dimensions)
+    examples = materialize(_with_features(stories, hasher).drop("text"), "word-features")
+    _fit(examples, hasher, sum(label_rows.values())).save(f"{model_folder}/classifier")
 
-    predictions = _with_verdict(examples, model_folder)
+    # A model fresh from `fit` holds on to the session, and cannot always be sent to the executors.
+    predictions = _with_verdict(examples, _load(model_folder))
     stored, commoner = F.col("sentiment_label"), max(MOODS, key=label_rows.get)
     matches = (stored == F.col("predicted_label"), stored == commoner)
     held_out = predictions.where(F.col("role") == "test")
@@ -60,18 +61,24 @@ def distill(classified: DataFrame, model_folder: str) -> Distillation:
 
 def predict(model_folder: str, stories: DataFrame) -> DataFrame:
     """Label each `text` with a saved model, adding `predicted_label` and the chance `optimism`."""
-    marker = CountVectorizerModel.load(f"{model_folder}/vocabulary")
-    return _with_verdict(_with_features(stories, marker), model_folder)
+    classifier = _load(model_folder)
+    return _with_verdict(_with_features(stories, _hasher(classifier.numFeatures)), classifier)
+
+
+def _load(model_folder: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(f"{model_folder}/classifier")
 
 
-def _with_features(stories: DataFrame, marker: CountVectorizerModel) -> DataFrame:
+def _hasher(dimensions: int) -> HashingTF:
+    return HashingTF(numFeatures=dimensions, binary=True, inputCol="words", outputCol="features")
+
+
+def _with_features(stories: DataFrame, hasher: HashingTF) -> DataFrame:
     worded = stories.withColumn("words", words(F.coalesce("text", F.lit(""))))
-    return marker.transform(worded).drop("words")
+    return hasher.transform(worded).drop("words")
 
 
-def _with_verdict(examples: DataFrame, model_folder: str) -> DataFrame:
-    # A model fresh from `fit` holds on to the session, and cannot always be sent to the executors.
-    classifier = LogisticRegressionModel.load(f"{model_folder}/classifier")
+def _with_verdict(examples: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
     optimism = vector_to_array(F.col("probability"))[1]
     label = F.when(optimism >= 0.5, OPTIMISTIC).otherwise(PESSIMISTIC)
     verdict = [label.alias("predicted_label"), optimism.alias("optimism")]
@@ -83,29 +90,13 @@ def _role() -> Column:
     return F.when(F.col("sentiment_label").isin(*MOODS), split).otherwise("unlabelled")
 
 
-def _telling_words(training: DataFrame, label_rows: dict[str, int]) -> list[str]:
-    """Choose the words whose presence depends most on the label."""
-    optimistic, pessimistic = (float(label_rows[mood]) for mood in MOODS)
-    total, having = optimistic + pessimistic, F.col(OPTIMISTIC) + F.col(PESSIMISTIC)
-    imbalance = F.col(OPTIMISTIC) * pessimistic - F.col(PESSIMISTIC) * optimistic
-    chi_squared = F.try_divide(
-        total * imbalance**2, optimistic * pessimistic * having * (total - having)
-    )
-    ranked = (
-        rows_per_word(training)
-        .select("word", F.coalesce(chi_squared, F.lit(0.0)).alias("chi_squared"))
-        .orderBy(F.desc("chi_squared"), "word")
-        .take(MAX_WORDS)
-    )
-    significant = sum(row.chi_squared >= MIN_CHI_SQUARED for row in ranked)
-    return [row.word for row in ranked[: max(significant, MIN_WORDS)]]
-
-
-def _fit(examples: DataFrame, marker: CountVectorizerModel) -> LogisticRegressionModel:
+def _fit(examples: DataFrame, hasher: HashingTF, training_rows: int) -> LogisticRegressionModel:
     is_optimistic = (F.col("sentiment_label") == OPTIMISTIC).cast("bigint").alias("label")
     training = examples.where(F.col("role") == "train").select(is_optimistic, "features")
     # One empty text per label smooths the prior, and keeps the fit defined if a label has no rows.
     empty_texts = examples.sparkSession.range(2, numPartitions=1).withColumn("text", F.lit(""))
-    prior = _with_features(empty_texts, marker).select("id", "features")
-    regression = LogisticRegression(regParam=REGULARISATION, maxIter=15, tol=1e-3)
+    prior = _with_features(empty_texts, hasher).select("id", "features")
+    # Labels of two about equal classes have a standard deviation of one half.
+    penalty = SIGNIFICANCE / (2 * math.sqrt(training_rows + 2))
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=1, maxIter=15, tol=1e-3)
     return regression.fit(training.union(prior))

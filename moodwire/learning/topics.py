@@ -1,24 +1,24 @@
-"""Subjects learned from article text alone, by spherical k-means over TF-IDF vectors."""
+"""Subjects learned from article text alone, by spherical k-means over TF-IDF vectors.
+
+Words are hashed into the vectors, so every word counts and no vocabulary is ever collected.
+"""
 
 import logging
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import words
-from moodwire.operators.skew import first_per_key
-from moodwire.workspace import materialize
+from moodwire.operators.skew import first_per_key, top_per_key
+from moodwire.workspace import Scratch, materialize
 
-VOCABULARY_SIZE = 4096
+DIMENSIONS = 1 << 16
 TELLING_WORDS = 10
-# Added to every text with next to no weight, so that a text of rare words still has a direction.
-_ANCHOR, _ANCHOR_WEIGHT = "_", 1e-6
+# Added to each weight, so that a text whose words are in all texts still has a direction.
+_LEAST_WEIGHT = 1e-6
 
 log = logging.getLogger(__name__)
 
@@ -40,47 +40,45 @@ class TopicDiscovery:
     topics: list[Topic]
 
 
-def discover_topics(classified: DataFrame, topic_count: int = 8, seed: int = 0) -> TopicDiscovery:
+def discover_topics(
+    classified: DataFrame, topic_count: int = 8, seed: int = 0, dimensions: int = DIMENSIONS
+) -> TopicDiscovery:
     """Group the stories into at most `topic_count` subjects. An id counts once, by one text."""
-    texts = first_per_key(classified, ["id"], [F.desc("text")]).select("id", "text")
-    stories = texts.where(F.col("text").rlike("[A-Za-z]")).select(
-        "id", F.array_append(words(F.col("text")), _ANCHOR).alias("words")
-    )
-    word_count = (F.size("words") - 1).cast("bigint").alias("word_count")
-    rarity = _word_rarity(stories)
-    if not rarity:
-        return TopicDiscovery(stories.select("id", word_count, F.lit(0).alias("topic")), [])
-
-    counter = CountVectorizerModel.from_vocabulary([*rarity, _ANCHOR], "words", "counts")
-    vectorised = counter.transform(stories).select("id", word_count, "counts")
-    weights = Vectors.dense([*rarity.values(), _ANCHOR_WEIGHT])
-    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    vectors = weigher.transform(materialize(vectorised, "word-counts"))
-    k_means = KMeans(
-        k=topic_count, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic"
+    greatest = first_per_key(classified, ["id"], [F.desc("text")])
+    texts = greatest.where(F.col("text").rlike("[A-Za-z]"))
+    hasher = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts")
+    counted = hasher.transform(texts.select("id", words(F.col("text")).alias("words"))).withColumns(
+        {"word_count": F.size("words").cast("bigint"), "words": F.array_distinct("words")}
     )
-    model = k_means.fit(vectors)
-    assignments = materialize(
-        model.transform(vectors).select("id", "word_count", "topic"), "topics"
-    )
-
-    vocabulary, centres = list(rarity), np.array(model.clusterCenters())[:, : len(rarity)]
-    topics = []
-    for number, size in sorted(assignments.groupBy("topic").count().collect()):
-        telling = np.argsort(centres.mean(axis=0) - centres[number])[:TELLING_WORDS]
-        topics.append(Topic(number, size, [vocabulary[index] for index in telling]))
-        log.info("topic %d has %d stories: %s", number, size, " ".join(topics[-1].words))
+    with Scratch(classified.sparkSession) as scratch:
+        stories = _with_topic(scratch.store(counted, "word-counts"), topic_count, seed)
+        assignments = materialize(stories.select("id", "word_count", "topic"), "topics")
+        sizes = dict(assignments.groupBy("topic").count().collect())
+        telling = _telling_words(stories, [sizes.get(topic, 0) for topic in range(topic_count)])
+    topics = [Topic(number, size, telling[number]) for number, size in sorted(sizes.items())]
+    for topic in topics:
+        log.info("topic %d has %d stories: %s", topic.number, topic.size, " ".join(topic.words))
     return TopicDiscovery(assignments, topics)
 
 
-def _word_rarity(stories: DataFrame) -> dict[str, float]:
-    """Return the inverse document frequency of the most widely used words."""
-    commonest = dict(
-        stories.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE + 1)
+def _with_topic(stories: DataFrame, topic_count: int, seed: int) -> DataFrame:
+    if stories.isEmpty():
+        return stories.withColumn("topic", F.lit(0))
+    weights = IDF(inputCol="counts").fit(stories).idf + _LEAST_WEIGHT
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = weigher.transform(stories)
+    k_means = KMeans(
+        k=topic_count, distanceMeasure="cosine", maxIter=8, seed=seed, predictionCol="topic"
     )
-    story_count = commonest.pop(_ANCHOR, 0)
-    return {word: math.log(story_count / count) for word, count in commonest.items()}
+    return k_means.fit(vectors).transform(vectors)
+
+
+def _telling_words(stories: DataFrame, sizes: list[int]) -> dict[int, list[str]]:
+    """Rank words by how far their share of a topic's stories exceeds their share of all."""
+    occurrences = stories.select("topic", F.explode("words").alias("word"))
+    having = occurrences.groupBy("topic", "word").count()
+    overall = F.try_divide(F.sum("count").over(Window.partitionBy("word")), F.lit(sum(sizes)))
+    scored = having.withColumn("lead", F.col("count") / F.get(F.lit(sizes), "topic") - overall)
+    best = top_per_key(scored, ["topic"], [F.desc("lead"), F.asc("word")], TELLING_WORDS)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return dict(best.groupBy("topic").agg(ranked).collect())

@@ -152,6 +152,32 @@ def test_distilled_model_beats_guessing_and_can_be_used_again(spark, larger_data
     assert_same_rows(later, result.predictions.select(*later.columns))
 
 
+def rare_word(number):
+    return F.translate(number.cast("string"), "0123456789", "abcdefghij")
+
+
+def test_the_distilled_model_learns_from_tens_of_thousands_of_words(spark, tmp_path):
+    number = F.floor(F.col("id") / 15)
+    label = F.when(number % 2 == 0, "optimistic").otherwise("pessimistic")
+    columns = {"text": rare_word(number), "sentiment_label": label}
+    stories = spark.range(15 * 40_000).withColumns(columns)
+
+    assert sentiment.distill(stories, str(tmp_path)).agreement > 0.9
+
+
+def test_topics_can_rest_on_words_that_thousands_of_others_outnumber(spark):
+    def text_of(first, last):
+        return F.array_join(F.transform(F.sequence(first, last), rare_word), " ")
+
+    subject = 10_000 + F.col("id") % 2 * 100
+    text = F.concat_ws(" ", text_of(F.lit(0), F.lit(5000)), text_of(subject, subject + 20))
+
+    found = topics.discover_topics(spark.range(20).withColumn("text", text), topic_count=2)
+
+    assert len({(row.id % 2, row.topic) for row in found.assignments.collect()}) == 2
+    assert {topic.words[0] for topic in found.topics} == {"baaaa", "babaa"}
+
+
 def test_held_out_labels_do_not_reach_the_distilled_model(spark, awkward_data, tmp_path):
     classified = read_table(spark, awkward_data, "classified_stories")
     label = F.when(F.col("id") % 5 == 0, "optimistic").otherwise(F.col("sentiment_label"))
