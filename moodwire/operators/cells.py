@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions import encoding
-from moodwire.functions.dates import epoch_hour, parse_day
+from moodwire.functions.dates import parse_day
 from moodwire.functions.text import is_filled
 from moodwire.operators.listing import require_day
+from moodwire.operators.ordered import in_ranges
 from moodwire.operators.skew import first_per_key, lookup
 from moodwire.schemas import SENTIMENT_LABELS
 
@@ -206,34 +207,35 @@ def audit_articles(cells: DataFrame) -> DataFrame:
 def history(cells: DataFrame) -> DataFrame:
     """Turn each cell's versions into periods of one value, from `valid_from` until `valid_to`.
 
-    Periods are first formed hour by hour. Only the first and last of each hour can be affected by
-    other hours, so only those meet in one task, even for a cell that is rewritten constantly.
+    Periods are first formed within ranges of equal row count. Only a cell's first and last in each
+    range can be affected by other ranges, so only those meet in one task, even for a cell that is
+    rewritten constantly.
     """
     one_per_instant = first_per_key(readable(cells), [*CELL_KEY, "written_at"], [F.desc("cell_id")])
     versions = one_per_instant.select(
+        F.xxhash64(*CELL_KEY).alias("cell_hash"),
         *CELL_KEY,
-        epoch_hour("written_at").alias("hour"),
         F.col("written_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         "cell_value",
         F.lit(1).alias("versions"),
     )
-    inside_its_hour = (F.col("period") > 1) & F.col("valid_to").isNotNull()
-    hourly = _merge_periods(versions).withColumn("hour", F.when(inside_its_hour, F.col("hour")))
-    periods = _merge_periods(hourly)
+    inside_its_range = (F.col("period") > 1) & F.col("valid_to").isNotNull()
+    by_range = _merge_periods(in_ranges(versions, ["cell_hash", *CELL_KEY, "valid_from"]))
+    unless_at_edge = F.when(inside_its_range, F.col("_range"))
+    periods = _merge_periods(by_range.withColumn("_range", unless_at_edge))
     return periods.select(*CELL_KEY, "valid_from", "valid_to", "cell_value", "versions")
 
 
 def _merge_periods(periods: DataFrame) -> DataFrame:
-    """Within each cell and `hour`, end open periods at the next one, or merge them if equal."""
-    group = ["group_hash", *CELL_KEY, "hour"]
+    """Within each cell and range, end open periods at the next one, or merge them if equal."""
+    group = ["cell_hash", *CELL_KEY, "_range"]
     in_order = Window.partitionBy(*group).orderBy("valid_from")
     continues = F.lag("valid_to").over(in_order).isNull() & (
         F.lag("cell_value").over(in_order).eqNullSafe(F.col("cell_value"))
     )
     return (
-        periods.withColumn("group_hash", F.xxhash64(*CELL_KEY, "hour"))
-        .withColumns(
+        periods.withColumns(
             {
                 "starts": ~continues,
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),

@@ -8,6 +8,7 @@ from moodwire.functions.text import is_filled
 from moodwire.operators import feeds, items, pages
 from moodwire.operators.skew import lookup, without_keys_in
 from moodwire.operators.stories import MIN_TEXT_LENGTH
+from moodwire.workspace import materialize
 
 
 def stories_with_text(
@@ -15,7 +16,10 @@ def stories_with_text(
     page_fetches: DataFrame,
     extractor: pages.Extractor = pages.extract_text,
 ) -> DataFrame:
-    """Turn linked stories into raw stories, dropping those whose page gave no text at all."""
+    """Turn linked stories into raw stories, dropping those whose page gave no text at all.
+
+    Items that were fetched live keep the site's whole answer, `body`.
+    """
     attached = pages.attach_pages(linked_stories, page_fetches, extractor)
     return attached.where(F.col("text_length") > 0).select(
         "id",
@@ -30,6 +34,7 @@ def stories_with_text(
         "kids",
         "text_length",
         utc_iso("scraped_at").alias("scraped_at"),
+        *{"body"}.intersection(attached.columns),
     )
 
 
@@ -43,16 +48,13 @@ def backlog(
         .agg(F.min("feed_rank").alias("best_rank"), F.max("fetched_at").alias("last_listed"))
     )
     known = items.current_items(api_items).select("id", "fetch_id", "item_type", "url")
-    no_item = F.col("fetch_id").isNull()
-    pending = lookup(without_keys_in(listed, raw_stories, ["id"]), known, ["id"]).where(
-        no_item | items.is_linked_story()
-    )
-    downloads = pages.last_downloads(page_fetches).select("url", "has_page")
-    next_step = (
-        F.when(no_item, "fetch_item").when(F.col("has_page"), "extract").otherwise("fetch_page")
-    )
-    return lookup(pending, downloads, ["url"]).select(
-        "id", next_step.alias("next_step"), "url", "best_rank", "last_listed"
+    pending = lookup(without_keys_in(listed, raw_stories, ["id"]), known, ["id"])
+    unfetched = pending.where("fetch_id IS NULL").withColumn("next_step", F.lit("fetch_item"))
+    page_step = F.when(F.col("has_page"), "extract").alias("next_step")
+    downloads = pages.last_downloads(page_fetches).select("url", page_step)
+    linked = lookup(pending.where(items.is_linked_story()), downloads, ["url"])
+    return unfetched.unionByName(linked.fillna({"next_step": "fetch_page"})).select(
+        "id", "next_step", "url", "best_rank", "last_listed"
     )
 
 
@@ -68,24 +70,28 @@ def funnel(
         .groupBy("feed", "id")
         .agg(F.min("feed_rank").alias("best_rank"))
     )
-    known = items.current_items(api_items).select(
-        "id", "fetch_id", "item_type", F.when(items.is_story(), F.col("url")).alias("url")
-    )
-    stories = pages.attach_pages(known, page_fetches).drop("text")
-    outcome = (
+    known = items.current_items(api_items).select("id", "fetch_id", "item_type", "url")
+    lost_early = (
         F.when(F.col("best_rank") >= length, "beyond_limit")
         .when(F.col("fetch_id").isNull(), "no_item")
         .when(~items.is_story().eqNullSafe(True), "not_story")
         .when(~is_filled(F.col("url")), "no_url")
-        .when(F.col("scraped_at").isNull(), "fetch_failed")
+    )
+    judged = lookup(listed, known, ["id"]).select("feed", "id", "url", lost_early.alias("outcome"))
+    entries = materialize(judged, "feed-entries")
+    page_outcome = (
+        F.when(F.col("scraped_at").isNull(), "fetch_failed")
         .when(F.col("text_length") == 0, "no_text")
         .when(F.col("text_length") < MIN_TEXT_LENGTH, "too_short")
         .otherwise("classifiable")
     )
+    # Only the entries that get as far as their page are joined by url, and only theirs is parsed.
+    attached = pages.attach_pages(entries.where(F.col("outcome").isNull()), page_fetches)
     feed_total = F.sum("story_count").over(Window.partitionBy("feed"))
     return (
-        lookup(listed, stories, ["id"])
-        .groupBy("feed", outcome.alias("outcome"))
+        attached.select("feed", page_outcome.alias("outcome"))
+        .unionByName(entries.dropna(subset="outcome").select("feed", "outcome"))
+        .groupBy("feed", "outcome")
         .agg(F.count("*").alias("story_count"))
         .withColumn("share", F.col("story_count") / feed_total)
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.columns import evaluated_once, let
 from moodwire.functions.dates import MICROS_PER_SECOND
 from moodwire.functions.strict_json import parse_integer_array
-from moodwire.operators.skew import as_of_join, first_per_key, lookup, with_previous
+from moodwire.operators.ordered import as_of_join, with_previous
+from moodwire.operators.skew import first_per_key, lookup
 from moodwire.operators.stories import surest_labels
 
 FEEDS = ("top", "new", "best")
@@ -94,7 +95,7 @@ def turnover(snapshots: DataFrame) -> DataFrame:
     gap = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
     covering = (F.when(gap <= limit * 60 * MICROS_PER_SECOND, limit) for limit in POLL_INTERVALS)
     return (
-        with_previous(polls, "feed", "fetched_at", F.struct("fetched_at", "ids"))
+        with_previous(polls, ["feed"], ["fetched_at"], F.struct("fetched_at", "ids"))
         .where(F.col("previous").isNotNull())
         .groupBy("feed", F.coalesce(*covering).alias("within_minutes"))
         .agg(

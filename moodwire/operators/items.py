@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.dates import MICROS_PER_HOUR, floor_div, from_epoch, utc_date
 from moodwire.functions.text import is_filled
-from moodwire.operators.skew import first_per_key, with_previous
+from moodwire.operators.ordered import with_previous
+from moodwire.operators.skew import first_per_key
 
 
 def is_story() -> Column:
@@ -33,6 +34,11 @@ def linked_stories(api_items: DataFrame) -> DataFrame:
     return current_items(api_items).where(is_linked_story())
 
 
+def withdrawn_ids(api_items: DataFrame) -> DataFrame:
+    """Return each `id` whose current item is not, or no longer, a story with a link."""
+    return current_items(api_items).where(~is_linked_story().eqNullSafe(True)).select("id")
+
+
 def resolve_items(ids: DataFrame, api_items: DataFrame) -> DataFrame:
     """Return the current item of each distinct `id`; ids without one are dropped."""
     return current_items(api_items).join(ids, "id", "left_semi")
@@ -67,7 +73,7 @@ def vote_growth(api_items: DataFrame) -> DataFrame:
         F.max_by("unix_time", "fetch_id").alias("unix_time"),
     )
     start = F.struct("fetched_at", "last_score", "unix_time")
-    intervals = with_previous(instants, "id", "fetched_at", start).where("previous IS NOT NULL")
+    intervals = with_previous(instants, ["id"], ["fetched_at"], start).dropna(subset="previous")
     age_seconds = F.unix_seconds("previous.fetched_at") - F.col("previous.unix_time")
     micros = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
     gained = F.sum(F.col("first_score") - F.col("previous.last_score"))

@@ -2,7 +2,7 @@
 
 A window by key would send all of a hot key to one task. Here the table is cut by key and order into
 ranges of about equal row count. Each range is scanned on its own, and is handed what it needs from
-the ranges before it. That is one row per range at most, and nothing else is broadcast.
+the ranges before it. That is one row per range at most, and nothing else meets in one place.
 
 `order` names ascending columns, nulls first. Rows that tie in all of them stay in one range, so it
 should end with a tie-breaker. The input is evaluated twice, first to sample the range bounds.
@@ -18,11 +18,17 @@ from moodwire.operators.skew import lookup
 from moodwire.workspace import materialize
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the ranges in `_range`; they are stored, since a second sampling would move them."""
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged, "ranges")
+
+
 def with_totals_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name of `amounts`, that amount's sum over the key's preceding rows."""
-    ranged = _in_ranges(rows, [*keys, *order])
+    ranged = in_ranges(rows, [*keys, *order])
     totals = ranged.groupBy("_range", *keys).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
@@ -44,19 +50,23 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
     """Add `previous`, the last `value` that is not null among the key's preceding rows."""
-    ranged = _in_ranges(rows, [*keys, *order])
-    key = F.struct(*keys)
-    place = F.when(value.isNotNull(), F.struct(*keys, *order))
-    closing = F.max_by(F.struct(key.alias("key"), value.alias("value")), place)
+    ranged = in_ranges(rows, [*keys, *order]).withColumn("_value", value)
+    place = F.when(F.col("_value").isNotNull(), F.struct(*keys, *order))
     carried = F.last("_closing", ignorenulls=True).over(_preceding([], ["_range"]))
-    closings = ranged.groupBy("_range").agg(closing.alias("_closing"))
-    openings = closings.select("_range", carried.alias("_carried"))
-    previous = F.coalesce(
-        F.last(value, ignorenulls=True).over(_preceding(["_range", *keys], order)),
-        F.when(F.col("_carried.key") == key, F.col("_carried.value")),
+    # What a range is handed goes ahead of its own rows, as one more row of the key it belongs to.
+    openings = (
+        ranged.groupBy("_range")
+        .agg(F.max_by(F.struct(*keys, "_value"), place).alias("_closing"))
+        .select("_range", carried.alias("_carried"))
+        .select("_range", "_carried.*", F.lit(True).alias("_opens"))
+    )
+    earlier_rows = _preceding(["_range", *keys], [F.desc("_opens"), *order])
+    return (
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumn("previous", F.last("_value", ignorenulls=True).over(earlier_rows))
+        .where(F.col("_opens").isNull())
+        .select(*rows.columns, "previous")
     )
-    opened = ranged.join(F.broadcast(openings), "_range", "left")
-    return opened.withColumn("previous", previous).drop("_range", "_carried")
 
 
 def as_of_join(probes: DataFrame, readings: DataFrame, key: str, time: str) -> DataFrame:
@@ -72,11 +82,5 @@ def as_of_join(probes: DataFrame, readings: DataFrame, key: str, time: str) -> D
     return answered.select(*probes.columns, F.col("previous").alias("reading"))
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the ranges in `_range`; they are stored, since a second sampling would move them."""
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return materialize(ranged, "ranges")
-
-
-def _preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

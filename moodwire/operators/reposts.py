@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import ascii_lower, is_filled
 from moodwire.operators.engagement import mood_counts, most_upvoted
 from moodwire.operators.graphs import connected_components
-from moodwire.operators.skew import lookup
+from moodwire.operators.skew import lookup, salted_lookup
 from moodwire.workspace import materialize
 
 
@@ -34,12 +34,12 @@ def repost_clusters(classified: DataFrame) -> DataFrame:
     Titles are compared without padding spaces and regardless of ASCII case. Each id is linked only
     to the lowest id that shares a url or title with it, so links number no more than rows.
     """
-    traits = classified.unpivot(
-        "id", [F.col("url"), ascii_lower(F.trim("title")).alias("title")], "kind", "trait"
-    ).where(is_filled(F.col("trait")))
+    compared = [F.col("url"), ascii_lower(F.trim("title")).alias("title")]
+    named = classified.unpivot("id", compared, "kind", "trait")
+    traits = named.where(is_filled(F.col("trait"))).distinct()
     trait = ["kind", "trait"]
     links = (
-        lookup(traits, _shared(traits, trait), trait, "inner")
+        salted_lookup(traits, _shared(traits, trait), trait, ["id"], "inner")
         .where(F.col("id") != F.col("lowest_id"))
         .select(F.col("lowest_id").alias("source"), F.col("id").alias("target"))
         .distinct()
@@ -59,7 +59,7 @@ def repost_clusters(classified: DataFrame) -> DataFrame:
     )
     # An unlinked id stands for itself, which also spreads those rows evenly over the join.
     keyed = members.withColumn("component", F.coalesce("component", "id"))
-    return lookup(keyed, clusters, ["component"]).select(
+    return salted_lookup(keyed, clusters, ["component"], ["id"]).select(
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

@@ -1,4 +1,4 @@
-"""Picks, joins and ordered scans that stay balanced when one key holds much of the table."""
+"""Picks and joins that stay balanced when one key holds much of the table."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.dates import epoch_hour
 from moodwire.session import shuffle_partitions
 from moodwire.workspace import materialize
 
@@ -14,6 +13,14 @@ from moodwire.workspace import materialize
 SLICES_PER_PARTITION = 4
 
 
+def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal rows out evenly to `tasks` ahead of a costly step; with None they stay where they are.
+
+    Spark sizes tasks by bytes, which leaves too few of them where each row takes long to work on.
+    """
+    return rows if tasks is None else rows.repartition(tasks)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
@@ -110,55 +117,3 @@ def pick_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key does not occur in `others`; it may be hot on either side."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
-def with_previous(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
-    """Add `previous`, the `value` of the key's preceding row; times must be distinct per key.
-
-    A key's history is sorted hour by hour. Only the first and last row of each hour then meet in
-    one task, to carry values across the hours.
-    """
-    within_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    hourly = rows.withColumn("_hour", epoch_hour(time)).withColumns(
-        {
-            "previous": F.lag(value).over(within_hour),
-            "_opens": F.lag(time).over(within_hour).isNull(),
-            "_closes": F.lead(time).over(within_hour).isNull(),
-        }
-    )
-    unless_at_edge = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_hour"))
-    across_hours = Window.partitionBy(key, unless_at_edge).orderBy(time)
-    carried = F.when(F.col("_opens"), F.lag(value).over(across_hours)).otherwise(F.col("previous"))
-    return hourly.withColumn("previous", carried).drop("_hour", "_opens", "_closes")
-
-
-def as_of_join(probes: DataFrame, readings: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each probe the `reading` of its key that was the newest at its time, if any.
-
-    `readings` has the key, the time and a struct `reading` whose order is that of recency. Probes
-    and readings are merged hour by hour. A summary with one row per key and hour supplies the
-    reading with which each hour opens, so no task sees a key's whole history.
-    """
-    readings = first_per_key(readings, [key, time], [F.desc("reading")])
-    probes, readings = (side.withColumn("_hour", epoch_hour(time)) for side in (probes, readings))
-    probed_hours = probes.select(key, "_hour").distinct()
-    closings = readings.groupBy(key, "_hour").agg(F.max("reading").alias("reading"))
-    # An hour's probes come before its closing reading, and so pick up that of an earlier hour.
-    openings = _carry_forward(probed_hours, closings, [key], ["_hour", F.desc("_is_probe")])
-    known = readings.unionByName(openings.dropna(subset="reading"), allowMissingColumns=True)
-    in_time_order = [F.asc_nulls_first(time), "_is_probe"]
-    return _carry_forward(probes, known, [key, "_hour"], in_time_order).drop("_hour")
-
-
-def _carry_forward(
-    probes: DataFrame, readings: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Sort both kinds of rows together, and give each probe the last `reading` before it."""
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(readings.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True)
-        .withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
-        .where("_is_probe")
-        .drop("_is_probe")
-    )

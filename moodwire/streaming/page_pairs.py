@@ -13,6 +13,7 @@ from moodwire.operators.skew import without_keys_in
 from moodwire.streaming.runs import StreamRun, with_horizon
 
 PAGE_WAIT = timedelta(minutes=10)
+SALTS = 16
 
 _LOG = "item_fetch_id bigint, page_fetch_id bigint, id bigint, url string, html_length bigint"
 
@@ -24,13 +25,18 @@ def start_pairing(
     run: StreamRun,
     wait: timedelta = PAGE_WAIT,
     horizon: str | None = None,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Log every story fetch, and every download of its url within `wait` after it.
 
     Either side may arrive first, and however late unless a `horizon` is set. An outer join would
     hold unmatched stories back until the horizon passed; logging them at once lets `read_pairs`
-    show who is waiting at any time. The join is keyed by url and time slot, which spreads a
-    popular url over many tasks and compares only fetches that are close in time.
+    show who is waiting at any time. The join is keyed by url and time slot, so that it compares
+    only fetches that are close in time.
+
+    Spark cannot split a stream join by itself. So the stories of a url and slot are dealt to
+    `salts` keys, and each download, without its html, goes to all of them. The number must stay the
+    same for as long as the progress folder is used.
     """
 
     def slot(time: str) -> Column:
@@ -44,16 +50,19 @@ def start_pairing(
     waiting = with_horizon(stories, "fetched_at", horizon).withColumn(
         "slot", F.explode(F.array(slot("fetched_at"), slot("fetched_at") + 1))
     )
+    waiting = waiting.withColumn("salt", F.pmod(F.hash("item_fetch_id"), F.lit(salts)))
     pages = page_fetches.where(has_page()).select(
         F.col("fetch_id").alias("page_fetch_id"),
         F.col("url").alias("page_url"),
         F.col("fetched_at").alias("page_at"),
         slot("fetched_at").alias("page_slot"),
         F.length("html").cast("bigint").alias("html_length"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("page_salt"),
     )
     follows = [
         F.col("url") == F.col("page_url"),
         F.col("slot") == F.col("page_slot"),
+        F.col("salt") == F.col("page_salt"),
         F.col("page_at") >= F.col("fetched_at"),
         F.col("page_at") <= F.col("fetched_at") + wait,
     ]

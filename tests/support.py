@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,6 +14,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodwire.schemas import TABLES
+from moodwire.session import shuffle_partitions
+
+
+class CrashingTarget:
+    """Lets a write through and then fails, as a crash before the next step would."""
+
+    def __init__(self, target):
+        self.target, self.exists, self.read = target, target.exists, target.read
+
+    def upsert(self, rows, instead_of=None):
+        self.target.upsert(rows, instead_of)
+        raise ConnectionError("crashed after writing")
+
+    def replace(self, rows):
+        self.target.replace(rows)
+        raise ConnectionError("crashed after writing")
 
 
 def at(text: str) -> datetime:
@@ -47,6 +64,16 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
