@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 MIN_PARAGRAPHS = 3
+# Class names mislead more often than elements do, so they only cast doubt on a block.
+TRUST_DESPITE_NAME = 0.2
 
 # HTML's block-level elements; the start of one ends an open paragraph.
 _BLOCKS = frozenset(
@@ -27,14 +29,15 @@ _BLOCKS = frozenset(
 # HTML's elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that group blocks of text, and so may be the one that holds the article.
-_CONTAINERS = frozenset("article body center div form main section td".split())
-_BREAKS = _BLOCKS | _CONTAINERS
+_CONTAINERS = frozenset("article center div form main section td".split())
+_BREAKS = _BLOCKS | _CONTAINERS | {"body"}
+_FLAGS = {"a": "in_link", "pre": "verbatim", "h1": "is_headline"}
 # Elements, and words leading a class, id or role, that mark page furniture.
 _FURNITURE = frozenset("aside button dialog footer nav noscript select svg template title".split())
 _FURNITURE_NAME = re.compile(
     r"""\s(?:class|id|role)\s*=\s*(?:["'](?:[^"']*\s)?)?"""
-    r"(?:ads?|advert|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav|navbar|navigation"
-    r"|newsletter|promo|related|share|sidebar|social|teasers?)(?![a-z])",
+    r"(?:ads?|advert|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar"
+    r"|navigation|newsletter|promo|related|share|sidebar|social|teasers?)(?![a-z])",
     re.IGNORECASE,
 )
 
@@ -57,10 +60,12 @@ _BLOCK_TYPE = pa.struct(
     {
         "text": pa.string(),
         "link_chars": pa.int32(),
-        "furniture": pa.bool_(),
+        "trust": pa.float64(),
         "verbatim": pa.bool_(),
-        "container": pa.int32(),
-        "outer_container": pa.int32(),
+        "is_headline": pa.bool_(),
+        "depth": pa.int32(),
+        "furniture_depth": pa.int32(),
+        "shared_depth": pa.int32(),
     }
 )
 
@@ -80,10 +85,11 @@ class _Context(NamedTuple):
     """What the elements around a run of text say about it."""
 
     in_link: bool = False
-    furniture: bool = False
+    trust: float = 1.0
     verbatim: bool = False
-    container: int = 0
-    outer_container: int = 0
+    is_headline: bool = False
+    depth: int = 0
+    furniture_depth: int = 0
 
 
 def article_text(page: Column) -> Column:
@@ -102,9 +108,10 @@ def article_text(page: Column) -> Column:
 def text_blocks(page: Column) -> Column:
     """List a page's blocks of text with the features that tell content from boilerplate.
 
-    `link_chars` is how much of the block is link text, `furniture` whether the markup calls it
-    navigation or the like, and `verbatim` whether it is preformatted. The two containers number the
-    nearest elements that group it.
+    `link_chars` is how much of the block is link text, and `verbatim` whether it is preformatted.
+    `trust` is below 1 where the markup calls the block navigation or the like. `depth` counts the
+    containers around it, `furniture_depth` those up to the innermost piece of furniture, and
+    `shared_depth` those that also hold the block before it.
     """
     return _for_each_page(read_blocks, pa.list_(_BLOCK_TYPE), page)
 
@@ -127,38 +134,45 @@ def read_article(page: str) -> tuple[str, str]:
     return "paragraphs", "\n\n".join(paragraphs)
 
 
-def read_blocks(page: str) -> list[tuple[str, int, bool, bool, int, int]]:
+def read_blocks(page: str) -> list[tuple]:
     """Split one page into the blocks that `text_blocks` describes."""
     runs, owners, elements = _parse(page)
     # Keyed by the start of the element that they apply to.
     contexts = {0: _Context()}
     breaks = {0, len(runs)}
     for element in elements:
-        context, name = contexts[element.parent], element.name
-        if name in _CONTAINERS:
-            context = context._replace(container=element.start, outer_container=context.container)
-        elif name == "a":
-            context = context._replace(in_link=True)
-        elif name == "pre":
-            context = context._replace(verbatim=True)
-        elif name == "br":
+        outer = contexts[element.parent]
+        contexts[element.start] = inner = _inside(element, outer)
+        if element.name == "br":
             runs[element.start] = " " + runs[element.start]
-        if is_furniture := _is_furniture(element):
-            context = context._replace(furniture=True)
-        if is_furniture or name in _BREAKS:
+        if inner.depth > outer.depth or element.name in _BREAKS:
             breaks.update((element.start, element.end))
-        contexts[element.start] = context
 
-    blocks = []
+    blocks, previous = [], 0
     for start, end in pairwise(sorted(breaks)):
-        filled = [(runs[at], contexts[owners[at]]) for at in range(start, end) if runs[at].strip()]
+        filled = [at for at in range(start, end) if runs[at].strip()]
         if filled and (text := _visible("".join(runs[start:end]))):
-            link_chars = sum(len(_visible(run)) for run, context in filled if context.in_link)
-            _, furniture, verbatim, container, outer_container = filled[0][1]
-            blocks.append((text, link_chars, furniture, verbatim, container, outer_container))
+            links = sum(len(_visible(runs[at])) for at in filled if contexts[owners[at]].in_link)
+            shared_depth = min(contexts[owner].depth for owner in owners[previous : filled[0] + 1])
+            blocks.append((text, links, *contexts[owners[filled[0]]][1:], shared_depth))
+            previous = filled[-1]
     return blocks
 
 
+def _inside(element: _Element, context: _Context) -> _Context:
+    """Return the context within an element, given the one around it."""
+    name, depth = element.name, context.depth + 1
+    if name in ("article", "main"):
+        # These overrule what is said further out, such as by a menu that was never closed.
+        context = context._replace(trust=1.0)
+    if name in _FURNITURE or _has_furniture_name(element):
+        trust = 0.0 if name in _FURNITURE else context.trust * TRUST_DESPITE_NAME
+        context = context._replace(trust=trust, depth=depth, furniture_depth=depth)
+    if name in _CONTAINERS:
+        return context._replace(depth=depth)
+    return context._replace(**{_FLAGS[name]: True}) if name in _FLAGS else context
+
+
 def _parse(page: str) -> tuple[list[str], list[int], list[_Element]]:
     """Return the runs of text between markup, the start of each run's element, and the elements."""
     parts, stride = _MARKUP.split(page), _MARKUP.groups + 1
@@ -205,9 +219,7 @@ def _visible(run: str) -> str:
     return " ".join(_decode(run).split())
 
 
-def _is_furniture(element: _Element) -> bool:
-    if element.name in _FURNITURE:
-        return True
+def _has_furniture_name(element: _Element) -> bool:
     may_be_named = element.attributes and element.name not in ("html", "body", "main")
     return bool(may_be_named and _FURNITURE_NAME.search(element.attributes))
 

@@ -1,39 +1,47 @@
 """Finding a page's main content without relying on `<article>` or `<main>`.
 
 Three kinds of evidence are combined. Shallow features of each block, chiefly link density, remove
-navigation (Kohlschütter et al., WSDM 2010). Comparing all pages of a site removes its template.
-Of what is left, the container that holds the most text is taken, which sheds teasers.
+navigation (Kohlschütter et al., WSDM 2010). Comparing all pages of a site removes its template. Of
+the prose that is left, the headline or else the block in the middle anchors the article, which is
+then grown outwards through all the containers around it, taking in whatever reads like more of it.
+
+Markup that calls something furniture never vetoes the article: it counts against a block as the
+anchor, and removes only what it does not share with the anchor.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.markup import text_blocks
 from moodwire.functions.text import url_host
-from moodwire.operators.pages import has_page
-from moodwire.operators.skew import lookup
+from moodwire.operators.pages import extract_text, has_page
+from moodwire.operators.skew import lookup, pick_by_keys, spread
 from moodwire.workspace import materialize
 
 MAX_LINK_DENSITY = 0.5
 # Beyond this share of undecodable characters, a "page" is a binary file.
 MAX_UNDECODABLE_SHARE = 0.05
-# A short block is template once it recurs on this many of a site's pages, and on this share.
+# A block is template once it recurs on this many of a site's pages, and on this share of them.
 # Code listings are exempt, since articles do repeat those.
 TEMPLATE_MIN_PAGES = 3
 TEMPLATE_MIN_SHARE = 0.3
-TEMPLATE_MAX_CHARS = 300
+# The core is the innermost container of the anchor with this much prose, or with half the page's.
+CORE_CHARS = 200
+# A part outside the core joins it if this share of its blocks is prose, and if it has either this
+# many characters or this share of the core's.
+PART_PURITY, PART_CHARS, PART_SHARE = 0.75, 80, 0.2
 
 _PAGE = ["fetch_id", "url"]
 
 
-def extract_main_content(page_fetches: DataFrame) -> DataFrame:
+def extract_main_content(page_fetches: DataFrame, tasks: int | None = None) -> DataFrame:
     """Return each usable page's main `text`, a block per line, with its `blocks` and `kept_blocks`.
 
-    Pages are parsed once into a shared table. All choices are made on block features, and the
-    text itself moves only in the final join.
+    Pages are parsed once into a shared table, in `tasks` if given. All choices are made on block
+    features, and the text itself moves only in the final join.
     """
-    pages = materialize(_parse(page_fetches), "page-blocks")
-    chosen = _best_container(_without_template(_content_blocks(pages)))
+    pages = materialize(_parse(spread(page_fetches.where(has_page()), tasks)), "page-blocks")
+    chosen = _article_blocks(_around_anchor(_without_template(pages)))
     kept = F.coalesce("kept", F.array())
     return pages.join(chosen, _PAGE, "left").select(
         *_PAGE,
@@ -44,81 +52,115 @@ def extract_main_content(page_fetches: DataFrame) -> DataFrame:
     )
 
 
-def _parse(page_fetches: DataFrame) -> DataFrame:
+def extract_with_fallback(page_fetches: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Return each usable page's main content as `text`, or if it has none, its text by markup."""
+    columns = [*_PAGE, "fetched_at", "text"]
+    preferred = materialize(extract_main_content(page_fetches, tasks).select(*columns), "contents")
+    is_empty = F.col("text") == ""
+    by_markup = extract_text(pick_by_keys(page_fetches, preferred.where(is_empty).select(*_PAGE)))
+    return preferred.where(~is_empty).unionByName(by_markup.select(*columns))
+
+
+def _parse(pages: DataFrame) -> DataFrame:
     """Hold each page's block texts and block features in separate columns."""
 
-    def features_if_candidate(block: Column, position: Column) -> Column:
+    def features(block: Column) -> Column:
         text, chars = block["text"], F.length(block["text"])
         undecodable = chars - F.length(F.replace(text, F.lit("\N{REPLACEMENT CHARACTER}")))
-        features = F.struct(
-            (chars - block["link_chars"]).alias("own_chars"),
-            F.xxhash64(text).alias("text_hash"),
-            position.alias("position"),
-            *(block[name].alias(name) for name in ("verbatim", "container", "outer_container")),
-        )
         is_prose = (block["link_chars"] <= MAX_LINK_DENSITY * chars) & (
             undecodable <= MAX_UNDECODABLE_SHARE * chars
         )
-        return F.when(is_prose & ~block["furniture"], features)
+        prose = F.when(is_prose, chars - block["link_chars"]).otherwise(0)
+        measured = block.withField("prose", prose).withField("text_hash", F.xxhash64(text))
+        return measured.dropFields("text", "link_chars")
 
-    candidates = F.array_compact(F.transform("blocks", features_if_candidate))
-    return (
-        page_fetches.where(has_page())
-        .withColumn("blocks", text_blocks(F.col("html")))
-        .select(
-            *_PAGE,
-            "fetched_at",
-            F.col("blocks.text").alias("texts"),
-            candidates.alias("candidates"),
-        )
+    return pages.withColumn("blocks", text_blocks(F.col("html"))).select(
+        *_PAGE,
+        "fetched_at",
+        F.xxhash64("blocks.text").alias("content"),
+        F.col("blocks.text").alias("texts"),
+        F.transform("blocks", features).alias("features"),
     )
 
 
-def _content_blocks(pages: DataFrame) -> DataFrame:
-    # An article is known by its longest block, so that fetching it again, or under another url,
-    # does not make its own paragraphs look like a template.
-    article = F.array_max("candidates")["text_hash"].alias("article")
-    site = F.coalesce(url_host(F.col("url")), "url").alias("site")
-    described = pages.select(*_PAGE, site, article, "candidates")
-    return described.select(*_PAGE, "site", "article", F.inline("candidates"))
-
-
-def _without_template(blocks: DataFrame) -> DataFrame:
-    site_sizes = blocks.groupBy("site").agg(F.count_distinct("article").alias("site_articles"))
+def _without_template(pages: DataFrame) -> DataFrame:
+    """List all blocks by `position`, with no `prose` left in those of their site's template."""
+    site = F.xxhash64(F.coalesce(url_host(F.col("url")), "url")).alias("site")
+    address = F.xxhash64(F.substring_index("url", "#", 1)).alias("address")
+    described = pages.select(*_PAGE, site, address, "content", "features")
+    blocks = described.select("*", F.posexplode("features").alias("position", "block"))
+    blocks = blocks.select("*", "block.*").drop("features", "block")
+    # Neither the revisions of one url nor one page under several urls make a template.
+    distinct_pages = F.least(F.count_distinct("address"), F.count_distinct("content"))
+    site_sizes = described.groupBy("site").agg(distinct_pages.alias("site_pages"))
     recurring = (
-        blocks.where((F.col("own_chars") <= TEMPLATE_MAX_CHARS) & ~F.col("verbatim"))
+        blocks.where((F.col("prose") > 0) & ~F.col("verbatim"))
         .groupBy("site", "text_hash")
-        .agg(F.count_distinct("article").alias("articles"))
-        .where(F.col("articles") >= TEMPLATE_MIN_PAGES)
+        .agg(distinct_pages.alias("pages"))
+        .where(F.col("pages") >= TEMPLATE_MIN_PAGES)
     )
     template = (
         lookup(recurring, site_sizes, ["site"], "inner")
-        .where(F.col("articles") >= TEMPLATE_MIN_SHARE * F.col("site_articles"))
-        .select("site", "text_hash")
+        .where(F.col("pages") >= TEMPLATE_MIN_SHARE * F.col("site_pages"))
+        .select("site", "text_hash", F.lit(0).alias("left_of_template"))
+    )
+    marked = lookup(blocks, template, ["site", "text_hash"])
+    return marked.withColumn("prose", F.coalesce("left_of_template", "prose"))
+
+
+def _around_anchor(blocks: DataFrame) -> DataFrame:
+    """Add each page's `anchor`, and how many containers each block has in `common` with it.
+
+    Every window from here on lies within one page, so a single shuffle serves them all.
+    """
+    position, anchor, middle = F.col("position"), F.col("anchor"), F.col("middle")
+    page = Window.partitionBy(*_PAGE)
+    weight = F.col("prose") * F.col("trust")
+    is_past_half = 2 * F.sum(weight).over(page.orderBy(position)) > F.sum(weight).over(page)
+    # The last headline before the middle is preferred, and then the first after it.
+    distance = F.struct(F.col("trust") == 0, position > middle, F.abs(position - middle))
+    headline = F.min_by(position, F.when(F.col("is_headline") & (F.col("prose") > 0), distance))
+    since = F.min(F.when(position > anchor, F.col("shared_depth"))).over(page.orderBy(position))
+    towards = page.orderBy(position.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    until = F.min(F.when(position <= anchor, F.col("shared_depth"))).over(towards)
+    return (
+        blocks.withColumn("is_past_half", is_past_half)
+        .withColumn("middle", F.min(F.when(F.col("is_past_half"), position)).over(page))
+        .withColumn("headline", headline.over(page))
+        .withColumn("anchor", F.coalesce("headline", middle))
+        .dropna(subset="anchor")
+        .withColumn("common", F.coalesce(since, until, "depth"))
     )
-    return lookup(blocks, template, ["site", "text_hash"], "left_anti")
 
 
-def _best_container(blocks: DataFrame) -> DataFrame:
-    """List per page, in `kept`, the positions of the blocks inside its best container.
+def _article_blocks(blocks: DataFrame) -> DataFrame:
+    """List per page, in `kept`, the positions of the article's blocks.
 
-    A block counts fully toward its container and half toward the one outside that, so an article
-    split over three or more sections beats any one of them.
+    A ring is what one container of the anchor adds to the next inner one, and a part is one child
+    in a ring. The article is the core and the strong parts. Where no headline shows how far it
+    reaches, the rings of nothing but prose are taken too.
     """
-    chars = F.col("own_chars")
-    votes = F.stack(F.lit(2), "container", 2 * chars, "outer_container", chars)
-    # Every group from here on lies within one page, so a single shuffle serves them all.
-    containers = (
-        blocks.repartition(*_PAGE)
-        .select(*_PAGE, "position", votes.alias("candidate", "weight"))
-        .groupBy(*_PAGE, "candidate")
-        .agg(F.sum("weight").alias("weight"), F.collect_list("position").alias("positions"))
+    position, prose, common = F.col("position"), F.col("prose"), F.col("common")
+    page = Window.partitionBy(*_PAGE)
+    ring, part = Window.partitionBy(*_PAGE, common), Window.partitionBy(*_PAGE, common, "part")
+    half = F.sum(prose).over(page) / 2
+    needed = F.when(F.col("headline").isNull(), half).otherwise(F.least(half, F.lit(CORE_CHARS)))
+    enclosed = F.sum(prose).over(page.orderBy(common.desc()))
+    core = F.when(enclosed > needed, F.struct(common.alias("depth"), enclosed.alias("prose")))
+    starts_part = F.col("shared_depth") <= common
+
+    is_pure_ring = F.col("headline").isNull() & (common > 0) & (F.min(prose).over(ring) > 0)
+    is_strong_part = (F.avg((prose > 0).cast("int")).over(part) >= PART_PURITY) & (
+        F.sum(prose).over(part) >= F.least(PART_SHARE * F.col("core.prose"), F.lit(PART_CHARS))
     )
-    span = F.struct(F.array_min("positions").alias("first"), F.array_max("positions").alias("last"))
-    pages = containers.groupBy(*_PAGE).agg(
-        # Outer containers have the lower numbers and win a tie.
-        F.max_by(span, F.struct("weight", -F.col("candidate"))).alias("span"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("positions"),
+    follows_headline = position > F.coalesce("headline", F.lit(-1))
+    belongs = (common >= F.col("core.depth")) | is_pure_ring | (is_strong_part & follows_headline)
+    return (
+        blocks.withColumn("prose", F.when(F.col("furniture_depth") > common, 0).otherwise(prose))
+        .withColumns({"core": core, "part": F.count_if(starts_part).over(page.orderBy(position))})
+        .withColumn("core", F.max("core").over(page))
+        .withColumn("belongs", belongs)
+        .where(F.col("belongs") & (prose > 0))
+        .groupBy(*_PAGE)
+        .agg(F.sort_array(F.collect_list(position)).alias("kept"))
     )
-    inside = F.filter("positions", lambda at: at.between(F.col("span.first"), F.col("span.last")))
-    return pages.select(*_PAGE, inside.alias("kept"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.markup import article_text
 from moodwire.functions.text import url_host
-from moodwire.operators.skew import first_per_key, lookup, pick_by_keys
+from moodwire.operators.skew import first_per_key, lookup, pick_by_keys, spread
 
 # A stored story holds at most this many characters of article text.
 MAX_TEXT_LENGTH = 100_000
@@ -34,10 +34,14 @@ def cap_text(rows: DataFrame) -> DataFrame:
     return capped.withColumn("text_length", F.length("text").cast("bigint"))
 
 
-def extract_text(page_fetches: DataFrame) -> DataFrame:
-    """Extract each usable page's text by its markup; `rule` names the rule that applied."""
+def extract_text(page_fetches: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Extract each usable page's text by its markup; `rule` names the rule that applied.
+
+    Pages are parsed where they are read, unless a number of `tasks` is given to share the work.
+    """
     article = article_text(F.col("html")).alias("article")
-    extracted = page_fetches.where(has_page()).select("fetch_id", "url", "fetched_at", article)
+    usable = spread(page_fetches.where(has_page()), tasks)
+    extracted = usable.select("fetch_id", "url", "fetched_at", article)
     return extracted.select("fetch_id", "url", "fetched_at", "article.*")
 
 

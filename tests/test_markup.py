@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodwire.functions.markup import read_article, read_blocks
+from moodwire.functions.markup import TRUST_DESPITE_NAME, read_article, read_blocks
 from tests import plain_html
 
 FRAGMENTS = [
@@ -75,7 +75,7 @@ def test_blocks_carry_link_text_and_furniture():
     page = "<nav><a>Home</a></nav><p>See <a>this</a><br>page</p><p class='x share-bar'>Like"
 
     assert [block[:3] for block in read_blocks(page)] == [
-        ("Home", 4, True),
-        ("See this page", 4, False),
-        ("Like", 0, True),
+        ("Home", 4, 0.0),
+        ("See this page", 4, 1.0),
+        ("Like", 0, TRUST_DESPITE_NAME),
     ]
