@@ -60,9 +60,10 @@ def fetch_pages(linked_stories: DataFrame, transport: PageTransport, outcomes: T
     """Download each distinct url once, without retrying, into `outcomes` and return that table.
 
     `stories` counts the stories that link to it. A failure has an error message and no `html`.
+    The task that downloads a page also writes it, so no page is shuffled or fetched again later.
     """
     urls = linked_stories.groupBy("url").agg(F.count("*").alias("stories"))
-    downloads = urls.join(transport(urls.select("url")), "url", "left").withColumns(
+    downloads = transport(urls).withColumns(
         {
             "succeeded": has_page(),
             "html": F.when(has_page(), F.col("html")),

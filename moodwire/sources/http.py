@@ -6,7 +6,7 @@ import urllib.request
 from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -19,9 +19,12 @@ from moodwire.functions.text import url_host
 
 USER_AGENT = "moodwire-collector/1.0"
 TIMEOUT_SECONDS = 30
+# A longer answer fails its row, before it can exhaust the memory of its task.
+MAX_BODY_BYTES = 32 << 20
 
 # Replies are handed back in slices of this many, which bounds the pages held in memory.
 _ROWS_PER_SLICE = 32
+_BYTES_PER_READ = 1 << 16
 _REPLY_TYPE = pa.struct(
     {
         "status": pa.int32(),
@@ -43,8 +46,18 @@ class Response(NamedTuple):
 Client = Callable[[str, str | None], Response]
 
 
-def send(url: str, payload: str | None = None) -> Response:
-    """Make one live request with the fixed User-Agent and timeout, without retrying."""
+def send(
+    url: str,
+    payload: str | None = None,
+    timeout: float = TIMEOUT_SECONDS,
+    max_bytes: int = MAX_BODY_BYTES,
+) -> Response:
+    """Make one live request with the fixed User-Agent, without retrying.
+
+    It fails if the server is silent for `timeout` seconds or is still sending after that time, and
+    if the answer exceeds `max_bytes`. A body is never cut short.
+    """
+    deadline = time.monotonic() + timeout
     parts = urlsplit(url)
     # Urls come from strangers, and urllib would just as well open `file:` ones.
     if parts.scheme not in ("http", "https"):
@@ -57,9 +70,9 @@ def send(url: str, payload: str | None = None) -> Response:
         request.data = payload.encode()
         request.add_header("Content-Type", "application/json; charset=utf-8")
     try:
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as answer:
+        with urllib.request.urlopen(request, timeout=timeout) as answer:
             charset = answer.headers.get_content_charset("utf-8")
-            return Response(answer.status, _decode(answer.read(), charset))
+            return Response(answer.status, _decode(_read(answer, deadline, max_bytes), charset))
     except urllib.error.HTTPError as refusal:
         refusal.close()
         return Response(refusal.code, None)
@@ -128,6 +141,19 @@ class _PacedCaller:
         time.sleep(max(0.0, self.resting_until.pop(host, self.first_call_at) - now))
 
 
+def _read(answer: BinaryIO, deadline: float, max_bytes: int) -> bytes:
+    content = bytearray()
+    while chunk := answer.read1(_BYTES_PER_READ):
+        content += chunk
+        if time.monotonic() > deadline:
+            raise TimeoutError("the answer did not end in time")
+        if len(content) > max_bytes:
+            raise ValueError(f"the answer has more than {max_bytes} bytes")
+    if getattr(answer, "length", None):
+        raise ConnectionError("the answer ended before its stated length")
+    return bytes(content)
+
+
 def _decode(content: bytes, charset: str) -> str:
     try:
         return content.decode(charset, errors="replace")

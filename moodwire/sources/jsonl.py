@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.columns import evaluated_once
+from moodwire.functions.columns import evaluated_once, let
+from moodwire.functions.json_edit import with_fields
 from moodwire.functions.strict_json import field_outlines, json_type, parse_object
 from moodwire.schemas import COLUMN_OF_FIELD
 
 RECORDS_PER_FILE = 100
 # The value of `records_per_file` for runs so large that small files would swamp the storage.
 ONE_FILE_PER_TASK = 0
+# What the collector adds to an item.
+PAGE_FIELDS = ("text", "text_length", "scraped_at")
 
 _STORY_FIELDS = (
     "id bigint, `by` string, `time` bigint, `type` string, title string, url string, text string, "
@@ -20,10 +23,26 @@ _STORY_FIELDS = (
 def append_stories(
     raw_stories: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Add stories to the raw folder in files with new names, keeping those of earlier runs."""
+    """Add stories to the raw folder in files with new names, keeping those of earlier runs.
+
+    A story that has the site's own answer in `body` is written as that, with its page's fields set,
+    so that fields unknown here are kept.
+    """
     field_of_column = {column: field for field, column in COLUMN_OF_FIELD.items()}
     records = raw_stories.withColumnsRenamed(field_of_column)
-    records.write.option("maxRecordsPerFile", records_per_file).json(folder, mode="append")
+    if "body" not in records.columns:
+        records.write.option("maxRecordsPerFile", records_per_file).json(folder, mode="append")
+        return
+    known = F.to_json(F.struct(*records.drop("body").columns))
+    line = F.coalesce(with_fields(F.col("body"), F.struct("id", *PAGE_FIELDS)), known)
+    write_lines(records.select(line), folder, records_per_file, "append")
+
+
+def write_lines(
+    lines: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE, mode: str = "error"
+) -> None:
+    """Write a single column of lines as they are, by default to a folder that must be new."""
+    lines.write.mode(mode).option("maxRecordsPerFile", records_per_file).text(folder, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
@@ -32,14 +51,15 @@ def read_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> Dat
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, allow_null_kids: bool = True) -> DataFrame:
     """Turn each non-blank line into a raw story, or into a row that holds only `rejected_line`.
 
     A line is rejected unless it is one JSON object whose counts, ids and times are integers.
     """
-    parsed = lines.where(F.col("line").rlike(r"(?U)\S")).withColumn(
-        "story", evaluated_once(parse_object(F.col("line"), _STORY_FIELDS))
-    )
+    story = parse_object(F.col("line"), _STORY_FIELDS)
+    if not allow_null_kids:
+        story = let(story, lambda it: F.when(F.exists(it["kids"], F.isnull), None).otherwise(it))
+    parsed = lines.where(F.col("line").rlike(r"(?U)\S")).withColumn("story", evaluated_once(story))
     rejected_line = F.when(F.col("story").isNull(), F.col("line")).alias("rejected_line")
     return parsed.select("story.*", rejected_line).withColumnsRenamed(COLUMN_OF_FIELD)
 
@@ -58,10 +78,12 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def validate_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Parse the raw folder once into the new folder `output`, and return all that was stored.
 
-    Stories go to `verdict=accepted` and bad lines, unchanged, to `verdict=quarantined`.
+    Stories go to `verdict=accepted` and bad lines, unchanged, to `verdict=quarantined`. This is
+    stricter than reading, in that a null among a story's `kids` makes its line bad.
     """
     verdict = F.when(F.col("rejected_line").isNull(), "accepted").otherwise("quarantined")
-    parsed = parse_lines(read_lines(spark, folder)).withColumn("verdict", verdict)
+    lines = read_lines(spark, folder)
+    parsed = parse_lines(lines, allow_null_kids=False).withColumn("verdict", verdict)
     parsed.write.parquet(output, partitionBy="verdict")
     return spark.read.schema(parsed.schema).parquet(output).drop("verdict")
 

@@ -4,11 +4,11 @@ A transport answers a whole table of requests at once:
 
 * an item transport takes distinct `id`s and the attempt's number, and returns rows like
   `schemas.API_ITEMS`;
-* a page transport takes distinct `url`s and returns rows like `schemas.PAGE_FETCHES`;
+* a page transport takes rows with distinct `url`s and adds the columns of `schemas.PAGE_FETCHES`;
 * a model endpoint takes stories with a JSON `request`, null where nothing may be sent, and adds
   the reply's `status` and `body`.
 
-The first two may leave out a request for which they have no answer at all.
+Where there is no answer at all, an item transport leaves the request out and the others add nulls.
 """
 
 from collections.abc import Callable
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.columns import evaluated_once
 from moodwire.functions.strict_json import parse_integer_array, parse_object
 from moodwire.functions.text import url_host
-from moodwire.operators.skew import first_per_key, lookup, pick_by_keys, top_per_key
+from moodwire.operators.skew import first_per_key, lookup, pick_by_keys, salted_lookup, top_per_key
 from moodwire.schemas import COLUMN_OF_FIELD
 from moodwire.session import task_slots
 from moodwire.sources.http import Client, call_each, send
@@ -34,7 +34,7 @@ FIRST_RETRY_WAIT_SECONDS = 1.0
 # The API belongs to someone else, so the load on it must not grow with the cluster unasked.
 SITE_CONNECTIONS = 8
 
-# The paths of the site's API, and the fields of an item that are kept.
+# The paths of the site's API, and the fields of an item that get columns of their own.
 _FEED_PATH = "%sstories.json"
 _ITEM_PATH = "item/%d.json"
 _ITEM_FIELDS = (
@@ -70,7 +70,10 @@ class LiveSite:
         )
 
     def items(self, ids: DataFrame, attempt: int) -> DataFrame:
-        """Fetch each `id`. The site answers `null` for an unknown one, which is not a failure."""
+        """Fetch each `id`, keeping the whole answer in `body` so that no field is lost.
+
+        The site answers `null` for an unknown id, which is not a failure.
+        """
         body = F.when(F.col("reply.error").isNull(), F.col("reply.body"))
         understood = F.col("item").isNotNull() | body.rlike(r"\A\s*null\s*\z")
         unreadable = F.when(understood, None).otherwise("reply is not an item")
@@ -83,6 +86,7 @@ class LiveSite:
                 F.col("reply.received_at").alias("fetched_at"),
                 F.coalesce("reply.error", unreadable).alias("fetch_error"),
                 "item.*",
+                body.alias("body"),
             )
             .withColumnsRenamed(COLUMN_OF_FIELD)
         )
@@ -115,7 +119,7 @@ class LivePages:
         interleaved = by_host.sortWithinPartitions(F.xxhash64(url))
         return call_each(interleaved, self.client, url, host_pause=self.pause).select(
             F.unix_micros("reply.received_at").alias("fetch_id"),
-            url,
+            *urls.columns,
             F.col("reply.received_at").alias("fetched_at"),
             F.col("reply.body").alias("html"),
             F.col("reply.error").alias("fetch_error"),
@@ -157,22 +161,21 @@ class RecordedPages:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         first = self.page_fetches.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
-        return pick_by_keys(self.page_fetches, first.join(urls, "url", "left_semi"))
+        answers = pick_by_keys(self.page_fetches, first.join(urls, "url", "left_semi"))
+        return urls.join(answers, "url", "left")
 
 
 @dataclass(frozen=True)
 class RecordedEndpoint:
     """Answers each story with the last reply recorded for its `id`.
 
-    Spark judges skew by compressed size, and rows that hold little besides a hot id compress to
-    almost nothing. For such rows, `spread` deals the answers out evenly before they are parsed.
+    The stories are read twice, first to find hot ids. Those are salted by their request and by
+    the task they come from, which also parts exact copies.
     """
 
     model_replies: DataFrame
-    spread: bool = False
 
     def __call__(self, stories: DataFrame) -> DataFrame:
         last = first_per_key(self.model_replies, ["story_id"], [F.desc("reply_id")])
         replies = last.select(F.col("story_id").alias("id"), "status", "body")
-        answered = lookup(stories, replies, ["id"])
-        return answered.repartition(task_slots(stories.sparkSession)) if self.spread else answered
+        return salted_lookup(stories, replies, ["id"], [F.spark_partition_id(), "request"])

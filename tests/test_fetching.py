@@ -3,11 +3,14 @@
 import io
 import json
 import os
+import time
 import urllib.error
 import urllib.request
 import urllib.response
 from email import message_from_string
 from itertools import pairwise
+from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -17,6 +20,7 @@ from moodwire.queries.collection import collection_funnel
 from moodwire.sources import http, jsonl
 from moodwire.sources.transports import LivePages, LiveSite
 from tests.fake_web import FakeWeb
+from tests.support import physical_plan
 
 API = "https://api.example/v0"
 
@@ -48,6 +52,42 @@ def test_a_live_request_has_the_fixed_agent_and_timeout(monkeypatch):
     ]
 
 
+def test_an_endless_answer_fails_only_its_own_row(spark):
+    def urlopen(request, timeout):
+        def read1(size):
+            time.sleep(0.01)
+            return b"x" * (size if "flood" in request.full_url else 1)
+
+        answer = urllib.response.addinfourl(io.BytesIO(b"page"), message_from_string(""), "", 200)
+        if "fine" not in request.full_url:
+            answer.read1 = read1
+        return answer
+
+    def client(url, payload):
+        with mock.patch("urllib.request.urlopen", urlopen):
+            return http.send(url, payload, timeout=1, max_bytes=100_000)
+
+    urls = [(f"https://{host}.example/",) for host in ("drip", "fine", "flood")]
+
+    pages = LivePages(client, connections=1)(spark.createDataFrame(urls, "url string"))
+
+    assert [(page.html, page.fetch_error) for page in pages.orderBy("url").collect()] == [
+        (None, "TimeoutError: the answer did not end in time"),
+        ("page", None),
+        (None, "ValueError: the answer has more than 100000 bytes"),
+    ]
+
+
+def test_downloads_are_written_before_any_shuffle(spark, tmp_path):
+    written = []
+    outcomes = SimpleNamespace(replace=written.append, read=written.pop)
+    stories = spark.createDataFrame([("https://a.example/",)], "url string")
+
+    plan = physical_plan(fetch.fetch_pages(stories, LivePages(FakeWeb(tmp_path, {})), outcomes))
+
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def urlopen(request, timeout):
         raise urllib.error.HTTPError(request.full_url, 503, "busy", None, io.BytesIO())
@@ -151,7 +191,7 @@ def test_a_crawl_goes_from_the_feed_to_the_raw_folder(spark, tmp_path):
         tmp_path,
         {
             f"{API}/beststories.json": [503, "[1, 2, 3, 4, 5]"],
-            f"{API}/item/1.json": [item(url="https://a.example/", text="own words", score=7)],
+            f"{API}/item/1.json": [item(url="https://a.example/", text="own", score=7, new=[1.0])],
             f"{API}/item/2.json": [item(url="https://gone.example/")],
             f"{API}/item/3.json": [item(type="job", url="https://job.example/")],
             "https://a.example/": ["<article>The <b>page</b></article>"],
@@ -163,6 +203,7 @@ def test_a_crawl_goes_from_the_feed_to_the_raw_folder(spark, tmp_path):
 
     (story,) = jsonl.read_stories(spark, folder).collect()
     assert count == 1
+    assert '"new":[1.0]' in jsonl.read_lines(spark, folder).first().line
     assert (story.id, story.score, story.text, story.text_length) == (1, 7, "The\npage", 8)
     assert not web.times("item/5") + web.times("job.example")
     funnel = collection_funnel(spark, str(tmp_path)).select("outcome", "story_count").collect()
