@@ -1,13 +1,19 @@
 """The serving layer: deriving the two daily tables and publishing them by key."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.dates import utc_date
 from moodwire.operators import daily, listing
+from moodwire.operators.engagement import mood_counts
 from moodwire.plans.classified import BatchReport, classify_folder
-from moodwire.sources.targets import CatalogTable, KeyedFolder, Target
+from moodwire.session import shuffle_partitions
+from moodwire.sources import files
+from moodwire.sources.targets import CatalogTable, KeyedFolder, PartitionedFolder, Target
 from moodwire.sources.transports import ModelEndpoint
 
 
@@ -15,28 +21,64 @@ from moodwire.sources.transports import ModelEndpoint
 class Warehouse:
     """The batch layer's three tables, as ORC tables of one catalog database.
 
+    The database is created if the catalog lacks it, at `location` or else below Spark's warehouse
+    folder. Tables that an earlier process stored there are found again by name, without a
+    metastore.
+
     With a `classified_folder`, the classified table is kept there instead, so that adding or
     repairing a few stories does not rewrite it.
     """
 
     spark: SparkSession
     database: str = "default"
+    location: str | None = None
     classified_folder: str | None = None
 
-    @property
+    def __post_init__(self) -> None:
+        creation = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
+        if self.location is None:
+            self.spark.sql(creation, {"database": self.database})
+            return
+        location = files.qualified(self.spark, self.location)
+        self.spark.sql(f"{creation} LOCATION :at", {"database": self.database, "at": location})
+        if unquote(self.spark.catalog.getDatabase(self.database).locationUri) != location:
+            raise ValueError(f"the database {self.database} lies elsewhere; choose another name")
+
+    @cached_property
     def classified(self) -> CatalogTable | KeyedFolder:
         if self.classified_folder is not None:
             return KeyedFolder(self.spark, self.classified_folder, key=["id"])
         return CatalogTable(self.spark, f"{self.database}.classified_stories", key=["id"])
 
-    @property
+    @cached_property
     def daily_stats(self) -> CatalogTable:
         return CatalogTable(self.spark, f"{self.database}.daily_stats")
 
-    @property
+    @cached_property
     def daily_articles(self) -> CatalogTable:
         return CatalogTable(self.spark, f"{self.database}.daily_articles", partition_by=["day"])
 
+    def overview(self) -> DataFrame:
+        """Set what the three tables hold side by side, per day; undated stories have a null day."""
+        stored = self.classified.read().groupBy(utc_date("date_published").alias("day"))
+        volumes = stored.agg(
+            F.count("*").alias("classified_rows"), F.sum(F.length("text")).alias("text_length")
+        )
+        articles = self.daily_articles.read().groupBy("day")
+        listed = articles.agg(F.count("*").alias("listed"), *mood_counts())
+        joined = volumes.join(self.daily_stats.read(), "day", "left").join(listed, "day", "left")
+        return joined.fillna(0, listed.columns[1:])
+
+
+def published_days_in(spark: SparkSession, folder: str) -> KeyedFolder:
+    """Return the published daily figures that are kept in a folder."""
+    return KeyedFolder(spark, folder, ["day"])
+
+
+def published_articles_in(spark: SparkSession, folder: str) -> PartitionedFolder:
+    """Return the published listing that is kept in a folder: keyed by url, and laid out by day."""
+    return PartitionedFolder(spark, folder, ["url"], partition_by="day")
+
 
 def build_daily_stats(classified: Target, table: CatalogTable, replace: bool = False) -> DataFrame:
     """Store the daily figures as a new table and return it, newest day first."""
@@ -47,18 +89,19 @@ def build_daily_stats(classified: Target, table: CatalogTable, replace: bool = F
 def build_daily_articles(
     classified: Target, table: CatalogTable, replace: bool = False
 ) -> DataFrame:
-    """Store the dated articles as a new table and return it, newest day first.
-
-    Rows are spread by day and then by the partition they came from, so a quiet day gets one file
-    and a busy one many.
-    """
+    """Store the dated articles as a new table and return it, newest day first."""
     articles = listing.daily_articles(classified.read())
-    tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = articles.withColumn("_salt", F.spark_partition_id())
-    table.create(salted.repartitionByRange(tasks, "day", "_salt").drop("_salt"), replace)
+    table.create(spread_by_day(articles), replace)
     return listing.newest_first(table.read().select(*articles.columns))
 
 
+def spread_by_day(rows: DataFrame) -> DataFrame:
+    """Spread rows by day and origin, so that a quiet day gets one file and a busy one many."""
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    tasks = shuffle_partitions(rows.sparkSession)
+    return salted.repartitionByRange(tasks, "day", "_salt").drop("_salt")
+
+
 def publish_daily_stats(daily_stats: DataFrame, published_days: Target) -> None:
     """Upsert whole rows by day; days that `daily_stats` lacks stay as they are."""
     published_days.upsert(daily.with_day_as_text(daily_stats))

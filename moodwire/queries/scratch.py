@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from moodwire.plans.classified import replace_table
-from moodwire.plans.serving import Warehouse
+from moodwire.plans.serving import Warehouse, published_articles_in
 from moodwire.sources.dataset import read_table
-from moodwire.sources.targets import KeyedFolder
+from moodwire.sources.targets import KeyedFolder, PartitionedFolder
 from moodwire.streaming.runs import StreamRun
 from moodwire.workspace import new_folder
 
@@ -18,14 +18,10 @@ def table(spark: SparkSession, name: str, key: Sequence[str]) -> KeyedFolder:
     return KeyedFolder(spark, new_folder(spark, name), key)
 
 
-def warehouse(spark: SparkSession) -> Warehouse:
-    """Return the batch layer's catalog tables in a database of their own."""
-    database = f"moodwire_{uuid.uuid4().hex}"
-    spark.sql(
-        "CREATE DATABASE IDENTIFIER(:database) LOCATION :location",
-        {"database": database, "location": new_folder(spark, "warehouse")},
-    )
-    return Warehouse(spark, database)
+def warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
+    """Return the batch layer's catalog tables in a new database, by default at a new location."""
+    location = location or new_folder(spark, "warehouse")
+    return Warehouse(spark, f"moodwire_{uuid.uuid4().hex}", location)
 
 
 def stream_run(spark: SparkSession) -> StreamRun:
@@ -40,9 +36,9 @@ def published_days(spark: SparkSession, sf_dir: str) -> KeyedFolder:
     return target
 
 
-def published_articles(spark: SparkSession, sf_dir: str) -> KeyedFolder:
+def published_articles(spark: SparkSession, sf_dir: str) -> PartitionedFolder:
     """Return a writable copy of the dataset's published listing."""
-    target = table(spark, "published-articles", ["url"])
+    target = published_articles_in(spark, new_folder(spark, "published-articles"))
     target.replace(read_table(spark, sf_dir, "published_articles"))
     return target
 

@@ -1,5 +1,8 @@
-"""Questions about paths on whichever file system the cluster uses."""
+"""Folders and small files on whichever file system the cluster uses."""
 
+import re
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -22,22 +25,57 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined on Spark's side, since asking for each name in turn is slow in a large folder.
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """Return the bytes in a single file, or 0 if the path is anything else."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see either whole or not at all."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} has been written by someone else")
 
 
-def row_group_count(spark: SparkSession, path: str) -> int:
-    """Count the row groups of a single Parquet file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
     file_system, location = locate(spark, path)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
-        return reader.getRowGroups().size()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """List, in ascending order, each `N` for which the folder has an entry `prefix=N`."""
+    found = (re.fullmatch(rf"{prefix}=(\d+)", name) for name in child_names(spark, folder))
+    return sorted(int(match[1]) for match in found if match)
+
+
+class OwnFolders:
+    """Makes new folders and remembers them, so that nothing else can be removed through it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def make(self, folder: str) -> str:
+        """Make a folder that does not exist yet, and return its path."""
+        file_system, location = locate(self._spark, folder)
+        if file_system.exists(location):
+            raise FileExistsError(f"{folder} has been written by someone else")
+        file_system.mkdirs(location)
+        self._made.append(folder)
+        return folder
+
+    def remove(self, is_unused: Callable[[str], bool]) -> None:
+        """Remove those of the folders made here that are not used any more."""
+        for folder in list(filter(is_unused, self._made)):
+            file_system, location = locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
 
 
 def locate(spark: SparkSession, path: str) -> tuple:

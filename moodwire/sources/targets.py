@@ -1,12 +1,14 @@
-"""Tables that jobs write to: ORC tables in the catalog, and keyed Parquet folders.
+"""Tables that jobs write to: ORC tables in the catalog, and two kinds of Parquet folder.
 
-Both assume one writer at a time, and leave superseded files in place for running readers. Any other
-table format can stand in by offering `Target`.
+All assume one writer at a time. A write goes to a new folder and counts only once a last small file
+says that it is complete, so a stop anywhere leaves the old rows or the new ones, and a reader keeps
+the state it started with. Any other table format can stand in by offering `Target`.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -15,8 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.operators.skew import lookup, without_keys_in
+from moodwire.session import fallback_settings, shuffle_partitions, task_slots
 from moodwire.sources import files
-from moodwire.workspace import materialize
+from moodwire.workspace import Scratch
+
+_DESCRIPTION = "_table.json"
+_COMPLETE = "_SUCCESS"
+# Spark's name for the partition of nulls and empty strings.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Target(Protocol):
@@ -31,18 +39,59 @@ class Target(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with the same keys, all at once or not at all.
 
-        `rows` may derive from `read()`.
+        The rows of the keys in `instead_of` go as well. `rows` may derive from `read()`. If there
+        is nothing to put or remove, nothing is stored.
+        """
+
+    def remove_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that the table no longer uses.
+
+        Call it once readers that started before the last write have finished.
         """
 
 
+class _Versions:
+    """The numbered folders `version=N` of one table; a file named `mark` makes one complete."""
+
+    def __init__(self, spark: SparkSession, path: str, mark: str) -> None:
+        self.own = files.OwnFolders(spark)
+        self._spark, self._path, self._mark = spark, path, mark
+
+    def begin(self) -> str:
+        return self.own.make(self._folder(self._highest() + 1))
+
+    def complete(self, version: str, content: str = "") -> None:
+        files.write_text(self._spark, f"{version}/{self._mark}", content)
+
+    def current(self) -> str | None:
+        newest_first = map(self._folder, range(self._highest(), 0, -1))
+        marked = (it for it in newest_first if files.exists(self._spark, f"{it}/{self._mark}"))
+        return next(marked, None)
+
+    def require(self) -> str:
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"no table has been written to {self._path}")
+
+    def description(self, version: str) -> dict:
+        return json.loads(files.read_text(self._spark, f"{version}/{self._mark}"))
+
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/version={number}"
+
+    def _highest(self) -> int:
+        return max(files.numbers_in(self._spark, self._path, "version"), default=0)
+
+
 class CatalogTable:
     """An ORC table in the session's catalog, where SQL users can find it.
 
-    Every write goes to a new folder, and the catalog is pointed at it only once it is complete. An
-    upsert thus rewrites the whole table; one that changes often is better kept as a `KeyedFolder`.
+    The folders below the database's location say which version is current, so the table outlives a
+    catalog that does not: whoever reads it next enters it again. An upsert rewrites the whole
+    table; one that changes often is better kept as a `KeyedFolder`.
     """
 
     def __init__(
@@ -52,63 +101,85 @@ class CatalogTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
+        database, _, table = name.rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
         self.spark = spark
-        self.name = name
+        self.name = f"{home.name}.{table}"
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self._versions = _Versions(spark, f"{unquote(home.locationUri)}/{table}", _DESCRIPTION)
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return self._versions.current() is not None or self.spark.catalog.tableExists(self.name)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
+        version = self._versions.current()
+        if version is not None and version != self._entered_version():
+            self._enter(version)
         return _narrowed(self.spark.table(self.name), matching, self.key)
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Store `rows` as a new table, refusing to replace an existing one unless told to."""
-        if self.exists() and not replace:
+        if not replace and self.exists():
             raise FileExistsError(f"the table {self.name} already exists")
-        location = self._write(rows)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
-        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING orc {partitions} LOCATION :location",
-            {"name": self.name, "location": location},
-        )
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+        version = self.stage(rows)
+        description = {"columns": rows.dtypes, "partition_by": self.partition_by}
+        self._versions.complete(version, json.dumps(description))
+        self._enter(version)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Take the first step of a replace: write the files of a version that nobody sees yet."""
+        version = self._versions.begin()
+        rows.write.orc(version, mode="append", partitionBy=self.partition_by or None)
+        return version
 
     def replace(self, rows: DataFrame) -> None:
         self.create(rows, replace=True)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
         if not self.key or self.partition_by:
             raise ValueError(f"{self.name} needs a key and no partitions to take upserts")
         if not self.exists():
             self.create(rows)
             return
-        rows = materialize(rows, "upserted-rows")
-        location = self._write(without_keys_in(self.read(), rows, self.key).unionByName(rows))
+        with Scratch(self.spark) as scratch:
+            rows = scratch.store(rows, "upserted-rows")
+            keys = _changed_keys(rows, instead_of, self.key)
+            if not keys.isEmpty():
+                self.replace(without_keys_in(self.read(), keys, self.key).unionByName(rows))
+
+    def remove_superseded(self) -> None:
+        current = self._versions.current()
+        self._versions.own.remove(lambda folder: folder != current)
+
+    def _entered_version(self) -> str | None:
+        catalog = self.spark.catalog
+        return catalog.getTable(self.name).description if catalog.tableExists(self.name) else None
+
+    def _enter(self, version: str) -> None:
+        """Build the catalog's entry in full under another name, so that none is ever seen empty."""
+        description = self._versions.description(version)
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in description["columns"])
+        partition_by = ", ".join(description["partition_by"])
+        names = {"name": self.name, "draft": f"{self.name}_{uuid.uuid4().hex}", "version": version}
         self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            {"name": self.name, "location": location},
+            f"CREATE TABLE IDENTIFIER(:draft) ({columns}) USING orc "
+            + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
+            + "COMMENT :version LOCATION :version",
+            names,
         )
-
-    def _write(self, rows: DataFrame) -> str:
-        database, _, table = self.name.rpartition(".")
-        home = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase())
-        location = f"{unquote(home.locationUri)}/{table}-{uuid.uuid4().hex}"
-        rows.write.orc(location, partitionBy=self.partition_by or None)
-        return location
+        if partition_by:
+            self.spark.catalog.recoverPartitions(names["draft"])
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:name)", names)
 
 
 class KeyedFolder:
     """A Parquet table whose upserts cost as much as the changed rows, not as the table.
 
-    `version=V/change=0` holds a full copy and each later `change=N` the rows of one upsert. A
-    folder counts once Spark has marked it complete, so a stopped write is never seen and a reader
-    keeps the state it started with. After `max_changes` upserts a new full copy is written. Only
-    the newest complete version is ever read, so older ones may be removed once readers are done.
+    `version=V/change=0` holds a full copy and each later `change=N` the rows of one upsert. After
+    `max_changes` upserts a new full copy is written. Reading resolves the changes by key, so a
+    table that is looked up by day is better kept as a `PartitionedFolder`.
     """
 
     def __init__(
@@ -118,17 +189,16 @@ class KeyedFolder:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.max_changes = max_changes
-        self._highest_seen = 0
+        self._versions = _Versions(spark, self.path, f"change=0/{_COMPLETE}")
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
-        return self._current_version() is not None
+        return self._versions.current() is not None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        version = self._current_version()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        full_copy = _narrowed(self._scan(version, [0]).drop("change"), matching, self.key)
+        version = self._versions.require()
+        columns = self._schema(version).names
+        full_copy = _narrowed(self._scan(version, [0]).select(*columns), matching, self.key)
         numbers = self._complete_changes(version)
         if not numbers:
             return full_copy
@@ -136,50 +206,41 @@ class KeyedFolder:
         if len(numbers) > 1:
             newest = changes.groupBy(*self.key).agg(F.max("change").alias("change"))
             current = lookup(changes, newest, [*self.key, "change"], "left_semi")
-        return without_keys_in(full_copy, changes, self.key).unionByName(current.drop("change"))
+        present = current.where(F.col("_removed").isNull()).select(*columns)
+        return without_keys_in(full_copy, changes, self.key).unionByName(present)
 
     def replace(self, rows: DataFrame) -> None:
-        version = f"{self.path}/version={self._highest_version() + 1}"
-        self._write(rows, f"{version}/change=0")
+        version = self._versions.begin()
+        self._write(rows, f"{version}/change=0", complete=True)
         self._schemas = {version: rows.schema}
 
-    def upsert(self, rows: DataFrame) -> None:
-        version = self._current_version()
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        version = self._versions.current()
         if version is None:
             self.replace(rows)
             return
-        stored = {field.name: field.dataType.simpleString() for field in self._schema(version)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        self._write(rows, f"{version}/change={max(self._numbered(version, 'change')) + 1}")
+        _require_columns(self.path, self._schema(version), rows)
+        if instead_of is not None:
+            removals = instead_of.select(*self.key).withColumn("_removed", F.lit(True))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        number = files.numbers_in(self.spark, version, "change")[-1] + 1
+        change = self._versions.own.make(f"{version}/change={number}")
+        # Rows may be costly to compute, so they are written first and looked at afterwards.
+        self._write(rows, change, complete=False)
+        if self._scan(version, [number]).isEmpty():
+            self._versions.own.remove(lambda folder: folder == change)
+            return
+        files.write_text(self.spark, f"{change}/{_COMPLETE}", "")
         if len(self._complete_changes(version)) >= self.max_changes:
             self.replace(self.read())
 
-    def _highest_version(self) -> int:
-        """Count on from the last version seen, so that a long-running job lists them only once."""
-        number = self._highest_seen
-        if not files.exists(self.spark, f"{self.path}/version={number}"):
-            number = max(self._numbered(self.path, "version"), default=0)
-        while files.exists(self.spark, f"{self.path}/version={number + 1}"):
-            number += 1
-        self._highest_seen = number
-        return number
-
-    def _current_version(self) -> str | None:
-        newest_first = range(self._highest_version(), 0, -1)
-        versions = (f"{self.path}/version={number}" for number in newest_first)
-        return next((version for version in versions if self._is_complete(version, 0)), None)
+    def remove_superseded(self) -> None:
+        current = self._versions.current()
+        self._versions.own.remove(lambda folder: not f"{folder}/".startswith(f"{current}/"))
 
     def _complete_changes(self, version: str) -> list[int]:
-        numbers = self._numbered(version, "change")
-        return [number for number in numbers if number and self._is_complete(version, number)]
-
-    def _is_complete(self, version: str, change: int) -> bool:
-        return files.exists(self.spark, f"{version}/change={change}/_SUCCESS")
-
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        names = files.child_names(self.spark, folder)
-        return [int(name.split("=")[1]) for name in names if re.fullmatch(rf"{prefix}=\d+", name)]
+        numbers = files.numbers_in(self.spark, version, "change")[1:]
+        return [n for n in numbers if files.exists(self.spark, f"{version}/change={n}/{_COMPLETE}")]
 
     def _schema(self, version: str) -> StructType:
         if version not in self._schemas:
@@ -187,16 +248,120 @@ class KeyedFolder:
         return self._schemas[version]
 
     def _scan(self, version: str, changes: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self._schema(version))).add("change", "integer")
-        reader = self.spark.read.schema(schema).option("basePath", version)
+        schema = StructType(list(self._schema(version))).add("_removed", "boolean")
+        reader = self.spark.read.schema(schema.add("change", "integer")).option("basePath", version)
         return reader.parquet(*(f"{version}/change={number}" for number in changes))
 
     @staticmethod
-    def _write(rows: DataFrame, folder: str) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _write(rows: DataFrame, folder: str, complete: bool) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
+        writer.parquet(folder, mode="append")
+
+
+class PartitionedFolder:
+    """A Parquet table in partitions by a column of few values, such as a day, each sorted by key.
+
+    A write stores only the partitions that it touches, and a list of the version in which every
+    partition now lies. Reading is a plain scan, which a filter on that column prunes. Unless the
+    column is part of the key, an upsert scans the key column to find the partitions that its keys
+    leave.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.partition_by = partition_by
+        self._versions = _Versions(spark, self.path, _DESCRIPTION)
+
+    def exists(self) -> bool:
+        return self._versions.current() is not None
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        schema, partitions = self._layout()
+        return _narrowed(self._scan(schema, partitions), matching, self.key)
+
+    def replace(self, rows: DataFrame) -> None:
+        # Stored first, because cutting rows into ranges evaluates them twice.
+        with Scratch(self.spark) as scratch:
+            self._write(scratch.store(rows, "new-rows"), {})
+
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        if not self.exists():
+            self.replace(rows)
+            return
+        schema, partitions = self._layout()
+        _require_columns(self.path, schema, rows)
+        with Scratch(self.spark) as scratch:
+            rows = scratch.store(rows, "upserted-rows")
+            left = keys = _changed_keys(rows, instead_of, self.key)
+            if self.partition_by not in self.key:
+                left = _narrowed(self._scan(schema, partitions), keys, self.key)
+            value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(""))
+            values = rows.select(value).union(left.select(value)).distinct()
+            if touched := {row[0] for row in values.collect()}:
+                before = self._scan(schema, _only(partitions, touched))
+                after = without_keys_in(before, keys, self.key).unionByName(rows)
+                self._write(after, _only(partitions, partitions.keys() - touched))
+
+    def remove_superseded(self) -> None:
+        used = {f"{self.path}/{folder.split('/')[0]}" for folder in self._layout()[1].values()}
+        used.add(self._versions.current())
+        self._versions.own.remove(lambda folder: folder not in used)
+
+    def _layout(self) -> tuple[StructType, dict[str, str]]:
+        """Return the schema, and each partition's folder by its value as text, null being empty."""
+        description = self._versions.description(self._versions.require())
+        return StructType.fromJson(description["schema"]), description["partitions"]
+
+    def _scan(self, schema: StructType, partitions: Mapping[str, str]) -> DataFrame:
+        def scan(values: Collection[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType(list(schema)).add("_was_empty", "boolean"))
+            folders = (f"{self.path}/{partitions[value]}" for value in sorted(values))
+            listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+            with fallback_settings(self.spark, {listing: str(task_slots(self.spark))}):
+                return reader.option("basePath", self.path).parquet(*folders)
+
+        rows = scan(partitions.keys() - {""}).select(*schema.names)
+        if "" not in partitions:
+            return rows
+        value = F.when(F.col("_was_empty"), "").cast(schema[self.partition_by].dataType)
+        blank = scan([""]).withColumn(self.partition_by, value)
+        return rows.unionByName(blank.select(*schema.names))
+
+    def _write(self, rows: DataFrame, untouched: Mapping[str, str]) -> None:
+        """Write a version. Ranges give a quiet partition one file, and a busy one many."""
+        order, version = [self.partition_by, *self.key], self._versions.begin()
+        ranged = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
+        marked = ranged.withColumn("_was_empty", F.col(self.partition_by).cast("string") == "")
+        marked.sortWithinPartitions(*order).write.parquet(version, "append", self.partition_by)
+        partitions = dict(untouched)
+        for name in files.child_names(self.spark, version):
+            if value := unquote(name.partition("=")[2]):
+                folder = f"{version.removeprefix(self.path + '/')}/{name}"
+                partitions["" if value == _BLANK_PARTITION else value] = folder
+        description = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        self._versions.complete(version, json.dumps(description))
 
 
 def _narrowed(rows: DataFrame, matching: DataFrame | None, key: Sequence[str]) -> DataFrame:
     if matching is None:
         return rows
     return lookup(rows, matching.select(*key).distinct(), key, "left_semi")
+
+
+def _changed_keys(rows: DataFrame, instead_of: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    sides = (side.select(*key) for side in (rows, instead_of) if side is not None)
+    return reduce(DataFrame.union, sides)
+
+
+def _require_columns(path: str, schema: StructType, rows: DataFrame) -> None:
+    stored = {field.name: field.dataType.simpleString() for field in schema}
+    if dict(rows.dtypes) != stored:
+        raise ValueError(f"{path} has the columns {stored}, not {dict(rows.dtypes)}")
+
+
+def _only(partitions: Mapping[str, str], values: Collection[str]) -> dict[str, str]:
+    return {value: folder for value, folder in partitions.items() if value in values}

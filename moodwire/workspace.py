@@ -40,14 +40,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._own = files.OwnFolders(spark)
+        self._folder = self._own.make(new_folder(spark, "scratch"))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, location = files.locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        self._own.remove(lambda _: True)
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute `rows` once and return a scan that is valid until the block ends."""

@@ -12,6 +12,7 @@ from moodwire.queries import scratch
 from moodwire.queries import serving as queries
 from moodwire.queries.catalogue import QUERIES
 from moodwire.queries.classification import recorded_endpoint
+from moodwire.sources import files
 from moodwire.sources.dataset import append_to_table, read_table
 from tests.support import assert_same_rows, at, frame, physical_plan, records, run_duckdb
 
@@ -56,8 +57,8 @@ def test_a_rebuild_that_stopped_between_stages_is_cured_by_running_it_again(spar
     assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
 
 
-def test_a_url_that_moves_leaves_its_old_day(spark):
-    target = scratch.table(spark, "articles", ["url"])
+def test_a_url_that_moves_leaves_its_old_day(spark, tmp_path):
+    target = serving.published_articles_in(spark, str(tmp_path))
     target.replace(
         frame(spark, "published_articles", [{"url": "u", "day": "2025-12-05", "author": "ann"}])
     )
@@ -84,8 +85,8 @@ def test_a_late_load_writes_only_its_days_and_counts_once(spark):
     for _ in range(2):
         late_days.apply_load("tuesday", load, known, table)
 
-    writes = [spark.read.parquet(f"{table.path}/version=1/change={n}") for n in (1, 2)]
-    assert [rows.count() for rows in writes] == [1, 0]
+    assert files.numbers_in(spark, f"{table.path}/version=1", "change") == [0, 1]
+    assert spark.read.parquet(f"{table.path}/version=1/change=1").count() == 1
     figures = sorted(late_days.read_figures(table).collect())
     assert figures[1] == (date(2025, 12, 2), 2, 1, 7.0, None)
 

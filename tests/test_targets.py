@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from moodwire import workspace
 from moodwire.queries import scratch
 from moodwire.session import fallback_settings
-from moodwire.sources.targets import KeyedFolder
+from moodwire.sources import files
+from moodwire.sources.targets import CatalogTable, KeyedFolder, PartitionedFolder
+from tests.support import physical_plan
 
 
 def rows(spark, *pairs):
@@ -22,11 +24,17 @@ def content(target):
     return sorted(((row.id, row.value) for row in target.read().collect()), key=str)
 
 
-@pytest.fixture(params=["folder", "catalog"])
+@pytest.fixture(params=["folder", "partitioned", "catalog"])
 def target(request, spark, tmp_path):
     if request.param == "folder":
         return KeyedFolder(spark, str(tmp_path), ["id"])
-    return scratch.warehouse(spark).classified
+    if request.param == "partitioned":
+        return PartitionedFolder(spark, str(tmp_path), ["id"], "value")
+    return scratch.warehouse(spark, str(tmp_path)).classified
+
+
+def data_files(folder):
+    return {str(path.parent.relative_to(folder)) for path in folder.rglob("part-*")}
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, target):
@@ -40,6 +48,77 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, target):
     assert sorted(target.read(matching=spark.range(3)).collect()) == [(1, None), (2, "c")]
 
 
+def test_an_upsert_can_remove_keys_and_an_empty_one_stores_nothing(spark, target, tmp_path):
+    target.replace(rows(spark, (1, "a"), (2, "b"), (3, "c")))
+
+    target.upsert(rows(spark, (2, "d")), instead_of=spark.range(3))
+    stored = set(tmp_path.rglob("*"))
+    target.upsert(rows(spark))
+
+    assert content(target) == [(2, "d"), (3, "c")]
+    assert set(tmp_path.rglob("*")) == stored
+    target.upsert(rows(spark), instead_of=spark.range(9))
+    assert content(target) == []
+
+
+def test_only_superseded_folders_of_its_own_are_removed(spark, target, tmp_path):
+    foreign = tmp_path / ("classified_stories" * isinstance(target, CatalogTable)) / "version=1"
+    foreign.mkdir(parents=True)
+    for value in "ab":
+        superseded = data_files(tmp_path)
+        target.replace(rows(spark, (1, value)))
+        target.upsert(rows(spark, (2, value * 2)))
+
+    target.remove_superseded()
+
+    assert content(target) == [(1, "b"), (2, "bb")]
+    assert foreign.exists()
+    assert superseded and superseded.isdisjoint(data_files(tmp_path))
+
+
+def test_a_partitioned_folder_rewrites_and_reads_only_what_is_touched(spark, tmp_path):
+    target = PartitionedFolder(spark, str(tmp_path), ["id"], "value")
+    target.replace(rows(spark, (1, "a"), (2, "a"), (3, "b"), (4, ""), (5, None), (6, "é/ %=:+")))
+
+    target.upsert(rows(spark, (1, "c")))
+    target.upsert(rows(spark, (3, "c"), (7, "é/ %=:+")))
+
+    written = data_files(tmp_path)
+    assert {each for each in written if "=2" in each} == {"version=2/value=a", "version=2/value=c"}
+    assert [value for _, value in content(target)] == ["c", "a", "c", "", None, *["é/ %=:+"] * 2]
+    plan = physical_plan(target.read().where("value = 'c'"))
+    assert "PartitionFilters: [isnotnull(value" in plan
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("step", ["mark", "CREATE", "recover", "DROP", "RENAME"])
+def test_a_replace_that_stops_at_any_step_leaves_the_old_rows_or_the_new(
+    spark, tmp_path, monkeypatch, step
+):
+    def open_table():
+        database = scratch.warehouse(spark, str(tmp_path)).database
+        return CatalogTable(spark, f"{database}.parts", partition_by=["value"])
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run_until_step(statement, names):
+        return stop() if step in statement else run_sql(statement, names)
+
+    table, run_sql = open_table(), spark.sql
+    table.create(rows(spark, (1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        steps = {"mark": (files, "write_text"), "recover": (spark.catalog, "recoverPartitions")}
+        patch.setattr(spark, "sql", run_until_step)
+        if step in steps:
+            patch.setattr(*steps[step], stop)
+        table.replace(rows(spark, (2, "new")))
+
+    if spark.catalog.tableExists(table.name):
+        assert spark.table(table.name).collect() == [(1, "old")]
+    assert content(open_table()) == content(table) == [(1, "old") if step == "mark" else (2, "new")]
+
+
 def test_a_failed_upsert_leaves_no_trace(spark, target):
     target.replace(rows(spark, (1, "a")))
     fails_midway = F.when(F.col("id") == 7, F.raise_error("disk lost")).otherwise("partial")
@@ -118,6 +197,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_
     assert list(Path(tmp_path).glob("moodwire-*/numbers-*/*.parquet"))
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with workspace.Scratch(spark) as tables:
+        (path,) = tables.store(rows(spark, (1, "a")), "pairs").inputFiles()
+        assert files.exists(spark, path)
+
+    assert not files.exists(spark, path)
+
+
 def test_a_single_machine_falls_back_to_its_temporary_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
