@@ -9,7 +9,7 @@ from moodwire.plans import announce
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import CLASSIFY_STORIES_SQL, sentiment_labels
-from moodwire.sources.dataset import read_spread, read_table, stream_spread, stream_table
+from moodwire.sources.dataset import read_table, stream_table
 from moodwire.sources.messages import MessageFolder
 from moodwire.streaming import decode, feed_stays, item_stats, live_listing, page_pairs, speed_layer
 from moodwire.streaming.runs import await_all
@@ -38,7 +38,7 @@ EMIT_ARTICLE_EVENTS_SQL = f"""
 
 def message_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many days late messages arrive, to tell when a day's figures have settled."""
-    return messages.lateness(read_spread(spark, sf_dir, "article_messages"))
+    return messages.lateness(read_table(spark, sf_dir, "article_messages"))
 
 
 MESSAGE_LATENESS_SQL = f"""
@@ -92,8 +92,7 @@ STREAM_REDELIVERY_SAFE_STATS_SQL = f"""
 def speed_layer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the published daily figures current from messages, continuing the batch values."""
     target, run = scratch.published_days(spark, sf_dir), scratch.stream_run(spark)
-    rejects = new_folder(spark, "rejected-messages")
-    await_all(*speed_layer.start_speed_layer(_messages(spark, sf_dir), target, run, rejects))
+    await_all(*speed_layer.start_speed_layer(_messages(spark, sf_dir), target, run))
     return target.read()
 
 
@@ -137,7 +136,7 @@ STREAM_SLIDING_ACTIVITY_SQL = f"""
 def stream_classify_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify stories as they land and keep the url-keyed article listing current."""
     target, run = scratch.published_articles(spark, sf_dir), scratch.stream_run(spark)
-    stories, labels = stream_spread(spark, sf_dir, "raw_stories"), sentiment_labels(spark, sf_dir)
+    stories, labels = stream_table(spark, sf_dir, "raw_stories"), sentiment_labels(spark, sf_dir)
     await_all(live_listing.start_classify_publish(stories, labels, target, run))
     return target.read()
 
@@ -187,8 +186,8 @@ STREAM_ITEM_DAILY_STATS_SQL = f"""
 
 def stream_feed_stays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track live how long stories stay on each feed, as sessions of sightings."""
-    slots, run = scratch.table(spark, "feed-slots", feed_stays.SLOT_KEY), scratch.stream_run(spark)
-    snapshots = stream_spread(spark, sf_dir, "feed_snapshots")
+    slots = feed_stays.slots_in(spark, new_folder(spark, "feed-slots"))
+    snapshots, run = stream_table(spark, sf_dir, "feed_snapshots"), scratch.stream_run(spark)
     await_all(feed_stays.start_tracking(snapshots, slots, run))
     return feed_stays.read_stays(slots)
 
@@ -209,4 +208,4 @@ STREAM_FEED_STAYS_SQL = f"""
 
 
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_spread(spark, sf_dir, "article_messages")
+    return stream_table(spark, sf_dir, "article_messages")

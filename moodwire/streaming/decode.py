@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.operators.messages import REJECTED, decode
+from moodwire.operators.messages import EVENT, REJECTED, decode
 from moodwire.schemas import ARTICLE_MESSAGES
 from moodwire.streaming.runs import StreamRun
 
@@ -27,7 +27,6 @@ def read_decoded(spark: SparkSession, output: str, status: str | None = None) ->
     return decoded if status is None else decoded.where(F.col("status") == status)
 
 
-def start_keeping_rejects(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
-    """Append the undecodable messages to the folder `output`, unchanged."""
-    rejects = decode(messages).where(F.col("status") == REJECTED).select(*messages.columns)
-    return run.append_to(rejects, output)
+def stream_events(spark: SparkSession, output: str) -> DataFrame:
+    """Follow the events output of `start_decoding`, one committed batch after another."""
+    return spark.readStream.schema(_DECODED).parquet(output).where(F.col("status") == EVENT)

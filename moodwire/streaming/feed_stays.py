@@ -8,16 +8,22 @@ needs no retraction, and open stays are visible at once.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.dates import utc_date
 from moodwire.operators.feeds import feed_sightings
-from moodwire.sources.targets import Target
+from moodwire.sources.targets import PartitionedFolder, Target
 from moodwire.streaming.runs import StreamRun, with_horizon
 
 STAY_GAP = timedelta(minutes=60)
-SLOT_KEY = ["feed", "id", "slot"]
+SLOT_KEY = ["day", "feed", "id", "slot"]
+
+
+def slots_in(spark: SparkSession, folder: str) -> PartitionedFolder:
+    """Return a table of slots laid out by day, so that a batch touches only its own days."""
+    return PartitionedFolder(spark, folder, SLOT_KEY, partition_by="day")
 
 
 def start_tracking(
@@ -34,7 +40,8 @@ def start_tracking(
             F.min("feed_rank").alias("best_rank"),
         )
     )
-    keyed = summaries.withColumn("slot", F.col("window.start")).drop("window")
+    start = F.col("window.start")
+    keyed = summaries.withColumns({"slot": start, "day": utc_date(start)}).drop("window")
     return run.for_each_batch(keyed, lambda updated, _: slots.upsert(updated))
 
 

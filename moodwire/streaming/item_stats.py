@@ -1,113 +1,62 @@
 """Daily figures straight from API fetches, where a newer fetch replaces a story's older one.
 
-Spark's state remembers each id's newest fetch. When another supersedes it, the old values are
-taken back and the new ones added, so a batch costs as much as its own fetches and never rereads
-the items seen before.
+A narrow table keyed by id remembers each id's newest fetch. When another supersedes it, the old
+values are taken back from their day's sums and the new ones added. A batch writes only the ids and
+days that it changes, and makes no assumption about how ids are handed out.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodwire.functions.dates import from_epoch, utc_date
 from moodwire.operators import daily
 from moodwire.operators.items import is_linked_story, successful
 from moodwire.sources.targets import KeyedFolder, Target
 from moodwire.streaming.runs import StreamRun
-
-# State is kept for blocks of 2^13 consecutive ids. That bounds each entry, and since the site hands
-# out ids in order, a batch touches few blocks and each is handled as one array.
-BLOCK_BITS = 13
-
-# A reading is a row of integers without nulls, which crosses into numpy exactly.
-_READING = ["id", "fetch_id", "counts", "day", "upvotes", "has_upvotes", "comments", "has_comments"]
-_ID, _FETCH_ID, _COUNTS = range(3)
-_READING_SCHEMA = ", ".join(f"{name} bigint" for name in _READING)
+from moodwire.workspace import Scratch
 
 
 def start_item_stats(api_items: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
-    """Keep in `target` the daily figures of all ids whose newest fetch is a dated, linked story."""
-    sums = KeyedFolder(api_items.sparkSession, f"{run.progress}/sums", ["day"])
-
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        updated = daily.daily_sums(_as_articles(changes), F.col("sign"))
-        if sums.exists():
-            # A day that this batch reached before a stop must not take it again.
-            unapplied = F.col("batch_id").isNull() | (F.col("batch_id") < batch_id)
-            updated = daily.add_sums(updated, sums.read()).where(unapplied)
-        sums.upsert(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    """Keep in `target` the daily figures of all ids whose newest fetch is a dated, linked story.
+
+    The sums are updated before the ids. A batch that is replayed in between finds its number on the
+    days it has reached, and one that is replayed later finds nothing newer than what is stored.
+    """
+    spark = api_items.sparkSession
+    sums = KeyedFolder(spark, f"{run.progress}/sums", ["day"])
+    known = KeyedFolder(spark, f"{run.progress}/items", ["id"])
+
+    def apply(readings: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            newest = readings.groupBy("id").agg(F.max("reading").alias("reading"))
+            changes = scratch.store(_superseding(scratch.store(newest, "newest"), known), "changes")
+            signed = F.stack(F.lit(2), "reading", F.lit(1), "replaced", F.lit(-1))
+            articles = changes.select(signed.alias("article", "sign")).select("article.*", "sign")
+            updated = daily.daily_sums(articles.dropna(subset="day"), F.col("sign"))
+            if sums.exists():
+                unapplied = F.col("batch_id").isNull() | (F.col("batch_id") < batch_id)
+                updated = daily.add_sums(updated, sums.read()).where(unapplied)
+            sums.upsert(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            known.upsert(changes.drop("replaced").sortWithinPartitions("id"))
         target.replace(daily.stats_from_sums(sums.read()))
 
-    changes = (
-        _readings(api_items)
-        # Thinned out before the shuffle, so that an id fetched over and over floods no task.
-        .mapInPandas(_newest_of_each_batch, _READING_SCHEMA)
-        .withColumn("block", F.shiftright("id", BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _supersede,
-            f"{_READING_SCHEMA}, sign bigint",
-            "readings binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return run.for_each_batch(changes, apply)
+    return run.for_each_batch(_readings(api_items), apply)
 
 
 def _readings(api_items: DataFrame) -> DataFrame:
-    day = F.unix_date(utc_date(from_epoch(F.col("unix_time"))))
-    score, descendants = F.col("score"), F.col("descendants")
-    values = [
-        F.col("id"),
-        F.col("fetch_id"),
-        is_linked_story() & day.isNotNull(),
-        day,
-        score,
-        score.isNotNull(),
-        descendants,
-        descendants.isNotNull(),
-    ]
-    integers = (F.coalesce(value.cast("bigint"), F.lit(0)) for value in values)
-    return successful(api_items).select(*integers).toDF(*_READING)
-
-
-def _as_articles(changes: DataFrame) -> DataFrame:
-    metrics = (F.when(F.col(f"has_{name}") == 1, F.col(name)).alias(name) for name in daily.METRICS)
-    day = F.date_from_unix_date(F.col("day").cast("int")).alias("day")
-    return changes.select(day, *metrics, "sign")
-
-
-def _is_newest(readings: np.ndarray) -> np.ndarray:
-    """Mark the one reading of each id with the greatest fetch id."""
-    order = np.lexsort((readings[:, _FETCH_ID], readings[:, _ID]))
-    ids = readings[order, _ID]
-    newest = np.ones(len(readings), dtype=bool)
-    newest[order[:-1]] = ids[:-1] != ids[1:]
-    return newest
-
-
-def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch[_is_newest(batch.to_numpy())]
-
-
-def _supersede(
-    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Yield a block's new readings with sign 1 and the readings they replace with sign -1."""
-    packed = state.get[0] if state.exists else b""
-    known = np.frombuffer(packed, dtype="<i8").reshape(-1, len(_READING))
-    for batch in batches:
-        readings = np.vstack([known, batch[_READING].to_numpy()])
-        is_newest = _is_newest(readings)
-        sign = is_newest.astype(np.int64) - (np.arange(len(readings)) < len(known))
-        changed = (sign != 0) & (readings[:, _COUNTS] == 1)
-        known = readings[is_newest]
-        yield pd.DataFrame(np.column_stack([readings, sign])[changed], columns=[*_READING, "sign"])
-    state.update((known.astype("<i8").tobytes(),))
+    """Reduce fetches to a `reading` that sorts by recency; it has no day unless the item counts."""
+    day = F.when(is_linked_story(), utc_date(from_epoch(F.col("unix_time")))).alias("day")
+    metrics = F.col("score").alias("upvotes"), F.col("descendants").alias("comments")
+    return successful(api_items).select("id", F.struct("fetch_id", day, *metrics).alias("reading"))
+
+
+def _superseding(newest: DataFrame, known: Target) -> DataFrame:
+    """Keep the readings that are newer than their id's stored one, which they have `replaced`."""
+    stored = newest.limit(0)
+    if known.exists():
+        # Fetches mostly concern recent ids, so this range lets the scan skip most of the table.
+        lowest, highest = newest.agg(F.min("id"), F.max("id")).first()
+        stored = known.read(matching=newest).where(F.col("id").between(lowest, highest))
+    compared = newest.join(stored.toDF("id", "replaced"), "id", "left")
+    return compared.where(F.col("replaced").isNull() | (F.col("reading") > F.col("replaced")))

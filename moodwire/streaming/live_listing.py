@@ -9,6 +9,7 @@ from moodwire.operators import listing
 from moodwire.operators.classify import classify
 from moodwire.operators.items import is_linked_story
 from moodwire.operators.scorers import Label, Scorer, cue_word_scorer
+from moodwire.operators.skew import spread
 from moodwire.operators.stories import eligible_stories
 from moodwire.sources.targets import Target
 from moodwire.streaming.runs import StreamRun
@@ -20,13 +21,15 @@ def start_classify_publish(
     published_articles: Target,
     run: StreamRun,
     scorer: Scorer = cue_word_scorer,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Label arriving stories and let each compete with the row that its url already has.
 
-    The best row wins whatever the order of arrival, so replaying a batch changes nothing.
+    The best row wins whatever the order of arrival, so replaying a batch changes nothing. The
+    scorer runs in the tasks that read the stories, unless a number of `tasks` is given.
     """
     listable = eligible_stories(raw_stories.where(is_linked_story()).dropna(subset="unix_time"))
-    articles = listing.daily_articles(classify(listable, labels, scorer))
+    articles = listing.daily_articles(classify(spread(listable, tasks), labels, scorer))
 
     def publish(candidates: DataFrame, _: int) -> None:
         # Cached because it is used twice, and scoring is the costly part.

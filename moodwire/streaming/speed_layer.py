@@ -15,8 +15,8 @@ from moodwire.operators.messages import EVENT, MESSAGE_KEY, decode, events
 from moodwire.operators.skew import thin_out_copies
 from moodwire.schemas import PUBLISHED_DAYS
 from moodwire.sources.targets import KeyedFolder, Target
-from moodwire.streaming.decode import start_keeping_rejects
-from moodwire.streaming.runs import StreamRun, with_horizon
+from moodwire.streaming.decode import start_decoding, stream_events
+from moodwire.streaming.runs import StreamRun, await_all, with_horizon
 
 
 def start_daily_stats(messages: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
@@ -39,12 +39,15 @@ def start_deduplicated_stats(
 
 
 def start_speed_layer(
-    messages: DataFrame, published_days: Target, run: StreamRun, rejects: str | None = None
+    messages: DataFrame, published_days: Target, run: StreamRun, decoded: str | None = None
 ) -> list[StreamingQuery]:
-    """Continue the published figures with each message, and keep undecodable ones in `rejects`.
+    """Continue the published figures with each message, and set undecodable ones aside.
+
+    The topic is read and decoded once, into the events and rejects outputs of the folder `decoded`,
+    by default below the progress folder. The figures follow the events output.
 
     The figures that the table holds at the first start are saved with the progress, and remain
-    the base on which every later batch builds. Rejects go below the progress folder by default.
+    the base on which every later batch builds.
     """
     base = _saved_base(messages, run)
     if not base.exists():
@@ -55,11 +58,17 @@ def start_speed_layer(
     def publish(sums: DataFrame, _: int) -> None:
         published_days.upsert(daily.continue_stats(base_figures, sums))
 
-    rejects = rejects or f"{run.progress}/rejects"
-    return [
-        run.part("figures").for_each_batch(daily.daily_sums(events(messages)), publish),
-        start_keeping_rejects(messages, rejects, run.part("rejecting")),
-    ]
+    decoded = decoded or f"{run.progress}/decoded"
+    decoding = start_decoding(messages, decoded, run.part("decoding"))
+    try:
+        if run.every is None:
+            # A run that ends by itself takes only the events that are there when it starts.
+            await_all(decoding)
+        sums = daily.daily_sums(stream_events(messages.sparkSession, decoded))
+        return [decoding, run.part("counting").for_each_batch(sums, publish)]
+    except BaseException:
+        decoding.stop()
+        raise
 
 
 def start_after_cutover(

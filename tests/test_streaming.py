@@ -16,7 +16,7 @@ from moodwire.sources.dataset import read_table
 from moodwire.sources.messages import MessageFolder, stream_kafka
 from moodwire.streaming import decode, feed_stays, item_stats, live_listing, page_pairs, speed_layer
 from moodwire.streaming.runs import StreamRun, await_all
-from tests.support import assert_same_rows, at, frame, run_duckdb, stored_records
+from tests.support import CrashingTarget, assert_same_rows, at, frame, run_duckdb, stored_records
 
 PORTIONS = 3
 
@@ -36,21 +36,6 @@ class Inbox:
         return self.spark.readStream.schema(TABLES[self.name]).parquet(str(self.folder))
 
 
-class CrashingTarget:
-    """Lets a write through and then fails, as a crash before the batch is committed would."""
-
-    def __init__(self, target):
-        self.target, self.exists, self.read = target, target.exists, target.read
-
-    def upsert(self, rows):
-        self.target.upsert(rows)
-        raise ConnectionError("crashed after writing")
-
-    def replace(self, rows):
-        self.target.replace(rows)
-        raise ConnectionError("crashed after writing")
-
-
 @pytest.fixture
 def run(tmp_path):
     return StreamRun(f"{tmp_path}/progress")
@@ -117,18 +102,36 @@ def test_running_figures(spark, arrivals, run, check, start, table, key, stateme
 
 
 def test_speed_layer(spark, awkward_data, arrivals, run, check, tmp_path):
-    target, rejects = scratch.published_days(spark, awkward_data), f"{tmp_path}/rejects"
+    target, decoded = scratch.published_days(spark, awkward_data), f"{tmp_path}/decoded"
 
     run_with_a_crash(
         arrivals("article_messages"),
-        lambda stream, to: speed_layer.start_speed_layer(stream, to, run, rejects),
+        lambda stream, to: speed_layer.start_speed_layer(stream, to, run, decoded),
         target,
     )
 
     check(target.read(), queries.SPEED_LAYER_UPSERT_SQL)
     delivered = read_table(spark, awkward_data, "article_messages")
     undecodable = messages.decode(delivered).where("status = 'rejected'").select(delivered.columns)
-    assert_same_rows(spark.read.parquet(rejects), undecodable)
+    rejects = decode.read_decoded(spark, decoded, messages.REJECTED)
+    assert_same_rows(rejects.select(delivered.columns), undecodable)
+
+
+def test_a_continuous_speed_layer_reads_its_topic_once(spark, tmp_path):
+    inbox, target = Inbox(spark, tmp_path, "article_messages"), scratch.table(spark, "t", ["day"])
+    run = StreamRun(f"{tmp_path}/progress", every="100 milliseconds")
+    running = speed_layer.start_speed_layer(inbox.stream(), target, run)
+    try:
+        inbox.add([message(1, "2025-12-05", upvotes=30)])
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+
+    assert target.read().collect() == [("2025-12-05", 1, 30.0, 0.0)]
+    sources = [query.lastProgress["sources"][0]["description"] for query in running]
+    assert ["article_messages" in source for source in sources] == [True, False]
 
 
 def test_live_listing(spark, awkward_data, arrivals, run, check):
@@ -144,8 +147,8 @@ def test_live_listing(spark, awkward_data, arrivals, run, check):
     check(target.read(), queries.STREAM_CLASSIFY_PUBLISH_SQL)
 
 
-def test_feed_stays(spark, arrivals, run, check):
-    slots = scratch.table(spark, "slots", feed_stays.SLOT_KEY)
+def test_feed_stays(spark, arrivals, run, check, tmp_path):
+    slots = feed_stays.slots_in(spark, f"{tmp_path}/slots")
 
     run_with_a_crash(
         arrivals("feed_snapshots"),
@@ -191,7 +194,7 @@ def test_a_horizon_bounds_the_state_of_the_pairing(spark, run, tmp_path):
     assert sorted(page_pairs.read_pairs(spark, output).collect()) == [
         (n, n, 1, "u", 4) for n in range(1, 6)
     ]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2 + page_pairs.SALTS
 
 
 def test_a_horizon_bounds_the_remembered_messages(spark, run, tmp_path):
@@ -220,7 +223,7 @@ def test_a_horizon_bounds_the_open_windows(spark, run, tmp_path):
 def test_a_horizon_bounds_the_open_slots(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path, "feed_snapshots")
     inbox.add({"feed": "top", "fetched_at": at(f"2025-12-0{n}"), "body": "[7]"} for n in (1, 2, 3))
-    slots = scratch.table(spark, "slots", feed_stays.SLOT_KEY)
+    slots = feed_stays.slots_in(spark, f"{tmp_path}/slots")
 
     query = feed_stays.start_tracking(inbox.stream(), slots, run, horizon="1 hour")
     await_all(query)
