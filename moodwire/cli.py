@@ -1,34 +1,38 @@
 """The command line: one subcommand for each step of running the system."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators import engagement, feeds, listing, main_content, pages
 from moodwire.operators.entailment import entailment_scorer
 from moodwire.operators.scorers import DEFAULT_SENTIMENT_LABELS
-from moodwire.plans import announce, classified, collect, serving
+from moodwire.plans import announce, classified, collect, reextract, retract, serving, text_archive
 from moodwire.plans.serving import Warehouse
 from moodwire.queries.catalogue import QUERIES
 from moodwire.session import build_session
 from moodwire.sources import jsonl
 from moodwire.sources.dataset import read_table
 from moodwire.sources.messages import MessageFolder, stream_kafka
-from moodwire.sources.targets import KeyedFolder
+from moodwire.sources.targets import KeyedFolder, Target
 from moodwire.sources.transports import LiveEndpoint, LivePages, LiveSite
 from moodwire.streaming import live_listing, speed_layer
 from moodwire.streaming.runs import StreamRun, await_all
 
-EXTRACTORS = {"markup": pages.extract_text, "main-content": main_content.extract_main_content}
+EXTRACTORS = {"markup": pages.extract_text, "main-content": main_content.extract_with_fallback}
 
 # Every option of any command. A command takes those that its function has a parameter for, and
 # requires those whose parameter has no default. A `warehouse` stands for that class's parameters.
 OPTIONS = {
     "api_url": {"help": "base url of the news site's JSON API"},
+    "archive": {"help": "folder of the texts that the raw folder does not hold"},
     "classified_folder": {"help": "keep the classified table here instead of in the catalog"},
     "connections": {"help": "parallel calls to the model service", "type": int},
     "cutover": {"help": "instant of the last rebuild, with offset", "type": datetime.fromisoformat},
@@ -40,13 +44,16 @@ OPTIONS = {
     "extractor": {"help": "how article text is found in a page", "choices": list(EXTRACTORS)},
     "feed": {"help": "ranked feed to collect", "choices": feeds.FEEDS},
     "kafka": {"help": "bootstrap servers; without them the topic is a folder"},
+    "limit": {"help": "print no more than this many rows", "type": int},
+    "location": {"help": "folder of the database; by default below Spark's warehouse folder"},
     "model": {"help": "folder of an exported entailment model"},
     "name": {"help": "query to run", "choices": list(QUERIES), "metavar": "NAME"},
-    "output": {"help": "new Parquet folder for the whole result; otherwise its start is printed"},
+    "output": {"help": "new folder for the result, which is otherwise printed"},
     "progress": {"help": "shared folder where the stream keeps its progress"},
     "published": {"help": "folder of the two published tables"},
     "raw": {"help": "folder of collected stories as JSON Lines"},
     "stories": {"help": "how many feed entries to try", "type": int},
+    "tasks": {"help": "tasks to share the parsing of pages or the model's work", "type": int},
     "topic": {"help": "topic of new-article messages"},
 }
 
@@ -59,12 +66,26 @@ def collect_feed(
     stories: int = feeds.DEFAULT_FEED_LENGTH,
     extractor: str = "markup",
     data: str | None = None,
+    tasks: int | None = None,
 ) -> None:
     """Fetch a feed's stories and their pages, and add them to the raw folder."""
-    site, extract = LiveSite(api_url), EXTRACTORS[extractor]
+    site, extract = LiveSite(api_url), partial(EXTRACTORS[extractor], tasks=tasks)
     collect.crawl(spark, site, LivePages(), raw, feed, stories, extract, data)
 
 
+def renew_text(
+    spark: SparkSession,
+    raw: str,
+    data: str,
+    output: str,
+    extractor: str = "markup",
+    tasks: int | None = None,
+) -> None:
+    """Copy the raw folder with article text extracted anew from the downloaded pages."""
+    lines, page_fetches = jsonl.read_lines(spark, raw), read_table(spark, data, "page_fetches")
+    reextract.reextract(lines, page_fetches, output, partial(EXTRACTORS[extractor], tasks=tasks))
+
+
 def classify(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -77,10 +98,14 @@ def classify(
     classified.classify_folder(spark, raw, service, warehouse.classified)
 
 
-def classify_new(spark: SparkSession, warehouse: Warehouse, raw: str, model: str) -> None:
+def classify_new(
+    spark: SparkSession, warehouse: Warehouse, raw: str, model: str, tasks: int | None = None
+) -> None:
     """Label the stories that the classified table lacks, with a model that the executors run."""
     stories, scorer = jsonl.read_stories(spark, raw), entailment_scorer(spark, model)
-    classified.classify_new_stories(stories, DEFAULT_SENTIMENT_LABELS, warehouse.classified, scorer)
+    classified.classify_new_stories(
+        stories, DEFAULT_SENTIMENT_LABELS, warehouse.classified, scorer, tasks
+    )
 
 
 def retry_failed(
@@ -95,6 +120,18 @@ def refresh_votes(spark: SparkSession, warehouse: Warehouse, data: str) -> None:
     classified.refresh_engagement(warehouse.classified, read_table(spark, data, "api_items"))
 
 
+def offload_text(spark: SparkSession, warehouse: Warehouse, raw: str, archive: str) -> None:
+    """Take the article text out of the classified table, archiving what the raw folder lacks."""
+    texts = KeyedFolder(spark, archive, text_archive.ARCHIVE_KEY)
+    text_archive.offload_texts(warehouse.classified, jsonl.read_stories(spark, raw), texts)
+
+
+def retract_withdrawn(spark: SparkSession, warehouse: Warehouse, data: str, published: str) -> None:
+    """Remove stories that were deleted or unlinked from the classified and published tables."""
+    targets = warehouse.classified, _days(spark, published), _articles(spark, published)
+    retract.retract_stories(read_table(spark, data, "api_items"), *targets)
+
+
 def publish(spark: SparkSession, warehouse: Warehouse, published: str) -> None:
     """Derive the daily tables from the classified table and publish them."""
     serving.refresh_serving_layer(warehouse, _days(spark, published), _articles(spark, published))
@@ -150,14 +187,13 @@ def follow_stories(
     published: str,
     progress: str,
     every: str | None = None,
+    tasks: int | None = None,
 ) -> None:
     """Label stories as they land in the raw folder and keep the published listing current."""
     stories = jsonl.read_stories(spark, raw, as_stream=True)
-    scorer = entailment_scorer(spark, model)
+    labels, scorer = DEFAULT_SENTIMENT_LABELS, entailment_scorer(spark, model)
     target, run = _articles(spark, published), StreamRun(progress, every)
-    await_all(
-        live_listing.start_classify_publish(stories, DEFAULT_SENTIMENT_LABELS, target, run, scorer)
-    )
+    await_all(live_listing.start_classify_publish(stories, labels, target, run, scorer, tasks))
 
 
 def report(spark: SparkSession, warehouse: Warehouse) -> None:
@@ -170,22 +206,33 @@ def stats(spark: SparkSession, published: str, day: str) -> None:
     _print(listing.stats_on(_days(spark, published).read(), day))
 
 
-def articles(spark: SparkSession, published: str, day: str, output: str | None = None) -> None:
+def articles(
+    spark: SparkSession,
+    published: str,
+    day: str,
+    output: str | None = None,
+    limit: int | None = None,
+) -> None:
     """List one day's published articles."""
-    _deliver(listing.articles_on(_articles(spark, published).read(), day), output)
+    _deliver(listing.articles_on(_articles(spark, published).read(), day), output, limit)
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, limit: int | None = None
+) -> None:
     """Run any of the named queries over a dataset folder."""
-    _deliver(QUERIES[name](spark, data), output)
+    _deliver(QUERIES[name](spark, data), output, limit)
 
 
 COMMANDS: Sequence[Callable[..., None]] = (
     collect_feed,
+    renew_text,
     classify,
     classify_new,
     retry_failed,
     refresh_votes,
+    offload_text,
+    retract_withdrawn,
     publish,
     rebuild,
     announce_articles,
@@ -235,20 +282,23 @@ def _parameters(command: Callable) -> Iterator[inspect.Parameter]:
             yield parameter
 
 
-def _days(spark: SparkSession, published: str) -> KeyedFolder:
-    return KeyedFolder(spark, f"{published}/days", ["day"])
+def _days(spark: SparkSession, published: str) -> Target:
+    return serving.published_days_in(spark, f"{published}/days")
 
 
-def _articles(spark: SparkSession, published: str) -> KeyedFolder:
-    return KeyedFolder(spark, f"{published}/articles", ["url"])
+def _articles(spark: SparkSession, published: str) -> Target:
+    return serving.published_articles_in(spark, f"{published}/articles")
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, limit: int | None) -> None:
     if output is None:
-        _print(rows)
+        _print(rows if limit is None else rows.limit(limit))
     else:
         rows.write.parquet(output)
 
 
 def _print(rows: DataFrame) -> None:
-    rows.show(100, truncate=100)
+    """Print all rows in full, separated by tabs, holding one partition at a time."""
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(rows.columns)
+    table.writerows(rows.toLocalIterator())

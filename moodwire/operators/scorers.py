@@ -45,13 +45,15 @@ Scorer = Callable[[Column, Sequence[Label]], Column]
 Model = Callable[[list[str], list[str]], np.ndarray]
 
 
-def load_labels(candidate_labels: DataFrame, label_set: str | None = None) -> list[Label]:
-    """Read the labels of one set, or of all, in `label_id` order."""
+def load_labels(
+    candidate_labels: DataFrame, label_set: str | None = None, max_labels: int = MAX_LABELS
+) -> list[Label]:
+    """Read the labels of one set, or of all, in `label_id` order, refusing too many."""
     if label_set is not None:
         candidate_labels = candidate_labels.where(F.col("label_set") == label_set)
-    rows = candidate_labels.orderBy("label_id").take(MAX_LABELS + 1)
-    if not 0 < len(rows) <= MAX_LABELS:
-        raise ValueError(f"expected between 1 and {MAX_LABELS} candidate labels")
+    rows = candidate_labels.orderBy("label_id").take(max_labels + 1)
+    if not 0 < len(rows) <= max_labels:
+        raise ValueError(f"expected between 1 and {max_labels} candidate labels")
     return [
         Label(row.label_id, row.label_set, row.label_text, tuple(row.cue_words)) for row in rows
     ]

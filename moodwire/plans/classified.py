@@ -1,7 +1,8 @@
 """Building the classified table and keeping it current without running the model over it again.
 
 The table is keyed by `id`, which may repeat. Its `run_id` column names the run that last added or
-revised each row, and every job here returns the id of its run.
+revised each row, and every job here returns the id of its run. Jobs that run a model take the
+number of `tasks` to run it in; stories are dealt out to them only after all filters.
 """
 
 import logging
@@ -17,8 +18,9 @@ from moodwire.operators.endpoint import classify_remotely, remote_scores
 from moodwire.operators.engagement import sentiment_distribution
 from moodwire.operators.items import current_items
 from moodwire.operators.scorers import DEFAULT_SENTIMENT_LABELS, Label, Scorer, cue_word_scorer
-from moodwire.operators.skew import lookup, pick_by_keys, without_keys_in
+from moodwire.operators.skew import lookup, pick_by_keys, spread, without_keys_in
 from moodwire.operators.stories import eligible_stories
+from moodwire.plans.text_archive import RAW, describe_texts
 from moodwire.schemas import ERROR
 from moodwire.sources import jsonl
 from moodwire.sources.targets import Target
@@ -54,7 +56,7 @@ def classify_folder(
 ) -> BatchReport:
     """Label every eligible story of the raw folder through the endpoint and replace the table.
 
-    The folder is read once, and the report is taken from the written table.
+    For a live endpoint the folder is read once. The report is taken from the written table.
     """
     if not input_folder or endpoint is None:
         raise ValueError("an input folder and a model endpoint are required")
@@ -73,26 +75,36 @@ def classify_folder(
 
 
 def classify_stories(
-    raw_stories: DataFrame, labels: Sequence[Label], table: Target, scorer: Scorer = cue_word_scorer
+    raw_stories: DataFrame,
+    labels: Sequence[Label],
+    table: Target,
+    scorer: Scorer = cue_word_scorer,
+    tasks: int | None = None,
 ) -> str:
     """Label the eligible stories inside the job and store them without their text.
 
     The text stays in the raw folder, and leaving it out makes the table many times smaller.
     """
-    labelled = classify(eligible_stories(raw_stories), labels, scorer)
+    labelled = classify(spread(eligible_stories(raw_stories), tasks), labels, scorer)
     return replace_table(labelled.drop("text"), table)
 
 
 def classify_new_stories(
-    raw_stories: DataFrame, labels: Sequence[Label], table: Target, scorer: Scorer = cue_word_scorer
+    raw_stories: DataFrame,
+    labels: Sequence[Label],
+    table: Target,
+    scorer: Scorer = cue_word_scorer,
+    tasks: int | None = None,
 ) -> str:
     """Label the eligible stories whose id the table lacks, and add them in one step."""
+    stories = eligible_stories(raw_stories)
     if not table.exists():
-        return replace_table(classify(eligible_stories(raw_stories), labels, scorer), table)
+        return replace_table(classify(spread(stories, tasks), labels, scorer), table)
     run_id, stored = _new_run_id(), table.read()
-    new = without_keys_in(eligible_stories(raw_stories), stored, ["id"])
+    new = spread(without_keys_in(stories, stored, ["id"]), tasks)
     labelled = classify(new, labels, scorer).withColumn("run_id", F.lit(run_id))
-    table.upsert(labelled.select(*stored.columns))
+    # A table whose texts have been offloaded stores their descriptions instead.
+    table.upsert(describe_texts(labelled, F.lit(RAW)).select(*stored.columns))
     return run_id
 
 
@@ -101,6 +113,8 @@ def retry_failures(
 ) -> str:
     """Ask the endpoint again about the rows labelled `error`, and repair those it now answers."""
     run_id, stored = _new_run_id(), table.read()
+    if "text" not in stored.columns:
+        raise ValueError("the table has no text to ask about; restore its texts first")
     has_failed = F.col("sentiment_label") == ERROR
     failed = stored.where(has_failed)
     answered = F.col("outcome") == "ok"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.operators import feeds, items, reposts, threads
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import sentiment_labels
-from moodwire.sources.dataset import read_spread, read_table
+from moodwire.sources.dataset import read_table
 
 _SUREST_LABELS = """(
     SELECT id, first(sentiment_label ORDER BY sentiment_score DESC, sentiment_label) AS surest
@@ -15,7 +15,7 @@ _SUREST_LABELS = """(
 
 def feed_tenure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise when each story appeared on each feed, how high it climbed and when it left."""
-    return feeds.feed_tenure(read_spread(spark, sf_dir, "feed_snapshots"))
+    return feeds.feed_tenure(read_table(spark, sf_dir, "feed_snapshots"))
 
 
 FEED_TENURE_SQL = f"""
@@ -29,7 +29,7 @@ FEED_TENURE_SQL = f"""
 
 def feed_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how much of each feed is new after a given wait, to choose how often to poll it."""
-    return feeds.turnover(read_spread(spark, sf_dir, "feed_snapshots"))
+    return feeds.turnover(read_table(spark, sf_dir, "feed_snapshots"))
 
 
 FEED_TURNOVER_SQL = f"""
@@ -53,7 +53,7 @@ FEED_TURNOVER_SQL = f"""
 def feed_exposure_by_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure whether feeds give optimistic or pessimistic articles more of their best places."""
     return feeds.exposure_by_sentiment(
-        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "classified_stories"),
     )
 
@@ -70,7 +70,7 @@ FEED_EXPOSURE_BY_SENTIMENT_SQL = f"""
 def votes_at_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each feed entry the votes and comments known when it was listed."""
     return feeds.votes_at_listing(
-        read_spread(spark, sf_dir, "feed_snapshots"), read_table(spark, sf_dir, "api_items")
+        read_table(spark, sf_dir, "feed_snapshots"), read_table(spark, sf_dir, "api_items")
     )
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from moodwire.operators import classify, endpoint, engagement
 from moodwire.operators.entailment import entailment_scorer
-from moodwire.operators.scorers import Label, Scorer, cue_word_scorer, load_labels
+from moodwire.operators.scorers import MAX_LABELS, Label, Scorer, cue_word_scorer, load_labels
 from moodwire.operators.stories import eligible_stories
-from moodwire.plans import classified, fetch
+from moodwire.plans import classified, fetch, text_archive
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.collection import collect_stories
 from moodwire.sources import jsonl
-from moodwire.sources.dataset import read_spread, read_table
+from moodwire.sources.dataset import read_table
 from moodwire.sources.transports import RecordedEndpoint
 
 _SENTIMENT = ("sentiment_label", "sentiment_score")
@@ -37,11 +37,11 @@ CLASSIFIABLE_STORIES_SQL = f"SELECT * FROM {sql.ELIGIBLE_STORIES}"
 
 
 def zero_shot_scores(
-    spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
+    spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer, max_labels: int = MAX_LABELS
 ) -> DataFrame:
     """Score every text against every set of candidate labels, best label first."""
-    labels = load_labels(read_table(spark, sf_dir, "candidate_labels"))
-    return classify.zero_shot_scores(read_spread(spark, sf_dir, "raw_stories"), labels, scorer)
+    labels = load_labels(read_table(spark, sf_dir, "candidate_labels"), max_labels=max_labels)
+    return classify.zero_shot_scores(read_table(spark, sf_dir, "raw_stories"), labels, scorer)
 
 
 ZERO_SHOT_SCORES_SQL = f"""
@@ -55,7 +55,7 @@ def classify_stories(
 ) -> DataFrame:
     """Label the eligible stories with an in-job scorer and store them without their text."""
     table = scratch.table(spark, "classified-stories", ["id"])
-    raw_stories = read_spread(spark, sf_dir, "raw_stories")
+    raw_stories = read_table(spark, sf_dir, "raw_stories")
     classified.classify_stories(raw_stories, sentiment_labels(spark, sf_dir), table, scorer)
     return table.read().drop("run_id")
 
@@ -76,7 +76,7 @@ def classify_long_articles(
     spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
 ) -> DataFrame:
     """Score whole articles passage by passage, and show what reading only the start would miss."""
-    stories = eligible_stories(read_spread(spark, sf_dir, "raw_stories"))
+    stories = eligible_stories(read_table(spark, sf_dir, "raw_stories"))
     return classify.score_by_passage(stories, sentiment_labels(spark, sf_dir), scorer)
 
 
@@ -103,7 +103,7 @@ def remote_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score texts through the endpoint, storing for each call the top label or why it failed."""
     return fetch.fetch_scores(
         read_table(spark, sf_dir, "raw_stories"),
-        RecordedEndpoint(read_table(spark, sf_dir, "model_replies"), spread=True),
+        recorded_endpoint(spark, sf_dir),
         sentiment_labels(spark, sf_dir),
         scratch.table(spark, "remote-scores", ["id"]),
     )
@@ -134,7 +134,8 @@ BATCH_CLASSIFY_SQL = f"""
                 WHEN contains(top_label, 'optimism') THEN 'optimistic'
                 ELSE 'pessimistic' END AS sentiment_label,
            coalesce(CASE WHEN {sql.HAS_CONTENT} THEN top_score END, 0) AS sentiment_score
-    FROM {sql.PARSED_LINES} LEFT JOIN {sql.LAST_REPLIES} USING (id) WHERE {sql.IS_ELIGIBLE}
+    FROM {sql.parsed_lines(allow_null_kids=True)}
+    LEFT JOIN {sql.LAST_REPLIES} USING (id) WHERE {sql.IS_ELIGIBLE}
 """
 
 
@@ -149,7 +150,7 @@ def feed_to_daily_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def classify_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify only the stories that the classified table lacks, and add them to it."""
     table = scratch.classified_stories(spark, sf_dir)
-    raw_stories = read_spread(spark, sf_dir, "raw_stories")
+    raw_stories = read_table(spark, sf_dir, "raw_stories")
     run_id = classified.classify_new_stories(raw_stories, sentiment_labels(spark, sf_dir), table)
     new = (F.col("run_id") == run_id).alias("is_new")
     return table.read().select("id", "author", "date_published", "url", "score", *_SENTIMENT, new)
@@ -201,11 +202,27 @@ REFRESH_ENGAGEMENT_SQL = f"""
 """
 
 
+def offload_article_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Free the classified table of its text, first archiving what the raw stories do not hold."""
+    table = scratch.classified_stories(spark, sf_dir)
+    archive = scratch.table(spark, "text-archive", text_archive.ARCHIVE_KEY)
+    text_archive.offload_texts(table, read_table(spark, sf_dir, "raw_stories"), archive)
+    return table.read().drop("run_id")
+
+
+OFFLOAD_ARTICLE_TEXT_SQL = """
+    SELECT * EXCLUDE (text), sha256(text) AS text_digest, length(text) AS text_length,
+           CASE WHEN EXISTS (FROM raw_stories AS r WHERE r.id = c.id AND r.text = c.text)
+                THEN 'raw' ELSE 'archive' END AS text_home
+    FROM classified_stories AS c
+"""
+
+
 def scorer_agreement(
     spark: SparkSession, sf_dir: str, scorer: Scorer = cue_word_scorer
 ) -> DataFrame:
     """Before switching models, rescore the classified table and compare with the stored labels."""
-    stored = read_spread(spark, sf_dir, "classified_stories")
+    stored = read_table(spark, sf_dir, "classified_stories")
     return classify.scorer_agreement(stored, sentiment_labels(spark, sf_dir), scorer)
 
 

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators import collection, feeds, items, main_content, pages, stories
-from moodwire.plans import collect, fetch
+from moodwire.plans import collect, fetch, reextract
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.sources import jsonl
-from moodwire.sources.dataset import read_spread, read_table
+from moodwire.sources.dataset import read_table
 from moodwire.sources.transports import RecordedItems, RecordedPages
 from moodwire.workspace import new_folder
 
 
 def feed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn feed snapshots into ranked story ids, cut to the collector's default length."""
-    snapshots = read_spread(spark, sf_dir, "feed_snapshots")
+    snapshots = read_table(spark, sf_dir, "feed_snapshots")
     return feeds.feed_entries(snapshots, feeds.DEFAULT_FEED_LENGTH)
 
 
@@ -24,7 +24,7 @@ FEED_SCAN_SQL = f"SELECT * FROM {sql.FEED_ENTRIES} WHERE feed_rank < 1000"
 
 def resolve_items(spark: SparkSession, sf_dir: str, feed: str = "top") -> DataFrame:
     """Show the current item, of any type, behind each id at the head of a feed."""
-    ids = feeds.feed_head(read_spread(spark, sf_dir, "feed_snapshots"), feed)
+    ids = feeds.feed_head(read_table(spark, sf_dir, "feed_snapshots"), feed)
     resolved = items.resolve_items(ids, read_table(spark, sf_dir, "api_items"))
     return resolved.select("id", "item_type", "title", "url", "score", "descendants")
 
@@ -99,20 +99,26 @@ FETCH_LINKED_PAGES_SQL = f"""
 
 def extract_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract article text from raw HTML by the article, main and paragraph rules."""
-    extracted = pages.extract_text(read_spread(spark, sf_dir, "page_fetches"))
+    extracted = pages.extract_text(read_table(spark, sf_dir, "page_fetches"))
     return pages.cap_text(extracted).drop("fetched_at")
 
 
 def extract_main_content(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick each page's main content and drop its boilerplate, whatever the markup."""
-    extracted = main_content.extract_main_content(read_spread(spark, sf_dir, "page_fetches"))
+    extracted = main_content.extract_main_content(read_table(spark, sf_dir, "page_fetches"))
+    return extracted.drop("fetched_at")
+
+
+def extract_site_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pick the article out of pages that were downloaded in their site's full theme."""
+    extracted = main_content.extract_main_content(read_table(spark, sf_dir, "site_pages"))
     return extracted.drop("fetched_at")
 
 
 def attach_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach article text to every linked story, keeping failed fetches with their error."""
     linked = items.linked_stories(read_table(spark, sf_dir, "api_items"))
-    attached = pages.attach_pages(linked, read_spread(spark, sf_dir, "page_fetches"))
+    attached = pages.attach_pages(linked, read_table(spark, sf_dir, "page_fetches"))
     return attached.select(
         "id", "title", "url", "text", "text_length", "scraped_at", "scrape_error"
     )
@@ -128,9 +134,9 @@ def collect_stories(
     """Run the collector from feeds to JSON Lines files, and return the stories read back."""
     folder = new_folder(spark, "raw-stories")
     collect.collect_stories(
-        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "api_items"),
-        read_spread(spark, sf_dir, "page_fetches"),
+        read_table(spark, sf_dir, "page_fetches"),
         folder,
         feed,
         story_count,
@@ -159,12 +165,12 @@ def jsonl_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jsonl.validate_folder(spark, folder, new_folder(spark, "validated-lines"))
 
 
-JSONL_SCAN_SQL = f"SELECT * FROM {sql.PARSED_LINES}"
+JSONL_SCAN_SQL = f"SELECT * FROM {sql.parsed_lines(allow_null_kids=False)}"
 
 
 def jsonl_field_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover which fields the raw lines have, with which JSON types, and where types conflict."""
-    return jsonl.field_census(read_spread(spark, sf_dir, "story_lines"))
+    return jsonl.field_census(read_table(spark, sf_dir, "story_lines"))
 
 
 JSONL_FIELD_CENSUS_SQL = f"""
@@ -186,6 +192,15 @@ JSONL_FIELD_CENSUS_SQL = f"""
 """
 
 
+def reextract_raw_stories(
+    spark: SparkSession, sf_dir: str, extractor: pages.Extractor = pages.extract_text
+) -> DataFrame:
+    """Rewrite the raw folder with text extracted anew, passing every other field through."""
+    lines = read_table(spark, sf_dir, "story_lines").select("line_id", "line")
+    page_fetches = read_table(spark, sf_dir, "page_fetches")
+    return reextract.reextract(lines, page_fetches, new_folder(spark, "raw-stories"), extractor)
+
+
 def latest_story_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the newest stored version of each story that was collected more than once."""
     return stories.latest_versions(read_table(spark, sf_dir, "raw_stories"))
@@ -222,7 +237,7 @@ STAGE_COUNTS_SQL = f"""
 def collection_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the feed stories that are not stored yet, and what each needs next."""
     return collection.backlog(
-        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "api_items"),
         read_table(spark, sf_dir, "page_fetches"),
         read_table(spark, sf_dir, "raw_stories"),
@@ -250,12 +265,12 @@ COLLECTION_BACKLOG_SQL = f"""
 def collection_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explain per feed why requested stories do not become stored articles."""
     return collection.funnel(
-        read_spread(spark, sf_dir, "feed_snapshots"),
+        read_table(spark, sf_dir, "feed_snapshots"),
         read_table(spark, sf_dir, "api_items"),
-        read_spread(spark, sf_dir, "page_fetches"),
+        read_table(spark, sf_dir, "page_fetches"),
     )
 
 
 def host_scrape_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the sites where fetching or text extraction fails."""
-    return pages.host_scrape_health(read_spread(spark, sf_dir, "page_fetches"))
+    return pages.host_scrape_health(read_table(spark, sf_dir, "page_fetches"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.operators import engagement, rankings
 from moodwire.operators.scorers import load_labels
 from moodwire.queries import sql_parts as sql
-from moodwire.sources.dataset import read_spread, read_table
+from moodwire.sources.dataset import read_table
 
 _DECIDED = f"(SELECT *, date_published::DATE AS day FROM classified_stories WHERE {sql.IS_DECIDED})"
 _SUMMARY = """count(*) AS article_count, avg(sentiment_score) AS avg_confidence,
@@ -115,7 +115,7 @@ ENGAGEMENT_GAP_TEST_SQL = f"""
 def topic_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the comparison of moods by subject, to see whether other subjects dilute it."""
     topics = load_labels(read_table(spark, sf_dir, "candidate_labels"), "topic")
-    return engagement.topic_sentiment(read_spread(spark, sf_dir, "classified_stories"), topics)
+    return engagement.topic_sentiment(read_table(spark, sf_dir, "classified_stories"), topics)
 
 
 TOPIC_SENTIMENT_SQL = f"""
@@ -187,7 +187,7 @@ TOP_ARTICLES_PER_DAY_SQL = f"""
 
 def sentiment_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explain the labels by the words that most set optimistic and pessimistic articles apart."""
-    return rankings.sentiment_terms(read_spread(spark, sf_dir, "classified_stories"))
+    return rankings.sentiment_terms(read_table(spark, sf_dir, "classified_stories"))
 
 
 SENTIMENT_TERMS_SQL = f"""

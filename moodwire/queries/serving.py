@@ -1,15 +1,20 @@
 """The serving layer: derived tables, the published tables and the wide-column store."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.operators import cells, daily, listing, stories
-from moodwire.plans import late_days, serving, summaries
+from moodwire.plans import late_days, retract, serving, summaries
 from moodwire.queries import scratch
 from moodwire.queries import sql_parts as sql
 from moodwire.queries.classification import BATCH_CLASSIFY_SQL, recorded_endpoint
 from moodwire.sources.dataset import read_table, register_table
+from moodwire.workspace import new_folder
 
 DEFAULT_DAY = "2025-12-05"
+DEFAULT_FIRST_RUN = datetime(2025, 11, 27, tzinfo=UTC)
 
 
 def build_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,6 +99,84 @@ BATCH_LAYER_REBUILD_SQL = f"""
 """
 
 
+def reopen_stored_tables(
+    spark: SparkSession, sf_dir: str, first_run: datetime = DEFAULT_FIRST_RUN
+) -> DataFrame:
+    """Hand the batch tables from run to run through storage alone, past a run that was stopped.
+
+    Each run has a catalog database of its own, as a new process would. The first stores the stories
+    published by then, the second all of them, and the third gets no further than writing its files.
+    """
+    everything = read_table(spark, sf_dir, "classified_stories")
+    early = everything.where(F.col("date_published") < first_run)
+    location = new_folder(spark, "warehouse")
+    for rows in (early, everything):
+        run = scratch.warehouse(spark, location)
+        run.classified.replace(rows)
+        serving.build_daily_stats(run.classified, run.daily_stats, replace=True)
+        serving.build_daily_articles(run.classified, run.daily_articles, replace=True)
+    stopped = scratch.warehouse(spark, location)
+    stopped.classified.stage(early)
+    stopped.daily_stats.stage(daily.daily_stats(early))
+    stopped.daily_articles.stage(serving.spread_by_day(listing.daily_articles(early)))
+    return scratch.warehouse(spark, location).overview()
+
+
+REOPEN_STORED_TABLES_SQL = """
+    SELECT date_published::DATE AS day, count(*) AS classified_rows,
+           sum(length(text))::BIGINT AS text_length,
+           nullif(count(date_published), 0) AS article_count,
+           avg(score) FILTER (dated) AS avg_upvotes,
+           avg(descendants) FILTER (dated) AS avg_comments,
+           count(date_published) AS listed,
+           count(*) FILTER (dated AND sentiment_label = 'optimistic') AS optimistic,
+           count(*) FILTER (dated AND sentiment_label = 'pessimistic') AS pessimistic
+    FROM (SELECT *, date_published IS NOT NULL AS dated FROM classified_stories) GROUP BY 1
+"""
+
+
+def retract_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take deleted or unlinked stories out of the stored tables; show what each day has left."""
+    classified = scratch.classified_stories(spark, sf_dir)
+    days = scratch.table(spark, "published-days", ["day"])
+    articles = serving.published_articles_in(spark, new_folder(spark, "published-articles"))
+    serving.publish_daily_stats(daily.daily_stats(classified.read()), days)
+    serving.publish_articles(listing.daily_articles(classified.read()), articles)
+    days_before = days.read().select("day")
+
+    api_items = read_table(spark, sf_dir, "api_items")
+    removed = retract.retract_stories(api_items, classified, days, articles)
+    listed = [F.count("*").alias("listed"), F.sum("upvotes").alias("listed_upvotes")]
+    return (
+        days_before.join(removed.groupBy("day").agg(F.count("*").alias("removed")), "day", "left")
+        .join(days.read(), "day", "left")
+        .join(articles.read().groupBy("day").agg(*listed), "day", "left")
+        .fillna(0, ["removed", "listed", "listed_upvotes"])
+    )
+
+
+RETRACT_STORIES_SQL = f"""
+    WITH remaining AS (
+        SELECT * FROM classified_stories ANTI JOIN (
+            SELECT id FROM {sql.CURRENT_ITEMS} WHERE ({sql.IS_LINKED_STORY}) IS NOT TRUE
+        ) USING (id)
+    ), listing AS (
+        SELECT date_published::DATE::VARCHAR AS day, score AS upvotes,
+               sentiment_score AS classification_confidence
+        FROM remaining WHERE url <> '' AND date_published IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY {sql.LISTING_ORDER}) = 1
+    )
+    SELECT day, earlier.article_count - coalesce(later.article_count, 0) AS removed,
+           later.article_count, later.avg_upvotes, later.avg_comments,
+           coalesce(listed, 0) AS listed, coalesce(upvotes, 0)::BIGINT AS listed_upvotes
+    FROM {sql.daily_figures("classified_stories")} AS earlier
+    LEFT JOIN {sql.daily_figures("remaining")} AS later USING (day)
+    LEFT JOIN (
+        SELECT day, count(*) AS listed, sum(upvotes) AS upvotes FROM listing GROUP BY day
+    ) USING (day)
+"""
+
+
 def merge_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold a batch of new articles into the published daily figures without rereading history."""
     new = stories.eligible_stories(read_table(spark, sf_dir, "raw_stories"))

@@ -140,28 +140,34 @@ LAST_REPLIES = f"""(
     )
 )"""
 
-# Every non-blank raw line, as a story or as `rejected_line`.
-PARSED_LINES = rf"""(
-    SELECT (story ->> 'id')::BIGINT AS id, story ->> 'by' AS posted_by,
-           (story ->> 'time')::BIGINT AS unix_time, story ->> 'type' AS item_type,
-           story ->> 'title' AS title, story ->> 'url' AS url, story ->> 'text' AS text,
-           (story ->> 'score')::BIGINT AS score, (story ->> 'descendants')::BIGINT AS descendants,
-           (story -> 'kids')::BIGINT[] AS kids, (story ->> 'text_length')::BIGINT AS text_length,
-           story ->> 'scraped_at' AS scraped_at,
-           CASE WHEN story IS NULL THEN line END AS rejected_line
-    FROM (
-        SELECT line, CASE WHEN json_type(parsed) = 'OBJECT'
-            AND coalesce(json_type(parsed, '$.kids'), 'NULL') IN ('ARRAY', 'NULL')
-            AND len(list_filter(
-                json_extract(parsed, ['id', 'time', 'score', 'descendants', 'text_length'])
-                    || json_extract(parsed, '$.kids[*]'),
-                lambda v: json_type(v) <> 'NULL'
-                    AND (json_type(v) NOT {IS_INTEGER} OR TRY_CAST(v AS BIGINT) IS NULL)
-            )) = 0 THEN parsed END AS story
-        FROM (SELECT line, {strict_json("line")} AS parsed FROM story_lines)
-        WHERE regexp_matches(line, '\S')
-    )
-)"""
+
+def parsed_lines(allow_null_kids: bool) -> str:
+    """Give every non-blank raw line as a story or as `rejected_line`."""
+    return rf"""(
+        SELECT (story ->> 'id')::BIGINT AS id, story ->> 'by' AS posted_by,
+               (story ->> 'time')::BIGINT AS unix_time, story ->> 'type' AS item_type,
+               story ->> 'title' AS title, story ->> 'url' AS url, story ->> 'text' AS text,
+               (story ->> 'score')::BIGINT AS score,
+               (story ->> 'descendants')::BIGINT AS descendants,
+               (story -> 'kids')::BIGINT[] AS kids,
+               (story ->> 'text_length')::BIGINT AS text_length,
+               story ->> 'scraped_at' AS scraped_at,
+               CASE WHEN story IS NULL THEN line END AS rejected_line
+        FROM (
+            SELECT line, CASE WHEN json_type(parsed) = 'OBJECT'
+                AND coalesce(json_type(parsed, '$.kids'), 'NULL') IN ('ARRAY', 'NULL')
+                AND ({allow_null_kids} OR NOT list_contains(json_type(parsed, '$.kids[*]'), 'NULL'))
+                AND len(list_filter(
+                    json_extract(parsed, ['id', 'time', 'score', 'descendants', 'text_length'])
+                        || json_extract(parsed, '$.kids[*]'),
+                    lambda v: json_type(v) <> 'NULL'
+                        AND (json_type(v) NOT {IS_INTEGER} OR TRY_CAST(v AS BIGINT) IS NULL)
+                )) = 0 THEN parsed END AS story
+            FROM (SELECT line, {strict_json("line")} AS parsed FROM story_lines)
+            WHERE regexp_matches(line, '\S')
+        )
+    )"""
+
 
 MESSAGE_OBJECTS = f"""(
     SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS message

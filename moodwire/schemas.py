@@ -19,7 +19,7 @@ API_ITEMS = (
     "descendants bigint, kids array<bigint>, parent bigint"
 )
 
-# One download of a linked page.
+# One download of a linked page, or in `site_pages` of any other page of a site.
 PAGE_FETCHES = "fetch_id bigint, url string, fetched_at timestamp, html string, fetch_error string"
 
 # One line of the raw JSON Lines folder.
@@ -70,6 +70,7 @@ TABLES = {
     "feed_snapshots": FEED_SNAPSHOTS,
     "api_items": API_ITEMS,
     "page_fetches": PAGE_FETCHES,
+    "site_pages": PAGE_FETCHES,
     "story_lines": STORY_LINES,
     "raw_stories": RAW_STORIES,
     "model_replies": MODEL_REPLIES,

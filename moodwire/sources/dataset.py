@@ -4,24 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodwire.schemas import TABLES
-from moodwire.session import task_slots
 from moodwire.sources import files
 
-_WORTH_SPREADING = 1024 * 1024
-# By default Spark cuts a file into pieces of at least this many bytes, never within a row group.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table for work that costs far more per row than reading it."""
-    return _spread(read_table(spark, folder, name), f"{folder}/{name}.parquet")
-
-
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
     """Add rows to a table that is kept as a folder, with its declared columns only."""
     columns = StructType.fromDDL(TABLES[name]).fieldNames()
@@ -38,21 +28,3 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream, including the files that are added to it later."""
     # The file source insists on a folder unless it is given a pattern, which may match a file.
     return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def stream_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table as a stream, for work that costs far more per row than reading it."""
-    return _spread(stream_table(spark, folder, name), f"{folder}/{name}.parquet")
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a single file that splits too coarsely to keep the cluster busy.
-
-    Folders, tiny files and files that split well by themselves are not shuffled.
-    """
-    spark = rows.sparkSession
-    size = files.file_size(spark, path)
-    if size < _WORTH_SPREADING:
-        return rows
-    tasks = min(files.row_group_count(spark, path), size // _SMALLEST_SPLIT + 1)
-    return rows if 2 * tasks > task_slots(spark) else rows.repartition(task_slots(spark))

@@ -168,6 +168,7 @@ BROKEN_LINES = [
     '{"id": 9223372036854775808}',
     '{"id": 1, "kids": [1, "2"]}',
     '{"id": 1, "kids": [[1]]}',
+    '{"id": 1, "kids": [1, null], "type": "story", "text": "' + "x" * 101 + '"}',
     '{"id": 1, "kids": 5}',
     '{"id": 1, "kids": ""}',
     '{"id": 1, "kids": {}}',

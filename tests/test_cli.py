@@ -1,12 +1,16 @@
 """The command line, from a raw folder to lookups and the speed layer."""
 
 import json
+import os
+import subprocess
+import sys
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from moodwire import cli
+from moodwire.plans.serving import published_articles_in
 from moodwire.queries import scratch
 from moodwire.queries.catalogue import QUERIES
 from moodwire.sources.transports import LiveEndpoint
@@ -20,8 +24,7 @@ def run(spark, capsys):
 
     def run_command(line):
         cli.main(line.split())
-        table = [row for row in capsys.readouterr().out.splitlines() if row.startswith("|")]
-        return [[cell.strip() for cell in row.split("|")[1:-1]] for row in table[1:]]
+        return [row.split("\t") for row in capsys.readouterr().out.splitlines()[1:]]
 
     return run_command
 
@@ -55,9 +58,9 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
     run(f"retry-failed {endpoint} {database}")
     run(f"refresh-votes --data {tmp_path} {database}")
     run(f"publish {database} {published}")
-    assert run(f"report {database}") == [["optimistic", "1", "0.8", "20.0", "NULL", "20"]]
+    assert run(f"report {database}") == [["optimistic", "1", "0.8", "20.0", "", "20"]]
     assert run(f"articles {published} --day 2025-12-05") == [
-        ["u", "2025-12-05", "NULL", "NULL", "20", "optimistic", "0.8"]
+        ["u", "2025-12-05", "", "", "20", "optimistic", "0.8"]
     ]
 
     run(f"announce-articles --data {tmp_path} --topic {tmp_path}/topic")
@@ -65,6 +68,35 @@ def test_a_day_in_the_life(spark, run, tmp_path, monkeypatch):
     assert run(f"stats {published} --day 2025-12-05") == [["2025-12-05", "2", "30.0", "0.0"]]
     assert run(f"stats {published} --day 2025-12-5") == []
 
+    run(f"offload-text --raw {tmp_path}/raw --archive {tmp_path}/archive {database}")
+    assert len(run(f"report {database}")) == 1
+    run(f"retract-withdrawn --data {tmp_path} {database} {published}")
+    assert run(f"report {database}") == run(f"articles {published} --day 2025-12-05") == []
+
+
+def test_a_later_process_finds_what_an_earlier_one_classified(spark, run, tmp_path, monkeypatch):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "1.jsonl").write_text(json.dumps({"type": "story", "text": "x" * 101}))
+    web = FakeWeb(tmp_path, {"x" * 101: ['{"labels": ["optimism"], "scores": [0.8]}']})
+    monkeypatch.setattr(cli, "LiveEndpoint", partial(LiveEndpoint, client=web))
+    database = scratch.warehouse(spark, f"{tmp_path}/spark-warehouse").database
+    run(f"classify --raw {tmp_path}/raw --endpoint http://model.example/ --database {database}")
+
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    command = [sys.executable, "-m", "moodwire", "report"]
+    printed = subprocess.check_output(command, cwd=tmp_path, env=environment, text=True)
+
+    assert "optimistic\t1\t0.8" in printed
+
+
+def test_a_listing_is_printed_whole_unless_a_limit_is_given(spark, run, tmp_path):
+    urls = sorted(f"{'long' * 50}{number}" for number in range(150))
+    listing = frame(spark, "published_articles", [{"url": url, "day": "d"} for url in urls])
+    published_articles_in(spark, f"{tmp_path}/articles").replace(listing)
+
+    assert [row[0] for row in run(f"articles --published {tmp_path} --day d")] == urls
+    assert len(run(f"articles --published {tmp_path} --day d --limit 2")) == 2
+
 
 def test_a_named_query_is_written_whole(spark, run, sample_data, tmp_path):
     run(f"query --name stage_counts --data {sample_data} --output {tmp_path}/result")

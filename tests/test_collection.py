@@ -10,7 +10,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators.main_content import extract_main_content
+from moodwire.operators.main_content import extract_main_content, extract_with_fallback
 from moodwire.operators.pages import NO_PAGE
 from moodwire.plans.collect import collect_stories
 from moodwire.queries import classification, collection
@@ -258,6 +258,61 @@ def test_main_content_needs_no_telling_markup(spark):
     assert texts == ["\n".join(body)] * len(layouts) + [""] * len(textless)
 
 
+def test_main_content_keeps_the_whole_article_of_ordinary_layouts(spark):
+    body = [f"Paragraph {n} of the story runs on for a good many words." for n in range(6)]
+    each = [f"<p>{text}</p>" for text in body]
+    paragraphs, links = "".join(each), "<a href=/>Home</a> <a href=/all>Archive</a>"
+    letters = f"<div class=comments><p>{'A reader disagrees at length. ' * 30}</p></div>"
+    layouts = [
+        f'<article class="post comments-open">{paragraphs}{letters}</article>',
+        f'<div class="site sidebar-right"><div>{paragraphs}</div><div class=sidebar>About us</div>',
+        f"<nav>{links}<article>{paragraphs}</article><footer>Ours</footer>",
+        "".join(f"<div><div>{paragraph}</div></div>" for paragraph in each),
+        f"<article><section>{''.join(each[:5])}</section><section>{each[5]}</section></article>",
+        f"<div>{''.join(each[:4])}</div><div><p>Join us!</p>{links}</div><div>{each[4]}{each[5]}",
+    ]
+    revisions = [f"{paragraphs}<p>{f'Revision {n} is the longest. ' * 9}" for n in range(3)]
+
+    texts = main_contents(
+        spark,
+        [(f"u{n}", html) for n, html in enumerate(layouts)]
+        + [("https://a.example/story", html) for html in revisions],
+    )
+
+    assert texts[: len(layouts)] == ["\n".join(body)] * len(layouts)
+    assert [text.split("\n")[:-1] for text in texts[len(layouts) :]] == [body] * 3
+
+
+def test_a_long_notice_is_template_and_a_page_of_nothing_else_falls_back(spark):
+    notice = "We value your privacy. " * 40
+    stories = ["First story.", "Second story.", "Third story.", ""]
+    rows = [
+        {"fetch_id": n, "url": f"https://a.example/{n}", "html": f"<main><p>{notice}<p>{story}"}
+        for n, story in enumerate(stories)
+    ]
+
+    extracted = extract_with_fallback(frame(spark, "page_fetches", rows), tasks=2)
+
+    assert [row.text for row in sorted(extracted.collect())] == [*stories[:3], notice.strip()]
+
+
+def test_themed_pages_give_the_paragraphs_of_their_article(spark, larger_data):
+    extracted = collection.extract_site_articles(spark, larger_data)
+    found = {row["fetch_id"]: row["text"] for row in records(extracted)}
+    shared = wanted = returned = 0
+    for page in stored_records(larger_data, "site_pages"):
+        article = re.search(r"(?s)<article>\s*<h1>.*?</article>", page["html"] or "")
+        if article and page["fetch_id"] in found:
+            texts = found[page["fetch_id"]], plain_html.extract(article[0])[1]
+            ours, theirs = (Counter(re.findall(r"\w+", text)) for text in texts)
+            shared += (ours & theirs).total()
+            wanted += theirs.total()
+            returned += ours.total()
+
+    assert shared / wanted > 0.99
+    assert shared / returned > 0.97
+
+
 def test_main_content_drops_a_sites_template_but_not_a_refetched_article(spark):
     def page(story):
         return f"<div><p>{story} is told here at some length.</p><p>Subscribe today!</p></div>"

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from moodwire.operators import skew
+from moodwire.operators import ordered, pages, skew
 from moodwire.queries.catalogue import QUERIES
-from moodwire.session import fallback_settings, task_slots
-from moodwire.sources.dataset import read_spread, read_table
-from tests.support import assert_same_rows, physical_plan
+from moodwire.session import fallback_settings
+from moodwire.sources.dataset import read_table
+from tests.support import assert_same_rows, physical_plan, shuffling_into
 
 ROWS = 90_000
 # Makes Spark treat the small test tables as it would large ones.
@@ -25,11 +25,11 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def hot_rows(spark):
-    """Rows of which every third has the key 0, spread over ten days."""
-    with fallback_settings(spark, AS_IF_LARGE):
+    """Rows of which every third has the key 0, all within a few minutes."""
+    with fallback_settings(spark, AS_IF_LARGE), shuffling_into(spark, 32):
         yield spark.range(ROWS, numPartitions=12).select(
             F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key"),
-            F.timestamp_seconds(F.col("id") * 10).alias("time"),
+            F.timestamp_millis(F.col("id") * 10).alias("time"),
             F.sha2(F.col("id").cast("string"), 256).alias("value"),
         )
 
@@ -68,32 +68,51 @@ def test_a_lookup_refuses_keys_of_different_types(hot_rows):
         skew.lookup(hot_rows, hot_rows.select(F.col("key").cast("int")), ["key"])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_salted_lookup_gives_what_a_plain_one_does(hot_rows, how):
+    rows = hot_rows.withColumn("key", F.nullif("key", F.lit(0))).where(F.col("value") < "2")
+    table = rows.where("key IS NULL OR key % 2 = 0").groupBy("key").count()
+
+    joined = skew.salted_lookup(rows, table, ["key"], ["time"], how)
+
+    assert_same_rows(joined, skew.lookup(rows, table, ["key"], how))
+
+
+def test_totals_run_on_from_range_to_range(hot_rows):
+    amount = F.ascii("value")
+
+    found = ordered.with_totals_before(hot_rows, ["key"], ["time"], {"total": amount})
+
+    plain = F.sum(amount).over(Window.partitionBy("key").orderBy("time")) - amount
+    assert_same_rows(found, hot_rows.withColumn("total", plain))
+
+
 def test_previous_values_are_found_without_gathering_the_hot_key(hot_rows):
-    found = skew.with_previous(hot_rows, "key", "time", F.col("value"))
+    found = ordered.with_previous(hot_rows, ["key"], ["time"], F.col("value"))
 
-    assert largest_share(found) < 0.2
+    assert largest_share(found) < 0.15
     plain = F.lag("value").over(Window.partitionBy("key").orderBy("time"))
     assert_same_rows(found, hot_rows.withColumn("previous", plain))
 
 
 def test_an_as_of_join_does_not_gather_the_hot_key(hot_rows):
-    is_reading = F.col("value").startswith("00")
+    is_reading = F.col("value").startswith("000")
     reading = F.struct("time", "value")
     readings = hot_rows.where(is_reading).select("key", "time", reading.alias("reading"))
 
-    found = skew.as_of_join(hot_rows, readings, "key", "time")
+    found = ordered.as_of_join(hot_rows, readings, "key", "time")
 
-    assert largest_share(found) < 0.2
+    assert largest_share(found) < 0.15
     plain = F.max(F.when(is_reading, reading)).over(Window.partitionBy("key").orderBy("time"))
     assert_same_rows(found, hot_rows.withColumn("reading", plain))
 
 
-def test_only_a_file_that_cannot_be_split_is_spread(spark, larger_data, tmp_path):
-    name = "classified_stories"
-    read_table(spark, larger_data, name).write.parquet(f"{tmp_path}/{name}.parquet")
+def test_costly_work_is_spread_only_on_request_and_after_the_filter(spark, sample_data):
+    downloads = read_table(spark, sample_data, "page_fetches")
 
-    assert largest_share(read_spread(spark, larger_data, name)) <= 1.1 / task_slots(spark)
-    assert "Exchange" not in physical_plan(read_spread(spark, str(tmp_path), name))
+    assert "Exchange" not in physical_plan(pages.extract_text(downloads))
+    assert re.search(r"Exchange.*\n.*Filter", physical_plan(pages.extract_text(downloads, 5)))
+    assert largest_share(pages.extract_text(downloads, tasks=5)) < 0.21
 
 
 @pytest.mark.parametrize(
