@@ -9,26 +9,26 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, processors
 
-from _checks.queries import entailment
 from moodwire import cli
 from moodwire.operators.classify import classify
 from moodwire.operators.entailment import EntailmentModel, entailment_scorer
+from moodwire.plans.serving import published_articles_in
 from moodwire.queries import scratch
-from moodwire.queries.classification import classify_stories, sentiment_labels
-from moodwire.sources.targets import KeyedFolder
+from moodwire.queries.classification import classify_stories, sentiment_labels, zero_shot_entailment
+from tests.toy_model import CUE_LOGIT, write_model
 
 
 def test_the_end_of_a_long_text_counts(spark, sample_data):
     labels = sentiment_labels(spark, sample_data)
     # Each hypothesis has 12 tokens and a pair 3 special ones, which leaves windows of 10.
-    scorer = entailment_scorer(spark, entailment.write_model(spark, labels, max_tokens=27))
+    scorer = entailment_scorer(spark, write_model(spark, labels, max_tokens=27))
     texts = [(1, "Promising progress"), (2, "word " * 30 + "risk " * 10), (3, " ")]
 
     labelled = classify(spark.createDataFrame(texts, "id int, text string"), labels, scorer)
 
     assert [row[2:] for row in sorted(labelled.collect())] == [
-        ("optimistic", pytest.approx(1 / (1 + math.exp(-2 * entailment.CUE_LOGIT)))),
-        ("pessimistic", pytest.approx(1 / (1 + math.exp(-10 * entailment.CUE_LOGIT / 4)))),
+        ("optimistic", pytest.approx(1 / (1 + math.exp(-2 * CUE_LOGIT)))),
+        ("pessimistic", pytest.approx(1 / (1 + math.exp(-10 * CUE_LOGIT / 4)))),
         ("unknown", 0.0),
     ]
 
@@ -50,17 +50,17 @@ def test_a_byte_level_tokenizer_gets_the_pair_it_would_build_itself():
 
 
 def test_the_query_labels_stories_much_as_their_cue_words_do(spark, sample_data):
-    by_model, by_cues = (
-        query(spark, sample_data).select("id", "sentiment_label")
-        for query in (entailment.zero_shot_entailment, classify_stories)
-    )
+    model = write_model(spark, sentiment_labels(spark, sample_data))
+
+    by_model = zero_shot_entailment(spark, sample_data, model).select("id", "sentiment_label")
+    by_cues = classify_stories(spark, sample_data).select("id", "sentiment_label")
 
     assert by_model.count() == by_cues.count()
     assert by_model.intersectAll(by_cues).count() >= 0.97 * by_cues.count()
 
 
 def test_the_commands_that_run_a_model(spark, sample_data, tmp_path):
-    model = entailment.write_model(spark, sentiment_labels(spark, sample_data))
+    model = write_model(spark, sentiment_labels(spark, sample_data))
     warehouse, inputs = scratch.warehouse(spark), f"--raw {tmp_path}/raw --model {model}"
     (tmp_path / "raw").mkdir()
 
@@ -70,6 +70,6 @@ def test_the_commands_that_run_a_model(spark, sample_data, tmp_path):
         cli.main(f"classify-new {inputs} --database {warehouse.database}".split())
         cli.main(f"follow-stories {inputs} --published {tmp_path} --progress {tmp_path}/p".split())
 
-    for table in (warehouse.classified, KeyedFolder(spark, f"{tmp_path}/articles", ["url"])):
+    for table in (warehouse.classified, published_articles_in(spark, f"{tmp_path}/articles")):
         moods = table.read().select("url", "sentiment_label").collect()
         assert sorted(moods) == [("u0", "optimistic"), ("u1", "pessimistic")]

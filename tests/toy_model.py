@@ -1,8 +1,7 @@
-"""Runs the library's entailment job with a made-up model, since no pretrained one is installed.
+"""A made-up entailment model for the tests, as a real ONNX export folder.
 
-The model is a real ONNX export folder, so distribution, tokenizing, windowing and inference all
-run as they would in production. Only its weights are invented: they are set by hand from the
-dataset's cue words, and say nothing about what a pretrained model would answer.
+Its weights are set by hand from the labels' cue words, so its logits can be worked out by hand.
+They say nothing about what a pretrained model would answer.
 """
 
 import json
@@ -10,10 +9,10 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from moodwire.operators.scorers import Label
-from moodwire.queries import classification
 from moodwire.workspace import new_folder
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
@@ -24,12 +23,6 @@ FLOAT, INT64 = 1, 7
 INT_ATTRIBUTE, INTS_ATTRIBUTE = 2, 7
 
 
-def zero_shot_entailment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Label every eligible story through the ONNX entailment path."""
-    folder = write_model(spark, classification.sentiment_labels(spark, sf_dir))
-    return classification.zero_shot_entailment(spark, sf_dir, folder)
-
-
 def write_model(spark: SparkSession, labels: Sequence[Label], max_tokens: int = 512) -> str:
     """Export a model whose entailment logit grows with the label's cue words in the text."""
     wording = [set(re.findall("[a-z]+", label.text.lower())) for label in labels]
@@ -61,8 +54,6 @@ def write_model(spark: SparkSession, labels: Sequence[Label], max_tokens: int =
 
 
 def _tokenizer(vocabulary: dict[str, int]) -> str:
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
-
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
