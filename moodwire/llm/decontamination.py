@@ -75,7 +75,7 @@ class Search:
 
 
 class Candidate(NamedTuple):
-    """A passage of a text that resembles a passage of an item; both are given by their first word."""
+    """A passage of a text that resembles one of an item; each is given by its first word."""
 
     text: int
     item: int
@@ -122,7 +122,7 @@ class BenchmarkIndex:
                 yield from map(Candidate, *(each.tolist() for each in columns))
 
     def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
-        """Yield for each text and item that it leaks the most similar place that passes the checks."""
+        """Yield, for each text and item, the most similar place that passes the checks."""
         found = set()
         for candidate in sorted(self.candidates(words), key=lambda each: -each.cosine):
             pair = candidate.text, candidate.item
@@ -170,8 +170,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     """Return a row for each document (`doc_id`, `text`) and each item that it leaks.
 
     The benchmark has `item_id`, `text` and optionally `answer`. A row gives the `start` and `end`
-    of the leak in code points, the `cosine` that retrieved it, the common subsequence's share of the
-    item as `overlap`, and `answer_found`. Case, punctuation and spacing are ignored.
+    of the leak in code points, the `cosine` that retrieved it, the common subsequence's share of
+    the item as `overlap`, and `answer_found`. Case, punctuation and spacing are ignored.
 
     Null and empty texts, on either side, match nothing. Null ids are reported as they are, repeated
     documents each get their rows, repeated items count once, and an empty table gives no rows.
@@ -194,7 +194,7 @@ def drop_contaminated(
 
 
 def common_subsequence(item: Sequence[int], region: Sequence[int]) -> tuple[int, int, int]:
-    """Return the length of a longest common subsequence, and a tight stretch of `region` with it."""
+    """Return the length of a longest common subsequence, and where it lies in `region`."""
     forwards = _subsequence_lengths(item, region)
     end = forwards.index(forwards[-1])
     backwards = _subsequence_lengths(item[::-1], region[:end][::-1])

@@ -1,8 +1,8 @@
 """A small labelled table of made-up pages, to train the block classifier on when there is no other.
 
 Pages are put together from the usual parts of a news page, and each is marked up in one of three
-ways: with HTML's own elements, with class names, or with no hints at all. The classifier only counts
-words, so any will do.
+ways: with HTML's own elements, with class names, or with no hints at all. The classifier only
+counts words, so any will do.
 """
 
 import itertools
@@ -108,7 +108,8 @@ class _Page:
         if roll < 0.05:
             body = self._content("span", 40, 400)
         elif roll < 0.2:
-            body = self._content("div", 40, 120) + self._several(lambda: self._content("div", 1, 90), 9)
+            body = self._content("div", 40, 120)
+            body += self._several(lambda: self._content("div", 1, 90), 9)
         else:
             body = self._content("p", 40, 120) if self._style == 2 else ""
             body += self._several(self._passage, self._dice.choice([2, 8, 16]))

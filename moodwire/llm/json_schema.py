@@ -1,8 +1,8 @@
 """Validating a JSON value against a JSON Schema, both of them columns, with built-in functions.
 
 The keywords understood are those that tool definitions use: `type`, `enum`, `minimum`, `maximum`,
-`minLength`, `maxLength`, `required`, `properties`, `additionalProperties` and `items`, nested to any
-depth. Other keywords are ignored, as the standard asks.
+`minLength`, `maxLength`, `required`, `properties`, `additionalProperties` and `items`, nested to
+any depth. Other keywords are ignored, as the standard asks.
 """
 
 from pyspark.sql import Column
@@ -104,5 +104,5 @@ def _check(node: Column) -> Column:
 
     present = F.map_keys(node["value"].try_cast(_OBJECT))
     absent = F.array_except(_rule(node, "required", "array<string>"), present)
-    missing = F.transform(absent, lambda name: F.format_string("required:%s.%s", node["path"], name))
+    missing = F.transform(absent, lambda key: F.format_string("required:%s.%s", node["path"], key))
     return F.concat(let(F.to_json(node["value"]), with_text), _or_empty(missing))

@@ -51,7 +51,9 @@ def train_tree(
         F.array_contains("content", F.col("block.text")).cast("double").alias("label"),
         array_to_vector(F.array(*features.values())).alias("features"),
     )
-    learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0
+    )
     with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.store(examples, "labelled-blocks")
         if examples.isEmpty():

@@ -147,8 +147,8 @@ def _sign(texts: DataFrame, weighting: Shared[Weighting], similarity: Similarity
 def _neighbours(signed: DataFrame) -> DataFrame:
     """Pair each text with the `pivot` of every bucket that it shares, which may be itself."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "node", "places")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1)
+    summary = F.min("node").alias("pivot"), F.count("*").alias("size")
+    shared = entries.groupBy("bucket").agg(*summary).where(F.col("size") > 1)
     paired = salted_lookup(entries, shared, ["bucket"], ["node"], "inner")
     return paired.select("pivot", "node", "places").distinct()
 

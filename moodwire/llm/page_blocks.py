@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 # HTML's elements by what they do to text: they run on within a block, have no content, hold nothing
 # that a reader sees as text, hold prose, or surround an article.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture "
-    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr "
+    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(

@@ -8,9 +8,9 @@ discloses about an entity `c`:
     disclosure = PMI(c, t) / IC(c) = ln(p(c | t) / p(c)) / -ln p(c)
 
 That is 0 for a term that says nothing about the entity, and 1 for one that gives it away.
-Probabilities are shares of all documents, and the two co-occur where the term stands near a mention.
-A term at or above the threshold is generalised, or removed if its generalisation discloses too much
-as well. Documents that mention no entity are left as they are.
+Probabilities are shares of all documents, and the two co-occur where the term stands near a
+mention. A term at or above the threshold is generalised, or removed if its generalisation discloses
+too much as well. Documents that mention no entity are left as they are.
 
 Only built-in Spark functions are used.
 """
@@ -38,7 +38,7 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of entity: its pattern, a test that a match must pass, and a string it must contain."""
+    """A kind of entity: its pattern, a test for its matches, and a string they all contain."""
 
     name: str
     pattern: str
@@ -92,8 +92,8 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     `protected` lists further entities, matched as whole words in any case. A term is near a mention
-    within `context_terms` of its start. A pair that is seen in fewer than `min_texts` distinct texts
-    is no evidence. `generalise` maps a lower-case term to a broader one, or to null.
+    within `context_terms` of its start. A pair that is seen in fewer than `min_texts` distinct
+    texts is no evidence. `generalise` maps a lower-case term to a broader one, or to null.
     """
 
     max_disclosure: float = 0.8
@@ -236,7 +236,7 @@ def _disclosures(
 
 
 def _term_spans(text: Column, revealing: Column, policy: Policy) -> Column:
-    """List the spans of a text's revealing terms, which are hashed into bins to be found quickly."""
+    """List the spans of a text's revealing terms, which are hashed into bins for speed."""
     bin_count = F.sqrt(F.size(revealing)).cast("int")
 
     def bin_of(term: Column) -> Column:

@@ -3,8 +3,8 @@
 What is a normal share of capitals, punctuation or repetition differs between German and English,
 and between forums and source code. So each signal is summarised in a mergeable quantile sketch per
 language and source, and a document is rejected if it lies far outside the quartiles of its own
-group. Unlike a cut at a fixed percentile, such fences reject nothing from a group that is all clean.
-They move with the junk once more than a quarter of a group has the same fault.
+group. Unlike a cut at a fixed percentile, such fences reject nothing from a group that is all
+clean. They move with the junk once more than a quarter of a group has the same fault.
 
 Only built-in Spark functions are used. Texts are measured in one pass and are never shuffled.
 """

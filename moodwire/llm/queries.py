@@ -1,4 +1,4 @@
-"""The corpus operators at their production settings, as functions of a session and a dataset folder.
+"""The corpus operators at production settings, as functions of a session and a dataset folder.
 
 The folder holds the tables of `corpus.TABLES`. Operators that write files get a new folder in the
 shared checkpoint folder, and the query describes what it reads back from there. Token ids and spans

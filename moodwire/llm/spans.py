@@ -33,14 +33,15 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """Put each span's `replacement` in its place. Spans may overlap; one inside another is skipped."""
+    """Put each span's `replacement` in its place, skipping a span that lies inside another."""
 
     def widest_first(span: Column) -> Column:
         return F.struct(span["start"], -span["end"], span.alias("span"))
 
     def rebuild(characters: Column, ordered: Column, covered: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def up_to_end(span: Column, place: Column) -> Column:
             done = F.coalesce(F.get(covered, place - 1), F.lit(0))

@@ -67,9 +67,9 @@ def write_token_files(
             for batch in in_portions(batches, "text", min(PORTION_BYTES, ids_per_file))
         )
         for number, first in enumerate(encoded):
-            name = task_files.new_name(number, "tokens")
+            name, rest = task_files.new_name(number, "tokens"), itertools.chain([first], encoded)
             with task_files.create(f"{folder}/{name}") as sink:
-                sizes = _write_file(sink, itertools.chain([first], encoded), percentile, ids_per_file)
+                sizes = _write_file(sink, rest, percentile, ids_per_file)
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_hash(), text_or_empty())
@@ -92,7 +92,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "start")
     one_file_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
-    return one_file_each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return one_file_each.mapInArrow(read, schema)
 
 
 class TokenFile:

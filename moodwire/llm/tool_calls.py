@@ -33,17 +33,18 @@ def link_events(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Return each conversation's messages, calls and results as events, numbered in `position`.
 
     `tools` has each tool's `name` and the JSON Schema of its `parameters`; of several for one name
-    the greatest counts. An event has its `kind`, `call_id`, `tool`, canonical `json` and `problems`:
+    the greatest counts. An event has its `kind`, `call_id`, `tool`, canonical `json` and
+    `problems`:
 
     * of a call: `missing_id`, `duplicate_id`, `unanswered`, `unknown_tool`, `malformed_arguments`,
       `cycle` (it is on one or waits for one), `unknown_reference` (to no call made by then), and
       each `keyword:path` at which its arguments break the schema;
     * of a result: `orphan_result`, which stays at its own turn, and `duplicate_result`.
 
-    Canonical JSON has sorted keys, and no spaces, needless escapes, trailing zeros or empty fields. Nothing
-    is dropped. A null conversation id is a conversation like any other, a null turn comes first,
-    messages of one turn are ordered by a hash of their content, and repeated rows are each an
-    event. Logs without the two tool columns are plain chats, and an empty table gives no events.
+    Canonical JSON has sorted keys, and no spaces, needless escapes, trailing zeros or empty fields.
+    Nothing is dropped. A null conversation id is a conversation like any other, a null turn comes
+    first, messages of one turn are ordered by a hash of their content, and repeated rows are each
+    an event. Logs without the two tool columns are plain chats, and an empty table gives no events.
     """
     messages = _placed(messages)
     is_result = F.col("role").eqNullSafe(TOOL_ROLE) | F.col("call_id").isNotNull()
@@ -59,7 +60,8 @@ def link_events(messages: DataFrame, tools: DataFrame) -> DataFrame:
         events = scratch.store(linked, "linked").unionByName(
             said.withColumn("tool", F.lit(None)).select(plain), allowMissingColumns=True
         )
-        ordered = with_totals_before(events, ["conv_id"], ["place", "after"], {"position": F.lit(1)})
+        order = ["place", "after"]
+        ordered = with_totals_before(events, ["conv_id"], order, {"position": F.lit(1)})
     return ordered.select("conv_id", "position", "kind", "call_id", "tool", "problems", "json")
 
 
@@ -78,7 +80,7 @@ def serialise(events: DataFrame, events_per_part: int = EVENTS_PER_PART) -> Data
 
 
 def _placed(messages: DataFrame) -> DataFrame:
-    """Give each message a `place` that sorts it in its conversation, ahead of the calls it makes."""
+    """Give each message a `place` that sorts it in its conversation, ahead of its calls."""
 
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
@@ -127,8 +129,8 @@ def _topological_order(calls: Column) -> Column:
         return F.when(state["moved"], let(state["waiting"]["id"], split)).otherwise(state)
 
     def finish(state: Column) -> Column:
-        def marked(name: str, is_stuck: bool) -> Column:
-            return F.transform(state[name], lambda call: call.withField("is_stuck", F.lit(is_stuck)))
+        def marked(name: str, stuck: bool) -> Column:
+            return F.transform(state[name], lambda call: call.withField("is_stuck", F.lit(stuck)))
 
         return F.concat(marked("done", False), marked("waiting", True))
 
@@ -153,7 +155,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _with_link(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Hash-join rows to the one summary of their call id, so that a reused id multiplies nothing."""
+    """Hash-join rows to the summary of their call id, so that a reused id multiplies nothing."""
     return salted_lookup(rows, links, _LINK, ["place"], hint="shuffle_hash")
 
 
@@ -176,7 +178,7 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
         "cycle": F.col("is_stuck"),
         "unknown_reference": F.col("dangles"),
     }
-    broken = F.coalesce(F.when(parsed.isNotNull(), violations(parsed, F.col("parameters"))), F.array())
+    broken = F.when(parsed.isNull(), F.array()).otherwise(violations(parsed, F.col("parameters")))
     event = _event(
         "tool_call",
         F.concat(_raised(flags), broken),

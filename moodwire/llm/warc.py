@@ -116,7 +116,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             with task_files.open_file(f"{folder}/{name}") as source:
                 yield from _in_batches(_read_pages(source))
 
-    names = materialize(spark.read.parquet(f"{folder}/{INDEX}").select("file").distinct(), "archives")
+    index = spark.read.parquet(f"{folder}/{INDEX}")
+    names = materialize(index.select("file").distinct(), "archives")
     one_file_each = names.repartitionByRange(max(names.count(), 1), "file")
     return one_file_each.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 

@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """The words of consecutive texts; those of text `i` lie from `bounds[i]` up to the next bound."""
+    """The words of consecutive texts; text `i` has those from `bounds[i]` to the next bound."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -4,6 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -70,7 +71,7 @@ def test_frequencies_are_exact_although_counters_collide(spark):
 def test_classes_are_those_of_comparing_all_pairs(spark, tile_size):
     family = [edited(prose("base", 300), seed, seed % 5) for seed in range(50)]
     twins = [edited(text, 99, 1) for text in family[3::5] + family[4::5]]
-    chain = list(itertools.accumulate(range(12), lambda t, n: edited(t, n, 2), initial=prose(1, 300)))
+    chain = itertools.accumulate(range(12), partial(edited, edits=2), initial=prose(1, 300))
     texts = [*twins, *family, *chain, *(prose(seed, 90) for seed in range(100, 160)), "Hi!", "hi"]
 
     found = found_classes(spark, texts, tile_size=tile_size)

@@ -82,7 +82,9 @@ def test_every_id_of_odd_rows_is_packed_once(spark, encode):
     pieces = packing.pack(table(spark, "documents", rows), TOKENIZER, 0, max_queues=1)
 
     assert Counter(token[:3] for token in stream_of(pieces, packing.WINDOW)) == Counter(
-        (row.get("doc_id"), *token) for row in rows for token in enumerate(encode(row.get("text", "")))
+        (row.get("doc_id"), *token)
+        for row in rows
+        for token in enumerate(encode(row.get("text", "")))
     )
 
 

@@ -47,7 +47,8 @@ def sanitised(spark, texts, **policy):
 def test_entities_are_those_that_the_plain_patterns_find(spark):
     parts = [*"a_@@..-- +(0129\U0001f680\n", "256", "1.2.", "b.c", "+1 555", "4111 1111 1111 1111"]
     dice = random.Random(0)
-    texts = ["".join(dice.choices(parts, k=60)) for _ in range(1500)] + ["a@b.c_d@e.f", "0001.2.3.4"]
+    texts = ["".join(dice.choices(parts, k=60)) for _ in range(1500)]
+    texts += ["a@b.c_d@e.f", "0001.2.3.4"]
 
     found = personal_data.find_spans(table(spark, "documents", numbered(texts)), Policy(2))
 

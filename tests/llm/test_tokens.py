@@ -75,8 +75,9 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 def test_files_give_back_every_document_in_id_order(spark, tmp_path, many_partitions):
     rows = [*odd_documents(), *numbered(prose(seed, 10 * seed) for seed in range(60))]
     path, folder = tokenizer_path(queries.FILE_TOKENIZER), f"{tmp_path}/token files"
+    documents = table(spark, "documents", rows)
 
-    token_files.write_token_files(table(spark, "documents", rows), folder, path, 1, ids_per_file=2000)
+    token_files.write_token_files(documents, folder, path, 1, ids_per_file=2000)
     Path(folder, "00000000-000000-lost.tokens").write_bytes(b"left by a failed attempt")
     stored = records(token_files.read_token_files(spark, folder).orderBy("start"))
 
@@ -90,7 +91,7 @@ def test_files_give_back_every_document_in_id_order(spark, tmp_path, many_partit
     assert [row["start"] for row in stored] == [0, *ends[:-1]]
     assert len(list(Path(folder).glob("*.tokens"))) > 12
     with pytest.raises(FileExistsError):
-        token_files.write_token_files(table(spark, "documents", rows), folder, path, 1)
+        token_files.write_token_files(documents, folder, path, 1)
 
 
 def test_no_documents_make_no_files(spark, tmp_path):

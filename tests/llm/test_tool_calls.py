@@ -53,7 +53,7 @@ def answers(turn, call_id, text="done", conv_id=1):
 
 @pytest.fixture
 def link(spark):
-    known = [{"name": "trip", "parameters": json.dumps(SCHEMA)}, {"name": "any"}, {"name": "any"}, {}]
+    known = [{"name": "trip", "parameters": json.dumps(SCHEMA)}, *[{"name": "any"}] * 2, {}]
     tools = table(spark, "name string, parameters string", known)
     return lambda rows, schema=MESSAGES: tool_calls.link_events(table(spark, schema, rows), tools)
 
