@@ -8,19 +8,19 @@ threshold. A class is a connected component of the links.
 Candidate pairs are never listed. The texts of a bucket meet in a tile of bounded size, where a task
 compares those that are not yet connected and reports a spanning forest. A crowded bucket is spread
 over many tiles that all hold its first text, the pivot, which connects most of a large family in
-linear time. Whatever stays apart from the pivot is then compared with all the rest, tile by tile,
+linear time. Whatever stays apart from that family is then compared with all the rest, tile by tile,
 so no link is lost; only that step grows with the product of those two numbers.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.batches import Shared, in_portions, share
@@ -32,7 +32,7 @@ from moodwire.operators.graphs import connected_components
 from moodwire.operators.skew import pick_by_keys, salted_lookup
 from moodwire.workspace import Scratch, materialize
 
-# A text takes one place in a tile for each started run of this many shingles.
+# A text takes one of the `tile_size` places in a tile for each started run of this many shingles.
 SHINGLES_PER_PLACE = 4096
 
 _LINKS_AT_A_TIME = 10_000
@@ -107,27 +107,24 @@ def _connect(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     candidates = scratch.store(wanted.join(signed, "node"), "candidates")
 
     def links_in(seats: DataFrame) -> DataFrame:
-        filled = salted_lookup(seats, candidates.drop("places"), ["node"], ["tile"], "inner")
+        filled = salted_lookup(seats, candidates.drop("load"), ["node"], ["tile"], "inner")
         return scratch.store(_verify(filled, weighting, similarity), "links")
 
-    def tiles_for(places: Column) -> Column:
-        return F.ceil(F.zeroifnull(F.sum(places)) / similarity.tile_size)
-
-    sizes = neighbours.groupBy("pivot").agg(tiles_for(F.col("places")).alias("tiles"))
+    sizes = neighbours.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("tiles"))
     sized = scratch.store(salted_lookup(neighbours, sizes, ["pivot"], ["node"]), "neighbourhoods")
     components = connected_components(links_in(_seat_with_pivot(sized)))
 
     crowded = sized.where(F.col("tiles") > 1)
     if crowded.isEmpty():
         return components
-    late_links = links_in(_seat_strays(crowded, components, tiles_for, scratch))
+    late_links = links_in(_seat_strays(crowded, components, scratch))
     if late_links.isEmpty():
         return components
     return connected_components(components.toDF("source", "target").unionByName(late_links))
 
 
 def _sign(texts: DataFrame, weighting: Shared[Weighting], similarity: Similarity) -> DataFrame:
-    """Give each text that has words its `buckets`, one per band, and its `places` in a tile."""
+    """Give each text that has words its `buckets`, one per band, and its `load` on a tile."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(similarity.shingle_words)
@@ -138,19 +135,20 @@ def _sign(texts: DataFrame, weighting: Shared[Weighting], similarity: Similarity
                 samples = sampler.draw(shingles, weighting().weigh(shingles, counts))
                 buckets.append(samples.reshape(similarity.bands, -1).sum(axis=1).view(np.int64))
                 places.append(math.ceil(len(shingles) / SHINGLES_PER_PLACE))
-            yield pa.record_batch({"node": batch["node"], "places": places, "buckets": buckets})
+            load = np.array(places) / similarity.tile_size
+            yield pa.record_batch({"node": batch["node"], "load": load, "buckets": buckets})
 
-    schema = "node bigint, places bigint, buckets array<bigint>"
-    return texts.select("node", "text").mapInArrow(sign, schema).where(F.col("places") > 0)
+    schema = "node bigint, load double, buckets array<bigint>"
+    return texts.select("node", "text").mapInArrow(sign, schema).where(F.col("load") > 0)
 
 
 def _neighbours(signed: DataFrame) -> DataFrame:
     """Pair each text with the `pivot` of every bucket that it shares, which may be itself."""
-    entries = signed.select(F.explode("buckets").alias("bucket"), "node", "places")
+    entries = signed.select(F.explode("buckets").alias("bucket"), "node", "load")
     summary = F.min("node").alias("pivot"), F.count("*").alias("size")
     shared = entries.groupBy("bucket").agg(*summary).where(F.col("size") > 1)
     paired = salted_lookup(entries, shared, ["bucket"], ["node"], "inner")
-    return paired.select("pivot", "node", "places").distinct()
+    return paired.select("pivot", "node", "load").distinct()
 
 
 def _seat_with_pivot(sized: DataFrame) -> DataFrame:
@@ -162,26 +160,20 @@ def _seat_with_pivot(sized: DataFrame) -> DataFrame:
     return seated.select("node", F.xxhash64("pivot", "number").alias("tile"), "component")
 
 
-def _seat_strays(
-    crowded: DataFrame,
-    components: DataFrame,
-    tiles_for: Callable[[Column], Column],
-    scratch: Scratch,
-) -> DataFrame:
-    """Seat the texts that are not connected to their pivot with all its other neighbours.
+def _seat_strays(crowded: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """Seat the texts outside the largest component around a pivot with all its other neighbours.
 
     Strays and settled texts are each hashed into blocks, those of the strays numbered first. A tile
     is a pair of blocks of which at least one holds strays.
     """
     placed = scratch.store(_with_component(crowded, components), "crowded")
-    is_pivot = F.col("node") == F.col("pivot")
-    homes = placed.where(is_pivot).select("pivot", F.col("component").alias("home"))
-    placed = scratch.store(salted_lookup(placed, homes, ["pivot"], ["node"]), "homes")
-    is_stray = F.col("component") != F.col("home")
-    counts = placed.groupBy("pivot").agg(
-        tiles_for(F.when(is_stray, F.col("places"))).alias("strays"),
-        tiles_for(F.when(~is_stray, F.col("places"))).alias("settled"),
+    loads = placed.groupBy("pivot", "component").agg(F.sum("load").alias("load"))
+    counts = loads.groupBy("pivot").agg(
+        F.max(F.struct("load", "component"))["component"].alias("home"),
+        F.ceil(F.max("load")).alias("settled"),
+        F.ceil(F.sum("load") - F.max("load")).alias("strays"),
     )
+    is_stray = F.col("component") != F.col("home")
     strays, settled, dice = F.col("strays"), F.col("settled"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(dice, strays)).otherwise(strays + F.pmod(dice, settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
