@@ -25,7 +25,7 @@ MAX_REPEAT_PERCENT = 50
 REACH = 3.0
 MIN_GROUP_SIZE = 30
 # A sketch misplaces a quantile by at most the reciprocal of this, as a share of its group.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1000
 
 _WORD = r"[^\x20\x09-\x0D]++"
 _POSITION_BITS = 32
