@@ -164,7 +164,7 @@ def _largest_sources(encoded: DataFrame, count: int) -> list[str]:
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], rounds: Rounds, window: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, "ids", PORTION_BYTES // 4):
+    for batch in in_portions(batches, "ids", PORTION_BYTES // 2):
         queues = batch["queue"].to_numpy()
         for queue in np.unique(queues).tolist():
             yield _cut_documents(batch.filter(queues == queue), queue, rounds, window)

@@ -12,9 +12,9 @@ from moodwire.llm.batches import bounds_of, raw_bytes
 # How ids travel in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # How much text to hand to an encoder at a time.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
-_MEMORY_BYTES = 64 << 20
+_MEMORY_BYTES = 32 << 20
 _FRAGMENTS_PER_CALL = 256
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -30,7 +30,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     Tokenizers that split into words first never join a word to the space or punctuation after it.
-    Texts are cut there, and the ids of recent fragments are remembered, up to 64 MB. A tokenizer
+    Texts are cut there, and the ids of recent fragments are remembered, up to 32 MB. A tokenizer
     that does not encode a probe text alike both ways gets its texts whole.
     """
 
