@@ -12,7 +12,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGE_COUNT = 600
+PAGE_COUNT = 1200
 
 # For each part of a page, its element in semantic markup and its class name.
 _MARKS = {
@@ -45,7 +45,7 @@ class _Page:
         above = self._some(self._header, self._menu, self._notice, self._advert)
         below = self._some(self._sidebar, self._form, self._comments, self._advert, self._notice)
         middle = self._article() + below
-        if style < 2 and dice.random() < 0.2:
+        if dice.random() < 0.2:
             middle = f"<main>{middle}</main>"
         self.html = f"<body>{above}{middle}{self._some(self._footer)}</body>"
 
@@ -53,6 +53,10 @@ class _Page:
         chosen = [part() for part in parts if self._dice.random() < 0.7]
         return "".join(self._dice.sample(chosen, len(chosen)))
 
+    def _one_of(self, *weighted: tuple[int, Callable[[], str]]) -> str:
+        weights, parts = zip(*weighted)
+        return self._dice.choices(parts, weights)[0]()
+
     def _several(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self._dice.randint(1, most)))
 
@@ -63,7 +67,7 @@ class _Page:
         return self._dice.choice(["<p>{}</p>", "<div>{}</div>"]).format(self._words(least, most))
 
     def _links(self, most_words: int) -> str:
-        items = self._several(lambda: f"<li><a href=/>{self._words(1, most_words)}</a></li>", 5)
+        items = self._several(lambda: f"<li><a href=/>{self._words(1, most_words)}</a></li>", 12)
         return f"<ul>{items}</ul>"
 
     def _part(self, name: str, inner: str, forgotten: float = 0.1) -> str:
@@ -81,58 +85,84 @@ class _Page:
         return self._part("menu", self._links(2))
 
     def _notice(self) -> str:
-        return self._part("notice", self._line(8, 45))
+        return self._part("notice", self._line(8, 90))
 
     def _advert(self) -> str:
         return self._part("advert", self._line(1, 25))
 
     def _sidebar(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>"
-        return self._part("sidebar", heading + self._links(9) + self._line(5, 40))
+        listed = self._dice.choice([self._links(9), self._several(self._teaser, 3)])
+        return self._part("sidebar", heading + self._line(5, 70) + listed)
+
+    def _teaser(self) -> str:
+        tag = self._dice.choice(["div", "article"])
+        return f"<{tag}><h3><a href=/>{self._words(3, 9)}</a></h3>{self._line(10, 35)}</{tag}>"
 
     def _form(self) -> str:
         return self._part("form", self._line(3, 20) + "<input name=q>")
 
     def _comments(self) -> str:
-        letters = self._several(lambda: f"<div>{self._line(1, 5)}{self._line(3, 70)}</div>", 4)
+        letters = self._several(self._letter, 4)
         return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{letters}")
 
+    def _letter(self) -> str:
+        tag = self._dice.choice(["div", "div", "article"])
+        return f"<{tag}>{self._some(lambda: self._line(1, 5))}{self._line(3, 140)}</{tag}>"
+
     def _footer(self) -> str:
         return self._part("footer", self._line(4, 30) + self._some(lambda: self._links(2)))
 
     def _article(self) -> str:
-        headline = self._content("h1", 1, 14) if self._dice.random() < 0.85 else ""
+        # Parts without a headline are always marked, or nothing would tell them from a letter.
+        if self._style < 2 and self._dice.random() < 0.2:
+            return self._part("article", self._paragraphs(1) + self._body(), forgotten=0)
+        headline = self._content("h1", 1, 14)
         if self._style == 0 and self._dice.random() < 0.3:
             headline = f"<header>{headline}{self._line(2, 8)}</header>"
         roll = self._dice.random()
         if roll < 0.05:
-            body = self._content("span", 40, 400)
-        elif roll < 0.2:
-            body = self._content("div", 40, 120)
-            body += self._several(lambda: self._content("div", 1, 90), 9)
-        else:
-            body = self._content("p", 40, 120) if self._style == 2 else ""
-            body += self._several(self._passage, self._dice.choice([2, 8, 16]))
-        if self._style < 2 and self._dice.random() < 0.2:
-            body = f"<div>{body}</div>"
+            return headline + self._paragraphs(8)
+        if roll < 0.12 and self._style < 2:
+            lead = f"<div>{headline}{self._paragraphs(3)}</div>"
+            return lead + self._advert() + self._part("article", self._paragraphs(8), forgotten=0)
+        body = self._body()
         return self._part("article", headline + body, forgotten=0.1 * (len(body) > 600))
 
+    def _paragraphs(self, most: int, tag: str = "p", wrapping: str = "{}") -> str:
+        first = wrapping.format(self._content(tag, 30, 120))
+        return first + self._several(lambda: wrapping.format(self._content(tag, 1, 90)), most)
+
+    def _body(self) -> str:
+        def passages(most: int) -> str:
+            opening = self._content("p", 40, 120) if self._style == 2 else ""
+            return opening + self._several(self._passage, most)
+
+        return self._one_of(
+            (55, lambda: passages(self._dice.choice([2, 8, 16]))),
+            (10, lambda: f"<div>{passages(8)}</div>"),
+            (10 * (self._style < 2), lambda: self._several(lambda: self._content("p", 1, 9), 2)),
+            (15, lambda: self._several(lambda: f"<section>{passages(4)}</section>", 3)),
+            (8, lambda: self._paragraphs(9, "div")),
+            (7, lambda: self._paragraphs(9, wrapping="<div><div>{}</div></div>")),
+            (10, lambda: self._content("span", 25, self._dice.choice([100, 400]))),
+        )
+
     def _passage(self) -> str:
         """Return a piece of an article, or one of the things that interrupt it."""
         dice, content = self._dice, self._content
-        weighted = [
+        return self._one_of(
             (50, lambda: content("p", 10, 120, link_words=dice.choice([0, 0, 2, 6]))),
             (18, lambda: content("p", 1, 9, link_words=dice.choice([0, 0, 0, 1, 6]))),
             (8, lambda: content(dice.choice(["h2", "blockquote", "pre"]), 1, 20)),
-            (4, lambda: f"<ul>{self._several(lambda: content('li', 1, 20), 4)}</ul>"),
+            (4, lambda: f"<ul>{self._several(lambda: content('li', 1, 12), 8)}</ul>"),
+            (1, lambda: f"<table><tr>{self._several(lambda: content('td', 1, 4), 8)}</table>"),
             (4, lambda: f"<section>{self._several(lambda: content('p', 1, 40), 3)}</section>"),
             (4, lambda: content("div", 1, 90)),
-            (4, lambda: f"<aside>{self._line(1, 60)}</aside>"),
+            (4, lambda: f"<aside>{self._line(1, 140)}</aside>"),
             (5, lambda: self._line(1, 60).replace(">", " class=ad>", 1)),
             (3, lambda: self._links(8)),
-        ]
-        weights, kinds = zip(*weighted)
-        return dice.choices(kinds, weights)[0]()
+        )
 
     def _content(self, tag: str, least: int, most: int, link_words: int = 0) -> str:
         words, link = self._words(least, most), " link" * link_words

@@ -20,7 +20,7 @@ from moodwire.workspace import Scratch
 
 SEPARATOR = "\n\n"
 MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 10
+MIN_LEAF_BLOCKS = 30
 
 _OF_NEIGHBOURS = ("words", "link_density")
 _OF_ITS_OWN = [name for name in BLOCK_TYPE.names if name not in ("text", *_OF_NEIGHBOURS)]
@@ -52,7 +52,7 @@ def train_tree(
         array_to_vector(F.array(*features.values())).alias("features"),
     )
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0
+        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, impurity="entropy", seed=0
     )
     with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.store(examples, "labelled-blocks")

@@ -23,7 +23,8 @@ _UNSEEN = frozenset(
 )
 _PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that name page furniture, or the article.
+_WHOLE_PAGE = ("html", "body")
+# Words in a class, id or role that name page furniture, the article, or the area around it.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer "
@@ -31,7 +32,10 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
     "subscribe teaser topbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = frozenset(["content", "main"])
+# A headline with fewer words than this beside it stands in a title box, not yet in its story.
+_MIN_STORY_WORDS = 25
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number with thousands of digits. It names no character anyway.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -42,10 +46,13 @@ BLOCK_TYPE = pa.struct(
         "words": pa.int32(),
         "link_density": pa.float64(),
         "sibling_share": pa.float64(),
-        "in_densest": pa.bool_(),
+        "sibling_count": pa.int32(),
+        "in_story": pa.bool_(),
+        "after_headline": pa.bool_(),
         "is_prose": pa.bool_(),
         "is_headline": pa.bool_(),
         "in_article": pa.bool_(),
+        "in_main": pa.bool_(),
         "in_furniture": pa.bool_(),
     }
 )
@@ -54,10 +61,11 @@ BLOCK_TYPE = pa.struct(
 def text_blocks(html: Column) -> Column:
     """List a page's blocks in order, with references decoded and white space collapsed.
 
-    `link_density` is the share of a block's words inside links. `sibling_share` compares the words
-    outside links in the block and its siblings with the most that any siblings on the page have,
-    and `in_densest` tells whether it lies among those, at whatever depth. The other features repeat
-    what the markup says of the block, which may well be nothing or wrong.
+    `link_density` is the share of a block's words inside links. A block is one of `sibling_count`
+    siblings, and `sibling_share` compares their words with those of the page's longest run of
+    prose. `in_story` marks the element that the headline opens or, without one, that holds that
+    run. The other features repeat what the markup says of the block, which may well be nothing or
+    wrong.
     """
 
     def read_pages(pages: pa.Array) -> pa.Array:
@@ -75,33 +83,31 @@ def read_blocks(html: str) -> list[tuple]:
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An element; `words` counts those outside links, and `has_title` marks the page's subject."""
+    """An element. `words` outside links and `blocks` are totals once the page has been read."""
 
     name: str
     parent: "_Element | None" = None
     is_furniture: bool = False
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     is_unseen: bool = False
     has_title: bool = False
-    has_blocks: bool = False
-    in_densest: bool = False
+    in_story: bool = False
     words: int = 0
+    blocks: int = 0
     block: "_Element" = field(init=False)
+    family: "_Element" = field(init=False)
 
     def __post_init__(self) -> None:
         self.block = self.parent.block if self.name in _INLINE else self
-
-    def family(self) -> "_Element":
-        """Return the element whose blocks are siblings: paragraphs belong to what groups them."""
-        is_paragraph = self.name in _PROSE or (self.name == "div" and not self.has_blocks)
-        return self.parent.block if is_paragraph else self
+        self.family = self
 
 
 class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self._root = self._open = _Element("")
+        self._root = self._open = _Element("html")
         self._elements: list[_Element] = []
         self._open_names: Counter[str] = Counter()
         self._runs: list[str] = []
@@ -116,12 +122,11 @@ class _Flattener(HTMLParser):
             current = self._open.block.name
             if current == "p" or (current == tag and tag in _PROSE and tag != "blockquote"):
                 self.handle_endtag(current)
-            self._open.block.has_blocks = True
         if tag in _VOID:
             return
         given, parent = dict(attrs), self._open
         labels = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
-        words = [] if tag in ("html", "body") else re.findall("[A-Za-z][a-z]+", labels)
+        words = [] if tag in _WHOLE_PAGE else re.findall("[A-Za-z][a-z]+", labels)
         words = {word.lower() for word in words}
         is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         self._open = _Element(
@@ -129,6 +134,7 @@ class _Flattener(HTMLParser):
             parent,
             is_furniture=tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS),
             in_article=parent.in_article or not _ARTICLE_WORDS.isdisjoint([tag, *words]),
+            in_main=parent.in_main or not _MAIN_WORDS.isdisjoint([tag, *words]),
             in_link=parent.in_link or (tag == "a" and "href" in given),
             is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden,
             has_title=tag in ("h1", "main"),
@@ -161,28 +167,22 @@ class _Flattener(HTMLParser):
         if not re.match("<[A-Za-z!?/]", self.rawdata):
             self.close()
         self._end_block()
-        self._spread_furniture()
-        families: Counter[_Element] = Counter()
+        self._settle_elements()
+        sizes, all_words, own_words = Counter(), Counter(), Counter()
         for _, words, link_words, element in self._blocks:
-            families[element.family()] += 0 if element.is_furniture else words - link_words
-        most = max([1, *families.values()])
-        for element in self._elements:
-            is_densest = families[element] == most and element.name != "body"
-            element.in_densest = is_densest or element.parent.in_densest
-        return [
-            (
-                text,
-                words,
-                link_words / words,
-                families[element.family()] / most,
-                element.in_densest,
-                element.name in _PROSE,
-                element.name == "h1",
-                element.in_article,
-                element.is_furniture,
-            )
-            for text, words, link_words, element in self._blocks
-        ]
+            sizes[element.family] += 1
+            all_words[element.family] += words
+            own_words[element.family] += 0 if element.is_furniture else words - link_words
+        headline = self._mark_story(own_words)
+        blocks, most, after_headline = [], max([1, *own_words.values()]), headline is None
+        for text, words, link_words, element in self._blocks:
+            after_headline |= element is headline
+            share = 0.0 if element.is_furniture else min(all_words[element.family] / most, 1.0)
+            measures = words, link_words / words, share, sizes[element.family]
+            place = element.in_story, after_headline, element.name in _PROSE, element.name == "h1"
+            marks = element.in_article, element.in_main, element.is_furniture
+            blocks.append((text, *measures, *place, *marks))
+        return blocks
 
     def _breaks_text(self, tag: str) -> bool:
         return not (tag in _INLINE or tag in _UNSEEN or self._open.is_unseen)
@@ -192,21 +192,48 @@ class _Flattener(HTMLParser):
             link_words = min(self._link_words, len(words))
             self._blocks.append((" ".join(words), len(words), link_words, self._open.block))
             self._open.block.words += len(words) - link_words
+            self._open.block.blocks += 1
         self._runs, self._link_words = [], 0
 
-    def _spread_furniture(self) -> None:
-        """Pass the mark on to descendants, except from a wrapper around the title and most words.
+    def _settle_elements(self) -> None:
+        """Total each element, and find its `family`, the nearest that holds several blocks.
 
-        Such are a form around the whole page, an unclosed menu, or a class like `has-sidebar`.
+        The mark of furniture passes on to descendants, except from a wrapper around the title and
+        its story: a form around the whole page, an unclosed menu, or a class like `has-sidebar`.
         """
         if not any(element.has_title for element in self._elements):
             articles = (element for element in self._elements if element.name == "article")
             next(articles, self._root).has_title = True
         for element in reversed(self._elements):
             element.parent.words += element.words
+            element.parent.blocks += element.blocks
             element.parent.has_title |= element.has_title
         for element in self._elements:
-            is_large = element.name == "article" or 2 * element.words > self._root.words
-            is_wrapper = element.has_title and is_large
+            is_large = element.words > min(self._root.words / 2, 2 * _MIN_STORY_WORDS)
+            is_wrapper = element.has_title and (is_large or element.name == "article")
             element.is_furniture &= not is_wrapper
             element.is_furniture |= element.parent.is_furniture
+            stands_apart = element.parent.name in _WHOLE_PAGE and element.name not in _PROSE
+            if element.blocks < 2 and not stands_apart:
+                element.family = element.parent.family
+
+    def _mark_story(self, families: Counter[_Element]) -> _Element | None:
+        """Set `in_story`, and return the headline: of several, the one amid the most words."""
+        titles = (element for element in self._elements if element.name == "h1" and element.words)
+        headlines = (title for title in titles if title.in_article or not title.is_furniture)
+        story = headline = max(headlines, key=lambda title: families[title.family], default=None)
+        while story and story.words < headline.words + _MIN_STORY_WORDS:
+            if story.in_article and not story.parent.in_article and story.blocks > 1:
+                break
+            story = story.parent
+        if story is None or (story.name in _WHOLE_PAGE and headline.parent is not story):
+            story = max(families, key=families.get, default=self._root)
+            while story.parent and story.parent.in_article:
+                story = story.parent
+        # A story that stands loose in the page consists of the paragraphs there.
+        story.in_story = story.name not in _WHOLE_PAGE
+        for element in self._elements:
+            is_loose = element.name in _PROSE and element.parent is story
+            is_sequel = element.in_article and element.parent is story.parent and element.blocks > 2
+            element.in_story |= element.parent.in_story or is_loose or is_sequel
+        return headline

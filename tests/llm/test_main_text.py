@@ -72,7 +72,7 @@ def test_the_sample_pages_give_their_articles_without_a_shuffle(spark, tree, sam
 
 def test_a_tree_learns_from_the_neighbours_of_a_block(spark):
     page = "<p>one two<p><a href=/>link</a><p>three four<p>five six"
-    labelled = spark.createDataFrame([(page, "three four")] * 20, "html string, text string")
+    labelled = spark.createDataFrame([(page, "three four")] * 40, "html string, text string")
 
     learned = main_text.train_tree(labelled)
 
