@@ -82,7 +82,7 @@ def salted_lookup(
 ) -> DataFrame:
     """Join like `lookup`, but split hot keys by row count instead of waiting for Spark to see skew.
 
-    A first pass over the keys of `rows` finds the commonest ones and cuts each into slices in
+    A first pass over the keys of `rows` finds the hot ones and cuts each into slices in
     proportion to its rows. A row picks its slice by the values of `spread_by`, and the table's row
     is copied into every slice. No slice and no other key then exceeds a quarter of an average
     partition. Only the list of those keys is broadcast: four for each shuffle partition at most.
@@ -91,9 +91,8 @@ def salted_lookup(
     """
     budget = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    commonest = counts.orderBy(F.desc("_rows"), *keys).limit(budget)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    hot_keys = F.broadcast(commonest.select(*keys, F.ceil(share * budget).alias("_slices")))
+    needed = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * budget).alias("_slices")
+    hot_keys = F.broadcast(counts.select(*keys, needed).where(F.col("_slices") > 1))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

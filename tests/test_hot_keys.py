@@ -22,6 +22,7 @@ UNAIDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "false",
 }
+WITH_TIME_ZONE = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _LINKED = {"fetch_id": "n", "item_type": "'story'", "fetched_at": "time", "unix_time": "0"}
 _EVERY_ID_LISTED = {"snapshot_id": "n", "feed": "'top'", "body": "format_string('[%d]', n)"}
 _PAGES = {"fetch_id": "n", "url": "n", "html": "'<main>text'", "fetched_at": "time"}
@@ -79,7 +80,8 @@ def write_dataset(spark, folder, tables, millis_apart):
         if name in tables:
             fields = StructType.fromDDL(schema)
             values = (F.expr(tables[name].get(it.name, "NULL")).cast(it.dataType) for it in fields)
-            rows.select(*values).toDF(*fields.names).write.parquet(path)
+            with fallback_settings(spark, WITH_TIME_ZONE):
+                rows.select(*values).toDF(*fields.names).write.parquet(path)
         else:
             pq.write_table(arrow_table(name, awkward.LABELS * (name == "candidate_labels")), path)
 

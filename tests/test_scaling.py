@@ -111,8 +111,9 @@ def test_costly_work_is_spread_only_on_request_and_after_the_filter(spark, sampl
     downloads = read_table(spark, sample_data, "page_fetches")
 
     assert "Exchange" not in physical_plan(pages.extract_text(downloads))
-    assert re.search(r"Exchange.*\n.*Filter", physical_plan(pages.extract_text(downloads, 5)))
-    assert largest_share(pages.extract_text(downloads, tasks=5)) < 0.21
+    spread = pages.extract_text(downloads, tasks=5)
+    assert re.search("(?s)ArrowEvalPython.*Exchange.*Filter ", physical_plan(spread))
+    assert largest_share(spread) < 0.21
 
 
 @pytest.mark.parametrize(
