@@ -5,6 +5,7 @@ executor cost no more than the tasks it was running.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators.skew import lookup
+from moodwire.operators.skew import lookup, salted_lookup
 from moodwire.workspace import materialize
 
 # The most edges that a task holds in memory at a time.
@@ -25,38 +26,40 @@ NEARBY_BITS = 18
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Map each `node` of the edges (`source`, `target`) to a `component`, one of its members.
 
-    The graph is contracted until no edge is left. In each pass, tasks join up the nodes of bounded
+    The graph is contracted pass by pass. In each pass, tasks join up the nodes of bounded
     chunks of edges, and every node merges into the first of the nodes it was joined with. The order
     is shuffled anew for each pass, so a constant share of nodes vanishes however the edges fall
-    into chunks (Bögeholz, Brand and Todor, ICDE 2020). Edges are never grouped by node, so a hub
-    is no burden.
+    into chunks (Bögeholz, Brand and Todor, ICDE 2020). Edges are never grouped by node and joins
+    are salted, so a hub is no burden. The last pass is the one in which a chunk holds all edges.
     """
     merges: list[DataFrame] = []
     for seed in itertools.count():
+        chunks = math.ceil(edges.count() / edges_per_chunk)
         joined = _in_chunks(
-            edges.select("source", "target"),
+            edges.select("source", "target").coalesce(max(chunks, 1)),
             partial(_join_up, seed=seed),
             "node bigint, component bigint, priority bigint",
             edges_per_chunk,
         )
+        if chunks <= 1:
+            last = materialize(joined.drop("priority"), "component-merges")
+            return reduce(_follow_merges, reversed(merges), last)
         first = F.min_by("component", "priority").alias("component")
         merges.append(materialize(joined.groupBy("node").agg(first), "component-merges"))
         edges = materialize(_contract(edges, merges[-1]), "component-edges")
-        if edges.isEmpty():
-            return reduce(_follow_merges, reversed(merges))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        renamed = lookup(edges, merges.withColumnRenamed("node", end), [end], "inner")
-        edges = renamed.withColumn(end, F.col("component")).drop("component")
     ends = ["source", "target"]
+    for end in ends:
+        renamed = salted_lookup(edges, merges.withColumnRenamed("node", end), [end], ends, "inner")
+        edges = renamed.withColumn(end, F.col("component")).drop("component")
     between = edges.where(F.col("source") != F.col("target"))
     return between.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = lookup(earlier, later.toDF("component", "final"), ["component"])
+    followed = salted_lookup(earlier, later.toDF("component", "final"), ["component"], ["node"])
     return followed.select("node", F.coalesce("final", "component").alias("component"))
 
 
