@@ -178,10 +178,10 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
         "cycle": F.col("is_stuck"),
         "unknown_reference": F.col("dangles"),
     }
-    broken = F.when(parsed.isNull(), F.array()).otherwise(violations(parsed, F.col("parameters")))
+    broken = F.when(parsed.isNotNull(), violations(parsed, F.col("parameters")))
     event = _event(
         "tool_call",
-        F.concat(_raised(flags), broken),
+        F.concat(_raised(flags), F.coalesce(broken, F.array())),
         arguments=F.coalesce(parsed, F.col("arguments").cast("variant")),
         id=F.col("call_id"),
         name=F.col("tool"),
