@@ -107,7 +107,9 @@ class CatalogTable:
         self.name = f"{home.name}.{table}"
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._versions = _Versions(spark, f"{unquote(home.locationUri)}/{table}", _DESCRIPTION)
+        # Not the folder of a managed table of this name, which goes when that table is dropped.
+        folder = f"{unquote(home.locationUri)}/{table}-versions"
+        self._versions = _Versions(spark, folder, _DESCRIPTION)
 
     def exists(self) -> bool:
         return self._versions.current() is not None or self.spark.catalog.tableExists(self.name)

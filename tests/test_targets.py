@@ -62,7 +62,8 @@ def test_an_upsert_can_remove_keys_and_an_empty_one_stores_nothing(spark, target
 
 
 def test_only_superseded_folders_of_its_own_are_removed(spark, target, tmp_path):
-    foreign = tmp_path / ("classified_stories" * isinstance(target, CatalogTable)) / "version=1"
+    folder = "classified_stories-versions" if isinstance(target, CatalogTable) else ""
+    foreign = tmp_path / folder / "version=1"
     foreign.mkdir(parents=True)
     for value in "ab":
         superseded = data_files(tmp_path)
