@@ -23,9 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.batches import Shared, in_portions, share
+from moodwire.llm.batches import in_portions, share
 from moodwire.llm.corpus import beside, text_digest, text_hash, text_or_empty
-from moodwire.llm.shingles import RESOLUTION, SHINGLE_WORDS, Shingler, Weighting, learn_weighting
+from moodwire.llm.shingles import (
+    SHINGLE_WORDS,
+    Frequencies,
+    Shingler,
+    count_shared,
+    in_groups,
+    weigh,
+)
 from moodwire.llm.weighted_sampling import Sampler
 from moodwire.llm.words import PORTION_BYTES
 from moodwire.operators.graphs import connected_components
@@ -52,7 +59,6 @@ class Similarity:
     shingle_words: int = SHINGLE_WORDS
     bands: int = 20
     band_samples: int = 6
-    idf_resolution: int = RESOLUTION
     tile_size: int = 128
 
 
@@ -70,8 +76,9 @@ def find_classes(documents: DataFrame, similarity: Similarity = Similarity()) ->
             F.count("*").alias("copies"),
             F.any_value("text").alias("text"),
         )
-        texts = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()), "texts")
-        grouped = _with_component(texts.drop("text"), _connect(texts, similarity, scratch))
+        added = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}
+        texts = scratch.store(distinct.withColumns(added), "texts")
+        grouped = _with_component(texts.drop("text", "bytes"), _connect(texts, similarity, scratch))
         grouped = scratch.store(grouped, "grouped-texts")
         leaders = grouped.groupBy("component").agg(
             F.min("first").alias("leader"), F.sum("copies").alias("class_size")
@@ -99,16 +106,18 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _connect(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Map the `node` of each text that has a link to its `component`."""
-    learned = learn_weighting(texts, similarity.shingle_words, similarity.idf_resolution)
-    weighting = share(texts.sparkSession, learned)
-    signed = scratch.store(_sign(texts, weighting, similarity), "signatures")
+    corpus, corpus_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    grouped = in_groups(texts, corpus, corpus_bytes)
+    shared = count_shared(grouped, similarity.shingle_words, corpus_bytes)
+    shared = scratch.store(shared, "shared-shingles")
+    signed = scratch.store(_sign(grouped, shared, corpus, similarity), "signatures")
     neighbours = scratch.store(_neighbours(signed), "neighbours")
     wanted = pick_by_keys(texts.select("node", "text"), neighbours.select("node").distinct())
     candidates = scratch.store(wanted.join(signed, "node"), "candidates")
 
     def links_in(seats: DataFrame) -> DataFrame:
         filled = salted_lookup(seats, candidates.drop("load"), ["node"], ["tile"], "inner")
-        return scratch.store(_verify(filled, weighting, similarity), "links")
+        return scratch.store(_verify(filled, corpus, similarity), "links")
 
     sizes = neighbours.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("tiles"))
     sized = scratch.store(salted_lookup(neighbours, sizes, ["pivot"], ["node"]), "neighbourhoods")
@@ -123,23 +132,32 @@ def _connect(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     return connected_components(components.toDF("source", "target").unionByName(late_links))
 
 
-def _sign(texts: DataFrame, weighting: Shared[Weighting], similarity: Similarity) -> DataFrame:
-    """Give each text that has words its `buckets`, one per band, and its `load` on a tile."""
+def _sign(grouped: DataFrame, shared: DataFrame, corpus: int, similarity: Similarity) -> DataFrame:
+    """Give each text that has words its `buckets`, one per band, and its `load` on a tile.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(similarity.shingle_words)
-        sampler = Sampler(similarity.bands * similarity.band_samples)
-        for batch in in_portions(batches, "text", PORTION_BYTES):
-            places, buckets = [], []
-            for shingles, counts in shingler.read(batch["text"].to_pylist()):
-                samples = sampler.draw(shingles, weighting().weigh(shingles, counts))
-                buckets.append(samples.reshape(similarity.bands, -1).sum(axis=1).view(np.int64))
-                places.append(math.ceil(len(shingles) / SHINGLES_PER_PLACE))
-            load = np.array(places) / similarity.tile_size
-            yield pa.record_batch({"node": batch["node"], "load": load, "buckets": buckets})
-
-    schema = "node bigint, load double, buckets array<bigint>"
-    return texts.select("node", "text").mapInArrow(sign, schema).where(F.col("load") > 0)
+    The `frequencies` of its shingles are kept, so that verifying uses the same weights.
+    """
+    shingler = share(grouped.sparkSession, Shingler(similarity.shingle_words))
+    sampler = Sampler(similarity.bands * similarity.band_samples)
+
+    def sign(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        known, rows = Frequencies(totals), []
+        for node, (shingles, counts) in shingler().read_rows(texts.to_batches(), "node"):
+            frequencies = known.of(shingles)
+            samples = sampler.draw(shingles, weigh(counts, frequencies, corpus))
+            rows.append(
+                {
+                    "node": node,
+                    "load": math.ceil(len(shingles) / SHINGLES_PER_PLACE) / similarity.tile_size,
+                    "buckets": samples.reshape(similarity.bands, -1).sum(axis=1).view(np.int64),
+                    "frequencies": frequencies.tobytes(),
+                }
+            )
+        return pa.Table.from_pylist(rows)
+
+    schema = "node bigint, load double, buckets array<bigint>, frequencies binary"
+    together = grouped.groupBy("group").cogroup(shared.groupBy("group"))
+    return together.applyInArrow(sign, schema).where(F.col("load") > 0)
 
 
 def _neighbours(signed: DataFrame) -> DataFrame:
@@ -183,7 +201,7 @@ def _seat_strays(crowded: DataFrame, components: DataFrame, scratch: Scratch) ->
     return scratch.store(paired.select("node", tile.alias("tile"), "component"), "seats")
 
 
-def _verify(seats: DataFrame, weighting: Shared[Weighting], similarity: Similarity) -> DataFrame:
+def _verify(seats: DataFrame, corpus: int, similarity: Similarity) -> DataFrame:
     """Return enough links (`source`, `target`) to connect what is connected within each tile."""
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -191,8 +209,9 @@ def _verify(seats: DataFrame, weighting: Shared[Weighting], similarity: Similari
         for batch in in_portions(batches, "text", PORTION_BYTES):
             texts = shingler.read(batch["text"].to_pylist())
             for seat, (shingles, counts) in zip(batch.drop_columns("text").to_pylist(), texts):
-                weights = weighting().weigh(shingles, counts)
-                yield seat | {"shingles": shingles, "weights": weights}
+                stored = seat.pop("frequencies")
+                frequencies = np.frombuffer(stored, f"u{len(stored) // len(shingles)}")
+                yield seat | {"shingles": shingles, "weights": weigh(counts, frequencies, corpus)}
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (list(tile) for _, tile in itertools.groupby(weighted(batches), itemgetter("tile")))

@@ -2,49 +2,50 @@
 
 A shingle that a text has `tf` times, and that `df` of the corpus's `N` texts have, weighs
 
-    tf * (1 + ln(N / max(df, floor)))
+    tf * (1 + ln(N / df))
 
-The floor is the sum of all `df` divided by `resolution`, or 1 if that is more. Inverse document
-frequency is there to play down boilerplate. Telling rare shingles from rarer ones would only make
-a text's edits outweigh what it shares with its own copies, and would take a shuffle several times
-the size of the corpus. Fewer than `resolution` shingles can lie above the floor, so their exact
-frequencies over all texts fit in a broadcast, at any corpus size.
+Every `df` is exact, at any corpus size. There are too many shingles for a broadcast, or for a row
+each, so they travel in arrays: a group of texts tallies its shingles and cuts them into slices by
+hash, each slice is added up over all groups, and the totals go back to the groups that asked.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.batches import in_portions, sum_over_tasks
+from moodwire.llm.batches import as_binary, bounds_of, in_portions, raw_bytes
 from moodwire.llm.words import PORTION_BYTES, WordReader, scramble
+from moodwire.operators.skew import SLICES_PER_PARTITION
+from moodwire.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
-RESOLUTION = 1 << 20
+# About this much text makes a group, and gives the shingles of a slice. It only bounds memory.
+GROUP_BYTES = 1 << 22
 
-# With this many counters for each shingle that can be frequent, few rare ones pass as frequent.
-_COUNTERS_PER_SHINGLE = 4
-_TALLY_AFTER = 1 << 21
+_TALLIES = "group bigint, slice bigint, shingles binary, texts binary"
 
 
-@dataclass(frozen=True)
-class Weighting:
-    """The frequent shingles in ascending order, their weights, and the weight of all others."""
+class Frequencies:
+    """How many texts have each shingle of a group, from the group's rows of `count_shared`."""
 
-    frequent: np.ndarray
-    idf: np.ndarray
-    rare_idf: float
+    def __init__(self, shared: pa.Table) -> None:
+        self._shingles, first = np.unique(_unpack(shared["shingles"])[0], return_index=True)
+        self._texts = _unpack(shared["texts"])[0][first]
 
-    def weigh(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Return the weights of a text's distinct shingles, given how often it has each."""
-        if not len(self.frequent):
-            return counts * self.rare_idf
-        place = np.searchsorted(self.frequent[:-1], shingles)
-        return counts * np.where(self.frequent[place] == shingles, self.idf[place], self.rare_idf)
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """Return the frequencies of a text's shingles, as the narrowest integers that fit."""
+        if not len(self._shingles):
+            return np.ones(len(shingles), np.uint8)
+        place = np.searchsorted(self._shingles[:-1], shingles)
+        texts = np.where(self._shingles[place] == shingles, self._texts[place], 1)
+        return texts.astype(np.min_scalar_type(texts.max(initial=1)))
 
 
 class Shingler:
@@ -65,54 +66,75 @@ class Shingler:
             end = start + max(length - overhang, min(length, 1))
             yield np.unique(hashes[start:end], return_counts=True)
 
+    def read_rows(
+        self, batches: Iterable[pa.RecordBatch], key: str
+    ) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+        """Yield each row's `key` with the shingles and counts of its `text`, which is not null."""
+        for batch in in_portions(batches, "text", PORTION_BYTES):
+            yield from zip(batch[key].to_pylist(), self.read(batch["text"].to_pylist()))
 
-def learn_weighting(texts: DataFrame, size: int, resolution: int = RESOLUTION) -> Weighting:
-    """Count shingles over the whole column `text`, which has no nulls, in two passes.
 
-    The first adds them up in hashed counters, which never undercount and so rule out most shingles
-    as rare. The second counts the others exactly.
+def weigh(counts: np.ndarray, frequencies: np.ndarray, corpus: int) -> np.ndarray:
+    """Return the weights of a text's shingles among `corpus` texts."""
+    return counts * (1 + np.log(corpus / frequencies.astype(np.float64)))
+
+
+def in_groups(texts: DataFrame, corpus: int, corpus_bytes: int) -> DataFrame:
+    """Give texts with consecutive `node` numbers, which are stored side by side, one `group`."""
+    members = max(GROUP_BYTES * corpus // max(corpus_bytes, 1), 1)
+    return texts.select((F.col("node") - F.col("node") % members).alias("group"), "node", "text")
+
+
+def count_shared(grouped: DataFrame, size: int, corpus_bytes: int) -> DataFrame:
+    """List for each `group` its `shingles` that several texts have, and how many `texts` do.
+
+    A shingle that is not listed is in exactly one text of the corpus.
     """
-    counters = _count_hashed(texts, size, _COUNTERS_PER_SHINGLE * resolution)
-    floor = max(counters.sum() / resolution, 1)
-    may_be_frequent = texts.sparkSession.sparkContext.broadcast(counters > floor)
-
-    def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles in _occurrences(batches, size):
-            suspects = shingles[may_be_frequent.value[shingles % len(may_be_frequent.value)]]
-            distinct, counts = np.unique(suspects, return_counts=True)
-            yield pa.record_batch({"shingle": distinct.view(np.int64), "texts": counts})
-
-    counted = texts.select("text").mapInArrow(count_exactly, "shingle bigint, texts bigint")
-    totals = counted.groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    frequent = totals.where(F.col("texts") > floor).toArrow()
-    may_be_frequent.destroy()
-    shingles = frequent["shingle"].to_numpy().view(np.uint64)
-    order, corpus = np.argsort(shingles), max(texts.count(), floor)
-    idf = 1 + np.log(corpus / frequent["texts"].to_numpy())
-    return Weighting(shingles[order], idf[order], 1 + math.log(corpus / floor))
-
-
-def _count_hashed(texts: DataFrame, size: int, width: int) -> np.ndarray:
-    """Count the texts' shingles by hash, in `width` counters."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counters = np.zeros(width, np.uint32)
-        for shingles in _occurrences(batches, size):
-            np.add.at(counters, (shingles % len(counters)).view(np.int64), np.uint32(1))
-        return counters
-
-    return sum_over_tasks(texts.select("text"), count, width, np.uint32)
-
-
-def _occurrences(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """Yield the distinct shingles of each text, laid end to end, a few million at a time."""
-    shingler, pending, count = Shingler(size), [], 0
-    for batch in in_portions(batches, "text", PORTION_BYTES):
-        for shingles, _ in shingler.read(batch["text"].to_pylist()):
-            pending.append(shingles)
-            count += len(shingles) + 1
-        if count >= _TALLY_AFTER:
-            yield np.concatenate(pending)
-            pending, count = [], 0
-    if pending:
-        yield np.concatenate(pending)
+    fewest = SLICES_PER_PARTITION * shuffle_partitions(grouped.sparkSession)
+    tally = partial(_tally, size=size, slices=max(math.ceil(corpus_bytes / GROUP_BYTES), fewest))
+    tallies = grouped.select("group", "text").mapInArrow(tally, _TALLIES)
+    return tallies.groupBy("slice").applyInArrow(_add_up, _TALLIES).drop("slice")
+
+
+def _tally(batches: Iterator[pa.RecordBatch], size: int, slices: int) -> Iterator[pa.RecordBatch]:
+    """Count within each group, so that even the commonest shingle is sent once per group."""
+    firsts = np.arange(slices, dtype=np.uint64) * np.uint64((1 << 64) // slices)
+    for group, rows in itertools.groupby(Shingler(size).read_rows(batches, "group"), itemgetter(0)):
+        found = np.concatenate([shingles for _, (shingles, _) in rows])
+        distinct, texts = np.unique(found, return_counts=True)
+        lengths = np.diff(np.searchsorted(distinct, firsts), append=len(distinct))
+        yield _pack(np.full(slices, group), np.arange(slices), distinct, texts, lengths)
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    """Put the totals of a slice in the place of its tallies, leaving out those of one text."""
+    shingles, bounds = _unpack(tallies["shingles"])
+    number = np.unique(shingles, return_inverse=True)[1]
+    texts = np.bincount(number, _unpack(tallies["texts"])[0])[number]
+    is_shared = texts > 1
+    lengths = np.diff(bounds_of(is_shared)[bounds])
+    groups, slices = tallies["group"].to_numpy(), tallies["slice"].to_numpy()
+    return pa.table(_pack(groups, slices, shingles[is_shared], texts[is_shared], lengths))
+
+
+def _pack(
+    groups: np.ndarray,
+    slices: np.ndarray,
+    shingles: np.ndarray,
+    texts: np.ndarray,
+    lengths: np.ndarray,
+) -> pa.RecordBatch:
+    filled = lengths > 0
+    return pa.record_batch(
+        {
+            "group": groups[filled],
+            "slice": slices[filled],
+            "shingles": as_binary(shingles, lengths[filled]),
+            "texts": as_binary(texts.astype(np.uint64), lengths[filled]),
+        }
+    )
+
+
+def _unpack(arrays: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    values, bounds = raw_bytes(arrays.combine_chunks())
+    return values.view(np.uint64), bounds // 8

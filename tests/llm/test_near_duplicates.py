@@ -22,16 +22,15 @@ def shingle_counts(text):
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
 
 
-def weighted_sets(texts, resolution):
+def weighted_sets(texts):
     counts = {text: shingle_counts(text) for text in texts}
     having = Counter(itertools.chain(*counts.values()))
-    floor = max(having.total() / resolution, 1)
-    idf = {shingle: 1 + math.log(len(counts) / max(n, floor)) for shingle, n in having.items()}
+    idf = {shingle: 1 + math.log(len(counts) / n) for shingle, n in having.items()}
     return [Counter({each: n * idf[each] for each, n in counts[text].items()}) for text in texts]
 
 
 def classes_by_all_pairs(texts):
-    sets, classes = weighted_sets(texts, shingles.RESOLUTION), list(range(len(texts)))
+    sets, classes = weighted_sets(texts), list(range(len(texts)))
     for ours, theirs in itertools.combinations(range(len(texts)), 2):
         if (sets[ours] & sets[theirs]).total() >= 0.8 * (sets[ours] | sets[theirs]).total():
             low, high = sorted([classes[ours], classes[theirs]])
@@ -57,14 +56,18 @@ def test_samples_agree_as_often_as_the_weights_do(size):
     assert agree.mean() == pytest.approx(similarity, abs=0.03)
 
 
-def test_frequencies_are_exact_although_counters_collide(spark):
+def test_frequencies_are_exact_across_groups_and_tasks(spark, many_partitions):
     texts = [f"{prose(n, 30)} {prose(f'a{n % 2}', 9)} {prose(f'b{n % 40}', 9)}" for n in range(120)]
+    texts += [f"{prose('common', 9)} {n}" for n in range(300)]
+    grouped = table(spark, "documents", numbered(texts)).selectExpr("doc_id % 7 AS group", "text")
 
-    weighting = shingles.learn_weighting(table(spark, "documents", numbered(texts)), 5, 500)
+    shared = shingles.count_shared(grouped, 5, sum(map(len, texts))).toArrow()
 
-    assert len(weighting.frequent) == 10
-    for found, expected in zip(shingles.Shingler(5).read(texts), weighted_sets(texts, 500)):
-        assert sorted(weighting.weigh(*found)) == pytest.approx(sorted(expected.values()))
+    known = [shingles.Frequencies(shared.filter(shared["group"].to_numpy() == n)) for n in range(7)]
+    read = zip(shingles.Shingler(5).read(texts), weighted_sets(texts))
+    for number, ((found, counts), expected) in enumerate(read):
+        weights = shingles.weigh(counts, known[number % 7].of(found), len(texts))
+        assert sorted(weights) == pytest.approx(sorted(expected.values()))
 
 
 @pytest.mark.parametrize("tile_size", [128, 3])
@@ -88,6 +91,16 @@ def test_shared_boilerplate_makes_no_duplicates(spark):
     assert all(row["kept"] for row in found_classes(spark, texts))
 
 
+def test_a_shared_passage_weighs_less_among_millions_of_shingles_too(spark):
+    sharing = [f"{prose('passage', 300)} {prose(seed, 30)}" for seed in range(3)]
+    near_copies = [prose("original", 300), edited(prose("original", 300), 0, 2)]
+    filler = [" ".join(map(str, range(first, 3_200_000, 8))) for first in range(8)]
+
+    found = found_classes(spark, [*sharing, *near_copies, *filler])
+
+    assert [row["class_id"] for row in found] == [0, 1, 2, 3, 3, *range(5, 13)]
+
+
 def test_one_of_each_class_of_odd_rows_stays(spark):
     near_copy = {"doc_id": 5, "text": edited(prose("long", 30_000), 0, 50)}
     documents = table(spark, "documents", [*odd_documents(), near_copy])
