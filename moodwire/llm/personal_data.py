@@ -1,16 +1,16 @@
 """Removing personal data, and the words from which it could be guessed back.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers, and any names
-the caller lists. Blanking them is not enough if a word next to one is hardly ever used elsewhere.
+the caller lists. Blanking them is not enough if a word in their text is hardly used elsewhere.
 Following C-sanitisation (Sánchez and Batet, 2016), the corpus itself tells how much a term `t`
 discloses about an entity `c`:
 
     disclosure = PMI(c, t) / IC(c) = ln(p(c | t) / p(c)) / -ln p(c)
 
 That is 0 for a term that says nothing about the entity, and 1 for one that gives it away.
-Probabilities are shares of all documents, and the two co-occur where the term stands near a
-mention. A term at or above the threshold is generalised, or removed if its generalisation discloses
-too much as well. Documents that mention no entity are left as they are.
+Probabilities are shares of all documents, and the two co-occur in every document that has both,
+however far apart. A term at or above the threshold is generalised, or removed if its generalisation
+discloses too much as well. Documents that mention no entity are left as they are.
 
 Only built-in Spark functions are used.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.columns import let
 from moodwire.llm.corpus import beside, text_hash, text_or_empty
 from moodwire.llm.spans import matches, replace_spans
-from moodwire.operators.skew import salted_lookup
+from moodwire.operators.skew import pick_by_keys, salted_lookup
 from moodwire.workspace import Scratch
 
 REMOVED = "[REMOVED]"
@@ -34,6 +34,8 @@ TERM_KIND = "term"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+# Keeps a term that lies exactly on the threshold from being ruled out in floating point.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,12 @@ def stem(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    `protected` lists further entities, matched as whole words in any case. A term is near a mention
-    within `context_terms` of its start. A pair that is seen in fewer than `min_texts` distinct
-    texts is no evidence. `generalise` maps a lower-case term to a broader one, or to null.
+    `protected` lists further entities, matched as whole words in any case. A pair that is seen in
+    fewer than `min_texts` distinct texts is no evidence. `generalise` maps a lower-case term to a
+    broader one, or to null.
     """
 
     max_disclosure: float = 0.8
-    context_terms: int = 32
     min_texts: int = 3
     protected: Sequence[str] = ()
     generalise: Callable[[Column], Column] = stem
@@ -115,15 +116,15 @@ def find_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has `start`, `end`, `kind` and `replacement`. Spans are listed kind by kind and then by
     start, disclosing terms last, and those of different kinds may overlap. A term that discloses an
-    entity near which it stands is marked throughout that document.
+    entity is marked throughout every document that mentions the entity.
 
     A null or empty text has no spans. Every row is kept, with a null id too; repeated rows count
     towards the probabilities but are one text of evidence. An empty table gives no rows.
     """
     with Scratch(documents.sparkSession) as scratch:
-        contexts = scratch.store(_contexts(documents, policy), "contexts")
-        pairs = _pairs(contexts, policy, scratch)
-        scores = _disclosures(documents, pairs, policy, scratch)
+        corpus = max(documents.count(), 1)
+        pairs = scratch.store(_pairs(documents, corpus, policy, scratch), "pairs")
+        scores = _disclosures(pairs, corpus, policy)
         revealing = scores.where(F.col("disclosure") >= policy.max_disclosure)
         marked = salted_lookup(pairs, revealing, ["entity", "term"], ["doc_id"], "left_semi")
         terms = marked.groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("revealing"))
@@ -169,68 +170,70 @@ def _span(match: Column, kind: str, replacement: Column) -> Column:
     )
 
 
-def _with_generalisations(terms: Column, policy: Policy) -> Column:
+def _terms(text: Column, policy: Policy) -> Column:
+    """List the distinct lower-case terms of a whole text, and their generalisations."""
+
     def extend(distinct: Column) -> Column:
         broader = F.transform(distinct, lambda term: policy.generalise(term))
         return F.array_union(distinct, F.filter(broader, lambda term: term.isNotNull()))
 
-    return let(F.array_distinct(terms), extend)
-
-
-def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Return a row for each mention: its document's `row`, its `entity` and the `terms` near it."""
-    text, mentions, terms = F.col("text"), F.col("mentions"), F.col("terms")
-    texts = documents.select("doc_id", text_hash(), text_or_empty())
-    found = F.filter(F.array(F.sort_array(_mentions(text, policy))), lambda each: F.size(each) > 0)
-    mentioning = texts.withColumn("mentions", F.explode(found)).withColumns(
-        {"row": F.monotonically_increasing_id(), "terms": matches(text, _TERM)}
-    )
-    # Sorted together by start, with mentions as even numbers, a mention's place counts the terms
-    # and the mentions before it.
-    merged = F.sort_array(
-        F.concat(
-            F.transform(mentions, lambda mention: 2 * mention["start"].cast("bigint")),
-            F.transform(terms, lambda term: 2 * term["start"].cast("bigint") + 1),
-        )
-    )
-    places = F.array_compact(F.transform(merged, lambda key, place: F.when(key % 2 == 0, place)))
+    lowered = F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
+    return let(F.array_distinct(lowered), extend)
 
-    def context(place: Column, number: Column) -> Column:
-        first = F.greatest(place - number - policy.context_terms, F.lit(0))
-        near = F.slice(terms, first + 1, place - number + policy.context_terms - first)
-        lowered = F.transform(near, lambda term: F.lower(term["value"]))
-        return F.struct(F.get(mentions, number)["entity"].alias("entity"), lowered.alias("terms"))
 
-    return mentioning.select("doc_id", "text_hash", "row", F.inline(F.transform(places, context)))
+def _with_evidence(
+    rows: DataFrame, keys: Sequence[str], policy: Policy, *totals: Column
+) -> DataFrame:
+    """Return the `totals` of each key that has enough distinct texts."""
+    counted = rows.groupBy(*keys).agg(F.count_distinct("text_hash").alias("texts"), *totals)
+    return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
 
 
-def _count(rows: DataFrame, keys: Sequence[str], name: str, policy: Policy) -> DataFrame:
-    """Count as `name` the documents of each key that has enough distinct texts."""
-    by_text = rows.groupBy(*keys, "text_hash").agg(F.count_distinct("row").alias(name))
-    totals = by_text.groupBy(*keys).agg(F.sum(name).alias(name), F.count("*").alias("texts"))
-    return totals.where(F.col("texts") >= policy.min_texts).drop("texts")
+def _recurring(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Pair each `row` with its entities that can be judged, and their counts `with_entity`.
 
+    Entities that are in the very same documents are disclosed by the same terms, so one of them
+    stands for all. A list of addresses that several texts repeat thus costs as much as one address.
+    """
+    mentions = mentioning.select("row", "text_hash", F.explode("entities").alias("entity"))
+    totals = F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash")
+    entities = _with_evidence(mentions, ["entity"], policy, *totals)
+    distinct = entities.groupBy("rows_hash", "with_entity").agg(F.min("entity").alias("entity"))
+    judged = salted_lookup(mentions, distinct, ["entity"], ["row"], "inner")
+    return judged.select("row", "entity", "with_entity")
 
-def _pairs(contexts: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Return a row for each `term` near a mention, leaving out entities too rare to judge."""
-    entities = _count(contexts, ["entity"], "with_entity", policy)
-    recurring = salted_lookup(contexts, entities, ["entity"], ["row"], "inner")
-    terms = _with_generalisations(F.col("terms"), policy)
-    return scratch.store(recurring, "recurring").withColumn("term", F.explode(terms)).drop("terms")
 
+def _pairs(documents: DataFrame, corpus: int, policy: Policy, scratch: Scratch) -> DataFrame:
+    """Return a row for each `entity` of a document and each `term` of it that could disclose it.
 
-def _disclosures(
-    documents: DataFrame, pairs: DataFrame, policy: Policy, scratch: Scratch
-) -> DataFrame:
+    A term is with an entity `with_entity` times at most, so it can reach the threshold only if
+    `with_term <= with_entity / prior ** (1 - max_disclosure)`. No other term needs a row.
+    """
+    text = F.col("text")
+    entities = F.array_distinct(_mentions(text, policy)["entity"])
+    found = F.explode(F.filter(F.array(entities), lambda each: F.size(each) > 0))
+    texts = documents.select("doc_id", text_hash(), text_or_empty())
+    rows = texts.withColumn("entities", found).withColumn("row", F.monotonically_increasing_id())
+    mentioning = scratch.store(rows, "mentioning")
+    recurring = scratch.store(_recurring(mentioning, policy), "recurring")
+
+    term = F.explode(_terms(text, policy)).alias("term")
+    judged = pick_by_keys(mentioning, recurring.select("row").distinct())
+    terms = scratch.store(judged.select("doc_id", "text_hash", "row", term), "terms")
+    frequencies = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    attested = frequencies.where(F.col("with_term") >= policy.min_texts)
+    counted = salted_lookup(terms, attested, ["term"], ["row"], "inner")
+    most = F.col("with_entity") / F.pow(F.col("with_entity") / corpus, 1 - policy.max_disclosure)
+    pairs = counted.join(recurring, "row").where(F.col("with_term") <= most * (1 + _ROUNDING))
+    return pairs.drop("row")
+
+
+def _disclosures(pairs: DataFrame, corpus: int, policy: Policy) -> DataFrame:
     """Return the `disclosure` of each `entity` by each `term`; null if all documents mention it."""
-    together = _count(pairs, ["entity", "with_entity", "term"], "with_both", policy)
-    together = scratch.store(together, "co-occurrences")
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
-    occurrences = documents.select(F.explode(_with_generalisations(terms, policy)).alias("term"))
-    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = salted_lookup(together, frequencies, ["term"], ["entity"])
-    prior = F.col("with_entity") / max(documents.count(), 1)
-    given_term = F.col("with_both") / F.greatest("with_term", "with_both")
+    keys = ["entity", "term", "with_entity", "with_term"]
+    counted = _with_evidence(pairs, keys, policy, F.count("*").alias("with_both"))
+    prior = F.col("with_entity") / corpus
+    given_term = F.col("with_both") / F.col("with_term")
     disclosure = F.try_divide(F.log(given_term) - F.log(prior), -F.log(prior))
     return counted.select("entity", "term", disclosure.alias("disclosure"))
 

@@ -1,8 +1,11 @@
 """Sanitisation against plain patterns and hand-counted corpora. All personal data is made up."""
 
 import hashlib
+import itertools
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -82,15 +85,52 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark):
     assert texts[4:] == public
 
 
-def test_copies_and_distant_terms_are_no_evidence_but_listed_names_are_protected(spark):
+def test_copies_are_no_evidence_but_listed_names_are_protected(spark):
     copies = ["Quorvath uses 10.0.0.1"] * 5
     named = [f"far {n} {n} beside Ann  LEE, ann lee {n} {n} ann leeway" for n in range(3)]
     public = ["ann, lee"] * 40
 
-    texts = sanitised(spark, copies + named + public, protected=["Ann  Lee"], context_terms=2)
+    texts = sanitised(spark, copies + named + public, protected=["Ann  Lee"])
 
     assert texts[0] == "Quorvath uses [IP]"
-    assert texts[5] == "far 0 0 [REMOVED] [PROTECTED], ann lee 0 0 ann leeway"
+    assert texts[5] == "[REMOVED] 0 0 [REMOVED] [PROTECTED], ann lee 0 0 ann [REMOVED]"
+
+
+def test_terms_are_scored_and_marked_however_far_from_the_mention(spark):
+    # The names and addresses are made up for the test.
+    gap = "the " * 200
+    always_far = [f"Quorvath {gap}{n} ann@mail.example" for n in range(3)]
+    once_far = [f"Zyxmund {between}bob@mail.example" for between in ("", "the ", "the the ", gap)]
+    public = ["the mail example"] * 90 + ["Zyxmund"]
+
+    texts = sanitised(spark, always_far + once_far + public)
+
+    assert texts[:3] == [f"[REMOVED] {gap}{n} [EMAIL]" for n in range(3)]
+    assert texts[6] == f"[REMOVED] {gap}[EMAIL]"
+    assert texts[7:] == public
+
+
+def test_marked_terms_are_those_of_scoring_every_pair(spark):
+    # The addresses are made up for the test. Those at a.example and b.example always come together.
+    addresses = [[f"u{n % 9}@a.example", f"u{n % 9}@b.example"] for n in range(40)]
+    addresses = [[*both, f"v{n % 7}@c.example"] for n, both in enumerate(addresses)] + [[]] * 20
+    texts = [" ".join([prose(n, 400), *each]) for n, each in enumerate(addresses)]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    with_term, with_entity = (Counter(itertools.chain(*each)) for each in (terms, addresses))
+    with_both = Counter(itertools.chain(*map(itertools.product, addresses, terms)))
+
+    def discloses(entity, term):
+        prior, both = with_entity[entity] / len(texts), with_both[entity, term]
+        return both >= 3 and math.log(both / with_term[term] / prior) / -math.log(prior) >= 0.8
+
+    found = records(personal_data.find_spans(table(spark, "documents", numbered(texts))))
+
+    assert len(found) == len(texts)
+    for row in found:
+        n = row["document"]["doc_id"]
+        marked = {texts[n][at["start"] : at["end"]] for at in row["spans"] if at["kind"] == "term"}
+        pairs = itertools.product(addresses[n], terms[n])
+        assert marked == {term for entity, term in pairs if discloses(entity, term)}
 
 
 def test_overlapping_spans_leave_nothing_of_either(spark):
