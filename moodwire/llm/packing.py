@@ -18,13 +18,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.batches import as_binary, enumerate_runs, in_portions, raw_bytes, share
 from moodwire.llm.corpus import text_hash, text_or_empty
 from moodwire.llm.tokens import ID_TYPE, PORTION_BYTES, Encoder
 from moodwire.operators.ordered import with_totals_before
+from moodwire.operators.skew import salted_lookup
 from moodwire.workspace import materialize
 
 WINDOW = 1024
@@ -103,7 +104,8 @@ def pack(
     `weights` gives target proportions by source, and under None that of all other sources together.
     They hold in every window, to within a few tokens, among the queues that have tokens left. By
     default each source is weighted by its tokens, the one mixture that lasts to the final window;
-    the `max_queues` largest then get a queue each, and the others share one.
+    the `max_queues` largest then get a queue each, and the others share one. Sources that share a
+    queue take turns within it, each by its own share of that queue's tokens.
 
     A null or empty text is just the end id, a null source is in the shared queue, and a null id
     comes first in its queue. Repeated rows are each packed. An empty table gives no pieces.
@@ -123,9 +125,15 @@ def pack(
     shares = sizes if weights is None else [weights.get(source, 0) for source in sources]
     rounds = Rounds.plan(sizes, shares, window)
 
-    order = ["doc_id", "text_hash", "source", "row"]
-    places = with_totals_before(queued, ["queue"], order, {"place": F.col("doc_tokens")})
-    placed = encoded.join(places.select("row", "queue", "place").hint("shuffle_hash"), "row")
+    order = ["doc_id", "text_hash", "row"]
+    places = with_totals_before(queued, ["queue", "source"], order, {"place": F.col("doc_tokens")})
+    whole = F.array(_stretch(F.lit(0), F.col("doc_tokens"))).alias("stretches")
+    stretches = places.select("row", "queue", whole)
+    if sizes[0] and queued.where("queue = 0").select("source").distinct().count() > 1:
+        turns = int(rounds.round_of(0, np.array([sizes[0] - 1]))[0]) + 1
+        shared = _interleave(materialize(places.where("queue = 0"), "shared-queue"), turns)
+        stretches = stretches.where("queue > 0").unionByName(shared)
+    placed = encoded.join(stretches.hint("shuffle_hash"), "row")
     return placed.mapInArrow(partial(_cut_batches, rounds=rounds, window=window), PIECES)
 
 
@@ -161,6 +169,44 @@ def _largest_sources(encoded: DataFrame, count: int) -> list[str]:
     return [row.source for row in sizes.orderBy(F.desc("size"), "source").take(count)]
 
 
+def _stretch(start: Column, length: Column) -> Column:
+    """Describe tokens of a document that lie side by side from `place` in its queue."""
+    return F.struct(start.cast("bigint").alias("start"), length.alias("length"), "place")
+
+
+def _interleave(places: DataFrame, rounds: int) -> DataFrame:
+    """Cut the shared queue's documents into `stretches`, dealing each source evenly over `rounds`.
+
+    A source with fewer tokens than there are rounds has one turn for each token.
+    """
+    totals = places.groupBy("source").agg(F.sum("doc_tokens").alias("total"))
+    total, begin, end = F.col("total"), F.col("place"), F.col("place") + F.col("doc_tokens")
+    turn, turns = F.col("turn"), F.least(total, F.lit(rounds))
+
+    def serving(token: Column, count: Column | int) -> Column:
+        return F.call_function("div", (token + 1).cast("decimal(19)") * count - 1, total)
+
+    def served(before: Column) -> Column:
+        return F.call_function("div", before.cast("decimal(19)") * total, turns)
+
+    sized = salted_lookup(places, totals, ["source"], ["row"])
+    spanned = F.sequence(serving(begin, turns), serving(end - 1, turns))
+    first = F.greatest(served(turn), begin)
+    cut = sized.withColumn("turn", F.explode(spanned)).select(
+        "row",
+        "queue",
+        "source",
+        first.alias("first"),
+        serving(first, rounds).alias("round"),
+        (first - begin).alias("start"),
+        (F.least(served(turn + 1), end) - first).alias("length"),
+    )
+    length = F.col("length")
+    placed = with_totals_before(cut, ["queue"], ["round", "source", "first"], {"place": length})
+    stretches = F.sort_array(F.collect_list(_stretch(F.col("start"), length)))
+    return placed.groupBy("row", "queue").agg(stretches.alias("stretches"))
+
+
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], rounds: Rounds, window: int
 ) -> Iterator[pa.RecordBatch]:
@@ -173,12 +219,15 @@ def _cut_batches(
 def _cut_documents(
     documents: pa.RecordBatch, queue: int, rounds: Rounds, window: int
 ) -> pa.RecordBatch:
-    """Cut documents of one queue wherever a turn or a window ends."""
-    places, counts = documents["place"].to_numpy(), documents["doc_tokens"].to_numpy()
-    document, serving = _serving_rounds(places, counts, queue, rounds)
+    """Cut documents of one queue wherever a stretch, a turn or a window ends."""
+    fields = documents["stretches"].flatten().flatten()
+    starts, sizes, places = (field.to_numpy() for field in fields)
+    stretch, serving = _serving_rounds(places, sizes, queue, rounds)
+    document = enumerate_runs(documents["stretches"].value_lengths().to_numpy())[0][stretch]
+    counts = documents["doc_tokens"].to_numpy()
     turn_start, turn_end, turn_in_stream = rounds.turns(queue, serving)
-    first = np.maximum(turn_start, places[document])
-    length = np.minimum(turn_end, (places + counts)[document]) - first
+    first = np.maximum(turn_start, places[stretch])
+    length = np.minimum(turn_end, (places + sizes)[stretch]) - first
     in_stream = turn_in_stream + first - turn_start
 
     # A turn is no longer than a window, so it falls into two windows at most.
@@ -193,7 +242,7 @@ def _cut_documents(
         {
             "doc_id": documents["doc_id"].take(document[turn]),
             "source": documents["source"].take(document[turn]),
-            "start": (first - places[document])[turn] + skipped,
+            "start": (first - (places - starts)[stretch])[turn] + skipped,
             "length": lengths[turn, is_tail],
             "doc_tokens": counts[document[turn]],
             "sequence_id": sequence_id,
@@ -206,7 +255,7 @@ def _cut_documents(
 def _serving_rounds(
     places: np.ndarray, counts: np.ndarray, queue: int, rounds: Rounds
 ) -> tuple[np.ndarray, np.ndarray]:
-    """List, in order, the pairs of a document and a round that may serve some of it."""
+    """List, in order, the pairs of a stretch and a round that may serve some of it."""
     first = rounds.round_of(queue, places)
     spanned = rounds.round_of(queue, places + counts - 1) - first + 1
     document, step = enumerate_runs(np.minimum(spanned, counts))

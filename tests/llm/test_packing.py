@@ -76,6 +76,16 @@ def test_by_default_every_window_mixes_like_the_corpus(spark):
     assert b"".join(row["ids"] for row in windows) == np.array(padded, ID_TYPE).tobytes()
 
 
+def test_sources_that_share_a_queue_keep_their_own_shares(spark):
+    pieces = packing.pack(table(spark, "documents", three_sources()), TOKENIZER, 0, 128, None, 1)
+
+    sources = [token[3] for token in stream_of(pieces, 128)]
+
+    for start in range(0, len(sources) - 127, 128):
+        mix = Counter(sources[start : start + 128])
+        assert all(abs(mix[s] - 128 * sources.count(s) / len(sources)) <= 3 for s in "abc")
+
+
 def test_every_id_of_odd_rows_is_packed_once(spark, encode):
     rows = odd_documents()
 
