@@ -2,7 +2,8 @@
 
 The keywords understood are those that tool definitions use: `type`, `enum`, `minimum`, `maximum`,
 `minLength`, `maxLength`, `required`, `properties`, `additionalProperties` and `items`, nested to
-any depth. Other keywords are ignored, as the standard asks.
+any depth. Any other constraint of the standard is reported as `unsupported_keyword` wherever it
+applies to a value, so nothing passes unchecked. Annotations and unknown keywords are ignored.
 """
 
 from pyspark.sql import Column
@@ -16,6 +17,12 @@ _STATE = (
     "struct<pending: array<struct<path: string, value: variant, rules: variant>>, "
     "found: array<string>>"
 )
+_UNCHECKED = (
+    "$ref $dynamicRef $recursiveRef allOf anyOf oneOf not if const pattern multipleOf "
+    "exclusiveMinimum exclusiveMaximum minItems maxItems uniqueItems contains prefixItems "
+    "additionalItems unevaluatedItems minProperties maxProperties patternProperties propertyNames "
+    "dependencies dependentRequired dependentSchemas unevaluatedProperties"
+).split()
 # JSON's types, by the first character of a value; all others start a number.
 _TYPE_BY_OPENER = {
     "{": "object",
@@ -105,4 +112,17 @@ def _check(node: Column) -> Column:
     present = F.map_keys(node["value"].try_cast(_OBJECT))
     absent = F.array_except(_rule(node, "required", "array<string>"), present)
     missing = F.transform(absent, lambda key: F.format_string("required:%s.%s", node["path"], key))
-    return F.concat(let(F.to_json(node["value"]), with_text), _or_empty(missing))
+    return F.concat(let(F.to_json(node["value"]), with_text), _or_empty(missing), _unchecked(node))
+
+
+def _unchecked(node: Column) -> Column:
+    """List the constraints on a value that are not checked, such as a list of `items` by place."""
+
+    def is_unchecked(keyword: Column, rule: Column) -> Column:
+        return keyword.isin(_UNCHECKED) | ((keyword == "items") & rule.try_cast(_ARRAY).isNotNull())
+
+    def report(keyword: Column) -> Column:
+        return F.format_string("unsupported_keyword:%s:%s", node["path"], keyword)
+
+    keywords = F.map_keys(F.map_filter(node["rules"].try_cast(_OBJECT), is_unchecked))
+    return _or_empty(F.transform(keywords, report))

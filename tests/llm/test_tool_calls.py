@@ -66,6 +66,22 @@ def test_arguments_are_validated_to_any_depth(spark):
     assert dict(found.collect()) == VERDICTS
 
 
+def test_constraints_that_are_not_checked_are_reported(spark):
+    properties = {
+        "code": {"pattern": "^a", "description": "A code"},
+        "pair": {"items": [{"type": "string"}]},
+        "const": {"type": "integer"},
+        "absent": {"$ref": "#"},
+    }
+    schema = json.dumps({"anyOf": [{"required": ["absent"]}], "properties": properties})
+    value = F.parse_json(F.lit('{"code": "b", "pair": [1], "const": 1}'))
+
+    found = spark.range(1).select(violations(value, F.lit(schema))).first()[0]
+
+    places = ["$.code:pattern", "$.pair:items", "$:anyOf"]
+    assert found == [f"unsupported_keyword:{place}" for place in places]
+
+
 def test_a_conversation_is_ordered_and_spelled_one_way(link):
     trip = call("b", name="trip", arguments='{ "days": 2.0,\n "city": "${a}" }')
     rows = [
