@@ -5,9 +5,12 @@ import math
 import re
 from collections import Counter
 from functools import partial
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from moodwire.llm import near_duplicates, shingles
 from moodwire.llm.near_duplicates import Similarity
@@ -17,9 +20,13 @@ from tests.llm.support import edited, numbered, odd_documents, prose, table
 from tests.support import records
 
 
-def shingle_counts(text):
+def shingles_of(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+    return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
+
+
+def shingle_counts(text):
+    return Counter(shingles_of(text))
 
 
 def weighted_sets(texts):
@@ -29,8 +36,25 @@ def weighted_sets(texts):
     return [Counter({each: n * idf[each] for each, n in counts[text].items()}) for text in texts]
 
 
+def levelled(frequencies, width=16):
+    count, starts = len(frequencies), max(len(frequencies) - width + 1, 1)
+    body = round(geometric_mean(sorted(frequencies)[count // 4 : count - count // 4]))
+    peaks = [max(frequencies[start : start + width]) for start in range(starts)]
+    return [
+        max(own, min(body, *peaks[max(at - width + 1, 0) : at + 1]))
+        for at, own in enumerate(frequencies)
+    ]
+
+
+def levelled_sets(texts):
+    having, corpus = Counter(itertools.chain(*map(shingle_counts, set(texts)))), len(set(texts))
+    for found in map(shingles_of, texts):
+        idf = [1 + math.log(corpus / n) for n in levelled([having[each] for each in found])]
+        yield Counter({each: n * idf[found.index(each)] for each, n in Counter(found).items()})
+
+
 def classes_by_all_pairs(texts):
-    sets, classes = weighted_sets(texts), list(range(len(texts)))
+    sets, classes = list(levelled_sets(texts)), list(range(len(texts)))
     for ours, theirs in itertools.combinations(range(len(texts)), 2):
         if (sets[ours] & sets[theirs]).total() >= 0.8 * (sets[ours] | sets[theirs]).total():
             low, high = sorted([classes[ours], classes[theirs]])
@@ -85,6 +109,33 @@ def test_classes_are_those_of_comparing_all_pairs(spark, tile_size):
     assert [row["doc_id"] for row in found if row["kept"]] == sorted(set(expected))
 
 
+@pytest.mark.parametrize("tile_size", [128, 2])
+def test_near_copies_are_found_however_many_variants_their_text_has(spark, tile_size):
+    original = prose("widely copied", 300)
+    close = [edited(original, seed, 5) for seed in range(300)]
+    remote = [edited(original, seed, 25) for seed in range(300, 340)]
+    twins = [edited(text, seed, 1) for seed, text in enumerate(remote, start=1000)]
+
+    found = found_classes(spark, [original, *close, *remote, *twins], tile_size=tile_size)
+
+    assert [row["class_id"] for row in found] == [0] * 301 + [*range(301, 341)] * 2
+
+
+@given(st.lists(st.sampled_from([1, 1, 1, 2, 7, 7, 900]), min_size=1, max_size=60))
+def test_edits_are_levelled_as_by_trying_every_stretch(frequencies):
+    assert shingles.level_edits(np.array(frequencies), 1).tolist() == levelled(frequencies, 4)
+
+
+@given(st.lists(st.dictionaries(st.integers(0, 40), st.integers(1, 9), min_size=1), min_size=1))
+def test_the_bound_on_shared_weight_is_never_too_low(sets):
+    tile = [{"weights": np.array(list(each.values()), float)} for each in sets]
+
+    bounds = near_duplicates._most_in_common(tile, np.array(list(itertools.chain(*sets))))
+
+    for ours, most in enumerate(bounds):
+        assert all(most >= [(Counter(sets[ours]) & Counter(each)).total() for each in sets[:ours]])
+
+
 def test_shared_boilerplate_makes_no_duplicates(spark):
     texts = [f"{prose('licence', 300)} {prose(seed, 20)}" for seed in range(40)]
 
