@@ -3,12 +3,14 @@
 import random
 import string
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodwire.llm.corpus import TABLES
+from moodwire.llm.words import WordReader
 
 # Keeps the partitions of small tables apart, as those of large ones would be.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,6 +51,21 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def assert_decomposes_all_passages(space, texts, items):
+    """Require that the axes of a latent space diagonalise the Gram matrix of every passage."""
+
+    def mean_gram(some):
+        terms = space.vocabulary.passages(WordReader().read(some)).terms()
+        rows = np.array([np.bincount(row, minlength=len(space.idf)) for row in terms]) * space.idf
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1e-9)
+        return (rows.T @ rows)[:-1, :-1] / len(rows)
+
+    gram, axes = mean_gram(texts) + mean_gram(items), space.term_vectors[:-1] / space.idf[:-1, None]
+    exact = np.linalg.eigvalsh(gram)[::-1]
+    found = (axes.T @ gram @ axes)[: len(exact), : len(exact)]
+    np.testing.assert_allclose(found, np.diag(exact), atol=1e-5)
+
+
 def odd_documents():
     """Return rows with nulls, empty and very long texts, repeats and a reused id."""
     repeated = {"doc_id": 1003, "text": prose("repeated", 70), "source": "a", "lang": "en"}

@@ -6,12 +6,20 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from moodwire.llm import decontamination, latent_space, queries
 from moodwire.llm.corpus import read_table
 from moodwire.llm.decontamination import Search
 from moodwire.llm.words import WordReader
-from tests.llm.support import edited, numbered, odd_documents, prose, table
+from tests.llm.support import (
+    assert_decomposes_all_passages,
+    edited,
+    numbered,
+    odd_documents,
+    prose,
+    table,
+)
 from tests.support import records, stored_records
 
 ITEMS = [prose(f"item {number}", 24 + number % 30) for number in range(300)]
@@ -69,6 +77,19 @@ def test_the_decomposition_captures_as_much_as_an_exact_one(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+@pytest.mark.parametrize("common_terms", [1, 40, 1000])
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(latent_space, "_COMMON_TERMS", common_terms)
+    dice, words = random.Random(0), " ".join(ITEMS[:9]).split()
+    texts = [" ".join(dice.choices(words, k=800)) for _ in range(1000)]
+    items = [Row(item_id=number, text=text, answer="") for number, text in enumerate(ITEMS[:3])]
+    corpus = table(spark, "documents", numbered(texts))
+
+    index = decontamination.BenchmarkIndex(items, corpus, Search())
+
+    assert_decomposes_all_passages(index.space, texts, ITEMS[:3])
+
+
 def test_copies_and_rewordings_are_found_and_clean_texts_are_not(spark):
     words, long_item = ITEMS[4].split(), prose("long item", 900)
     question = {"item_id": 900, "text": prose("question", 40), "answer": "Forty two!"}
