@@ -16,6 +16,7 @@ from moodwire.functions.markup import text_blocks
 from moodwire.functions.text import url_host
 from moodwire.operators.pages import extract_text, has_page
 from moodwire.operators.skew import lookup, pick_by_keys, spread
+from moodwire.session import SMALL_BATCHES, fallback_settings
 from moodwire.workspace import materialize
 
 MAX_LINK_DENSITY = 0.5
@@ -40,7 +41,8 @@ def extract_main_content(page_fetches: DataFrame, tasks: int | None = None) -> D
     Pages are parsed once into a shared table, in `tasks` if given. All choices are made on block
     features, and the text itself moves only in the final join.
     """
-    pages = materialize(_parse(spread(page_fetches.where(has_page()), tasks)), "page-blocks")
+    with fallback_settings(page_fetches.sparkSession, SMALL_BATCHES):
+        pages = materialize(_parse(spread(page_fetches.where(has_page()), tasks)), "page-blocks")
     chosen = _article_blocks(_around_anchor(_without_template(pages)))
     kept = F.coalesce("kept", F.array())
     return pages.join(chosen, _PAGE, "left").select(

@@ -1,11 +1,15 @@
 """Text extraction from single pages. All pages here, the broken ones too, are made up."""
 
+import sys
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from moodwire.functions import markup
 from moodwire.functions.markup import TRUST_DESPITE_NAME, read_article, read_blocks
 from tests import plain_html
 
@@ -79,3 +83,20 @@ def test_blocks_carry_link_text_and_furniture():
         ("See this page", 4, 1.0),
         ("Like", 0, TRUST_DESPITE_NAME),
     ]
+
+
+def test_a_worker_holds_the_results_of_only_a_few_pages_at_a_time(spark):
+    def words_and_objects_held(page):
+        return page.split(), sys.getallocatedblocks()
+
+    result = pa.struct({"words": pa.list_(pa.string()), "held": pa.int64()})
+    page = F.concat(F.col("id").cast("string"), F.repeat(F.lit(" word"), 1000))
+    read = markup._for_each_page(words_and_objects_held, result, page)
+    pages = spark.range(3000, numPartitions=1).withColumn("read", read)
+
+    in_place, growth = pages.agg(
+        F.count_if(F.col("read.words")[0] == F.col("id")), F.max("read.held") - F.min("read.held")
+    ).first()
+
+    assert in_place == 3000
+    assert growth < 500_000
