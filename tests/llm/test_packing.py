@@ -9,8 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from moodwire.llm import packing, queries
+from moodwire.llm.batches import in_portions
 from moodwire.llm.tokens import ID_TYPE, tokenizer_path
-from tests.llm.support import odd_documents, prose, table
+from tests.llm.support import numbered, odd_documents, prose, table
 from tests.support import records
 
 TOKENIZER = tokenizer_path(queries.PACKING_TOKENIZER)
@@ -106,3 +107,17 @@ def test_no_documents_give_no_pieces(spark):
 def test_every_source_needs_a_positive_weight(spark, weights):
     with pytest.raises(ValueError, match="weight"):
         packing.pack(table(spark, "documents", three_sources()), TOKENIZER, 0, weights=weights)
+
+
+def test_texts_reach_the_encoder_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def checked_portions(batches, column, size):
+        for batch in batches:
+            assert column != "text" or batch.nbytes < 5 << 20
+            yield from in_portions([batch], column, size)
+
+    monkeypatch.setattr(packing, "in_portions", checked_portions)
+    documents = table(spark, "documents", numbered([prose(0, 2000)] * 1000), partitions=1)
+
+    pieces = packing.pack(documents, TOKENIZER, 0)
+
+    assert pieces.where("start = 0").count() == 1000
