benchmark_leaks: rule out weak matches in bulk

Symptom: Searching a corpus for benchmark items took 401 CPU seconds per GB, 330 of them in Python.
Evidence: On 0.51 GB the search stage took 118 task seconds, more than all others together. A profile puts most of that in the Python check of each retrieved passage, which nearly all of them fail for having too few of the item's words.
Fix: Test word coverage and the chance of a verbatim run for many matches at once, from a sorted list of term places, and check only the rest one by one. Every leak passes that test, so results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 652 -> 361 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4258 -> 2098 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 14.40 -> 14.40 GB, longest task 78 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 263 -> 239 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,8 @@
 
 Retrieval is by latent semantic analysis: every passage of every document is compared by cosine with
 every passage of the benchmark, block by block and without a shuffle. The words around a candidate
-are then checked against the item, by longest common subsequence and by the item's answer.
+are then checked against the item, by longest common subsequence and by the item's answer. Most
+similar passages share only a few words with the item, and are ruled out in bulk before that.
 
 The benchmark is searched in parts of bounded size, each with a latent space of its own. One part is
 all that is collected and broadcast.
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodwire.llm.batches import in_portions, share
 from moodwire.llm.corpus import text_hash, text_or_empty, without
-from moodwire.llm.latent_space import PASSAGE_WORDS, LatentSpace
+from moodwire.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages
 from moodwire.llm.words import PORTION_BYTES, WordReader, Words
 from moodwire.operators.ordered import with_totals_before
 
@@ -32,6 +33,9 @@ CLOSING_WORDS = 3
 
 _QUERIES_AT_A_TIME = 512
 _PASSAGES_AT_A_TIME = 512
+_MATCHES_AT_A_TIME = 512
+# Weights that are added in another order can differ in their last digits.
+_ROUNDING = 1e-9
 _LEAK_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -82,6 +86,43 @@ class Candidate(NamedTuple):
     cosine: float
 
 
+class Excerpts(NamedTuple):
+    """What is looked for around a match, with a row for each passage of the benchmark.
+
+    `terms` has the excerpt's words, padded with the unknown term. `shares` has each word's part of
+    the excerpt's weight, at its first use. They count from `before` words ahead of the first word
+    of the matching passage until `after` words past it.
+    """
+
+    terms: np.ndarray
+    shares: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+
+class Concordance:
+    """The places at which each known term stands in some texts."""
+
+    def __init__(self, words: Words, passages: Passages, unknown: int) -> None:
+        terms = passages.blocks.ravel()
+        places = np.flatnonzero(terms != unknown)
+        self._length = np.int64(len(terms))
+        # Ordered by term and then by place, with an end mark that every search stops at.
+        entries = np.sort(terms[places] * self._length + places)
+        self._entries = np.append(entries, np.iinfo(np.int64).max)
+        self._starts = passages.block * STRIDE
+        self._text_starts = self._starts - passages.first_word
+        self._text_ends = self._text_starts + np.diff(words.bounds)[passages.text]
+
+    def occur_around(self, passages: np.ndarray, excerpts: Excerpts) -> np.ndarray:
+        """Tell which words of each excerpt the text has around the passage of the same row."""
+        first = np.maximum(self._starts[passages] - excerpts.before, self._text_starts[passages])
+        end = np.minimum(self._starts[passages] + excerpts.after, self._text_ends[passages])
+        origins = excerpts.terms * self._length
+        following = self._entries[np.searchsorted(self._entries, origins + first[:, None])]
+        return following < origins + end[:, None]
+
+
 class BenchmarkIndex:
     """Some items of a benchmark, placed in a latent space that is fitted to them and the corpus."""
 
@@ -99,17 +140,24 @@ class BenchmarkIndex:
         images = self.space.embed(self._passages)
         self._image_lengths = np.linalg.norm(images, axis=1).clip(min=1e-6)
         self._probes = images / np.square(self._image_lengths)[:, None]
+        self._excerpts = self._list_excerpts()
 
     def candidates(self, words: Words) -> Iterator[Candidate]:
-        """Compare all passages of the texts with all passages of the items."""
+        """Compare all passages of the texts with all passages of the items.
+
+        Matches that have too few of the item's words around them to be a leak are left out.
+        """
         passages = self.space.vocabulary.passages(words)
         vectors = self.space.embed(passages)
+        concordance = Concordance(words, passages, self.space.vocabulary.size)
         for row in range(0, len(vectors), _PASSAGES_AT_A_TIME):
             for column in range(0, len(self._probes), _QUERIES_AT_A_TIME):
                 probes = self._probes[column : column + _QUERIES_AT_A_TIME]
                 scores = (vectors[row : row + _PASSAGES_AT_A_TIME] @ probes.T).ravel()
                 hits = np.flatnonzero(scores >= self._search.min_cosine)
                 ours, theirs = row + hits // len(probes), column + hits % len(probes)
+                kept = self._may_leak(concordance, ours, theirs)
+                hits, ours, theirs = hits[kept], ours[kept], theirs[kept]
                 columns = (
                     passages.text[ours],
                     self._passages.text[theirs],
@@ -128,13 +176,44 @@ class BenchmarkIndex:
                 found.add(pair)
                 yield candidate.text, leak
 
+    def _excerpt_and_answer(self, item: int, first_word: int) -> tuple[list[int], list[int]]:
+        words = self._words[item]
+        start = max(min(first_word - PASSAGE_WORDS, len(words) - EXCERPT_WORDS), 0)
+        return words[start : start + EXCERPT_WORDS], self._answers[item] or words[-CLOSING_WORDS:]
+
+    def _list_excerpts(self) -> Excerpts:
+        vocabulary, count = self.space.vocabulary, len(self._passages.text)
+        shape = count, min(max(map(len, self._words)), EXCERPT_WORDS)
+        terms, shares = np.full(shape, vocabulary.size, np.int32), np.zeros(shape)
+        before, after = np.zeros(count, np.int64), np.zeros(count, np.int64)
+        for row, passage in enumerate(zip(self._passages.text, self._passages.first_word)):
+            excerpt, answer = self._excerpt_and_answer(*passage)
+            numbers = vocabulary.number(np.array(excerpt, np.uint64))
+            distinct, first_use = np.unique(numbers, return_index=True)
+            weights = self.space.idf[distinct].astype(np.float64)
+            terms[row, : len(excerpt)], shares[row, first_use] = numbers, weights / weights.sum()
+            before[row], after[row] = len(excerpt), PASSAGE_WORDS + len(excerpt) + len(answer)
+        return Excerpts(terms, shares, before, after)
+
+    def _may_leak(self, texts: Concordance, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Tell which matches have the coverage for a leak, or all the words of a verbatim run."""
+        search, possible = self._search, np.zeros(len(ours), bool)
+        for first in range(0, len(ours), _MATCHES_AT_A_TIME):
+            some = slice(first, first + _MATCHES_AT_A_TIME)
+            excerpts = Excerpts(*(column[theirs[some]] for column in self._excerpts))
+            present = texts.occur_around(ours[some], excerpts)
+            is_covered = (excerpts.shares * present).sum(axis=1) >= search.min_coverage - _ROUNDING
+            places = np.arange(present.shape[1])
+            last_missing = np.maximum.accumulate(np.where(present, -1, places), axis=1)
+            has_run = (places - last_missing).max(axis=1) >= search.verbatim_words
+            possible[some] = is_covered | has_run
+        return possible
+
     def _check(self, candidate: Candidate, words: Words) -> dict | None:
-        search, item = self._search, self._words[candidate.item]
-        if len(item) < search.min_item_words:
+        search = self._search
+        if len(self._words[candidate.item]) < search.min_item_words:
             return None
-        start = max(min(candidate.item_word - PASSAGE_WORDS, len(item) - EXCERPT_WORDS), 0)
-        excerpt = item[start : start + EXCERPT_WORDS]
-        answer = self._answers[candidate.item] or item[-CLOSING_WORDS:]
+        excerpt, answer = self._excerpt_and_answer(candidate.item, candidate.item_word)
         text = words.hashes[words.bounds[candidate.text] : words.bounds[candidate.text + 1]]
         first = max(candidate.text_word - len(excerpt), 0)
         region = text[first : candidate.text_word + PASSAGE_WORDS + len(excerpt) + len(answer)]

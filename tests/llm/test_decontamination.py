@@ -38,6 +38,11 @@ def pairs(leaks):
     return {(row["doc_id"], row["item_id"]) for row in records(leaks)}
 
 
+def index_of(spark, items, texts, search):
+    rows = [Row(item_id=n, text=text, answer=answer) for n, (text, answer) in enumerate(items)]
+    return decontamination.BenchmarkIndex(rows, table(spark, "documents", numbered(texts)), search)
+
+
 def subsequence_length(first, second):
     row = [0] * (len(second) + 1)
     for ours in first:
@@ -133,6 +138,45 @@ def test_retrieval_finds_nearly_all_that_checking_every_passage_finds(spark, sam
     assert len(found) >= 0.97 * len(exhaustive) >= 100
 
 
+def test_passages_that_share_only_a_few_words_are_not_checked_one_by_one(spark):
+    texts = [hidden(ITEMS[0], 0), *(prose(number, 300) for number in range(50, 90))]
+    index = index_of(spark, [(item, "") for item in ITEMS[:30]], texts, Search(min_cosine=-np.inf))
+
+    candidates = index.candidates(WordReader().read(texts))
+
+    assert {(each.text, each.item) for each in candidates} == {(0, 0)}
+
+
+@pytest.mark.parametrize("limits", [{}, {"min_coverage": 1.0, "verbatim_words": 30}])
+def test_ruling_out_matches_in_bulk_loses_no_leak(spark, monkeypatch, limits):
+    items = [(item, prose(item, number % 3 * 40)) for number, item in enumerate(ITEMS[:12])]
+    items += [(prose("long item", 250), ""), ("to be or not to be", ""), ("too short", "")]
+    dice, texts = random.Random(0), ["", "?", ITEMS[0], ITEMS[0]]
+    for number, (item, answer) in enumerate(items * 8):
+        words = edited(item, number, len(item.split()) * (number % 8) // 12).split()
+        cut = dice.randrange(len(words))
+        head, tail = " ".join(words[:cut]), " ".join(words[cut:])
+        lead, gap = (prose(dice.random(), dice.randrange(most)) for most in (40, 120))
+        texts += [head, tail, f"{lead} {head} {gap} {tail} {answer}"]
+    index = index_of(spark, items, texts, Search(min_cosine=-np.inf, **limits))
+    words = WordReader().read(texts)
+
+    leaks = list(index.leaks(words))
+
+    monkeypatch.setattr(index, "_may_leak", lambda texts, ours, theirs: np.ones(len(ours), bool))
+    assert leaks == list(index.leaks(words))
+    assert len(leaks) > 10
+
+
+def test_null_and_repeated_documents_each_get_their_leaks(spark):
+    nameless, repeated = {"text": ITEMS[0]}, {"doc_id": 1003, "text": hidden(ITEMS[1], 1)}
+    documents = table(spark, "documents", [*odd_documents(), nameless, repeated, repeated], 13)
+
+    leaks = decontamination.find_leaks(documents, benchmark(spark)).select("doc_id", "item_id")
+
+    assert leaks.orderBy("doc_id").collect() == [(None, 0), (1003, 1), (1003, 1)]
+
+
 def test_every_quotation_in_the_sample_corpus_is_found(spark, sample_data):
     items, documents = (stored_records(sample_data, name) for name in ("benchmark", "documents"))
 
