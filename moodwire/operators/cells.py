cell_history: shuffle ordinary rows once

Symptom: Building validity periods from a 3 MB cell table wrote 52 MB of shuffle and read 68 MB.
Evidence: Every cell went through four exchanges: one to settle ties, one into ranges and two to merge periods. Only rows too large for one task need the ranges.
Fix: Count the row keys first and send only hot rows through the ranges. All others are shuffled once by row key and merged by windows on a single sort. Only the hot keys' hashes are broadcast, at most four per shuffle partition.
Effect: at 1 GB of input CPU 215 -> 220 s, shuffle 0.52 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 226 -> 42 MB; at 6 GB of input CPU 499 -> 442 s, shuffle 3.20 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.67 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 260 -> 258 s, shuffle 0.46 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 193 -> 75 MB.

@@ -10,7 +10,7 @@ from moodwire.functions.dates import parse_day
 from moodwire.functions.text import is_filled
 from moodwire.operators.listing import require_day
 from moodwire.operators.ordered import in_ranges
-from moodwire.operators.skew import first_per_key, lookup
+from moodwire.operators.skew import first_per_key, lookup, split_off_hot_keys
 from moodwire.schemas import SENTIMENT_LABELS
 
 DAYS, ARTICLES = "days", "articles"
@@ -207,47 +207,59 @@ def audit_articles(cells: DataFrame) -> DataFrame:
 def history(cells: DataFrame) -> DataFrame:
     """Turn each cell's versions into periods of one value, from `valid_from` until `valid_to`.
 
-    Periods are first formed within ranges of equal row count. Only a cell's first and last in each
-    range can be affected by other ranges, so only those meet in one task, even for a cell that is
-    rewritten constantly.
+    The cells of an ordinary row are shuffled once, together. For rows that are too large for one
+    task, periods are first formed within ranges of equal row count. Only a cell's first and last in
+    each range can be affected by other ranges, so only those meet in one task, even for a cell that
+    is rewritten constantly. The input is read three times, so it should be a stored table.
     """
-    one_per_instant = first_per_key(readable(cells), [*CELL_KEY, "written_at"], [F.desc("cell_id")])
-    versions = one_per_instant.select(
-        F.xxhash64(*CELL_KEY).alias("cell_hash"),
+    row, cell = ["store_name", "row_key"], ["cell_hash", *CELL_KEY]
+    ordinary, hot = split_off_hot_keys(readable(cells), row)
+    whole = _merge_periods(_open_periods(ordinary.repartition(*row)), cell)
+
+    ranged, cell_in_range = in_ranges(_open_periods(hot), [*cell, "valid_from"]), [*cell, "_range"]
+    inside_its_range = (F.col("period") > 1) & F.col("valid_to").isNotNull()
+    unless_at_edge = F.when(inside_its_range, F.col("_range"))
+    by_range = _merge_periods(ranged, cell_in_range)
+    rejoined = _merge_periods(by_range.withColumn("_range", unless_at_edge), cell_in_range)
+
+    periods = whole.unionByName(rejoined.drop("_range"))
+    return periods.select(*CELL_KEY, "valid_from", "valid_to", "cell_value", "versions")
+
+
+def _open_periods(cells: DataFrame) -> DataFrame:
+    """Start a period without an end for a cell's last version of each instant."""
+    hashed = cells.withColumn("cell_hash", F.xxhash64(*CELL_KEY))
+    instant = ["cell_hash", *CELL_KEY, "written_at"]
+    return first_per_key(hashed, instant, [F.desc("cell_id")]).select(
+        "cell_hash",
         *CELL_KEY,
         F.col("written_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         "cell_value",
         F.lit(1).alias("versions"),
     )
-    inside_its_range = (F.col("period") > 1) & F.col("valid_to").isNotNull()
-    by_range = _merge_periods(in_ranges(versions, ["cell_hash", *CELL_KEY, "valid_from"]))
-    unless_at_edge = F.when(inside_its_range, F.col("_range"))
-    periods = _merge_periods(by_range.withColumn("_range", unless_at_edge))
-    return periods.select(*CELL_KEY, "valid_from", "valid_to", "cell_value", "versions")
 
 
-def _merge_periods(periods: DataFrame) -> DataFrame:
-    """Within each cell and range, end open periods at the next one, or merge them if equal."""
-    group = ["cell_hash", *CELL_KEY, "_range"]
+def _merge_periods(periods: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Within each group, end open periods at the next one, or merge them if equal."""
     in_order = Window.partitionBy(*group).orderBy("valid_from")
-    continues = F.lag("valid_to").over(in_order).isNull() & (
-        F.lag("cell_value").over(in_order).eqNullSafe(F.col("cell_value"))
-    )
-    return (
-        periods.withColumns(
-            {
-                "starts": ~continues,
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
-            }
-        )
-        .withColumn("period", F.count_if("starts").over(in_order))
-        .groupBy(*group, "period", "cell_value")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("versions").alias("versions"),
-        )
+    same_value_follows = F.lead("cell_value").over(in_order).eqNullSafe(F.col("cell_value"))
+    last_of_each_run = periods.withColumns(
+        {
+            "goes_on": F.col("valid_to").isNull() & same_value_follows,
+            "earliest": F.min("valid_from").over(in_order),
+            "next_from": F.lead("valid_from").over(in_order),
+            "so_far": F.sum("versions").over(in_order),
+        }
+    ).where(~F.col("goes_on"))
+    is_dated = F.col("valid_from").isNotNull()
+    return last_of_each_run.select(
+        *group,
+        F.row_number().over(in_order).alias("period"),
+        "cell_value",
+        F.coalesce(F.lag("next_from").over(in_order), "earliest").alias("valid_from"),
+        F.when(is_dated, F.coalesce("valid_to", "next_from")).alias("valid_to"),
+        (F.col("so_far") - F.lag("so_far", default=0).over(in_order)).alias("versions"),
     )
 
 

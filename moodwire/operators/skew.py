@@ -104,6 +104,20 @@ def salted_lookup(
     return lookup(salted, hinted, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ordinary keys, and of keys that exceed a quarter of an average partition.
+
+    A first pass counts the keys by their hashes, and each part then reads `rows` again. Only the
+    hashes of the hot keys are broadcast: four for each shuffle partition at most.
+    """
+    budget = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.count("*").alias("_rows"))
+    large = counts.where(F.col("_rows") > counts.agg(F.sum("_rows")).scalar() / budget)
+    hot_keys = F.broadcast(materialize(large.select("_hash"), "hot-keys"))
+    is_listed = F.xxhash64(*keys) == F.col("_hash")
+    return rows.join(hot_keys, is_listed, "left_anti"), rows.join(hot_keys, is_listed, "left_semi")
+
+
 def pick_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the wide `rows` that match one of the distinct `keys` in all of its columns.
 

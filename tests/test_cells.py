@@ -133,3 +133,24 @@ def test_counters_are_exported_as_bytes_and_means_as_text(spark):
         "metrics:article_count": bytes([0, 0, 0, 0, 0, 0, 0, 2]),
         "metrics:avg_comments": b"84.5",
     }
+
+
+@pytest.mark.parametrize("other_rows", [0, 2000], ids=["hot", "ordinary"])
+def test_history_of_null_keys_ties_and_repeated_cells(spark, other_rows):
+    days = [at(f"2025-12-0{day}") for day in range(1, 5)]
+    key = {"store_name": None, "row_key": "odd", "column_name": ""}
+    writes = [(0, b"a"), (1, b"lost"), (1, b"a"), (2, b""), (3, b"a"), (3, None)]
+    odd = [
+        {**key, "cell_id": number, "written_at": days[day], "cell_value": value}
+        for number, (day, value) in enumerate(writes)
+    ]
+    skipped = [odd[0] | gap for gap in ({"row_key": None}, {"row_key": ""}, {"column_name": None})]
+    others = [odd[0] | {"store_name": "days", "row_key": str(n)} for n in range(other_rows)]
+
+    periods = cells.history(frame(spark, "store_cells", [*odd, *skipped, *others, *odd]))
+
+    assert records(periods.where("store_name IS NULL").orderBy("valid_from")) == [
+        {**key, "valid_from": days[0], "valid_to": days[2], "cell_value": b"a", "versions": 2},
+        {**key, "valid_from": days[2], "valid_to": days[3], "cell_value": b"", "versions": 1},
+        {**key, "valid_from": days[3], "valid_to": None, "cell_value": b"a", "versions": 1},
+    ]

@@ -123,3 +123,15 @@ def test_no_task_is_left_with_the_hot_key(spark, tmp_path, name, millis_apart):
     assert max(max(tasks) / sum(tasks) for tasks in stages if sum(tasks) > ROWS / 4) < 0.15
     if name in STATEMENTS:
         assert_same_rows(rows, run_duckdb(tmp_path, STATEMENTS[name]).to_pylist())
+
+
+def test_the_history_of_ordinary_cells_takes_one_shuffle(spark, tmp_path):
+    columns = TABLES_BY_QUERY["cell_history"]["store_cells"] | {"row_key": "n div 20"}
+    write_dataset(spark, tmp_path, {"store_cells": columns}, WITHIN_AN_HOUR)
+
+    rows, stages = rows_read_by_task(
+        spark, tmp_path / "events", lambda: records(QUERIES["cell_history"](spark, str(tmp_path)))
+    )
+
+    assert sum(map(sum, stages)) < 1.5 * ROWS
+    assert_same_rows(rows, run_duckdb(tmp_path, STATEMENTS["cell_history"]).to_pylist())
