@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from moodwire.llm import packing, queries
+from moodwire import workspace
+from moodwire.llm import packing, queries, task_files
 from moodwire.llm.batches import in_portions
 from moodwire.llm.tokens import ID_TYPE, tokenizer_path
+from moodwire.session import fallback_settings
 from tests.llm.support import numbered, odd_documents, prose, table
-from tests.support import records
+from tests.support import assert_same_rows, physical_plan, records
 
 TOKENIZER = tokenizer_path(queries.PACKING_TOKENIZER)
 
@@ -47,6 +49,11 @@ def deficit_round_robin(queues, weights, window):
     return stream
 
 
+def shuffles_ids(pieces):
+    first_plan = physical_plan(pieces).split("== Initial Plan ==")[0]
+    return "ids#" in first_plan.partition("Exchange")[2]
+
+
 def three_sources():
     sources = itertools.cycle("aabac")
     return [{"doc_id": n, "text": prose(n, n * 7 % 90), "source": next(sources)} for n in range(80)]
@@ -99,6 +106,39 @@ def test_every_id_of_odd_rows_is_packed_once(spark, encode):
     )
 
 
+def test_token_ids_are_not_shuffled(spark):
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pieces = packing.pack(table(spark, "documents", three_sources()), TOKENIZER, 0)
+
+        assert not shuffles_ids(pieces)
+
+
+def test_odd_rows_are_packed_alike_whether_or_not_pyarrow_reaches_the_ids(
+    spark, tmp_path, monkeypatch
+):
+    documents = table(spark, "documents", [*odd_documents(), *three_sources()])
+    with_idle_tasks = documents.repartition(16, "source")
+    in_small_parts = {
+        "spark.sql.files.maxRecordsPerFile": "11",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    monkeypatch.setattr(packing, "_DOCUMENTS_AT_A_TIME", 7)
+    monkeypatch.setattr(workspace, "_shared_root", lambda spark: f"{tmp_path}/a b+é%20")
+
+    with fallback_settings(spark, in_small_parts):
+        in_place = packing.pack(with_idle_tasks, TOKENIZER, 0, max_queues=2)
+        pieces = records(in_place)
+
+    assert not shuffles_ids(in_place)
+    monkeypatch.setattr(task_files, "can_open", lambda path: False)
+    assert_same_rows(pieces, packing.pack(documents, TOKENIZER, 0, max_queues=2))
+
+
+def test_a_file_system_that_pyarrow_does_not_know_is_noticed():
+    assert task_files.can_open(f"file:{TOKENIZER}")
+    assert not task_files.can_open("unknown://store/part.parquet")
+
+
 def test_no_documents_give_no_pieces(spark):
     assert packing.pack(table(spark, "documents", []), TOKENIZER, 0).count() == 0
 
